@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,3 +64,18 @@ def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     """One row per entry of ``values``, with its key in ``name`` and its value in ``value``."""
     pairs = (F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items())
     return F.inline(F.array(*pairs))
+
+
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A constant map from text to text."""
+    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
+
+
+def double_array(numbers: Iterable[float]) -> Column:
+    """A constant array of finite doubles, sent to Spark in one call however long it is."""
+    return F.expr("array(" + ", ".join(f"{float(number)!r}D" for number in numbers) + ")")
+
+
+def over(aggregate: Column, window: WindowSpec | None) -> Column:
+    """``aggregate`` over ``window``, or as it is for use in a grouping if there is none."""
+    return aggregate if window is None else aggregate.over(window)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import over
+
 MOMENTS = ("min_value", "max_value", "mean", "m2")
 
 
@@ -24,6 +26,13 @@ def moments_of(number: Column) -> list[Column]:
     ]
 
 
+def weighted_mean(mean: Column, weight: Column, window: WindowSpec | None = None) -> Column:
+    """Aggregate means, each over ``weight`` values, into the mean of all those values."""
+    weight = F.when(mean.isNotNull(), weight.cast("double"))
+    pooled = F.try_divide(over(F.sum(weight * mean), window), over(F.sum(weight), window))
+    return _clamp(pooled, over(F.min(mean), window), over(F.max(mean), window))
+
+
 def pooled_moments(weight: Column, window: WindowSpec | None = None) -> list[Column]:
     """Aggregates that pool the ``MOMENTS`` of summaries, each over ``weight`` values.
 
@@ -31,21 +40,16 @@ def pooled_moments(weight: Column, window: WindowSpec | None = None) -> list[Col
     Sxy(w * x, x) - pooled * Sxy(w, x), with Sxy the centred sum of products. Spark computes Sxy
     stably and in parts, so pooling takes one aggregation and no second pass for the pooled mean.
     """
-
-    def over(aggregate: Column) -> Column:
-        return aggregate if window is None else aggregate.over(window)
-
-    mean = F.col("mean")
-    weight = F.when(mean.isNotNull(), weight.cast("double"))
-    lowest, highest = over(F.min(mean)), over(F.max(mean))
-    pooled = _clamp(F.try_divide(over(F.sum(weight * mean)), over(F.sum(weight))), lowest, highest)
-    between = over(F.regr_sxy(weight * mean, mean)) - pooled * over(F.regr_sxy(weight, mean))
-    between = F.when(lowest < highest, F.greatest(between, F.lit(0.0))).otherwise(0.0)
+    mean, weight = F.col("mean"), weight.cast("double")
+    pooled = weighted_mean(mean, weight, window)
+    sxy_weighted, sxy_weight = (over(F.regr_sxy(y, mean), window) for y in (weight * mean, weight))
+    means_differ = over(F.min(mean), window) < over(F.max(mean), window)
+    between = F.greatest(F.when(means_differ, sxy_weighted - pooled * sxy_weight), F.lit(0.0))
     return [
-        over(F.min("min_value")).alias("min_value"),
-        over(F.max("max_value")).alias("max_value"),
+        over(F.min("min_value"), window).alias("min_value"),
+        over(F.max("max_value"), window).alias("max_value"),
         pooled.alias("mean"),
-        (over(F.sum("m2")) + between).alias("m2"),
+        (over(F.sum("m2"), window) + between).alias("m2"),
     ]
 
 

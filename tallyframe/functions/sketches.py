@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import double_array
+
 QUANTILE_K = 256
 CARDINALITY_LG_K = 14
 MAX_FREQUENT_ITEMS = 128
@@ -33,10 +35,9 @@ def merged_quantile_sketch(sketch: Column) -> Column:
 
 def quantiles(sketch: Column, ranks: Sequence[float]) -> Column:
     """An occurring value for each rank from 0 to 1, as an array; null for an empty sketch."""
-    constant_ranks = F.expr("array(" + ", ".join(f"{float(rank)!r}D" for rank in ranks) + ")")
     return F.when(
         F.kll_sketch_get_n_double(sketch) > 0,
-        F.kll_sketch_get_quantile_double(sketch, constant_ranks),
+        F.kll_sketch_get_quantile_double(sketch, double_array(ranks)),
     )
 
 

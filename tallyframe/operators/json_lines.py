@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import TYPE_CLASSES, column
+from tallyframe.functions.columns import TYPE_CLASSES, column, text_map
 from tallyframe.functions.event_time import event_time
 from tallyframe.functions.periods import Frequency, time_bucket
 from tallyframe.operators.joins import join_on_keys
@@ -48,11 +48,10 @@ def with_json_fields(lines: DataFrame, line_column: str) -> DataFrame:
 
 def json_type_class(value: Column, key: Column, line: Column) -> Column:
     """The type class of the variant ``value`` found under ``key`` in ``line``, or ``null``."""
-    classes = F.create_map(*(F.lit(text) for entry in _VARIANT_CLASSES.items() for text in entry))
     is_huge = F.abs(value.try_cast("double")) >= float(2**63)
     as_written = F.from_json(line, "map<string,string>")[key]
     return F.coalesce(
-        classes[F.substring(F.schema_of_variant(value), 1, 3)],
+        text_map(_VARIANT_CLASSES)[F.substring(F.schema_of_variant(value), 1, 3)],
         F.when(is_huge & as_written.rlike(r"\A-?[0-9]+\z"), "integral"),
         F.when(value.isNotNull(), "fractional"),
     )
@@ -88,30 +87,24 @@ def profile_json_types(
     ``n`` is the period's good lines; those in which the key is absent or null are ``null_count``.
     """
     period = time_bucket(event_time(lines, time_column), freq)
+    # Each good line gets one more entry, without key or value, by which lines are counted.
+    with_line_entry = F.array_append(F.map_entries("fields"), F.lit(None))
     entries = with_json_fields(lines.where(period.isNotNull()), line_column).select(
-        period.alias("period"),
-        column(line_column).alias("line"),
-        F.col("fields").isNotNull().alias("is_good"),
-        F.posexplode_outer("fields").alias("at", "column_name", "value"),
-    )
-    found = json_type_class(F.col("value"), F.col("column_name"), F.col("line"))
-    opens_line = F.col("is_good") & (F.coalesce("at", F.lit(0)) == 0)
-    tallies = entries.groupBy("period", "column_name", found.alias("found")).agg(
-        F.array(F.count("*"), F.count_if(opens_line)).alias("tally")
+        period.alias("period"), column(line_column).alias("line"), F.inline(with_line_entry)
     )
-    # Both branches read all of ``tallies``, so they share its shuffle and lines are parsed once.
-    tallies = tallies.select("*", F.posexplode("tally").alias("counts_lines", "count"))
-    totals = tallies.groupBy("period").agg(F.sum(F.col("count") * F.col("counts_lines")).alias("n"))
-    values = F.col("count") * (1 - F.col("counts_lines"))
-    per_key = tallies.groupBy("period", "column_name").agg(
-        *(
-            F.sum(F.when(F.col("found") == name, values).otherwise(0)).alias(f"n_{name}")
-            for name in TYPE_CLASSES
-        )
+    found = json_type_class(F.col("value"), F.col("key"), F.col("line"))
+    tallies = entries.groupBy("period", "key", found.alias("found")).count()
+
+    def entries_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
+    # Neither branch filters the tallies, so both read one shuffle and lines are parsed once.
+    totals = tallies.groupBy("period").agg(entries_where(F.col("key").isNull()).alias("n"))
+    per_key = tallies.groupBy("period", F.col("key").alias("column_name")).agg(
+        F.count("found").alias("classes"),
+        *(entries_where(F.col("found") == name).alias(f"n_{name}") for name in TYPE_CLASSES),
     )
     null_count = F.col("n") - sum(F.col(name) for name in TYPE_COUNTS)
-    return (
-        join_on_keys(per_key, totals, ["period"])
-        .where(F.col("column_name").isNotNull())
-        .select("period", "column_name", "n", null_count.alias("null_count"), *TYPE_COUNTS)
+    return join_on_keys(per_key.where(F.col("classes") > 0), totals, ["period"]).select(
+        "period", "column_name", "n", null_count.alias("null_count"), *TYPE_COUNTS
     )

@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 
 from tallyframe.errors import InvalidOption
 from tallyframe.functions import sketches
+from tallyframe.functions.columns import over
 from tallyframe.functions.moments import pooled_moments
 from tallyframe.functions.periods import Frequency, frequency
 from tallyframe.operators.joins import join_on_keys
 from tallyframe.operators.metadata import merge_metadata
 from tallyframe.operators.segments import Segmentation, segment_columns, segment_key, segment_name
-from tallyframe.operators.state import COUNTS, POOLED_COUNT, key_columns, moment_weight
+from tallyframe.operators.state import COUNTS, POOLED_COUNT, SKETCHES, key_columns, moment_weight
 from tallyframe.session import tune
 
+_MERGERS = {
+    **dict.fromkeys((*COUNTS, POOLED_COUNT), F.sum),
+    "int_min": F.min,
+    "int_max": F.max,
+    "kll": sketches.merged_quantile_sketch,
+    "hll": F.hll_union_agg,
+    "frequent": sketches.merged_frequent_items_sketch,
+}
+
 
 def merge_rules(profiles: DataFrame, window: WindowSpec | None = None) -> list[Column]:
     """Aggregates that merge the statistics which ``profiles`` has, per group or over ``window``.
@@ -29,36 +39,30 @@ def merge_rules(profiles: DataFrame, window: WindowSpec | None = None) -> list[C
     A sketch is null if any of the merged rows was stored without sketches, because an estimate
     over only some of the rows would mislead.
     """
-
-    def over(aggregate: Column) -> Column:
-        return aggregate if window is None else aggregate.over(window)
-
-    def if_complete(name: str, merged: Column) -> Column:
-        return F.when(over(F.every(F.col(name).isNotNull())), over(merged))
-
     present = profiles.columns
-    rules = {name: over(F.sum(name)) for name in (*COUNTS, POOLED_COUNT) if name in present}
-    if "int_min" in present:
-        rules.update(int_min=over(F.min("int_min")), int_max=over(F.max("int_max")))
-    for name, merger in (
-        ("kll", sketches.merged_quantile_sketch),
-        ("hll", F.hll_union_agg),
-        ("frequent", sketches.merged_frequent_items_sketch),
-    ):
-        if name in present:
-            rules[name] = if_complete(name, merger(F.col(name)))
+    rules = {
+        name: over(merger(F.col(name)), window)
+        for name, merger in _MERGERS.items()
+        if name in present
+    }
+    for name in rules.keys() & SKETCHES:
+        rules[name] = F.when(over(F.every(F.col(name).isNotNull()), window), rules[name])
     moments = pooled_moments(moment_weight(profiles), window) if "mean" in present else []
     return [*(rule.alias(name) for name, rule in rules.items()), *moments]
 
 
-def merge(*profiles: DataFrame, also: Sequence[Column] = ()) -> DataFrame:
-    """One row per key from all rows of the given tables, with the aggregates in ``also`` added."""
-    keys = key_columns(profiles[0])
-    if any(set(key_columns(other)) != set(keys) for other in profiles[1:]):
+def merge(*profiles: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
+    """One row per key from all rows of the given tables.
+
+    ``summed`` names further columns that are counts to add up rather than part of the key.
+    """
+    keys = key_columns(profiles[0], without=summed)
+    if any(set(key_columns(other, without=summed)) != set(keys) for other in profiles[1:]):
         raise InvalidOption("bad_columns", "profiles with different key columns can't be merged")
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
     tune(rows.sparkSession)
-    merged = rows.groupBy(*keys).agg(*merge_rules(rows), *also)
+    totals = [F.sum(name).alias(name) for name in summed]
+    merged = rows.groupBy(*keys).agg(*merge_rules(rows), *totals)
     if "metadata" in rows.columns:
         merged = join_on_keys(merged, merge_metadata(rows, keys), keys, "left")
     return merged

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyframe.functions.columns import text_map
 from tallyframe.version import INTEGRATION, INTEGRATION_VERSION
 
 
@@ -15,7 +16,7 @@ def stamp(profiles: DataFrame, extra: Mapping[str, str] | None = None) -> DataFr
     """Set ``integration``, ``integration_version`` and any ``extra`` entries, keeping the others."""
     entries = {**(extra or {}), "integration": INTEGRATION}
     entries["integration_version"] = INTEGRATION_VERSION
-    metadata = F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
+    metadata = text_map(entries)
     if "metadata" in profiles.columns:
         others = F.map_filter("metadata", lambda key, _: ~key.isin(*entries))
         metadata = F.coalesce(F.map_concat(others, metadata), metadata)

@@ -41,7 +41,7 @@ def with_sound_moments(uploads: DataFrame) -> DataFrame:
 
     Such rows still count. ``n_pooled`` says how many values the remaining moments stand for.
     """
-    weight = F.coalesce(moment_weight(uploads), F.col("n_finite"))
+    weight = moment_weight(uploads)
     sound = weight > 0
     for name in MOMENTS:
         sound &= is_finite(F.col(name))
@@ -59,14 +59,10 @@ def accepted_partials(uploads: DataFrame, *, metadata: bool = False) -> DataFram
     return accepted if metadata else accepted.drop("metadata")
 
 
-def daily_partials(uploads: DataFrame) -> DataFrame:
-    """The accepted uploads of daily jobs, each labelled by its day."""
-    return (
-        accepted_partials(uploads)
-        .where(F.col("freq") == "D")
-        .withColumn("period", time_bucket(F.col("period"), "D"))
-        .drop("freq")
-    )
+def daily_only(partials: DataFrame) -> DataFrame:
+    """The rows of daily jobs, each labelled by its day."""
+    daily = partials.where(F.col("freq") == "D").drop("freq")
+    return daily.withColumn("period", time_bucket(F.col("period"), "D"))
 
 
 def overall_from_segments(partials: DataFrame) -> DataFrame:
@@ -75,4 +71,5 @@ def overall_from_segments(partials: DataFrame) -> DataFrame:
     Segmentations cover the same source rows, so they are never merged with each other.
     """
     segments = merge(partials.where(F.col("segment_name") != UNSEGMENTED))
-    return merge(segments.drop("segment_value"), also=[F.count("*").alias("segment_count")])
+    counted = segments.drop("segment_value").withColumn("segment_count", F.lit(1))
+    return merge(counted, summed=["segment_count"])

@@ -37,14 +37,27 @@ _FINGERPRINT = """
     END"""
 _ITEM = "coalesce(_string, CAST(_integral AS STRING), CAST(_boolean AS STRING))"
 _IS_NULL = " AND ".join(f"_{name} IS NULL" for name in TYPE_CLASSES)
+_IS_CONSTANT = """
+    coalesce(min(_integral) = max(_integral),
+             min(_decimal_hash) = max(_decimal_hash) AND min(_fractional) = max(_fractional),
+             min(_fractional) = max(_fractional),
+             min(_boolean) = max(_boolean),
+             min(_string) = max(_string),
+             false) AS is_constant"""
 
 
 def profile_groups(
-    rows: DataFrame, keys: Mapping[str, Column], columns: Sequence[str] | None = None
+    rows: DataFrame,
+    keys: Mapping[str, Column],
+    columns: Sequence[str] | None = None,
+    *,
+    constancy: bool = False,
 ) -> DataFrame:
     """The state of each of ``columns`` (default: all) in each group of the named ``keys``.
 
-    Without keys, the whole table is one group. Works on batches and on streams.
+    Without keys, the whole table is one group. Works on batches and on streams. ``constancy`` adds
+    ``is_constant``: whether a numeric, boolean or string column has exactly one distinct value.
+    That is exact, but can't be merged.
     """
     tune(rows.sparkSession)
     sources = source_columns(rows, columns)
@@ -70,6 +83,7 @@ def profile_groups(
         sketches.quantile_sketch(F.col("_number")).alias("kll"),
         sketches.cardinality_sketch(F.col("_fingerprint")).alias("hll"),
         sketches.frequent_items_sketch(F.col("_item")).alias("frequent"),
+        *([F.expr(_IS_CONSTANT)] if constancy else []),
     )
     if rows.isStreaming:
         states = states.withColumn("_position", F.array_position(names, F.col("_name")) - 1)
@@ -91,6 +105,7 @@ def profile_groups(
             for name in STATE_TYPES
             if name != "metadata"
         ),
+        *(["is_constant"] if constancy else []),
     )
 
 

@@ -7,6 +7,8 @@ columns present, so dropping or rewriting a key column and merging gives a coars
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ STATE_TYPES = {
 }
 
 
-def key_columns(profiles: DataFrame, *, without: tuple[str, ...] = ()) -> list[str]:
+def key_columns(profiles: DataFrame, *, without: Sequence[str] = ()) -> list[str]:
     """The columns that identify a row of ``profiles``, leaving out those in ``without``."""
     excluded = {*STATE_TYPES, POOLED_COUNT, *without}
     return [name for name in profiles.columns if name not in excluded]

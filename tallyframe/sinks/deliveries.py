@@ -24,6 +24,7 @@ DELIVERY = "delivery"
 _SEQUENCE = "_sequence"
 _IS_MARKER = "_is_marker"
 _GENERATION = "generation-"
+_BEFORE_ALL = -1
 
 
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -77,6 +78,9 @@ class DeliveryTable:
             covers: further keys that the delivery speaks for; those without rows are removed.
             sequence: the delivery's place in time; by default the clock.
         """
+        if isinstance(name, str) and not self.key and self._partitions == [DELIVERY]:
+            # A marker makes sure that a delivery without rows still replaces its predecessor.
+            covers = self.spark.range(1, numPartitions=1)
         name = F.lit(name).alias(DELIVERY)
         stored = rows.select(*self.schema.names, name, F.lit(False).alias(_IS_MARKER))
         if covers is not None:
@@ -86,6 +90,17 @@ class DeliveryTable:
         stored = stored.withColumn(_SEQUENCE, F.lit(sequence).cast("bigint"))
         replacing_writer(stored, self._partitions).parquet(self._folder(self._generation()))
 
+    def vacate(self, name: str, **partition: str) -> None:
+        """Take back delivery ``name``, by swapping it for one that holds and covers nothing."""
+        earlier = self.delivered([name], **partition)
+        no_key = {
+            key: F.lit(None).cast(self.schema[key].dataType)
+            for key in self.key
+            if key not in self._partitions
+        }
+        covers = earlier.withColumns(no_key).select(*self.key).distinct()
+        self.deliver(earlier.limit(0), name, covers=covers, sequence=_BEFORE_ALL - 1)
+
     def read(self, **partition: str) -> DataFrame:
         """The current rows. Naming values of leading partition columns avoids listing the rest."""
         return self._current(self._stored(partition)).select(*self.schema.names)
@@ -113,7 +128,7 @@ class DeliveryTable:
         rows = transform(self._current(stored).select(*self.schema.names))
         rewritten = rows.select(
             *self.schema.names,
-            F.lit(-1).cast("bigint").alias(_SEQUENCE),
+            F.lit(_BEFORE_ALL).cast("bigint").alias(_SEQUENCE),
             F.lit(False).alias(_IS_MARKER),
             F.lit("rewritten").alias(DELIVERY),
         )
