@@ -1 +1 @@
-"""Column expressions: event times, period labels, pooled moments, sketches and JSON lines."""
+"""Expressions for event times, period labels, pooled moments and sketches."""

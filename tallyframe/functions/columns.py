@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,11 +71,16 @@ def text_map(entries: Mapping[str, str]) -> Column:
     return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
 
 
-def double_array(numbers: Iterable[float]) -> Column:
-    """A constant array of finite doubles, sent to Spark in one call however long it is."""
-    return F.expr("array(" + ", ".join(f"{float(number)!r}D" for number in numbers) + ")")
+def double_array(numbers: Iterable[float]) -> str:
+    """SQL for a constant array of finite doubles."""
+    return "array(" + ", ".join(f"{float(number)!r}D" for number in numbers) + ")"
 
 
-def over(aggregate: Column, window: WindowSpec | None) -> Column:
-    """``aggregate`` over ``window``, or as it is for use in a grouping if there is none."""
-    return aggregate if window is None else aggregate.over(window)
+def named(expressions: Mapping[str, str]) -> list[Column]:
+    """Columns from SQL expressions by output name."""
+    return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
+
+
+def window_clause(partition_by: Iterable[str], frame: str = "") -> str:
+    """An ``OVER`` clause; ``frame`` holds the ordering and bounds, if any."""
+    return f"OVER (PARTITION BY {', '.join(map(quoted, partition_by))} {frame})"

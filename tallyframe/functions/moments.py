@@ -1,63 +1,56 @@
 """Range, mean and spread, kept in a form that can be pooled.
 
 ``m2`` is the sum of squared deviations from the mean. Unlike a sum of squares, it keeps its
-precision when the mean is huge and the spread tiny.
+precision when the mean is huge and the spread tiny. Aggregates are given as SQL by output name;
+``over`` is an optional ``OVER (...)`` clause that turns them into window functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
-from pyspark.sql import functions as F
-
-from tallyframe.functions.columns import over
-
 MOMENTS = ("min_value", "max_value", "mean", "m2")
 
 
-def moments_of(number: Column) -> list[Column]:
-    """Aggregates for ``n_finite`` and ``MOMENTS`` over doubles that are finite or null."""
-    low, high = F.min(number), F.max(number)
-    return [
-        F.count(number).alias("n_finite"),
-        low.alias("min_value"),
-        high.alias("max_value"),
-        _clamp(F.avg(number), low, high).alias("mean"),
-        F.when(low == high, 0.0).otherwise(F.regr_sxx(number, number)).alias("m2"),
-    ]
+def moments_of(x: str) -> dict[str, str]:
+    """``n_finite`` and the ``MOMENTS`` of doubles ``x`` that are finite or null."""
+    return {
+        "n_finite": f"count({x})",
+        "min_value": f"min({x})",
+        "max_value": f"max({x})",
+        "mean": _clamped(f"try_divide(sum({x}), count({x}))", f"min({x})", f"max({x})"),
+        "m2": f"IF(min({x}) = max({x}), 0D, var_pop({x}) * count({x}))",
+    }
 
 
-def weighted_mean(mean: Column, weight: Column, window: WindowSpec | None = None) -> Column:
-    """Aggregate means, each over ``weight`` values, into the mean of all those values."""
-    weight = F.when(mean.isNotNull(), weight.cast("double"))
-    pooled = F.try_divide(over(F.sum(weight * mean), window), over(F.sum(weight), window))
-    return _clamp(pooled, over(F.min(mean), window), over(F.max(mean), window))
+def pooled_mean(weight: str, over: str = "") -> str:
+    """The mean of all values behind summaries whose ``mean`` is each over ``weight`` values."""
+    total = f"sum({weight} * mean) {over}"
+    count = f"sum(IF(mean IS NULL, NULL, double({weight}))) {over}"
+    return _clamped(f"try_divide({total}, {count})", f"min(mean) {over}", f"max(mean) {over}")
 
 
-def pooled_moments(weight: Column, window: WindowSpec | None = None) -> list[Column]:
-    """Aggregates that pool the ``MOMENTS`` of summaries, each over ``weight`` values.
+def pooled_moments(weight: str, over: str = "") -> dict[str, str]:
+    """The ``MOMENTS`` of all values behind summaries that are each over ``weight`` values.
 
     The spread between the summaries, sum(w * (x - pooled)^2) over their means x, equals
     Sxy(w * x, x) - pooled * Sxy(w, x), with Sxy the centred sum of products. Spark computes Sxy
     stably and in parts, so pooling takes one aggregation and no second pass for the pooled mean.
     """
-    mean, weight = F.col("mean"), weight.cast("double")
-    pooled = weighted_mean(mean, weight, window)
-    sxy_weighted, sxy_weight = (over(F.regr_sxy(y, mean), window) for y in (weight * mean, weight))
-    means_differ = over(F.min(mean), window) < over(F.max(mean), window)
-    between = F.greatest(F.when(means_differ, sxy_weighted - pooled * sxy_weight), F.lit(0.0))
-    return [
-        over(F.min("min_value"), window).alias("min_value"),
-        over(F.max("max_value"), window).alias("max_value"),
-        pooled.alias("mean"),
-        (over(F.sum("m2"), window) + between).alias("m2"),
-    ]
-
-
-def sample_stddev(m2: Column, count: Column) -> Column:
+    pooled = pooled_mean(weight, over)
+    between = f"regr_sxy({weight} * mean, mean) {over} - {pooled} * regr_sxy({weight}, mean) {over}"
+    means_differ = f"min(mean) {over} < max(mean) {over}"
+    return {
+        "min_value": f"min(min_value) {over}",
+        "max_value": f"max(max_value) {over}",
+        "mean": pooled,
+        "m2": f"sum(m2) {over} + IF({means_differ}, greatest({between}, 0D), 0D)",
+    }
+
+
+def sample_stddev(m2: str, count: str) -> str:
     """The sample standard deviation; null below two values."""
-    return F.when(count > 1, F.sqrt(m2 / (count - 1)))
+    return f"IF({count} > 1, sqrt({m2} / ({count} - 1)), NULL)"
 
 
-def _clamp(mean: Column, low: Column, high: Column) -> Column:
+def _clamped(mean: str, low: str, high: str) -> str:
     """Keep a computed mean inside its range, so that equal values average to exactly themselves."""
-    return F.least(F.greatest(mean, low), high)
+    return f"least(greatest({mean}, {low}), {high})"

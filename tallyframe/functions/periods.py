@@ -63,8 +63,12 @@ class Frequency(ABC):
         """The canonical name, which profiles carry in their ``freq`` column."""
 
     @abstractmethod
+    def key(self, time: Column) -> Column:
+        """``label`` in its cheapest type, a date for whole days, to group rows by."""
+
     def label(self, time: Column) -> Column:
         """The label of the period that holds a ``timestamp_ntz``."""
+        return self.key(time).cast("timestamp_ntz")
 
     def nests_in(self, other: Frequency) -> bool:
         """Whether every period lies wholly inside one period of ``other``."""
@@ -85,9 +89,9 @@ class FixedWidth(Frequency):
         name = _multiple(self.width // _WIDTHS[unit], unit)
         return f"{name}@{self.origin.isoformat()}" if shifted else name
 
-    def label(self, time: Column) -> Column:
+    def key(self, time: Column) -> Column:
         if self.alias == "D":
-            return _midnight(time.cast("date"))
+            return time.cast("date")
         origin, width = utc_literal(self.origin), F.lit(self.width)
         towards_origin = origin + width * F.call_function("div", time - origin, width)
         return F.when(towards_origin > time, towards_origin - width).otherwise(towards_origin)
@@ -108,10 +112,10 @@ class Weeks(Frequency):
     def alias(self) -> str:
         return f"{_multiple(self.count, 'W')}-{WEEKDAYS[self.last_weekday]}".removesuffix("-SUN")
 
-    def label(self, time: Column) -> Column:
+    def key(self, time: Column) -> Column:
         day = time.cast("date")
         first_end = (self.last_weekday - EPOCH.weekday()) % 7
-        return _midnight(F.date_add(day, F.pmod(first_end - F.unix_date(day), 7 * self.count)))
+        return F.date_add(day, F.pmod(first_end - F.unix_date(day), 7 * self.count))
 
     def nests_in(self, other: Frequency) -> bool:
         return (
@@ -137,12 +141,12 @@ class Months(Frequency):
             return f"{name}S-{MONTHS[self.shift]}" if self.shift else f"{name}S"
         return f"{name}-{MONTHS[self.shift - 1]}" if self.shift else name
 
-    def label(self, time: Column) -> Column:
+    def key(self, time: Column) -> Column:
         day = time.cast("date")
         if self.count > 1:
             elapsed = F.pmod((F.year(day) - 1970) * 12 + F.month(day) - 1 - self.shift, self.count)
             day = F.add_months(day, (0 if self.labelled_by_start else self.count - 1) - elapsed)
-        return _midnight(F.trunc(day, "month") if self.labelled_by_start else F.last_day(day))
+        return F.trunc(day, "month") if self.labelled_by_start else F.last_day(day)
 
     def nests_in(self, other: Frequency) -> bool:
         return (
@@ -160,10 +164,10 @@ class BusinessDays(Frequency):
     def alias(self) -> str:
         return "B"
 
-    def label(self, time: Column) -> Column:
+    def key(self, time: Column) -> Column:
         day = time.cast("date")
         past_friday = F.greatest(F.weekday(day) - WEEKDAYS.index("FRI"), F.lit(0))
-        return _midnight(F.date_sub(day, past_friday))
+        return F.date_sub(day, past_friday)
 
     def nests_in(self, other: Frequency) -> bool:
         if isinstance(other, Weeks):
@@ -213,9 +217,5 @@ def day_number(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
 
 
-def _midnight(day: Column) -> Column:
-    return day.cast("timestamp_ntz")
-
-
 def _multiple(count: int, unit: str) -> str:
     return unit if count == 1 else f"{count}{unit}"

@@ -1,4 +1,4 @@
-"""Spark's mergeable sketches for quantiles, distinct counts and frequent items.
+"""SQL for Spark's mergeable sketches of quantiles, distinct counts and frequent items.
 
 All profiles use the same sizes, so that any two can be merged:
 
@@ -11,9 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tallyframe.functions.columns import double_array
 
 QUANTILE_K = 256
@@ -23,50 +20,55 @@ MAX_FREQUENT_ITEMS = 128
 RANK_PERCENTS = (1, 5, 10, 25, 50, 75, 90, 95, 99)
 
 
-def quantile_sketch(number: Column) -> Column:
+def quantile_sketch(number: str) -> str:
     """Aggregate doubles into a quantile sketch."""
-    return F.kll_sketch_agg_double(number, QUANTILE_K)
+    return f"kll_sketch_agg_double({number}, {QUANTILE_K})"
 
 
-def merged_quantile_sketch(sketch: Column) -> Column:
+def merged_quantile_sketch(sketch: str) -> str:
     """Aggregate quantile sketches into one."""
-    return F.kll_merge_agg_double(sketch, QUANTILE_K)
+    return f"kll_merge_agg_double({sketch}, {QUANTILE_K})"
 
 
-def quantiles(sketch: Column, ranks: Sequence[float]) -> Column:
+def quantiles(sketch: str, ranks: Sequence[float]) -> str:
     """An occurring value for each rank from 0 to 1, as an array; null for an empty sketch."""
-    return F.when(
-        F.kll_sketch_get_n_double(sketch) > 0,
-        F.kll_sketch_get_quantile_double(sketch, double_array(ranks)),
-    )
+    values = f"kll_sketch_get_quantile_double({sketch}, {double_array(ranks)})"
+    return f"IF(kll_sketch_get_n_double({sketch}) > 0, {values}, NULL)"
 
 
-def quantile_grid(sketch: Column, size: int) -> Column:
+def quantile_grid(sketch: str, size: int) -> str:
     """``size`` ascending values that each stand for an equal share of the distribution."""
     return quantiles(sketch, [(step + 0.5) / size for step in range(size)])
 
 
-def cardinality_sketch(fingerprint: Column) -> Column:
+def cardinality_sketch(fingerprint: str) -> str:
     """Aggregate 64-bit fingerprints of values into a distinct-count sketch."""
-    return F.hll_sketch_agg(fingerprint, CARDINALITY_LG_K)
+    return f"hll_sketch_agg({fingerprint}, {CARDINALITY_LG_K})"
+
 
+def merged_cardinality_sketch(sketch: str) -> str:
+    """Aggregate distinct-count sketches into one."""
+    return f"hll_union_agg({sketch})"
 
-def frequent_items_sketch(text: Column) -> Column:
+
+def frequent_items_sketch(text: str) -> str:
     """Aggregate texts into a frequent-items sketch."""
-    return F.call_function("approx_top_k_accumulate", text, F.lit(MAX_FREQUENT_ITEMS))
+    return f"approx_top_k_accumulate({text}, {MAX_FREQUENT_ITEMS})"
 
 
-def merged_frequent_items_sketch(sketch: Column) -> Column:
+def merged_frequent_items_sketch(sketch: str) -> str:
     """Aggregate frequent-items sketches into one. Spark fails on nulls, so they count as empty."""
-    empty = F.expr(f"(SELECT approx_top_k_accumulate(CAST(NULL AS STRING), {MAX_FREQUENT_ITEMS}))")
-    return F.call_function(
-        "approx_top_k_combine", F.coalesce(sketch, empty), F.lit(MAX_FREQUENT_ITEMS)
-    )
-
-
-def frequent_items(sketch: Column) -> Column:
-    """The items that stand out, as ``(item, count)`` structs: commonest first, ties by text."""
-    listed = F.call_function("approx_top_k_estimate", sketch, F.lit(MAX_FREQUENT_ITEMS))
-    values = F.filter(listed, lambda entry: entry["item"].isNotNull())
-    ranked = F.transform(values, lambda entry: F.struct(-entry["count"], entry.alias("entry")))
-    return F.when(sketch.isNotNull(), F.sort_array(ranked)["entry"])
+    empty = f"(SELECT {frequent_items_sketch('CAST(NULL AS STRING)')})"
+    return f"approx_top_k_combine(coalesce({sketch}, {empty}), {MAX_FREQUENT_ITEMS})"
+
+
+def frequent_items(sketch: str) -> str:
+    """The non-null items that stand out, as an array of ``(item, count)`` structs."""
+    listed = f"approx_top_k_estimate({sketch}, {MAX_FREQUENT_ITEMS})"
+    return f"IF({sketch} IS NULL, NULL, filter({listed}, entry -> entry.item IS NOT NULL))"
+
+
+def top_item(sketch: str) -> str:
+    """The commonest item, the first by text among equals; null if none stands out."""
+    ranked = f"transform({frequent_items(sketch)}, entry -> struct(-entry.count, entry.item AS item))"
+    return f"array_min({ranked}).item"

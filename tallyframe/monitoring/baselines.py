@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, finite, require_columns, stacked
+from tallyframe.functions.columns import column, finite, named, require_columns, stacked
 from tallyframe.functions.moments import moments_of, sample_stddev
 from tallyframe.operators.joins import join_on_keys
 from tallyframe.storage import Tally, materialize, new_folder
@@ -58,16 +58,7 @@ def clipped_moments(
 
 
 def _describe(values: DataFrame, keys: list[str]) -> DataFrame:
-    kept = F.col("kept")
-    return (
-        values.groupBy(*keys)
-        .agg(F.struct(*moments_of(F.col("value"))).alias("kept"))
-        .select(
-            *keys,
-            kept["n_finite"].alias("n_kept"),
-            "kept.min_value",
-            "kept.max_value",
-            "kept.mean",
-            sample_stddev(kept["m2"], kept["n_finite"]).alias("stddev"),
-        )
-    )
+    moments = moments_of("value")
+    count, m2 = moments.pop("n_finite"), moments.pop("m2")
+    statistics = {"n_kept": count, **moments, "stddev": sample_stddev(m2, count)}
+    return values.groupBy(*keys).agg(*named(statistics))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import is_finite
-from tallyframe.functions.moments import weighted_mean
+from tallyframe.functions.moments import pooled_mean
 from tallyframe.operators.state import series_columns
 
 
@@ -26,7 +26,7 @@ def stable_stretches(daily: DataFrame, min_days: int = 7, max_cost_share: float
     return (
         daily.where((F.col("n_finite") > 0) & is_finite(F.col("mean")))
         .groupBy(*series, F.col("period").cast("date").alias("day"))
-        .agg(weighted_mean(F.col("mean"), F.col("n_finite")).alias("mean"))
+        .agg(F.expr(pooled_mean("n_finite")).alias("mean"))
         .groupBy(*series)
         .agg(F.sort_array(F.collect_list(F.struct("day", "mean"))).alias("history"))
         .withColumn("stretches", _splitter(min_days, max_cost_share)(F.col("history.mean")))

@@ -2,7 +2,7 @@
 
 If it can, on rows it has never seen, the data has changed. The model is a scorecard: each feature
 is cut at its quantiles, with a bin for missing values; each bin gets the log odds ratio of its
-rows; and a logistic regression weighs the features. Bins make it indifferent to outliers and
+rows; and a logistic regression weighs the most telling features. Bins make it indifferent to outliers and
 sensitive to changes of spread and null rate as well as level. The model's size is features times
 bins, whatever the number of rows.
 """
@@ -20,21 +20,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import sketches
-from tallyframe.functions.columns import double_array, finite, quoted, require_columns
+from tallyframe.functions.columns import double_array, is_finite, quoted, require_columns
 from tallyframe.session import tune
 
 log = logging.getLogger(__name__)
 
 _BINS = 16
-_MISSING_BIN = _BINS
-# A feature is used if its chi-squared statistic lies this many standard deviations above chance.
+# A feature has drifted if its chi-squared statistic lies this many standard deviations above chance.
 _MIN_SIGNIFICANCE = 3.0
+_SCORECARD_SIZE = 16
 _AUC_STEPS = 10_000
 
 
 @dataclass(frozen=True)
 class DriftModel:
-    """``probability`` scores a row's chance of being recent, from the ``drifted`` features."""
+    """A row's ``probability`` of being recent, and the features that ``drifted``, most first."""
 
     probability: Column
     drifted: list[str]
@@ -44,10 +44,10 @@ def fit_drift_model(training: DataFrame, features: Sequence[str], is_recent: Col
     """Learn ``is_recent`` from numeric ``features``. Null, NaN and infinity are missing values."""
     require_columns(training, features)
     tune(training.sparkSession)
-    numbers = F.expr("array(" + ", ".join(f"double({quoted(name)})" for name in features) + ")")
+    numbers = [f"double({quoted(name)})" for name in features]
     cells = training.select(
-        is_recent.cast("int").alias("label"), F.posexplode(numbers).alias("feature", "number")
-    ).withColumn("number", finite(F.col("number")))
+        is_recent.cast("int").alias("label"), F.expr(f"array({', '.join(numbers)}) AS numbers")
+    ).select("label", F.posexplode("numbers").alias("feature", "number"))
     edges = _bin_edges(cells, len(features))
     counts = _bin_counts(cells, edges)
     earlier, recent = counts[0].sum(axis=0)
@@ -55,20 +55,18 @@ def fit_drift_model(training: DataFrame, features: Sequence[str], is_recent: Col
         return DriftModel(F.lit(1.0 if recent else 0.0 if earlier else 0.5), [])
 
     significance = np.array([_significance(table) for table in counts])
-    chosen = np.flatnonzero(significance >= min(_MIN_SIGNIFICANCE, significance.max()))
+    ranked = np.argsort(-significance, kind="stable").tolist()
+    drifted = [at for at in ranked if significance[at] >= _MIN_SIGNIFICANCE]
     evidence = [
-        double_array(_log_odds(counts[at]))[
-            _bin_of(finite(F.col(quoted(features[at]))), [F.lit(edge) for edge in edges[at].tolist()])
-        ]
-        for at in chosen
+        F.expr(_by_bin(numbers[at], _literals(edges[at]), _literals(_log_odds(counts[at]))))
+        for at in drifted[:_SCORECARD_SIZE] or ranked[:1]
     ]
     examples = training.select(
         is_recent.cast("double").alias("label"), array_to_vector(F.array(*evidence)).alias("features")
     )
     fit = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=30).fit(examples)
     logit = sum(weight * term for weight, term in zip(fit.coefficients.tolist(), evidence))
-    drifted = [features[at] for at in chosen if significance[at] >= _MIN_SIGNIFICANCE]
-    return DriftModel(1 / (1 + F.exp(-(logit + fit.intercept))), drifted)
+    return DriftModel(1 / (1 + F.exp(-(logit + fit.intercept))), [features[at] for at in drifted])
 
 
 def area_under_curve(rows: DataFrame, label: Column, probability: Column) -> float | None:
@@ -102,27 +100,43 @@ def detect_drift(
 
 def _bin_edges(cells: DataFrame, feature_count: int) -> np.ndarray:
     ranks = [step / _BINS for step in range(1, _BINS)]
-    per_feature = cells.groupBy("feature").agg(
-        sketches.quantiles(sketches.quantile_sketch(F.col("number")), ranks).alias("edges")
+    sketch = sketches.quantile_sketch("number")
+    per_feature = (
+        cells.where(is_finite(F.col("number")))
+        .groupBy("feature")
+        .agg(F.expr(sketches.quantiles(sketch, ranks)).alias("edges"))
     )
     edges = np.zeros((feature_count, len(ranks)))
-    for line in per_feature.dropna().collect():
+    for line in per_feature.collect():
         edges[line.feature] = line.edges
     return edges
 
 
 def _bin_counts(cells: DataFrame, edges: np.ndarray) -> np.ndarray:
     """Training rows by feature, bin and label."""
-    own_edges = [double_array(rank)[F.col("feature")] for rank in edges.T]
-    binned = cells.groupBy("feature", _bin_of(F.col("number"), own_edges).alias("bin"), "label")
+    own_edges = [f"{double_array(rank)}[feature]" for rank in edges.T]
+    bin_number = F.expr(_by_bin("number", own_edges, [str(at) for at in range(_BINS + 1)]))
+    binned = cells.groupBy("feature", bin_number.alias("bin"), "label")
     counts = np.zeros((len(edges), _BINS + 1, 2))
     for line in binned.count().collect():
         counts[line["feature"], line["bin"], line["label"]] = line["count"]
     return counts
 
 
-def _bin_of(number: Column, edges: Sequence[Column]) -> Column:
-    return F.coalesce(sum((number > edge).cast("int") for edge in edges), F.lit(_MISSING_BIN))
+def _by_bin(number: str, edges: Sequence[str], results: Sequence[str]) -> str:
+    """SQL that picks the result of the number's bin by bisection; the last is for missing values."""
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return results[first]
+        middle = (first + last) // 2
+        return f"IF({number} <= {edges[middle]}, {search(first, middle)}, {search(middle + 1, last)})"
+
+    return f"IF(abs({number}) < double('inf'), {search(0, len(edges))}, {results[-1]})"
+
+
+def _literals(numbers: np.ndarray) -> list[str]:
+    return [f"{number!r}D" for number in numbers.tolist()]
 
 
 def _significance(table: np.ndarray) -> float:

@@ -40,7 +40,7 @@ def segment_contrasts(profiles: DataFrame) -> DataFrame:
         return whole[count] - F.col(count)
 
     rest_mean = F.try_divide(F.aggregate(whole["tiers"], F.lit(0.0), add_tier), rest("n_finite"))
-    spread = sample_stddev(whole["m2"], whole["n_finite"])
+    spread = F.expr(sample_stddev("whole.m2", "whole.n_finite"))
     return (
         join_on_keys(segments, wholes, group)
         .withColumn("rest_mean", rest_mean)

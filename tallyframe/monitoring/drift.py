@@ -29,19 +29,16 @@ def distribution_drift(profiles: DataFrame, baseline_before: date) -> DataFrame:
     """
     series = series_columns(profiles)
     history = Window.partitionBy(*series)
-    is_baseline = F.col("period") < utc_literal(baseline_before)
-    baseline_sketch = sketches.merged_quantile_sketch(F.when(is_baseline, F.col("kll")))
-    baseline_size = F.sum(F.when(is_baseline, F.col("n_finite")).otherwise(0))
-    distance = _greatest_gap(
-        sketches.quantile_grid(F.col("kll"), _GRID_SIZE),
-        sketches.quantile_grid(F.col("baseline"), _GRID_SIZE),
-    )
+    baseline_sketch = F.expr(sketches.merged_quantile_sketch("IF(is_baseline, kll, NULL)"))
+    baseline_size = F.expr("sum(IF(is_baseline, n_finite, 0))")
+    grids = (F.expr(sketches.quantile_grid(name, _GRID_SIZE)) for name in ("kll", "baseline"))
     return (
-        profiles.withColumns(
+        profiles.withColumn("is_baseline", F.col("period") < utc_literal(baseline_before))
+        .withColumns(
             {"baseline": baseline_sketch.over(history), "baseline_n": baseline_size.over(history)}
         )
-        .where(~is_baseline)
-        .select(*series, "period", "n_finite", "baseline_n", distance.alias("ks_est"))
+        .where("NOT is_baseline")
+        .select(*series, "period", "n_finite", "baseline_n", _greatest_gap(*grids).alias("ks_est"))
     )
 
 

@@ -1,27 +1,34 @@
-"""Lay a table out as one row per cell, so that one small aggregation profiles any schema.
+"""Fold a table of any width into three lanes, so that one small aggregation profiles any schema.
 
 Aggregating every column side by side takes a dozen aggregates per column. From a few dozen columns
-on, the generated code is too large for the JVM to compile and runs ten times slower. Cells keep
-the plan the same size for any width, and let Spark prune the metrics that nobody selects. They
-only stream from the scan into the partial aggregation of the same task and are never shuffled.
+on, the generated code is too large for the JVM to compile and runs ten times slower. So a source
+row is unfolded into several narrow rows instead: the row at position p holds the p-th number, the
+p-th label (boolean or string) and the p-th other value. The plan then has the same size for any
+width, and Spark can prune the metrics that nobody selects. The narrow rows only stream from the
+scan into the partial aggregation of the same task, and are never shuffled.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.errors import InvalidOption
-from tallyframe.functions.columns import TYPE_CLASSES, require_columns, type_class
-
-# Decimals with more digits than this can differ although their doubles are equal.
-_DOUBLE_DIGITS = 15
+from tallyframe.functions.columns import TYPE_CLASSES, quoted, require_columns, type_class
+
+LANES = {
+    "integral": "number",
+    "fractional": "number",
+    "boolean": "label",
+    "string": "label",
+    "object": "object",
+}
 
-# The slots of a cell: their type, and how a source column fills them.
+# The slots of a narrow row: their type, and how a source column fills them.
 _SLOTS = {
     "integral": ("bigint", "CAST({0} AS BIGINT)"),
     "fractional": ("double", "CAST({0} AS DOUBLE)"),
@@ -31,60 +38,65 @@ _SLOTS = {
     "object": ("boolean", "IF({0} IS NULL, NULL, true)"),
 }
 
+# Decimals with more digits than this can differ although their doubles are equal.
+_DOUBLE_DIGITS = 15
+
 
-class SourceColumn(NamedTuple):
-    """A column to profile: its name, its place in the source and its type class."""
+class Cell(NamedTuple):
+    """A column to profile: its place in the source (``ordinal``) and in its lane (``position``)."""
 
     name: str
     ordinal: int
+    position: int
     type_class: str
     is_wide_decimal: bool
 
     def fills(self, slot: str) -> bool:
-        """Whether the column's cells hold a value in ``slot``."""
+        """Whether the column's values go into ``slot``."""
         return self.is_wide_decimal if slot == "decimal_hash" else self.type_class == slot
 
 
-def source_columns(rows: DataFrame, names: Sequence[str] | None) -> list[SourceColumn]:
-    """The named columns, or all, ordered so that those which fill the same slot are neighbours."""
+def lay_out(rows: DataFrame, names: Sequence[str] | None, *, one_per_row: bool) -> list[Cell]:
+    """Place the named columns, or all, so that those which fill a slot have adjacent positions."""
     require_columns(rows, names or ())
-    chosen = [
-        SourceColumn(field.name, ordinal, type_class(field.dataType), _is_wide(field.dataType))
-        for ordinal, field in enumerate(rows.schema)
-        if names is None or field.name in names
-    ]
-    if not chosen or len({each.name for each in chosen}) < len(chosen):
+    fields = [each for each in enumerate(rows.schema) if names is None or each[1].name in names]
+    if not fields or len({field.name for _, field in fields}) < len(fields):
         raise InvalidOption("bad_columns", "profiling needs columns with distinct names")
-    return sorted(
-        chosen, key=lambda each: (TYPE_CLASSES.index(each.type_class), each.is_wide_decimal)
-    )
+    unplaced = [
+        Cell(field.name, ordinal, 0, type_class(field.dataType), _is_wide(field.dataType))
+        for ordinal, field in fields
+    ]
+    unplaced.sort(key=lambda cell: (TYPE_CLASSES.index(cell.type_class), cell.is_wide_decimal))
+    cells, taken = [], Counter()
+    for cell in unplaced:
+        lane = None if one_per_row else LANES[cell.type_class]
+        cells.append(cell._replace(position=taken[lane]))
+        taken[lane] += 1
+    return cells
 
 
-def to_cells(
-    rows: DataFrame, keys: Mapping[str, Column], columns: Sequence[SourceColumn]
-) -> DataFrame:
-    """One row per source row and column: the ``keys``, ``_position`` and one column per slot.
+def unfold(rows: DataFrame, keys: Mapping[str, Column], cells: Sequence[Cell]) -> DataFrame:
+    """One row per source row and ``_position``, with the ``keys`` and one column per slot.
 
-    ``_position`` is the column's index in ``columns``. A value lies in the slot of its type class
-    (``_integral``, ``_string`` and so on), and a null fills no slot. ``_object`` only marks that a
-    value is present.
+    A value lies in the slot of its type class (``_integral``, ``_string`` and so on), and a null
+    fills none. ``_object`` only marks that a value is present.
     """
     by_ordinal = rows.select("*", *keys.values()).toDF(
         *(f"_c{ordinal}" for ordinal in range(len(rows.columns))), *keys
     )
     packed, unpacked = [], []
     for slot, (slot_type, fill) in _SLOTS.items():
-        positions = [position for position, each in enumerate(columns) if each.fills(slot)]
-        if positions:
-            values = ", ".join(fill.format(f"_c{columns[at].ordinal}") for at in positions)
+        if filling := [cell for cell in cells if cell.fills(slot)]:
+            values = ", ".join(fill.format(f"_c{cell.ordinal}") for cell in filling)
             packed.append(f"array({values}) AS _{slot}_values")
-            unpacked.append(f"get(_{slot}_values, _position - {positions[0]}) AS _{slot}")
+            unpacked.append(f"get(_{slot}_values, _position - {filling[0].position}) AS _{slot}")
         else:
             unpacked.append(f"CAST(NULL AS {slot_type}) AS _{slot}")
+    last_position = max(cell.position for cell in cells)
     return (
-        by_ordinal.select(*keys, *map(F.expr, packed))
-        .selectExpr("*", f"explode(sequence(0, {len(columns) - 1})) AS _position")
-        .select(*keys, "_position", *map(F.expr, unpacked))
+        by_ordinal.selectExpr(*map(quoted, keys), *packed)
+        .selectExpr("*", f"explode(sequence(0, {last_position})) AS _position")
+        .selectExpr(*map(quoted, keys), "_position", *unpacked)
     )
 
 

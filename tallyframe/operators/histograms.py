@@ -36,7 +36,7 @@ def histograms(profiles: DataFrame, bins: int = 10) -> DataFrame:
         .withColumns(
             {"low": F.min("min_value").over(history), "high": F.max("max_value").over(history)}
         )
-        .withColumn("grid", quantile_grid(F.col("kll"), _GRID_SIZE))
+        .withColumn("grid", F.expr(quantile_grid("kll", _GRID_SIZE)))
         .withColumn("edges", F.transform(F.sequence(F.lit(0), F.lit(bins)), edge))
         .withColumn("cumulative", F.transform(edges, values_up_to))
         .withColumn("bin_number", F.explode(F.sequence(F.lit(1), F.lit(bins))))

@@ -6,6 +6,8 @@ string, ``9`` is integral, and ``9.0`` and ``9e0`` are fractional.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,43 +20,45 @@ from tallyframe.operators.state import TYPE_COUNTS
 BAD_LINE = "bad"
 EXPLICIT_NULL = "null"
 
-# Type classes by the first three letters of a variant value's type name. The remaining types,
-# DECIMAL and DOUBLE, hold fractional numbers, and integers that need more than 64 bits.
+# Type classes by the first three letters of a variant value's type name.
 _VARIANT_CLASSES = {
     "BIG": "integral",
     "STR": "string",
+    "DEC": "fractional",
+    "DOU": "fractional",
     "BOO": "boolean",
     "VOI": EXPLICIT_NULL,
     "OBJ": "object",
     "ARR": "object",
 }
 
+# Spark's parser stops after the first value. So a line is parsed inside a list that ends with this
+# unguessable key: any trailing text then either fails the parse or displaces the key.
+_SEAL = f"k{secrets.token_hex(6)}"
+
 
 def with_json_fields(lines: DataFrame, line_column: str) -> DataFrame:
     """Add ``fields``, a map from a good line's keys to their variant values; null if it is bad."""
-    # Spark's parser stops after the first value. Wrapping the line in a list that ends with the
-    # line's own hash makes any trailing text either fail the parse or displace the hash.
-    line = column(line_column)
-    seal = F.xxhash64(line)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get("_wrapped", "$[1]", "bigint") == seal
-    fields = F.try_variant_get("_wrapped", "$[0]", "map<string,variant>")
-    return (
-        lines.withColumn("_wrapped", wrapped)
-        .withColumn("fields", F.when(is_whole, fields))
-        .drop("_wrapped")
+    wrapped = F.concat(F.lit("["), column(line_column), F.lit(f',{{"{_SEAL}":0}}]'))
+    objects = F.try_parse_json(wrapped).try_cast("array<map<string,variant>>")
+    # The lambda names the parsed list, so that even a filter on the result parses only once.
+    fields = F.transform(
+        F.array(objects), lambda both: F.when(F.get(both, 1)[_SEAL].isNotNull(), F.get(both, 0))
     )
+    return lines.withColumn("fields", fields[0])
 
 
-def json_type_class(value: Column, key: Column, line: Column) -> Column:
-    """The type class of the variant ``value`` found under ``key`` in ``line``, or ``null``."""
-    is_huge = F.abs(value.try_cast("double")) >= float(2**63)
-    as_written = F.from_json(line, "map<string,string>")[key]
-    return F.coalesce(
-        text_map(_VARIANT_CLASSES)[F.substring(F.schema_of_variant(value), 1, 3)],
-        F.when(is_huge & as_written.rlike(r"\A-?[0-9]+\z"), "integral"),
-        F.when(value.isNotNull(), "fractional"),
-    )
+def variant_class(value: Column) -> Column:
+    """The type class of a variant value, or ``null``. Integers beyond 64 bits are fractional."""
+    return text_map(_VARIANT_CLASSES)[F.substring(F.schema_of_variant(value), 1, 3)]
+
+
+def _with_typed_fields(lines: DataFrame, line_column: str) -> DataFrame:
+    """``with_json_fields`` for reading types only: integers of any length come out as integral."""
+    line = column(line_column)
+    string_or_digits = r'("(?:[^"\\]++|\\.)*+"?)|([0-9]{18})[0-9]+'
+    shortened = F.when(line.rlike("[0-9]{19}"), F.regexp_replace(line, string_or_digits, "$1$2"))
+    return with_json_fields(lines.withColumn("_line", shortened.otherwise(line)), "_line")
 
 
 def discovered_types(lines: DataFrame, line_column: str, time_column: str) -> DataFrame:
@@ -65,15 +69,12 @@ def discovered_types(lines: DataFrame, line_column: str, time_column: str) -> Da
     time = event_time(lines, time_column)
     # A bad line becomes one entry without a value, and an empty object becomes none.
     bad_entry = F.create_map(F.lit(""), F.lit(None).cast("variant"))
-    entries = with_json_fields(lines, line_column).select(
-        column(line_column).alias("line"),
-        time.alias("time"),
-        F.explode(F.coalesce("fields", bad_entry)),
+    entries = _with_typed_fields(lines, line_column).select(
+        time.alias("time"), F.explode(F.coalesce("fields", bad_entry))
     )
-    found = json_type_class(F.col("value"), F.col("key"), F.col("line"))
     return entries.groupBy(
         F.when(F.col("value").isNotNull(), F.col("key")).alias("column_name"),
-        F.coalesce(found, F.lit(BAD_LINE)).alias("type_class"),
+        F.coalesce(variant_class(F.col("value")), F.lit(BAD_LINE)).alias("type_class"),
     ).agg(
         F.count("*").alias("n"), F.min("time").alias("first_seen"), F.max("time").alias("last_seen")
     )
@@ -86,14 +87,16 @@ def profile_json_types(
 
     ``n`` is the period's good lines; those in which the key is absent or null are ``null_count``.
     """
-    period = time_bucket(event_time(lines, time_column), freq)
+    time = event_time(lines, time_column)
     # Each good line gets one more entry, without key or value, by which lines are counted.
     with_line_entry = F.array_append(F.map_entries("fields"), F.lit(None))
-    entries = with_json_fields(lines.where(period.isNotNull()), line_column).select(
-        period.alias("period"), column(line_column).alias("line"), F.inline(with_line_entry)
+    tallies = (
+        _with_typed_fields(lines.where(time.isNotNull()), line_column)
+        .select(time_bucket(time, freq).alias("period"), "fields")
+        .select("period", F.inline(with_line_entry))
+        .groupBy("period", "key", variant_class(F.col("value")).alias("found"))
+        .count()
     )
-    found = json_type_class(F.col("value"), F.col("key"), F.col("line"))
-    tallies = entries.groupBy("period", "key", found.alias("found")).count()
 
     def entries_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))

@@ -9,46 +9,42 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.errors import InvalidOption
 from tallyframe.functions import sketches
-from tallyframe.functions.columns import over
+from tallyframe.functions.columns import named
 from tallyframe.functions.moments import pooled_moments
 from tallyframe.functions.periods import Frequency, frequency
 from tallyframe.operators.joins import join_on_keys
 from tallyframe.operators.metadata import merge_metadata
 from tallyframe.operators.segments import Segmentation, segment_columns, segment_key, segment_name
-from tallyframe.operators.state import COUNTS, POOLED_COUNT, SKETCHES, key_columns, moment_weight
+from tallyframe.operators.state import COUNTS, POOLED_COUNT, key_columns, moment_weight
 from tallyframe.session import tune
 
-_MERGERS = {
-    **dict.fromkeys((*COUNTS, POOLED_COUNT), F.sum),
-    "int_min": F.min,
-    "int_max": F.max,
-    "kll": sketches.merged_quantile_sketch,
-    "hll": F.hll_union_agg,
-    "frequent": sketches.merged_frequent_items_sketch,
+# Each sketch's merge, and the number of a row's values that the sketch must cover.
+_SKETCH_MERGES = {
+    "kll": (sketches.merged_quantile_sketch("kll"), "n_finite"),
+    "hll": (sketches.merged_cardinality_sketch("hll"), "n - null_count"),
+    "frequent": (sketches.merged_frequent_items_sketch("frequent"), "n - null_count"),
 }
 
 
-def merge_rules(profiles: DataFrame, window: WindowSpec | None = None) -> list[Column]:
-    """Aggregates that merge the statistics which ``profiles`` has, per group or over ``window``.
+def merge_rules(profiles: DataFrame, over: str = "") -> list[Column]:
+    """Aggregates that merge the statistics which ``profiles`` has, per group or ``over`` a window.
 
-    A sketch is null if any of the merged rows was stored without sketches, because an estimate
-    over only some of the rows would mislead.
+    A merged sketch is null if some of the values came without one, because an estimate over only
+    a part of them would mislead.
     """
     present = profiles.columns
-    rules = {
-        name: over(merger(F.col(name)), window)
-        for name, merger in _MERGERS.items()
-        if name in present
-    }
-    for name in rules.keys() & SKETCHES:
-        rules[name] = F.when(over(F.every(F.col(name).isNotNull()), window), rules[name])
-    moments = pooled_moments(moment_weight(profiles), window) if "mean" in present else []
-    return [*(rule.alias(name) for name, rule in rules.items()), *moments]
+    rules = {name: f"sum({name}) {over}" for name in (*COUNTS, POOLED_COUNT)}
+    rules.update(pooled_moments(moment_weight(profiles), over))
+    rules.update(int_min=f"min(int_min) {over}", int_max=f"max(int_max) {over}")
+    for name, (merged, values) in _SKETCH_MERGES.items():
+        is_whole = f"count({name}) {over} > 0 AND every({name} IS NOT NULL OR {values} = 0) {over}"
+        rules[name] = f"IF({is_whole}, {merged} {over}, NULL)"
+    return named({name: rule for name, rule in rules.items() if name in present})
 
 
 def merge(*profiles: DataFrame, summed: Sequence[str] = ()) -> DataFrame:

@@ -41,7 +41,7 @@ def with_sound_moments(uploads: DataFrame) -> DataFrame:
 
     Such rows still count. ``n_pooled`` says how many values the remaining moments stand for.
     """
-    weight = moment_weight(uploads)
+    weight = F.col(moment_weight(uploads))
     sound = weight > 0
     for name in MOMENTS:
         sound &= is_finite(F.col(name))

@@ -7,17 +7,18 @@ are selected in the end: drop the sketches and none are built.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import sketches
-from tallyframe.functions.columns import TYPE_CLASSES, column, finite, require_columns
+from tallyframe.functions.columns import TYPE_CLASSES, column, named, quoted, require_columns
 from tallyframe.functions.event_time import event_time
 from tallyframe.functions.moments import moments_of
 from tallyframe.functions.periods import Frequency, frequency
-from tallyframe.operators.cells import source_columns, to_cells
+from tallyframe.operators.cells import Cell, lay_out, unfold
 from tallyframe.operators.segments import (
     Segmentation,
     segment_columns,
@@ -25,25 +26,71 @@ from tallyframe.operators.segments import (
     segment_name,
     segment_value,
 )
-from tallyframe.operators.state import STATE_TYPES
+from tallyframe.operators.state import COUNTS, STATISTIC_TYPES
 from tallyframe.session import tune
 
-# Widened values are hashed, so that 7 is one value in a smallint and in a bigint column.
-_FINGERPRINT = """
-    CASE WHEN _integral IS NOT NULL THEN xxhash64(_integral)
-         WHEN _fractional IS NOT NULL THEN coalesce(_decimal_hash, xxhash64(_fractional))
-         WHEN _string IS NOT NULL THEN xxhash64(_string)
-         WHEN _boolean IS NOT NULL THEN xxhash64(_boolean)
-    END"""
-_ITEM = "coalesce(_string, CAST(_integral AS STRING), CAST(_boolean AS STRING))"
-_IS_NULL = " AND ".join(f"_{name} IS NULL" for name in TYPE_CLASSES)
-_IS_CONSTANT = """
-    coalesce(min(_integral) = max(_integral),
-             min(_decimal_hash) = max(_decimal_hash) AND min(_fractional) = max(_fractional),
-             min(_fractional) = max(_fractional),
-             min(_boolean) = max(_boolean),
-             min(_string) = max(_string),
-             false) AS is_constant"""
+# What the aggregates read from a narrow row. Widened values are hashed, so that 7 is the same value
+# in a smallint and in a bigint column, and another than the text '7'.
+_INPUTS = {
+    "_has_number": "IF(_integral IS NULL AND _fractional IS NULL, NULL, true)",
+    "_has_label": "IF(_boolean IS NULL AND _string IS NULL, NULL, true)",
+    "_is_nan": "IF(isnan(_fractional), true, NULL)",
+    "_is_true": "IF(_boolean, true, NULL)",
+    "_finite": "coalesce(double(_integral), IF(abs(_fractional) < double('inf'), _fractional, NULL))",
+    "_number_hash": """
+        CASE WHEN _integral IS NOT NULL THEN xxhash64(_integral)
+             WHEN _fractional IS NOT NULL THEN coalesce(_decimal_hash, xxhash64(_fractional)) END""",
+    "_label_hash": """
+        CASE WHEN _string IS NOT NULL THEN xxhash64(_string)
+             WHEN _boolean IS NOT NULL THEN xxhash64(_boolean) END""",
+    "_number_text": "string(_integral)",
+    "_label_text": "coalesce(_string, string(_boolean))",
+}
+
+_NUMBER_METRICS = {
+    "null_count": "count(*) - count(_has_number)",
+    **moments_of("_finite"),
+    "kll": sketches.quantile_sketch("_finite"),
+    "hll": sketches.cardinality_sketch("_number_hash"),
+}
+_LABEL_METRICS = {
+    "null_count": "count(*) - count(_has_label)",
+    "hll": sketches.cardinality_sketch("_label_hash"),
+    "frequent": sketches.frequent_items_sketch("_label_text"),
+}
+
+# The metrics of each type class. Those that a class lacks are 0 if they are counts, and else null.
+_METRICS = {
+    "integral": {
+        **_NUMBER_METRICS,
+        "n_integral": "count(_has_number)",
+        "int_min": "min(_integral)",
+        "int_max": "max(_integral)",
+        "frequent": sketches.frequent_items_sketch("_number_text"),
+        "is_constant": "min(_integral) = max(_integral)",
+    },
+    "fractional": {
+        **_NUMBER_METRICS,
+        "n_fractional": "count(_has_number)",
+        "nan_count": "count(_is_nan)",
+        "inf_count": "count(_has_number) - count(_is_nan) - count(_finite)",
+        "is_constant": (
+            "min(_fractional) = max(_fractional) AND min(_decimal_hash) <=> max(_decimal_hash)"
+        ),
+    },
+    "boolean": {
+        **_LABEL_METRICS,
+        "n_boolean": "count(_has_label)",
+        "true_count": "count(_is_true)",
+        "is_constant": "min(_boolean) = max(_boolean)",
+    },
+    "string": {
+        **_LABEL_METRICS,
+        "n_string": "count(_has_label)",
+        "is_constant": "min(_string) = max(_string)",
+    },
+    "object": {"null_count": "count(*) - count(_object)", "n_object": "count(_object)"},
+}
 
 
 def profile_groups(
@@ -56,57 +103,44 @@ def profile_groups(
     """The state of each of ``columns`` (default: all) in each group of the named ``keys``.
 
     Without keys, the whole table is one group. Works on batches and on streams. ``constancy`` adds
-    ``is_constant``: whether a numeric, boolean or string column has exactly one distinct value.
-    That is exact, but can't be merged.
+    ``is_constant``: whether all values of a numeric, boolean or string column are equal. That is
+    exact, but can't be merged.
     """
     tune(rows.sparkSession)
-    sources = source_columns(rows, columns)
-    cells = to_cells(rows, keys, sources).withColumns(
-        {
-            "_is_null": F.expr(_IS_NULL),
-            "_number": F.coalesce(F.col("_integral").cast("double"), finite(F.col("_fractional"))),
-            "_fingerprint": F.expr(_FINGERPRINT),
-            "_item": F.expr(_ITEM),
-        }
-    )
-    names = F.lit([each.name for each in sources])
-    # A stream's saved state is keyed by name, so that it stays valid when columns come or go.
-    identity = names[F.col("_position")].alias("_name") if rows.isStreaming else "_position"
-    states = cells.groupBy(*keys, identity).agg(
-        F.expr("count(*) AS n"),
-        F.expr("count_if(_is_null) AS null_count"),
-        F.expr("count_if(isnan(_fractional)) AS nan_count"),
-        F.expr("count_if(_boolean) AS true_count"),
-        *moments_of(F.col("_number")),
-        F.expr("min(_integral) AS int_min"),
-        F.expr("max(_integral) AS int_max"),
-        sketches.quantile_sketch(F.col("_number")).alias("kll"),
-        sketches.cardinality_sketch(F.col("_fingerprint")).alias("hll"),
-        sketches.frequent_items_sketch(F.col("_item")).alias("frequent"),
-        *([F.expr(_IS_CONSTANT)] if constancy else []),
-    )
+    cells = lay_out(rows, columns, one_per_row=rows.isStreaming)
+    wanted = {**STATISTIC_TYPES, "is_constant": "boolean"} if constancy else STATISTIC_TYPES
+    classes = [name for name in TYPE_CLASSES if any(cell.type_class == name for cell in cells)]
+    aggregates, outputs = {"n": "count(*)"}, ["n"]
+    for name, ddl in wanted.items():
+        if name == "n":
+            continue
+        output = "0L" if name in COUNTS else f"CAST(NULL AS {ddl})"
+        for owner in (each for each in classes if name in _METRICS[each]):
+            aggregates[f"_{owner}_{name}"] = _METRICS[owner][name]
+            output = f"IF(_class = '{owner}', _{owner}_{name}, {output})"
+        outputs.append(f"{output} AS {name}")
+
+    narrow = unfold(rows, keys, cells).select("*", *named(_INPUTS))
     if rows.isStreaming:
-        states = states.withColumn("_position", F.array_position(names, F.col("_name")) - 1)
+        # A stream's saved state is keyed by name, so that it stays valid when columns come or go.
+        names = F.lit([cell.name for cell in cells])
+        states = narrow.groupBy(*keys, names[F.col("_position")].alias("_name")).agg(*named(aggregates))
+        position = F.array_position(names, F.col("_name")) - 1
+    else:
+        states = narrow.groupBy(*keys, "_position").agg(*named(aggregates))
+        position = F.col("_position")
+    return states.select("*", F.inline(_cells_by_position(cells)[position])).selectExpr(
+        *map(quoted, keys), "column_name", *outputs
+    )
 
-    def is_of(type_class: str) -> str:
-        positions = [at for at, each in enumerate(sources) if each.type_class == type_class]
-        return f"_position BETWEEN {positions[0]} AND {positions[-1]}" if positions else "false"
 
-    derived = {
-        **{f"n_{name}": f"IF({is_of(name)}, n - null_count, 0)" for name in TYPE_CLASSES},
-        "inf_count": f"IF({is_of('fractional')}, n - null_count - nan_count - n_finite, 0)",
-        "hll": f"IF({is_of('object')}, NULL, hll)",
-    }
-    return states.select(
-        *keys,
-        names[F.col("_position")].alias("column_name"),
-        *(
-            F.expr(f"{derived.get(name, name)} AS {name}")
-            for name in STATE_TYPES
-            if name != "metadata"
-        ),
-        *(["is_constant"] if constancy else []),
-    )
+def _cells_by_position(cells: Sequence[Cell]) -> Column:
+    """A constant array that lists the name and type class of the columns at each position."""
+    layout: list[list[dict]] = [[] for _ in range(max(cell.position for cell in cells) + 1)]
+    for cell in cells:
+        layout[cell.position].append({"column_name": cell.name, "_class": cell.type_class})
+    ddl = "array<array<struct<column_name:string,_class:string>>>"
+    return F.from_json(F.lit(json.dumps(layout)), ddl)
 
 
 def profile(
@@ -136,13 +170,13 @@ def profile(
     require_columns(rows, by)
     time = event_time(rows, time) if isinstance(time, str) else time
     values = {f"_segment_{at}": segment_value(rows, name) for at, name in enumerate(segments)}
-    keys = {**{name: column(name) for name in by}, "period": freq.label(time), **values}
+    keys = {**{name: column(name) for name in by}, "period": freq.key(time), **values}
     states = profile_groups(rows.where(time.isNotNull()), keys, columns)
     return states.select(
         *by,
         F.lit(freq.alias).alias("freq"),
-        "period",
+        F.col("period").cast("timestamp_ntz"),
         F.lit(segment_name(segments)).alias("segment_name"),
         segment_key([F.col(name) for name in values]).alias("segment_values"),
-        *(name for name in states.columns if name not in keys),
+        F.expr(f"* EXCEPT ({', '.join(map(quoted, keys))})"),
     )

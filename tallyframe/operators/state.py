@@ -9,8 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tallyframe.functions.columns import TYPE_CLASSES
 from tallyframe.functions.moments import MOMENTS
@@ -22,7 +21,7 @@ SKETCHES = ("kll", "hll", "frequent")
 # The number of values behind the moments, for summaries where that isn't always n_finite.
 POOLED_COUNT = "n_pooled"
 
-STATE_TYPES = {
+STATISTIC_TYPES = {
     **dict.fromkeys(COUNTS, "bigint"),
     **dict.fromkeys(MOMENTS, "double"),
     "int_min": "bigint",
@@ -32,8 +31,8 @@ STATE_TYPES = {
     "frequent": (
         "struct<sketch:binary,maxItemsTracked:int,itemDataType:string,itemDataTypeDDL:string>"
     ),
-    "metadata": "map<string,string>",
 }
+STATE_TYPES = {**STATISTIC_TYPES, "metadata": "map<string,string>"}
 
 
 def key_columns(profiles: DataFrame, *, without: Sequence[str] = ()) -> list[str]:
@@ -47,6 +46,6 @@ def series_columns(profiles: DataFrame) -> list[str]:
     return key_columns(profiles, without=("period",))
 
 
-def moment_weight(profiles: DataFrame) -> Column:
-    """How many values a row's moments summarize."""
-    return F.col(POOLED_COUNT if POOLED_COUNT in profiles.columns else "n_finite")
+def moment_weight(profiles: DataFrame) -> str:
+    """The column that says how many values a row's moments summarize."""
+    return POOLED_COUNT if POOLED_COUNT in profiles.columns else "n_finite"

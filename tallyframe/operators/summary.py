@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import sketches
+from tallyframe.functions.columns import named
 from tallyframe.functions.moments import sample_stddev
 from tallyframe.operators.state import SKETCHES, key_columns, moment_weight
 
@@ -22,24 +23,22 @@ def summarize(profiles: DataFrame) -> DataFrame:
     values of a numeric, boolean or string column. ``top_item`` is the commonest value of an
     integer, boolean or string column, and null if none stands out.
     """
-    derived = {
-        "n_values": F.col("n") - F.col("null_count"),
-        "stddev": sample_stddev(F.col("m2"), moment_weight(profiles)),
-    }
-    if "kll" in profiles.columns:
-        derived["median"] = sketches.quantiles(F.col("kll"), [0.5])[0]
-    if "hll" in profiles.columns:
-        derived["distinct_est"] = F.hll_sketch_estimate("hll")
-    if "frequent" in profiles.columns:
-        derived["top_item"] = F.get(sketches.frequent_items(F.col("frequent")), 0)["item"]
-    return profiles.withColumns(derived).drop(*SKETCHES)
+    present = profiles.columns
+    derived = {"n_values": "n - null_count", "stddev": sample_stddev("m2", moment_weight(profiles))}
+    if "kll" in present:
+        derived["median"] = f"{sketches.quantiles('kll', [0.5])}[0]"
+    if "hll" in present:
+        derived["distinct_est"] = "hll_sketch_estimate(hll)"
+    if "frequent" in present:
+        derived["top_item"] = sketches.top_item("frequent")
+    return profiles.select("*", *named(derived)).drop(*SKETCHES)
 
 
 def quantile_table(
     profiles: DataFrame, rank_percents: Sequence[int] = sketches.RANK_PERCENTS
 ) -> DataFrame:
     """One row per profiled column and rank: ``rank_percent``, ``n_finite`` and ``quantile_est``."""
-    estimates = sketches.quantiles(F.col("kll"), [percent / 100 for percent in rank_percents])
+    estimates = F.expr(sketches.quantiles("kll", [percent / 100 for percent in rank_percents]))
     keys = key_columns(profiles)
     return (
         profiles.select(*keys, "n_finite", estimates.alias("estimates"))
@@ -54,5 +53,5 @@ def frequent_item_table(profiles: DataFrame) -> DataFrame:
     return profiles.select(
         *keys,
         (F.col("n") - F.col("null_count")).alias("n_values"),
-        F.inline(sketches.frequent_items(F.col("frequent"))),
+        F.inline(F.expr(sketches.frequent_items("frequent"))),
     ).select(*keys, "item", "n_values", F.col("count").alias("count_est"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.periods import day_number
+from tallyframe.functions.columns import window_clause
 from tallyframe.operators.merging import merge, merge_rules
 from tallyframe.operators.state import series_columns
 
@@ -20,17 +20,10 @@ def trailing_profiles(daily: DataFrame, days: int = 7) -> DataFrame:
     """
     daily = merge(daily.drop("metadata"))
     series = series_columns(daily)
-    span = (
-        Window.partitionBy(*series)
-        .orderBy(day_number(F.col("period")))
-        .rangeBetween(1 - days, Window.currentRow)
-    )
-    return daily.select(
-        *series,
-        "period",
-        F.count("*").over(span).cast("int").alias("days_present"),
-        *merge_rules(daily, span),
-    )
+    frame = f"ORDER BY unix_date(date(period)) RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW"
+    span = window_clause(series, frame)
+    days_present = F.expr(f"int(count(*) {span}) AS days_present")
+    return daily.select(*series, "period", days_present, *merge_rules(daily, span))
 
 
 def cumulative_distinct(monthly: DataFrame, recent_months: int = 3) -> DataFrame:

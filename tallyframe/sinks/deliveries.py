@@ -22,9 +22,12 @@ from tallyframe.storage import exists, list_names
 
 DELIVERY = "delivery"
 _SEQUENCE = "_sequence"
-_IS_MARKER = "_is_marker"
+_WITHDRAWN = "_withdrawn"
 _GENERATION = "generation-"
-_BEFORE_ALL = -1
+
+# Sequences below those of all real deliveries.
+_REWRITTEN = -1
+_VACATED = -2
 
 
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -39,6 +42,14 @@ def replacing_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameW
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def _bookkeeping(name: str | Column, withdrawn: Column | bool, sequence: int | None) -> list[Column]:
+    return [
+        F.lit(name).alias(DELIVERY),
+        F.lit(withdrawn).alias(_WITHDRAWN),
+        F.lit(time.time_ns() if sequence is None else sequence).cast("bigint").alias(_SEQUENCE),
+    ]
+
+
 class DeliveryTable:
     """A table of ``schema`` at ``path``, with an optional ``key`` and text partition columns."""
 
@@ -59,7 +70,7 @@ class DeliveryTable:
         self._stored_schema = (
             T.StructType(list(schema))
             .add(_SEQUENCE, T.LongType())
-            .add(_IS_MARKER, T.BooleanType())
+            .add(_WITHDRAWN, T.BooleanType())
             .add(DELIVERY, T.StringType())
         )
 
@@ -68,46 +79,36 @@ class DeliveryTable:
         rows: DataFrame,
         name: str | Column,
         *,
-        covers: DataFrame | None = None,
+        withdrawn: Column | bool = False,
         sequence: int | None = None,
     ) -> None:
         """Write ``rows`` as delivery ``name``, replacing an earlier delivery of that name.
 
         Args:
             name: the delivery's name, or an expression that spreads the rows over several.
-            covers: further keys that the delivery speaks for; those without rows are removed.
+            withdrawn: marks rows that only hide their key's older rows, and are never read.
             sequence: the delivery's place in time; by default the clock.
         """
+        stored = rows.select(*self.schema.names, *_bookkeeping(name, withdrawn, sequence))
         if isinstance(name, str) and not self.key and self._partitions == [DELIVERY]:
             # A marker makes sure that a delivery without rows still replaces its predecessor.
-            covers = self.spark.range(1, numPartitions=1)
-        name = F.lit(name).alias(DELIVERY)
-        stored = rows.select(*self.schema.names, name, F.lit(False).alias(_IS_MARKER))
-        if covers is not None:
-            markers = covers.select(*self.key, name, F.lit(True).alias(_IS_MARKER))
-            stored = stored.unionByName(markers, allowMissingColumns=True)
-        sequence = time.time_ns() if sequence is None else sequence
-        stored = stored.withColumn(_SEQUENCE, F.lit(sequence).cast("bigint"))
+            marker = self.spark.range(1, numPartitions=1).select(*_bookkeeping(name, True, sequence))
+            stored = stored.unionByName(marker, allowMissingColumns=True)
         replacing_writer(stored, self._partitions).parquet(self._folder(self._generation()))
 
     def vacate(self, name: str, **partition: str) -> None:
-        """Take back delivery ``name``, by swapping it for one that holds and covers nothing."""
-        earlier = self.delivered([name], **partition)
-        no_key = {
-            key: F.lit(None).cast(self.schema[key].dataType)
-            for key in self.key
-            if key not in self._partitions
-        }
-        covers = earlier.withColumns(no_key).select(*self.key).distinct()
-        self.deliver(earlier.limit(0), name, covers=covers, sequence=_BEFORE_ALL - 1)
+        """Take back delivery ``name``, so that whatever it hid shows again."""
+        self.deliver(self.delivered([name], **partition), name, withdrawn=True, sequence=_VACATED)
 
     def read(self, **partition: str) -> DataFrame:
         """The current rows. Naming values of leading partition columns avoids listing the rest."""
         return self._current(self._stored(partition)).select(*self.schema.names)
 
-    def delivered(self, names: Sequence[str], **partition: str) -> DataFrame:
-        """The rows of the named deliveries as they were written, with their ``delivery``."""
-        stored = self._stored(partition).where(F.col(DELIVERY).isin(*names) & ~F.col(_IS_MARKER))
+    def delivered(self, names: Sequence[str] | None = None, **partition: str) -> DataFrame:
+        """The rows of the named deliveries, or of all, as written and with their ``delivery``."""
+        stored = self._stored(partition).where(~F.col(_WITHDRAWN))
+        if names is not None:
+            stored = stored.where(F.col(DELIVERY).isin(*names))
         return stored.select(*self.schema.names, DELIVERY)
 
     def rewrite(
@@ -126,12 +127,7 @@ class DeliveryTable:
         if without is not None:
             stored = stored.where(F.col(DELIVERY) != without)
         rows = transform(self._current(stored).select(*self.schema.names))
-        rewritten = rows.select(
-            *self.schema.names,
-            F.lit(_BEFORE_ALL).cast("bigint").alias(_SEQUENCE),
-            F.lit(False).alias(_IS_MARKER),
-            F.lit("rewritten").alias(DELIVERY),
-        )
+        rewritten = rows.select(*self.schema.names, *_bookkeeping("rewritten", False, _REWRITTEN))
         (
             partitioned_writer(rewritten, self._partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -188,4 +184,4 @@ class DeliveryTable:
         if self.key:
             newest = stored.groupBy(*self.key).agg(F.max(_SEQUENCE).alias(_SEQUENCE))
             stored = join_on_keys(stored, newest, [*self.key, _SEQUENCE], "left_semi")
-        return stored.where(~F.col(_IS_MARKER))
+        return stored.where(~F.col(_WITHDRAWN))

@@ -56,4 +56,7 @@ class ProfileTable(DeliveryTable):
 
         ``covers`` lists feeds and periods that lose their profiles unless new ones are given.
         """
-        self.deliver(as_published(profiles), delivery, covers=covers)
+        rows = as_published(profiles)
+        if covers is not None:
+            rows = rows.unionByName(covers.select(*self.key), allowMissingColumns=True)
+        self.deliver(rows, delivery, withdrawn=F.col("column_name").isNull())

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.errors import InvalidOption
-from tallyframe.functions.columns import column, type_class
+from tallyframe.functions.columns import type_class
 from tallyframe.functions.event_time import parse_time
-from tallyframe.operators.json_lines import json_type_class, with_json_fields
+from tallyframe.operators.json_lines import variant_class, with_json_fields
 
 NOT_AN_OBJECT = "not_one_object"
 
@@ -22,11 +22,8 @@ def check_records(lines: DataFrame, line_column: str, schema: T.StructType) -> D
     ``timestamp_ntz`` fields real UTC times written as ``YYYY-MM-DD HH:MM:SS``. The reason is
     ``not_one_object`` or ``wrong_type:<first such field>``.
     """
-    line = column(line_column)
     raw = {f"_raw_{at}": F.col("fields")[field.name] for at, field in enumerate(schema)}
-    typed = {
-        f"_typed_{at}": _typed(F.col(f"_raw_{at}"), field, line) for at, field in enumerate(schema)
-    }
+    typed = {f"_typed_{at}": _typed(F.col(f"_raw_{at}"), field) for at, field in enumerate(schema)}
     reason = F.when(F.col("fields").isNull(), NOT_AN_OBJECT)
     for name, given, value in zip(schema.names, raw, typed):
         is_mistyped = F.col(given).isNotNull() & ~F.is_variant_null(given) & F.col(value).isNull()
@@ -42,9 +39,9 @@ def check_records(lines: DataFrame, line_column: str, schema: T.StructType) -> D
     )
 
 
-def _typed(value: Column, field: T.StructField, line: Column) -> Column:
+def _typed(value: Column, field: T.StructField) -> Column:
     """The variant ``value`` as the field's type, or null if it was written as another."""
-    found = json_type_class(value, F.lit(field.name), line)
+    found = variant_class(value)
     if isinstance(field.dataType, T.TimestampNTZType):
         text = value.try_cast("string")
         return F.when((found == "string") & text.like("____-__-__ __:__:__"), parse_time(text))

@@ -60,15 +60,6 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """``rows``, kept on the executors for the block. Lost parts are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def materialize(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` to a new table and read it back.
 

@@ -11,8 +11,7 @@ from tallyframe.functions.periods import Frequency
 from tallyframe.monitoring.rules import DATASET, check_rules
 from tallyframe.operators.profiling import profile
 from tallyframe.sinks.deliveries import DeliveryTable
-from tallyframe.storage import cached
-from tallyframe.streaming.job import StreamJob, deliver_batch
+from tallyframe.streaming.job import StreamJob
 
 _ALERT_COLUMNS = ("rule_id", "period", "observed", "n", "breach")
 
@@ -33,27 +32,12 @@ class RuleAlertStream(StreamJob):
         freq: str | Frequency = "D",
     ):
         super().__init__(stream, folder)
-        self._rules = rules
-        self._columns = columns_of_class(stream, "integral", "fractional")
-        self._profiles = profile(stream, date_column, freq, columns=self._columns, by=DATASET).select(
-            *DATASET, "period", "column_name", "n", "null_count", "min_value", "max_value", "mean"
-        )
-        schema = self._checks(self._profiles).schema
+        columns = columns_of_class(stream, "integral", "fractional")
+        profiles = profile(stream, date_column, freq, columns=columns, by=DATASET)
+        self._checks = check_rules(profiles, rules, columns).select(*_ALERT_COLUMNS)
         self.table = DeliveryTable(
-            self.spark, f"{self.folder}/alerts", schema, key=["rule_id", "period"]
+            self.spark, f"{self.folder}/alerts", self._checks.schema, key=["rule_id", "period"]
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"alerts": self._profiles.writeStream.outputMode("update").foreachBatch(self._update)}
-
-    def _checks(self, profiles: DataFrame) -> DataFrame:
-        return check_rules(profiles, self._rules, self._columns).select(*_ALERT_COLUMNS)
-
-    def _update(self, changed: DataFrame, batch_id: int) -> None:
-        with cached(changed):
-            # Every partition of the batch must be read for its state to be saved, even if the
-            # rules are empty and the join below needs none.
-            changed.count()
-            checks = self._checks(changed)
-            breaches = checks.where(F.col("breach").isNotNull())
-            deliver_batch(self.table, breaches, batch_id, covers=checks)
+        return {"alerts": self._upserting(self._checks, withdrawn=F.col("breach").isNull())}

@@ -5,19 +5,20 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyframe.session import tune
 from tallyframe.sinks.deliveries import DeliveryTable
 
 # State has no watermark, because no row is too late. RocksDB keeps it off the heap, and with a
-# change log each batch uploads only what it changed.
+# change log each batch uploads only what it changed. Counting its rows would cost a read per write.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # A result table is rewritten after this many batches, so that reading it stays cheap.
@@ -25,13 +26,13 @@ BATCHES_PER_REWRITE = 100
 
 
 def deliver_batch(
-    table: DeliveryTable, rows: DataFrame, batch_id: int, covers: DataFrame | None = None
+    table: DeliveryTable, rows: DataFrame, batch_id: int, withdrawn: Column | bool = False
 ) -> str:
     """Write a micro-batch's rows so that a replay replaces them, and return the delivery's name."""
     name = f"batch-{batch_id}"
     if batch_id and batch_id % BATCHES_PER_REWRITE == 0:
         table.rewrite(without=name)
-    table.deliver(rows, name, covers=covers, sequence=batch_id)
+    table.deliver(rows, name, withdrawn=withdrawn, sequence=batch_id)
     return name
 
 
@@ -76,10 +77,10 @@ class StreamJob(ABC):
         """The result so far."""
         return self.table.read()
 
-    def _upserting(self, updates: DataFrame) -> DataStreamWriter:
+    def _upserting(self, updates: DataFrame, withdrawn: Column | bool = False) -> DataStreamWriter:
         """A writer that puts the changed rows of a streaming aggregation into the result table."""
         return updates.writeStream.outputMode("update").foreachBatch(
-            lambda changed, batch_id: deliver_batch(self.table, changed, batch_id)
+            lambda changed, batch_id: deliver_batch(self.table, changed, batch_id, withdrawn)
         )
 
     def _appending(self, rows: DataFrame, name: str) -> DataStreamWriter:

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.operators.joins import join_on_keys
 from tallyframe.operators.merging import merge_rules
-from tallyframe.operators.partials import latest_attempts, with_sound_moments
-from tallyframe.sinks.deliveries import DeliveryTable
-from tallyframe.storage import cached
+from tallyframe.operators.partials import with_sound_moments
+from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable
 from tallyframe.streaming.job import StreamJob, deliver_batch
 
 ALL_TIME_KEY = ("org_id", "dataset_id", "freq", "segment_name", "column_name")
@@ -19,9 +18,9 @@ ALL_TIME_KEY = ("org_id", "dataset_id", "freq", "segment_name", "column_name")
 class PartialMergeStream(StreamJob):
     """Merges uploads over all periods and segments, counting only each batch's greatest attempt.
 
-    A minimum can't be subtracted, so what each attempt contributed is kept in a ledger. Every
-    micro-batch merges again just the keys that its upload batches have ever contributed to, and
-    removes those that are left without contributions. Attempts may arrive in any order and in parts.
+    A minimum can't be subtracted, so what each attempt contributed is kept in a ledger. After
+    each micro-batch the standing contributions are merged again; the keys that changed are upserted
+    and those left without contributions are removed. Attempts may arrive in any order and in parts.
     """
 
     def __init__(self, stream: DataFrame, folder: str):
@@ -38,11 +37,25 @@ class PartialMergeStream(StreamJob):
 
     def _update(self, uploads: DataFrame, batch_id: int) -> None:
         name = deliver_batch(self.ledger, _contributions(uploads), batch_id)
-        ledger, arrived = self.ledger.read(), self.ledger.delivered([name])
-        related = join_on_keys(ledger, arrived.select("batch_id").distinct(), ["batch_id"], "left_semi")
-        with cached(related.select(*ALL_TIME_KEY).distinct()) as touched:
-            standing = join_on_keys(latest_attempts(ledger), touched, ALL_TIME_KEY, "left_semi")
-            deliver_batch(self.table, _merged(standing, ALL_TIME_KEY), batch_id, covers=touched)
+        ledger = self.ledger.delivered().withColumn("is_new", F.col(DELIVERY) == name)
+        retried = (
+            ledger.groupBy("batch_id")
+            .agg(
+                F.min("attempt").alias("first"),
+                F.max("attempt").alias("latest"),
+                F.bool_or("is_new").alias("is_retried_now"),
+            )
+            .where("first < latest")
+        )
+        stands = F.col("latest").isNull() | (F.col("attempt") == F.col("latest"))
+        statistics = [name for name in self.table.schema.names if name not in ALL_TIME_KEY]
+        standing = join_on_keys(ledger, retried, ["batch_id"], "left").select(
+            *ALL_TIME_KEY,
+            F.coalesce("is_retried_now", "is_new").alias("has_changed"),
+            *(F.when(stands, F.col(name)).alias(name) for name in statistics),
+        )
+        merged = _merged(standing, ALL_TIME_KEY, F.bool_or("has_changed").alias("has_changed"))
+        deliver_batch(self.table, merged.where("has_changed"), batch_id, F.col("n").isNull())
 
 
 def _contributions(uploads: DataFrame) -> DataFrame:
@@ -52,9 +65,10 @@ def _contributions(uploads: DataFrame) -> DataFrame:
     return _merged(spans, ("batch_id", "attempt", *ALL_TIME_KEY))
 
 
-def _merged(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+def _merged(rows: DataFrame, keys: tuple[str, ...], *also: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.min("first_period").alias("first_period"),
         F.max("last_period").alias("last_period"),
         *merge_rules(rows),
+        *also,
     )
