@@ -127,6 +127,9 @@ def time_within(
     if isinstance(data_type, T.TimestampType):
         value = column(name)
         low, high = (F.timestamp_micros(F.lit(epoch_micros(bound))) for bound in (start, end))
+    elif isinstance(data_type, T.DateType):
+        value = column(name)
+        low, high = ((bound - MICROSECOND).date() + timedelta(days=1) for bound in (start, end))
     elif isinstance(data_type, T.IntegralType):
         value = column(name)
         low, high = (-(-epoch_micros(bound) * 1000 // _nanos(unit)) for bound in (start, end))

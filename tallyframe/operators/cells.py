@@ -6,6 +6,9 @@ row is unfolded into several narrow rows instead: the row at position p holds th
 p-th label (boolean or string) and the p-th other value. The plan then has the same size for any
 width, and Spark can prune the metrics that nobody selects. The narrow rows only stream from the
 scan into the partial aggregation of the same task, and are never shuffled.
+
+The saved state of a stream must stay valid when columns come or go. So there each column gets a
+position of its own, and unused slots are written so that Spark can't optimize them away.
 """
 
 from __future__ import annotations
@@ -56,7 +59,7 @@ class Cell(NamedTuple):
         return self.is_wide_decimal if slot == "decimal_hash" else self.type_class == slot
 
 
-def lay_out(rows: DataFrame, names: Sequence[str] | None, *, one_per_row: bool) -> list[Cell]:
+def lay_out(rows: DataFrame, names: Sequence[str] | None) -> list[Cell]:
     """Place the named columns, or all, so that those which fill a slot have adjacent positions."""
     require_columns(rows, names or ())
     fields = [each for each in enumerate(rows.schema) if names is None or each[1].name in names]
@@ -69,7 +72,7 @@ def lay_out(rows: DataFrame, names: Sequence[str] | None, *, one_per_row: bool)
     unplaced.sort(key=lambda cell: (TYPE_CLASSES.index(cell.type_class), cell.is_wide_decimal))
     cells, taken = [], Counter()
     for cell in unplaced:
-        lane = None if one_per_row else LANES[cell.type_class]
+        lane = None if rows.isStreaming else LANES[cell.type_class]
         cells.append(cell._replace(position=taken[lane]))
         taken[lane] += 1
     return cells
@@ -90,6 +93,8 @@ def unfold(rows: DataFrame, keys: Mapping[str, Column], cells: Sequence[Cell]) -
             values = ", ".join(fill.format(f"_c{cell.ordinal}") for cell in filling)
             packed.append(f"array({values}) AS _{slot}_values")
             unpacked.append(f"get(_{slot}_values, _position - {filling[0].position}) AS _{slot}")
+        elif rows.isStreaming:
+            unpacked.append(f"get(array(CAST(NULL AS {slot_type})), _position) AS _{slot}")
         else:
             unpacked.append(f"CAST(NULL AS {slot_type}) AS _{slot}")
     last_position = max(cell.position for cell in cells)

@@ -107,9 +107,9 @@ def profile_groups(
     exact, but can't be merged.
     """
     tune(rows.sparkSession)
-    cells = lay_out(rows, columns, one_per_row=rows.isStreaming)
+    cells = lay_out(rows, columns)
     wanted = {**STATISTIC_TYPES, "is_constant": "boolean"} if constancy else STATISTIC_TYPES
-    classes = [name for name in TYPE_CLASSES if any(cell.type_class == name for cell in cells)]
+    classes = TYPE_CLASSES if rows.isStreaming else dict.fromkeys(c.type_class for c in cells)
     aggregates, outputs = {"n": "count(*)"}, ["n"]
     for name, ddl in wanted.items():
         if name == "n":
