@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, finite, named, require_columns, stacked
 from tallyframe.functions.moments import moments_of, sample_stddev
-from tallyframe.operators.joins import join_on_keys
+from tallyframe.operators.joins import byte_size, lookup
 from tallyframe.storage import Tally, materialize, new_folder
 
 
@@ -20,7 +20,7 @@ def clipped_moments(
     columns: Sequence[str],
     *,
     sigmas: float = 3.0,
-    max_rounds: int = 10,
+    max_passes: int = 10,
 ) -> DataFrame:
     """Per group and column, the moments left after repeatedly dropping far values.
 
@@ -43,14 +43,14 @@ def clipped_moments(
 
     folder = new_folder(rows.sparkSession, "clipping")
     state, settled = _describe(values, group).withColumn("n_finite", F.col("n_kept")), []
-    for done in range(max_rounds + 1):
-        tally = Tally(unsettled=F.count_if(has_outliers))
+    for done in range(max_passes + 1):
+        tally = Tally(unsettled=F.count_if(has_outliers), bytes=byte_size(state))
         state = materialize(tally.watch(state), f"{folder}/{done}")
-        is_final = ~has_outliers | F.lit(done == max_rounds)
+        is_final = ~has_outliers | F.lit(done == max_passes)
         settled.append(state.where(is_final).withColumn("rounds", F.lit(done)))
-        if not tally["unsettled"]:
+        if done == max_passes or not tally["unsettled"]:
             break
-        kept = join_on_keys(values, state.where(has_outliers), group).where(is_kept)
+        kept = lookup(values, state.where(has_outliers), group, tally["bytes"]).where(is_kept)
         state = _describe(kept, [*group, "n_finite"])
     return reduce(DataFrame.unionByName, settled).select(
         *group, "n_finite", "rounds", "n_kept", "min_value", "max_value", "mean", "stddev"

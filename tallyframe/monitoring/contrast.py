@@ -9,6 +9,7 @@ from tallyframe.functions.moments import MOMENTS, sample_stddev
 from tallyframe.operators.joins import join_on_keys
 from tallyframe.operators.merging import merge_rules
 from tallyframe.operators.state import key_columns
+from tallyframe.storage import materialize, new_folder
 
 
 def segment_contrasts(profiles: DataFrame) -> DataFrame:
@@ -25,6 +26,7 @@ def segment_contrasts(profiles: DataFrame) -> DataFrame:
         .withColumn("total", F.col("n_finite") * F.col("mean"))
         .withColumn("magnitude", F.floor(F.log(1000.0, F.abs("total"))))
     )
+    segments = materialize(segments, new_folder(profiles.sparkSession, "segments"))
     tiers = segments.groupBy(*group, "magnitude").agg(
         *merge_rules(segments), F.sum("total").alias("total")
     )

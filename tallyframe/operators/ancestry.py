@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, require_columns
+from tallyframe.operators.joins import byte_size, lookup
 from tallyframe.storage import Tally, materialize, new_folder
 
 
@@ -20,50 +22,46 @@ def with_ancestry(
     chain of parents reaches an absent id or runs in a circle.
     """
     require_columns(rows, [id_column, parent_column, label_column])
-    nodes = rows.groupBy(column(id_column).alias("node")).agg(
+    nodes = rows.groupBy(column(id_column).alias("_node")).agg(
         F.min(column(parent_column)).alias("parent"), F.min(column(label_column)).alias("label")
     )
-    rooted = trace_roots(nodes).withColumnRenamed("node", "_node")
-    return rows.join(rooted, column(id_column) == F.col("_node"), "left").drop("_node")
+    rooted, size = _trace_roots(nodes)
+    keyed = rows.withColumn("_node", column(id_column))
+    return lookup(keyed, rooted, ["_node"], size, "left").drop("_node")
 
 
-def trace_roots(nodes: DataFrame) -> DataFrame:
-    """``node``, ``depth`` and ``root_label`` of those unique nodes that lead to a root.
+def _trace_roots(nodes: DataFrame) -> tuple[DataFrame, int]:
+    """The depth and root label of the nodes that lead to a root, and a bound on their bytes.
 
     Uses pointer doubling: each step points every unfinished node at its ancestor's ancestor, so a
     chain of any length d takes about log2(d) joins. A step that finishes no node proves that the
     rest never reach a root. Each step is written to the shared folder, so a lost executor repeats
-    at most one, and both join sides are plain scans, which lets Spark split a hot ancestor.
+    at most one.
     """
     folder = new_folder(nodes.sparkSession, "ancestry")
     is_root, is_finished = F.col("parent").isNull(), F.col("ancestor").isNull()
     moved = nodes.select(
-        "node",
+        "_node",
         F.col("parent").alias("ancestor"),
-        F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
+        F.when(is_root, 0).otherwise(1).alias("depth"),
         F.when(is_root, F.col("label")).alias("root_label"),
     )
-    finished = None
+    finished, finished_bytes = [], 0
     for step in itertools.count():
-        tally = Tally(finished=F.count_if(is_finished), total=F.count("*"))
+        tally = Tally(bytes=byte_size(moved), finished_bytes=byte_size(moved, is_finished))
         moved = materialize(tally.watch(moved), f"{folder}/{step}")
-        newly_finished = moved.where(is_finished)
-        finished = newly_finished if finished is None else finished.unionByName(newly_finished)
-        if tally["finished"] in (0, tally["total"]):
+        known = reduce(DataFrame.union, finished, moved)
+        known_bytes = finished_bytes + tally["bytes"]
+        finished.append(moved.where(is_finished))
+        finished_bytes += tally["finished_bytes"]
+        if tally["finished_bytes"] in (0, tally["bytes"]):
             break
-        moved = _jump(moved.where(~is_finished), finished)
-    return finished.select("node", F.col("depth").cast("int"), "root_label")
+        moved = _jump(moved.where(~is_finished), known, known_bytes)
+    return reduce(DataFrame.union, finished).drop("ancestor"), finished_bytes
 
 
-def _jump(unfinished: DataFrame, finished: DataFrame) -> DataFrame:
-    above = unfinished.unionByName(finished).toDF("ancestor", "next", "rest", "root_label")
-    return (
-        unfinished.drop("root_label")
-        .join(above, "ancestor")
-        .select(
-            "node",
-            F.col("next").alias("ancestor"),
-            (F.col("depth") + F.col("rest")).alias("depth"),
-            "root_label",
-        )
+def _jump(unfinished: DataFrame, known: DataFrame, known_bytes: int) -> DataFrame:
+    above = known.toDF("ancestor", "next", "rest", "root_label")
+    return lookup(unfinished.drop("root_label"), above, ["ancestor"], known_bytes).selectExpr(
+        "_node", "next AS ancestor", "depth + rest AS depth", "root_label"
     )

@@ -1,22 +1,75 @@
-"""Joins on profile keys, in which null is a value like any other."""
+"""Joins that hold up when one key has a third of all rows, and in which null is a key like any."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.functions.columns import columns_of_class, quoted
+from tallyframe.storage import Tally, materialize
+
+MAX_BROADCAST_BYTES = 16 * 2**20
+
+# The search for hot keys finds every key that has more than about a thousandth of the rows.
+_TRACKED_KEYS = 6000
+_MAX_HOT_KEYS = 1000
+
 
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, left_semi or left_anti join that matches null keys and keeps the left ones.
+    """An inner, left or left_semi join of aggregated rows, which keeps the left side's keys.
 
-    Nothing is broadcast by hint: Spark broadcasts a side whose measured size allows it. Beyond
-    that, null-safe keys give each side its own shuffle even straight after an aggregation, which
-    is the plan in which adaptive execution can split a hot key over many tasks.
+    Null-safe keys give each side its own shuffle even straight after an aggregation, which is the
+    plan in which adaptive execution can broadcast a small side or split a hot key.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    matches = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+
+
+def byte_size(table: DataFrame, counted: Column | bool = True) -> Column:
+    """An aggregate for the memory that the ``counted`` rows of numbers, times and text take."""
+    parts = [str(8 + 8 * len(table.columns))]
+    parts += [f"nvl(octet_length({quoted(name)}), 0)" for name in columns_of_class(table, "string")]
+    return F.sum(F.when(F.lit(counted), F.expr(" + ".join(parts))))
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int, how: str = "inner"
+) -> DataFrame:
+    """Join any number of raw ``rows`` with a ``table`` that has few rows per key.
+
+    A table whose measured ``byte_size`` is small is broadcast, and the rows aren't shuffled at all.
+    Otherwise one scan of the keys finds the hot ones. Their rows are spread over all tasks, and
+    only their rows of the table are copied to match.
+    """
+    if table_bytes <= MAX_BROADCAST_BYTES:
+        return join_on_keys(rows, F.broadcast(table), keys, how)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = _hot_values(rows, fingerprint, share=0.25 / tasks)
+    if not hot:
+        return join_on_keys(rows, table, keys, how)
+    # A row's partition is the same when a lost task is repeated, and differs between equal rows.
+    salt = F.when(fingerprint.isin(hot), F.spark_partition_id() % tasks).otherwise(0)
+    last_salt = F.when(fingerprint.isin(hot), tasks - 1).otherwise(0)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    return join_on_keys(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_computed(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], path: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` in a table of unknown size, which is first written to ``path`` and measured."""
+    tally = Tally(bytes=byte_size(table))
+    stored = materialize(tally.watch(table), path)
+    return lookup(rows, stored, keys, tally["bytes"], how)
+
+
+def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
+    commonest = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})")
+    total, counts = rows.select(value.alias("value")).agg(F.count("*"), commonest).first()
+    return [item for item, count in counts if count > share * total]

@@ -12,30 +12,34 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import is_finite
 from tallyframe.functions.moments import MOMENTS
 from tallyframe.functions.periods import time_bucket
-from tallyframe.operators.joins import join_on_keys
+from tallyframe.operators.joins import lookup_computed
 from tallyframe.operators.merging import merge
 from tallyframe.operators.segments import UNSEGMENTED
 from tallyframe.operators.state import POOLED_COUNT, moment_weight
+from tallyframe.storage import new_folder
 
 PROFILE_KEY = ("org_id", "dataset_id", "freq", "period", "segment_name", "segment_value")
 UPLOAD_COLUMNS = ("state_id", "batch_id", "attempt", "uploaded_at")
+IS_LATEST_ATTEMPT = "latest_attempt IS NULL OR attempt = latest_attempt"
 
 
-def latest_attempts(uploads: DataFrame) -> DataFrame:
-    """The rows of each batch's greatest attempt. Only batches that were retried enter the join."""
-    retried = (
-        uploads.groupBy("batch_id")
-        .agg(F.min("attempt").alias("_first"), F.max("attempt").alias("_latest"))
-        .where(F.col("_first") < F.col("_latest"))
-        .drop("_first")
-    )
+def retried_batches(uploads: DataFrame, *also: Column) -> DataFrame:
+    """The batches that have several attempts, with the greatest in ``latest_attempt``."""
     return (
-        join_on_keys(uploads, retried, ["batch_id"], "left")
-        .where(F.col("_latest").isNull() | (F.col("attempt") == F.col("_latest")))
-        .drop("_latest")
+        uploads.groupBy("batch_id")
+        .agg(F.min("attempt").alias("first"), F.max("attempt").alias("latest_attempt"), *also)
+        .where("first < latest_attempt")
+        .drop("first")
     )
 
 
+def latest_attempts(uploads: DataFrame) -> DataFrame:
+    """The rows of each batch's greatest attempt. Only batches that were retried enter the join."""
+    path = new_folder(uploads.sparkSession, "retries")
+    marked = lookup_computed(uploads, retried_batches(uploads), ["batch_id"], path, "left")
+    return marked.where(IS_LATEST_ATTEMPT).drop("latest_attempt")
+
+
 def with_sound_moments(uploads: DataFrame) -> DataFrame:
     """Blank the moments of rows where any is missing or not finite, so that they spoil no merge.
 

@@ -151,6 +151,7 @@ def profile(
     segments: Segmentation = None,
     columns: Sequence[str] | None = None,
     by: Sequence[str] = (),
+    keep_untimed: bool = False,
 ) -> DataFrame:
     """One profile per non-empty period and segment. Rows without a time are left out.
 
@@ -161,6 +162,7 @@ def profile(
             apply ``refuse_null_segments`` first.
         columns: the columns to profile; by default all, the date and segment columns included.
         by: further columns to keep as keys under their own names, such as a dataset id.
+        keep_untimed: profile the rows without a time too, under a null period.
 
     Returns:
         The ``by`` columns, ``freq``, ``period``, ``segment_name``, ``segment_values``,
@@ -171,7 +173,7 @@ def profile(
     time = event_time(rows, time) if isinstance(time, str) else time
     values = {f"_segment_{at}": segment_value(rows, name) for at, name in enumerate(segments)}
     keys = {**{name: column(name) for name in by}, "period": freq.key(time), **values}
-    states = profile_groups(rows.where(time.isNotNull()), keys, columns)
+    states = profile_groups(rows if keep_untimed else rows.where(time.isNotNull()), keys, columns)
     return states.select(
         *by,
         F.lit(freq.alias).alias("freq"),

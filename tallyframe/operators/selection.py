@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, finite, require_columns, stacked
 from tallyframe.functions.sketches import RANK_PERCENTS
-from tallyframe.operators.joins import join_on_keys
+from tallyframe.operators.joins import byte_size, lookup
 from tallyframe.storage import Tally, materialize, new_folder
 
 _BINS_PER_OCTAVE = 32
@@ -49,12 +49,13 @@ def exact_quantiles(
     is_open = F.coalesce(F.col("low") < F.col("high"), F.lit(False))
     ranges, found = _first_ranges(values, group, rank_percents), []
     for scan in itertools.count():
-        tally = Tally(open=F.count_if(is_open))
+        tally = Tally(open=F.count_if(is_open), bytes=byte_size(ranges))
         ranges = materialize(tally.watch(ranges), f"{folder}/{scan}")
         found.append(ranges.where(~is_open))
         if not tally["open"]:
             break
-        ranges = _narrowed(values, group, ranges.where(is_open), direct_values)
+        candidates = lookup(values, ranges.where(is_open), group, tally["bytes"])
+        ranges = _narrowed(candidates, group, direct_values)
     return reduce(DataFrame.unionByName, found).select(
         *group, "rank_percent", "n_values", F.col("low").alias("quantile_value")
     )
@@ -73,11 +74,10 @@ def _first_ranges(values: DataFrame, group: list[str], rank_percents: Sequence[i
     )
 
 
-def _narrowed(
-    values: DataFrame, group: list[str], ranges: DataFrame, direct_values: int
-) -> DataFrame:
+def _narrowed(candidates: DataFrame, group: list[str], direct_values: int) -> DataFrame:
+    """Bin evenly inside each range; ``candidates`` pairs the values with their group's ranges."""
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    inside = join_on_keys(values, ranges, group).where(value.between(low, high))
+    inside = candidates.where(value.between(low, high))
     even_bin = F.floor((value - low) / (high - low) * _BINS_PER_RANGE)
     bin_of = F.when(F.col("size") <= direct_values, value).otherwise(even_bin)
     return _holding_rank(_bins(inside, [*group, "rank_percent", "n_values", "rank"], bin_of), group)

@@ -62,7 +62,9 @@ class CorrectedProfiles:
             days = changed.select(self._day(changed).alias("_day")).dropna().distinct()
             days = materialize(days, f"{folder}/days")
             current = history.select("now.*")
-            affected = current.join(days, self._day(current) == F.col("_day"), "left_semi")
+            # Distinct days are bounded by the calendar, so they are safe to broadcast.
+            is_touched = self._day(current) == F.col("_day")
+            affected = current.join(F.broadcast(days), is_touched, "left_semi")
             touched = addressed(days.toDF("period"), self.org_id, self.dataset_id).withColumns(
                 {"freq": F.lit("D"), "segment_name": F.lit(UNSEGMENTED)}
             )

@@ -23,7 +23,7 @@ from tallyframe.operators.segments import (
 )
 from tallyframe.sinks.profile_files import vacate_profile_files, write_profile_files
 from tallyframe.sinks.profile_table import ProfileTable, addressed
-from tallyframe.sources.selectors import DaySource, Source, SqlSource, read_days
+from tallyframe.sources.selectors import DaySource, Source, read_days
 from tallyframe.sources.warehouse import Warehouse
 from tallyframe.storage import Tally
 
@@ -85,8 +85,7 @@ class ProfileJob:
     @property
     def delivery(self) -> str:
         """The name under which the job's output is stored, and replaced by a rerun."""
-        origin = self.source.query if isinstance(self.source, SqlSource) else self.source.table
-        digest = hashlib.sha256(f"{origin}\n{self.date_column}".encode()).hexdigest()
+        digest = hashlib.sha256(f"{self.source.origin}\n{self.date_column}".encode()).hexdigest()
         name = self.run_name or digest[:12]
         return f"{self.source.day}_{name}" if isinstance(self.source, DaySource) else name
 
@@ -119,8 +118,10 @@ def checked_rows(
 
 
 def job_profiles(job: ProfileJob, rows: DataFrame, time: Column) -> DataFrame:
-    """The profiles of ``rows`` under the job's options, addressed to its dataset."""
-    profiles = profile(rows, time, job.frequency, segments=job.segments, columns=job.columns)
+    """The job's profiles, addressed to its dataset. Rows without a time have a null period."""
+    profiles = profile(
+        rows, time, job.frequency, segments=job.segments, columns=job.columns, keep_untimed=True
+    )
     return addressed(profiles, job.org_id, job.dataset_id)
 
 
@@ -131,15 +132,16 @@ def run_job(warehouse: Warehouse, job: ProfileJob, table: ProfileTable) -> JobOu
     hold the very same sketches even if executors are lost in between.
     """
     rows, time = checked_rows(warehouse, job)
-    tally = Tally(rows=F.count("*"), timed=F.count(time))
-    table.publish(job_profiles(job, tally.watch(rows), time), job.delivery)
+    has_period = F.col("period").isNotNull()
+    is_counted = ~has_period & (F.col("column_name") == (job.columns or rows.columns)[0])
+    tally = Tally(timed=F.count_if(has_period), untimed=F.sum(F.when(is_counted, F.col("n"))))
+    table.publish(tally.watch(job_profiles(job, rows, time)).where(has_period), job.delivery)
     published = table.delivered([job.delivery], **job.feed)
+    profiles, untimed = 0, tally["untimed"]
     if tally["timed"]:
-        untimed = tally["rows"] - tally["timed"]
         profiles = write_profile_files(published, job.output_path, job.delivery)
     else:
         # Nothing was written, so whatever bears the delivery's name is left from an earlier run.
-        untimed, profiles = rows.count(), 0
         vacate_profile_files(published, job.output_path)
         table.vacate(job.delivery, **job.feed)
     if untimed:

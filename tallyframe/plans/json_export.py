@@ -55,23 +55,21 @@ class JsonExportJob:
         """Parse every line once, into a typed table that feeds both outputs."""
         spark = table.spark
         lines = spark.read.text(self.input_path).select("_metadata.file_name", "value")
-        is_bad = F.col("reason").isNotNull()
         rejected = F.struct("file_name", F.col("value").alias("raw_line"), "reason")
         checked = check_records(lines, "value", self.schema).select(
-            "record", F.when(is_bad, rejected).alias("rejected")
+            "record.*", F.when(F.col("reason").isNotNull(), rejected).alias("_rejected")
         )
-        time = event_time(checked.select("record.*"), self.date_column)
-        parsed = Tally(good=F.count("record"), bad=F.count("rejected"))
-        profiled = Tally(timed=F.count(time))
+        time = event_time(checked, self.date_column)
+        tally = Tally(lines=F.count("*"), bad=F.count("_rejected"), timed=F.count(time))
         with temporary_folder(spark, "json-export") as folder:
-            checked = materialize(parsed.watch(checked), f"{folder}/lines")
-            bad_lines = checked.where(F.col("rejected").isNotNull()).select("rejected.*")
+            checked = materialize(tally.watch(checked), f"{folder}/lines")
+            bad_lines = checked.where(F.col("_rejected").isNotNull()).select("_rejected.*")
             self.quarantine(spark).deliver(bad_lines, self.run_name)
-            profiles = profile(profiled.watch(checked.select("record.*")), time, self.frequency)
+            profiles = profile(checked, time, self.frequency, columns=self.schema.names)
             table.publish(addressed(profiles, self.org_id, self.dataset_id), self.run_name)
-        if not profiled["timed"]:
+        if not tally["timed"]:
             table.vacate(self.run_name, org_id=self.org_id, dataset_id=self.dataset_id)
-        outcome = ExportOutcome(parsed["bad"], parsed["good"] - profiled["timed"])
+        outcome = ExportOutcome(tally["bad"], tally["lines"] - tally["bad"] - tally["timed"])
         if outcome.bad_lines or outcome.lines_without_time:
             log.warning("some lines under %s are in no profile: %s", self.input_path, outcome)
         return outcome

@@ -87,8 +87,7 @@ def run_requests(
 def _sharing_a_scan(jobs: Jobs) -> list[Jobs]:
     groups: dict[tuple, dict[int, ProfileJob]] = defaultdict(dict)
     for request_id, job in jobs.items():
-        origin = job.source.table if isinstance(job.source, DaySource) else job.source
-        groups[origin, job.date_column, job.feed["segment_name"]][request_id] = job
+        groups[job.source.origin, job.date_column, job.feed["segment_name"]][request_id] = job
     return list(groups.values())
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.errors import InvalidOption
 from tallyframe.functions.event_time import time_within, utc_literal
-from tallyframe.sources.warehouse import Warehouse
+from tallyframe.sources.warehouse import Warehouse, dotted
 
 
 @cache
@@ -38,6 +38,11 @@ class TableSource:
         if not self.table:
             raise InvalidOption("bad_table", "a table source needs a table name")
 
+    @property
+    def origin(self) -> str:
+        """Text that is equal for sources which read the same rows."""
+        return dotted(self.table)
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The table's rows, with its declared schema."""
         return warehouse.table(self.table)
@@ -53,6 +58,11 @@ class SqlSource:
         if not (self.query or "").strip():
             raise InvalidOption("missing_sql", "a SQL source needs query text")
 
+    @property
+    def origin(self) -> str:
+        """Text that is equal for sources which read the same rows."""
+        return self.query.strip()
+
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The query's rows."""
         return warehouse.sql(self.query)
@@ -86,6 +96,11 @@ class DaySource:
         if not 2 < self.today.toordinal() + self.offset < date.max.toordinal() - 1:
             raise InvalidOption("bad_offset", f"offset {self.offset} leaves the calendar")
 
+    @property
+    def origin(self) -> str:
+        """Text that is equal for sources which read days of the same table."""
+        return f"days of {dotted(self.table)}"
+
     @property
     def day(self) -> date:
         """The day that is read, which is also the period of its profile."""

@@ -14,6 +14,11 @@ from tallyframe.storage import exists, list_names
 _SUFFIX = ".parquet"
 
 
+def dotted(name: str) -> str:
+    """A table name with ``catalog:schema.table`` rewritten as ``catalog.schema.table``."""
+    return name.replace(":", ".", 1)
+
+
 class Warehouse:
     """The tables of the session's catalogs, including those behind a connector."""
 
@@ -21,9 +26,8 @@ class Warehouse:
         self.spark = spark
 
     def table(self, name: str) -> DataFrame:
-        """Every row and column of ``catalog.schema.table``, also written ``catalog:schema.table``."""
-        parts = name.replace(":", ".", 1).split(".")
-        return self.spark.table(".".join(map(quoted, parts)))
+        """Every row and column of the table, under its declared schema."""
+        return self.spark.table(".".join(map(quoted, dotted(name).split("."))))
 
     def sql(self, text: str | None) -> DataFrame:
         """The result of a query in Spark's dialect. Statements that change anything are refused."""

@@ -71,7 +71,10 @@ def materialize(rows: DataFrame, path: str) -> DataFrame:
 
 
 class Tally:
-    """Counts that are taken while a DataFrame is written, instead of by another pass over it."""
+    """Counts that are taken while a DataFrame is written, instead of by another pass over it.
+
+    Watch rows after their last shuffle: there Spark counts each task once, even if it is repeated.
+    """
 
     def __init__(self, **counts: Column):
         self._counts = counts
@@ -86,4 +89,4 @@ class Tally:
         # Spark reports no metrics for a part of the plan that it found empty and cut away.
         if not self._observation._jo.getRow().length():
             return 0
-        return self._observation.get[name]
+        return self._observation.get[name] or 0

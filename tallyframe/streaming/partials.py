@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyframe.operators.joins import join_on_keys
+from tallyframe.operators.joins import lookup_computed
 from tallyframe.operators.merging import merge_rules
-from tallyframe.operators.partials import with_sound_moments
+from tallyframe.operators.partials import IS_LATEST_ATTEMPT, retried_batches, with_sound_moments
 from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable
+from tallyframe.storage import temporary_folder
 from tallyframe.streaming.job import StreamJob, deliver_batch
 
 ALL_TIME_KEY = ("org_id", "dataset_id", "freq", "segment_name", "column_name")
@@ -38,24 +39,17 @@ class PartialMergeStream(StreamJob):
     def _update(self, uploads: DataFrame, batch_id: int) -> None:
         name = deliver_batch(self.ledger, _contributions(uploads), batch_id)
         ledger = self.ledger.delivered().withColumn("is_new", F.col(DELIVERY) == name)
-        retried = (
-            ledger.groupBy("batch_id")
-            .agg(
-                F.min("attempt").alias("first"),
-                F.max("attempt").alias("latest"),
-                F.bool_or("is_new").alias("is_retried_now"),
-            )
-            .where("first < latest")
-        )
-        stands = F.col("latest").isNull() | (F.col("attempt") == F.col("latest"))
+        retried = retried_batches(ledger, F.bool_or("is_new").alias("is_retried_now"))
         statistics = [name for name in self.table.schema.names if name not in ALL_TIME_KEY]
-        standing = join_on_keys(ledger, retried, ["batch_id"], "left").select(
-            *ALL_TIME_KEY,
-            F.coalesce("is_retried_now", "is_new").alias("has_changed"),
-            *(F.when(stands, F.col(name)).alias(name) for name in statistics),
-        )
-        merged = _merged(standing, ALL_TIME_KEY, F.bool_or("has_changed").alias("has_changed"))
-        deliver_batch(self.table, merged.where("has_changed"), batch_id, F.col("n").isNull())
+        with temporary_folder(self.spark, "retries") as folder:
+            marked = lookup_computed(ledger, retried, ["batch_id"], f"{folder}/batches", "left")
+            standing = marked.selectExpr(
+                *ALL_TIME_KEY,
+                "coalesce(is_retried_now, is_new) AS has_changed",
+                *(f"IF({IS_LATEST_ATTEMPT}, {name}, NULL) AS {name}" for name in statistics),
+            )
+            merged = _merged(standing, ALL_TIME_KEY, F.bool_or("has_changed").alias("has_changed"))
+            deliver_batch(self.table, merged.where("has_changed"), batch_id, F.col("n").isNull())
 
 
 def _contributions(uploads: DataFrame) -> DataFrame:

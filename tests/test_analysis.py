@@ -20,6 +20,7 @@ from tallyframe.monitoring.forecast import forecast_volumes
 from tallyframe.monitoring.null_rates import null_rate_changes
 from tallyframe.monitoring.roles import classify_columns
 from tallyframe.monitoring.schema_changes import schema_changes
+from tallyframe.operators import joins
 from tallyframe.operators.ancestry import with_ancestry
 from tallyframe.operators.histograms import histograms
 from tallyframe.operators.selection import exact_quantiles
@@ -52,7 +53,9 @@ def test_exact_quantiles_equal_those_of_a_sort(spark, direct_values):
     }
 
 
-def test_ancestry_follows_long_chains_and_stops_at_loops_and_gaps(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_ancestry_follows_chains_and_stops_at_loops_and_gaps(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chain = [(node, node - 1 if node else None, "story") for node in range(70)]
     astray = [(100, 101, "x"), (101, 102, "x"), (102, 100, "x"), (103, 102, "x"), (104, 104, "x")]
     astray += [(110, 999, "x"), (111, 110, "x")]
@@ -66,7 +69,7 @@ def test_ancestry_follows_long_chains_and_stops_at_loops_and_gaps(spark):
 def test_clipping_stops_at_its_limit_and_skips_tiny_groups(spark):
     groups = {"steep": [0.0] * 20 + [1.0, 100.0, 1e4, 1e6], "one": [5.0], "none": [NAN], "flat": [0.1] * 30}
     rows = frame(spark, [(key, x) for key, each in groups.items() for x in each], "g string, x double")
-    lines = keyed(clipped_moments(rows, ["g"], ["x"], max_rounds=2), "g")
+    lines = keyed(clipped_moments(rows, ["g"], ["x"], max_passes=2), "g")
     assert {key: (x.n_finite, x.rounds, x.n_kept, x.max_value) for key, x in lines.items()} == {
         "steep": (24, 2, 22, 100.0),
         "one": (1, 0, 1, 5.0),

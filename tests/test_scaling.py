@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators.partials import latest_attempts
+from tallyframe.operators import joins
 from tallyframe.queries import drift, metrics, periods, segments, sources
 from tallyframe.storage import SHARED_FOLDER_SETTING, exists, new_folder, temporary_folder
 from tests.helpers import final_plan, settings
@@ -39,7 +39,6 @@ def test_profiling_is_one_scan_and_one_shuffle_of_state(spark, data_root, query)
         metrics.feature_histograms,
         drift.weekly_numeric_drift,
         drift.weekly_category_drift,
-        drift.channel_contrasts,
         drift.unusual_model_days,
     ],
 )
@@ -47,25 +46,52 @@ def test_reports_scan_their_source_once(spark, data_root, query):
     assert final_plan(query(spark, f"{data_root}/sf0.001")).count("FileScan") == 1
 
 
+def test_contrasts_use_stored_profiles_on_both_sides_of_their_join(spark, data_root):
+    files = drift.channel_contrasts(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("model_inferences" in name for name in files)
+
+
 def test_unselected_metrics_and_columns_are_not_computed(spark, data_root):
     plan = final_plan(metrics.integer_ranges(spark, f"{data_root}/sf0.001"))
     assert "ObjectHashAggregate" not in plan and "var_pop" not in plan and "income" not in plan
 
 
-def test_a_hot_key_is_split_when_nothing_can_be_broadcast(spark):
-    uploads = spark.range(120_000, numPartitions=8).select(
-        F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 5000).alias("batch_id"),
-        (F.col("id") % 3).alias("attempt"),
-        F.md5(F.col("id").cast("string")).alias("payload"),
-    )
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third are equal and have a null key, and a table with a row per key."""
+    key = F.when(F.col("id") % 3 > 0, F.col("id") % 5000)
+    rows = spark.range(120_000, numPartitions=8).select(key.alias("key"))
+    return rows, rows.distinct().withColumn("value", F.coalesce("key", F.lit(-1)))
+
+
+def test_a_small_lookup_table_spares_the_rows_a_shuffle(spark, skewed, tmp_path):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(joins.lookup_computed(*skewed, ["key"], f"{tmp_path}/table"))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_a_large_lookup_table_has_its_hot_keys_spread(spark, skewed, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, unaided):
+        joined = joins.lookup_computed(*skewed, ["key"], f"{tmp_path}/table")
+        matched = joined.where(F.col("value") == F.coalesce("key", F.lit(-1)))
+        tasks = matched.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        loads = [line["count"] for line in tasks.collect()]
+    assert sum(loads) == 120_000 and max(loads) < 120_000 / 4
+
+
+def test_spark_can_split_a_hot_key_of_a_join_with_an_aggregate(spark, skewed):
+    rows, table = skewed
     tiny_cluster = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     }
     with settings(spark, tiny_cluster):
-        plan = final_plan(latest_attempts(uploads).agg(F.max("payload")))
-    assert "skew=true" in plan
+        joined = joins.join_on_keys(rows.withColumn("payload", F.rand(0)), table, ["key"], "left")
+        assert "skew=true" in final_plan(joined.agg(F.max("payload"), F.max("value")))
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
