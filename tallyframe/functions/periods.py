@@ -50,6 +50,8 @@ _SPELLINGS = {
     "YE": "Y",
     "A": "Y",
     "AS": "YS",
+    "SME": "SM",
+    "C": "B",
 }
 _ALIAS = re.compile(r"([1-9][0-9]{0,5})?([A-Za-z]+)(?:-([A-Z]{3}))?")
 
@@ -165,9 +167,7 @@ class BusinessDays(Frequency):
         return "B"
 
     def key(self, time: Column) -> Column:
-        day = time.cast("date")
-        past_friday = F.greatest(F.weekday(day) - WEEKDAYS.index("FRI"), F.lit(0))
-        return F.date_sub(day, past_friday)
+        return _back_to_friday(time.cast("date"))
 
     def nests_in(self, other: Frequency) -> bool:
         if isinstance(other, Weeks):
@@ -175,27 +175,69 @@ class BusinessDays(Frequency):
         return self == other
 
 
+@dataclass(frozen=True)
+class BusinessMonths(Frequency):
+    """``months`` that end on their last weekday, or begin on their first if labelled by it."""
+
+    months: Months
+
+    @property
+    def alias(self) -> str:
+        return re.sub("[MQY]", r"B\g<0>", self.months.alias, count=1)
+
+    def key(self, time: Column) -> Column:
+        day = time.cast("date")
+        if self.months.labelled_by_start:
+            return _on_to_monday(self.months.key(_back_to_friday(day)))
+        return _back_to_friday(self.months.key(_on_to_monday(day)))
+
+
+@dataclass(frozen=True)
+class HalfMonths(Frequency):
+    """Periods that begin on the 15th and on a month's last day, or its first if ``from_first``."""
+
+    from_first: bool = False
+
+    @property
+    def alias(self) -> str:
+        return "SMS" if self.from_first else "SM"
+
+    def key(self, time: Column) -> Column:
+        day = time.cast("date")
+        first = F.trunc(day, "month")
+        turn = first if self.from_first else F.date_sub(F.trunc(F.date_add(day, 1), "month"), 1)
+        return F.greatest(turn, F.when(F.day(day) >= 15, F.date_add(first, 14)))
+
+
 def frequency(alias: str | Frequency) -> Frequency:
     """The frequency named by an alias such as ``D``, ``15min``, ``W-WED``, ``MS`` or ``Y-JUN``."""
     if isinstance(alias, Frequency):
         return alias
     if parts := _ALIAS.fullmatch(alias):
         count, unit, anchor = int(parts[1] or 1), _SPELLINGS.get(parts[2], parts[2]), parts[3]
+        singles = {"B": BusinessDays(), "SM": HalfMonths(), "SMS": HalfMonths(from_first=True)}
         if unit in _WIDTHS and not anchor:
             return FixedWidth(count * _WIDTHS[unit])
-        if unit == "B" and count == 1 and not anchor:
-            return BusinessDays()
+        if unit in singles and count == 1 and not anchor:
+            return singles[unit]
         if unit == "W" and (anchor or "SUN") in WEEKDAYS:
             return Weeks(count, WEEKDAYS.index(anchor or "SUN"))
-        span, by_start = _MONTH_SPANS.get(unit.removesuffix("S")), unit.endswith("S")
-        if span and not anchor:
-            return Months(count * span, 0, by_start)
-        if span and span > 1 and anchor in MONTHS:
-            first_month = (MONTHS.index(anchor) + (0 if by_start else 1)) % 12
-            return Months(count * span, first_month % (count * span), by_start)
+        if months := _months(count, unit.removeprefix("B"), anchor):
+            return BusinessMonths(months) if unit.startswith("B") else months
     raise InvalidOption("unknown_frequency", f"unknown frequency {alias!r}")
 
 
+def _months(count: int, unit: str, anchor: str | None) -> Months | None:
+    unit = _SPELLINGS.get(unit, unit)
+    span, by_start = _MONTH_SPANS.get(unit.removesuffix("S")), unit.endswith("S")
+    if span and not anchor:
+        return Months(count * span, 0, by_start)
+    if span and span > 1 and anchor in MONTHS:
+        first_month = (MONTHS.index(anchor) + (0 if by_start else 1)) % 12
+        return Months(count * span, first_month % (count * span), by_start)
+    return None
+
+
 def time_bucket(time: Column, freq: str | Frequency) -> Column:
     """The label of the ``freq`` period that holds a UTC ``timestamp_ntz``."""
     return frequency(freq).label(time)
@@ -217,5 +259,13 @@ def day_number(time: Column) -> Column:
     return F.unix_date(time.cast("date"))
 
 
+def _back_to_friday(day: Column) -> Column:
+    return F.date_sub(day, F.greatest(F.weekday(day) - WEEKDAYS.index("FRI"), F.lit(0)))
+
+
+def _on_to_monday(day: Column) -> Column:
+    return F.when(F.weekday(day) > WEEKDAYS.index("FRI"), F.next_day(day, "MON")).otherwise(day)
+
+
 def _multiple(count: int, unit: str) -> str:
     return unit if count == 1 else f"{count}{unit}"

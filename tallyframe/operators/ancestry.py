@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, require_columns
-from tallyframe.operators.joins import byte_size, lookup
+from tallyframe.operators.joins import byte_size, fits_broadcast, lookup
 from tallyframe.storage import Tally, materialize, new_folder
 
 
@@ -48,20 +48,23 @@ def _trace_roots(nodes: DataFrame) -> tuple[DataFrame, int]:
     )
     finished, finished_bytes = [], 0
     for step in itertools.count():
-        tally = Tally(bytes=byte_size(moved), finished_bytes=byte_size(moved, is_finished))
-        moved = materialize(tally.watch(moved), f"{folder}/{step}")
-        known = reduce(DataFrame.union, finished, moved)
-        known_bytes = finished_bytes + tally["bytes"]
-        finished.append(moved.where(is_finished))
-        finished_bytes += tally["finished_bytes"]
-        if tally["finished_bytes"] in (0, tally["bytes"]):
+        tally = Tally(done=byte_size(moved, is_finished), open=byte_size(moved, ~is_finished))
+        marked = tally.watch(moved).withColumn("is_finished", is_finished)
+        stored = materialize(marked, f"{folder}/{step}", partition_by=["is_finished"])
+        finished.append(stored.where("is_finished").drop("is_finished"))
+        finished_bytes += tally["done"]
+        if not tally["done"] or not tally["open"]:
             break
-        moved = _jump(moved.where(~is_finished), known, known_bytes)
+        unfinished = stored.where("NOT is_finished").drop("is_finished")
+        known = reduce(DataFrame.union, finished, unfinished)
+        moved = _jump(unfinished, tally["open"], known, finished_bytes + tally["open"])
     return reduce(DataFrame.union, finished).drop("ancestor"), finished_bytes
 
 
-def _jump(unfinished: DataFrame, known: DataFrame, known_bytes: int) -> DataFrame:
-    above = known.toDF("ancestor", "next", "rest", "root_label")
-    return lookup(unfinished.drop("root_label"), above, ["ancestor"], known_bytes).selectExpr(
-        "_node", "next AS ancestor", "depth + rest AS depth", "root_label"
-    )
+def _jump(nodes: DataFrame, node_bytes: int, known: DataFrame, known_bytes: int) -> DataFrame:
+    below, above = nodes.drop("root_label"), known.toDF("ancestor", "next", "rest", "root_label")
+    if fits_broadcast(node_bytes):
+        joined = above.join(F.broadcast(below), "ancestor")
+    else:
+        joined = lookup(below, above, ["ancestor"], known_bytes)
+    return joined.selectExpr("_node", "next AS ancestor", "depth + rest AS depth", "root_label")

@@ -37,6 +37,11 @@ def byte_size(table: DataFrame, counted: Column | bool = True) -> Column:
     return F.sum(F.when(F.lit(counted), F.expr(" + ".join(parts))))
 
 
+def fits_broadcast(size: int) -> bool:
+    """Whether a table of this measured ``byte_size`` may be sent to every executor."""
+    return size <= MAX_BROADCAST_BYTES
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int, how: str = "inner"
 ) -> DataFrame:
@@ -46,7 +51,7 @@ def lookup(
     Otherwise one scan of the keys finds the hot ones. Their rows are spread over all tasks, and
     only their rows of the table are copied to match.
     """
-    if table_bytes <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(table_bytes):
         return join_on_keys(rows, F.broadcast(table), keys, how)
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))

@@ -62,7 +62,8 @@ def deserialize(payloads: DataFrame, schema: T.StructType, keys: Sequence[str])
             document.alias("_document"), F.length("payload").cast("bigint").alias("payload_bytes")
         )
         .withColumn("profile_rows", F.array_size("_document.columns").cast("bigint"))
-        .withColumn("_row", F.explode("_document.columns"))
+        # A plain explode would make Spark add a filter that parses every payload a second time.
+        .withColumn("_row", F.explode_outer("_document.columns"))
         .select(*(restored[name].alias(name) for name in schema.names), "profile_rows", "payload_bytes")
     )
 

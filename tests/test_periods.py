@@ -14,8 +14,9 @@ from tallyframe.functions.periods import FixedWidth, common_grain
 from tests.helpers import at, frame, records
 
 PANDAS_ALIASES = (
-    "D h 15min 6h 30s B W W-WED W-SAT ME MS QE QS QE-JAN QS-FEB YE YS YE-JUN YS-APR".split()
-)
+    "D h 15min 6h 30s B W W-WED W-SAT ME MS QE QS QE-JAN QS-FEB YE YS YE-JUN YS-APR"
+    " SME SMS BME BMS BQE BQS-JUN BYE-MAR BYS"
+).split()
 OWN_ALIASES = "7h 3D 250ms 2W 2W-FRI 2ME 6MS 2QE-JAN 2YE".split()
 
 
