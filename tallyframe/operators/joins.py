@@ -18,16 +18,17 @@ _MAX_HOT_KEYS = 1000
 
 
 def join_on_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:
-    """An inner, left or left_semi join of aggregated rows, which keeps the left side's keys.
+    """An inner, left or left_semi join on ``keys`` and the condition ``also``, keeping left keys.
 
     Null-safe keys give each side its own shuffle even straight after an aggregation, which is the
     plan in which adaptive execution can broadcast a small side or split a hot key.
     """
     renamed = {key: f"_right_{key}" for key in keys}
-    matches = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), F.expr(matches), how).drop(*renamed.values())
+    matches = [f"{quoted(key)} <=> {quoted(other)}" for key, other in renamed.items()]
+    condition = F.expr(" AND ".join([*matches, also]))
+    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def byte_size(table: DataFrame, counted: Column | bool = True) -> Column:
@@ -58,11 +59,18 @@ def lookup(
     hot = _hot_values(rows, fingerprint, share=0.25 / tasks)
     if not hot:
         return join_on_keys(rows, table, keys, how)
-    # A row's partition is the same when a lost task is repeated, and differs between equal rows.
-    salt = F.when(fingerprint.isin(hot), F.spark_partition_id() % tasks).otherwise(0)
-    last_salt = F.when(fingerprint.isin(hot), tasks - 1).otherwise(0)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return join_on_keys(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how).drop("_salt")
+    # Hot rows are dealt out by the partition they are in. Unlike a hash of the row, that separates
+    # equal rows, and unlike a random salt, it is the same when a lost task is repeated.
+    is_hot, home = fingerprint.isin(hot), F.pmod(fingerprint, tasks).cast("int")
+    own_task = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(home)
+    all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+    left, right = (
+        side.withColumn("_task", task).repartitionById(tasks, F.col("_task"))
+        for side, task in ((rows, own_task), (table, F.explode(all_tasks)))
+    )
+    right = right.withColumnRenamed("_task", "_same_task")
+    joined = join_on_keys(left, right, keys, how, also="_task = _same_task")
+    return joined.drop("_task", "_same_task")
 
 
 def lookup_computed(

@@ -6,7 +6,6 @@ from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import ParseException
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyframe import DaySource, FolderWarehouse, InvalidOption, Warehouse
