@@ -70,5 +70,5 @@ def frequent_items(sketch: str) -> str:
 
 def top_item(sketch: str) -> str:
     """The commonest item, the first by text among equals; null if none stands out."""
-    ranked = f"transform({frequent_items(sketch)}, entry -> struct(-entry.count, entry.item AS item))"
-    return f"array_min({ranked}).item"
+    rank = "entry -> struct(-entry.count, entry.item AS item)"
+    return f"array_min(transform({frequent_items(sketch)}, {rank})).item"

@@ -2,9 +2,9 @@
 
 If it can, on rows it has never seen, the data has changed. The model is a scorecard: each feature
 is cut at its quantiles, with a bin for missing values; each bin gets the log odds ratio of its
-rows; and a logistic regression weighs the most telling features. Bins make it indifferent to outliers and
-sensitive to changes of spread and null rate as well as level. The model's size is features times
-bins, whatever the number of rows.
+rows; and a logistic regression weighs the most telling features. Bins make it indifferent to
+outliers, and sensitive to changes of spread and null rate as well as level. The model's size is
+features times bins, whatever the number of rows.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from tallyframe.session import tune
 log = logging.getLogger(__name__)
 
 _BINS = 16
-# A feature has drifted if its chi-squared statistic lies this many standard deviations above chance.
+# A feature has drifted if its chi-squared lies this many standard deviations above chance.
 _MIN_SIGNIFICANCE = 3.0
 _SCORECARD_SIZE = 16
 _AUC_STEPS = 10_000
@@ -61,9 +61,8 @@ def fit_drift_model(training: DataFrame, features: Sequence[str], is_recent: Col
         F.expr(_by_bin(numbers[at], _literals(edges[at]), _literals(_log_odds(counts[at]))))
         for at in drifted[:_SCORECARD_SIZE] or ranked[:1]
     ]
-    examples = training.select(
-        is_recent.cast("double").alias("label"), array_to_vector(F.array(*evidence)).alias("features")
-    )
+    vector = array_to_vector(F.array(*evidence))
+    examples = training.select(is_recent.cast("double").alias("label"), vector.alias("features"))
     fit = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=30).fit(examples)
     logit = sum(weight * term for weight, term in zip(fit.coefficients.tolist(), evidence))
     return DriftModel(1 / (1 + F.exp(-(logit + fit.intercept))), [features[at] for at in drifted])
@@ -124,13 +123,14 @@ def _bin_counts(cells: DataFrame, edges: np.ndarray) -> np.ndarray:
 
 
 def _by_bin(number: str, edges: Sequence[str], results: Sequence[str]) -> str:
-    """SQL that picks the result of the number's bin by bisection; the last is for missing values."""
+    """SQL that bisects for the result of the number's bin; the last is for missing values."""
 
     def search(first: int, last: int) -> str:
         if first == last:
             return results[first]
         middle = (first + last) // 2
-        return f"IF({number} <= {edges[middle]}, {search(first, middle)}, {search(middle + 1, last)})"
+        lower, upper = search(first, middle), search(middle + 1, last)
+        return f"IF({number} <= {edges[middle]}, {lower}, {upper})"
 
     return f"IF(abs({number}) < double('inf'), {search(0, len(edges))}, {results[-1]})"
 

@@ -56,7 +56,9 @@ def _greatest_gap(first: Column, second: Column) -> Column:
 
     def advance(walk: Column, point: Column) -> Column:
         settled = F.when(point["x"] != walk["x"], F.abs(walk["lead"]))
-        return state(point["x"], walk["lead"] + point["step"], F.greatest(walk["greatest"], settled))
+        return state(
+            point["x"], walk["lead"] + point["step"], F.greatest(walk["greatest"], settled)
+        )
 
     points = F.sort_array(F.concat(steps(first, 1), steps(second, -1)))
     start = state(F.lit(None).cast("double"), F.lit(0), F.lit(0))

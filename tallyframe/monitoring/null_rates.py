@@ -14,9 +14,10 @@ _SLACK = 1e-12
 
 
 def null_rate_changes(daily: DataFrame, days: int = 14, threshold: float = 0.1) -> DataFrame:
-    """Each day's ``null_rate``, the ``baseline_rate`` of the ``days`` before it, and an ``alert``."""
+    """Each day's ``null_rate``, the ``baseline_rate`` of the ``days`` before, and ``alert``."""
     series = series_columns(daily)
-    before = Window.partitionBy(*series).orderBy(day_number(F.col("period"))).rangeBetween(-days, -1)
+    history = Window.partitionBy(*series).orderBy(day_number(F.col("period")))
+    before = history.rangeBetween(-days, -1)
     departure = F.abs(F.col("null_rate") - F.col("baseline_rate"))
     rows, earlier_rows = F.col("n"), F.sum("n").over(before)
     return (

@@ -44,7 +44,6 @@ def classify_columns(rows: DataFrame, columns: Sequence[str] | None = None) -> D
         names.join(described, "column_name", "left")
         .fillna({**dict.fromkeys(counts, 0), "is_constant": False})
         .withColumn("distinct_est", F.when(values == 0, 0).otherwise(distinct))
-        .select(
-            "column_name", "n", "null_count", "is_constant", "distinct_est", role.alias("column_role")
-        )
+        .withColumn("column_role", role)
+        .select("column_name", "n", "null_count", "is_constant", "distinct_est", "column_role")
     )

@@ -16,7 +16,12 @@ from tallyframe.functions.columns import columns_of_class
 DATASET = ("org_id", "dataset_id")
 
 # The metrics that a rule can name, as expressions over a profile's state.
-METRICS = {"null_fraction": "null_count / n", "min": "min_value", "max": "max_value", "mean": "mean"}
+METRICS = {
+    "null_fraction": "null_count / n",
+    "min": "min_value",
+    "max": "max_value",
+    "mean": "mean",
+}
 
 
 def watched_columns(rows: DataFrame, rules: DataFrame) -> list[str]:

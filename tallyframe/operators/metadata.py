@@ -13,7 +13,7 @@ from tallyframe.version import INTEGRATION, INTEGRATION_VERSION
 
 
 def stamp(profiles: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """Set ``integration``, ``integration_version`` and any ``extra`` entries, keeping the others."""
+    """Set ``integration``, ``integration_version`` and any ``extra`` entries; keep the others."""
     entries = {**(extra or {}), "integration": INTEGRATION}
     entries["integration_version"] = INTEGRATION_VERSION
     metadata = text_map(entries)

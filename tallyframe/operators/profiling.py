@@ -36,24 +36,28 @@ _INPUTS = {
     "_has_label": "IF(_boolean IS NULL AND _string IS NULL, NULL, true)",
     "_is_nan": "IF(isnan(_fractional), true, NULL)",
     "_is_true": "IF(_boolean, true, NULL)",
-    "_finite": "coalesce(double(_integral), IF(abs(_fractional) < double('inf'), _fractional, NULL))",
+    "_finite": "IF(abs(_fractional) < double('inf'), _fractional, double(_integral))",
     "_number_hash": """
         CASE WHEN _integral IS NOT NULL THEN xxhash64(_integral)
-             WHEN _fractional IS NOT NULL THEN coalesce(_decimal_hash, xxhash64(_fractional)) END""",
+             WHEN _fractional IS NOT NULL THEN coalesce(_decimal_hash, xxhash64(_fractional))
+        END""",
     "_label_hash": """
         CASE WHEN _string IS NOT NULL THEN xxhash64(_string)
-             WHEN _boolean IS NOT NULL THEN xxhash64(_boolean) END""",
+             WHEN _boolean IS NOT NULL THEN xxhash64(_boolean)
+        END""",
     "_number_text": "string(_integral)",
     "_label_text": "coalesce(_string, string(_boolean))",
 }
 
 _NUMBER_METRICS = {
+    "n": "count(*)",
     "null_count": "count(*) - count(_has_number)",
     **moments_of("_finite"),
     "kll": sketches.quantile_sketch("_finite"),
     "hll": sketches.cardinality_sketch("_number_hash"),
 }
 _LABEL_METRICS = {
+    "n": "count(*)",
     "null_count": "count(*) - count(_has_label)",
     "hll": sketches.cardinality_sketch("_label_hash"),
     "frequent": sketches.frequent_items_sketch("_label_text"),
@@ -89,7 +93,11 @@ _METRICS = {
         "n_string": "count(_has_label)",
         "is_constant": "min(_string) = max(_string)",
     },
-    "object": {"null_count": "count(*) - count(_object)", "n_object": "count(_object)"},
+    "object": {
+        "n": "count(*)",
+        "null_count": "count(*) - count(_object)",
+        "n_object": "count(_object)",
+    },
 }
 
 
@@ -109,31 +117,41 @@ def profile_groups(
     tune(rows.sparkSession)
     cells = lay_out(rows, columns)
     wanted = {**STATISTIC_TYPES, "is_constant": "boolean"} if constancy else STATISTIC_TYPES
-    classes = TYPE_CLASSES if rows.isStreaming else dict.fromkeys(c.type_class for c in cells)
-    aggregates, outputs = {"n": "count(*)"}, ["n"]
-    for name, ddl in wanted.items():
-        if name == "n":
-            continue
-        output = "0L" if name in COUNTS else f"CAST(NULL AS {ddl})"
-        for owner in (each for each in classes if name in _METRICS[each]):
-            aggregates[f"_{owner}_{name}"] = _METRICS[owner][name]
-            output = f"IF(_class = '{owner}', _{owner}_{name}, {output})"
-        outputs.append(f"{output} AS {name}")
-
+    classes = TYPE_CLASSES if rows.isStreaming else sorted({cell.type_class for cell in cells})
+    aggregates, outputs = _metric_plan(wanted, classes)
     narrow = unfold(rows, keys, cells).select("*", *named(_INPUTS))
+    identity = position = F.col("_position")
     if rows.isStreaming:
         # A stream's saved state is keyed by name, so that it stays valid when columns come or go.
         names = F.lit([cell.name for cell in cells])
-        states = narrow.groupBy(*keys, names[F.col("_position")].alias("_name")).agg(*named(aggregates))
+        identity = names[position].alias("_name")
         position = F.array_position(names, F.col("_name")) - 1
-    else:
-        states = narrow.groupBy(*keys, "_position").agg(*named(aggregates))
-        position = F.col("_position")
-    return states.select("*", F.inline(_cells_by_position(cells)[position])).selectExpr(
-        *map(quoted, keys), "column_name", *outputs
+    return (
+        narrow.groupBy(*map(column, keys), identity)
+        .agg(*named(aggregates))
+        .select("*", F.inline(_cells_by_position(cells)[position]))
+        .selectExpr(*map(quoted, keys), "column_name", *outputs)
     )
 
 
+def _metric_plan(
+    wanted: Mapping[str, str], classes: Sequence[str]
+) -> tuple[dict[str, str], list[str]]:
+    """The aggregates of all ``classes``, and SQL that picks each metric by a column's ``_class``.
+
+    Spark computes an aggregate once however many classes name it.
+    """
+    aggregates, outputs = {}, []
+    for name, ddl in wanted.items():
+        output = "0L" if name in COUNTS else f"CAST(NULL AS {ddl})"
+        for owner in classes:
+            if name in _METRICS[owner]:
+                aggregates[f"_{owner}_{name}"] = _METRICS[owner][name]
+                output = f"IF(_class = '{owner}', _{owner}_{name}, {output})"
+        outputs.append(f"{output} AS {name}")
+    return aggregates, outputs
+
+
 def _cells_by_position(cells: Sequence[Cell]) -> Column:
     """A constant array that lists the name and type class of the columns at each position."""
     layout: list[list[dict]] = [[] for _ in range(max(cell.position for cell in cells) + 1)]

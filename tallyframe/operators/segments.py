@@ -62,7 +62,7 @@ def with_segment_key(rows: DataFrame, option: Segmentation) -> DataFrame:
 
 
 def fill_segments(rows: DataFrame, defaults: Mapping[str, Any]) -> DataFrame:
-    """Replace the nulls and NaNs of segment columns, so that a composite segmentation is allowed."""
+    """Replace the nulls and NaNs of segment columns, as a composite segmentation requires."""
     require_columns(rows, defaults)
     return rows.withColumns(
         {

@@ -88,7 +88,11 @@ def _bins(values: DataFrame, search: list[str], bin_of: Column) -> DataFrame:
     running = F.sum("size").over(Window.partitionBy(*search).orderBy("bin"))
     return (
         values.groupBy(*search, bin_of.alias("bin"))
-        .agg(F.count("value").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(
+            F.count("value").alias("size"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
         .withColumn("before", running - F.col("size"))
     )
 

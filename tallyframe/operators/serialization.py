@@ -49,8 +49,12 @@ def deserialize(payloads: DataFrame, schema: T.StructType, keys: Sequence[str])
     Each row also gets ``profile_rows`` and ``payload_bytes``, the size of the profile it came from.
     """
     fields = [field for field in schema if field.name not in keys]
-    row_type = T.StructType([T.StructField(field.name, _encoded(field.dataType)) for field in fields])
-    document_type = T.StructType([schema[key] for key in keys]).add("columns", T.ArrayType(row_type))
+    row_type = T.StructType(
+        [T.StructField(field.name, _encoded(field.dataType)) for field in fields]
+    )
+    document_type = T.StructType([schema[key] for key in keys]).add(
+        "columns", T.ArrayType(row_type)
+    )
     restored = {key: F.col("_document")[key] for key in keys}
     for field in fields:
         value = F.col("_row")[field.name]
@@ -64,7 +68,9 @@ def deserialize(payloads: DataFrame, schema: T.StructType, keys: Sequence[str])
         .withColumn("profile_rows", F.array_size("_document.columns").cast("bigint"))
         # A plain explode would make Spark add a filter that parses every payload a second time.
         .withColumn("_row", F.explode_outer("_document.columns"))
-        .select(*(restored[name].alias(name) for name in schema.names), "profile_rows", "payload_bytes")
+        .select(
+            *(restored[name].alias(name) for name in schema.names), "profile_rows", "payload_bytes"
+        )
     )
 
 

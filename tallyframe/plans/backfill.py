@@ -55,7 +55,8 @@ class Backfill:
         self.table = table
         self.days_per_step = days_per_step
         self.runs = [
-            replace(job, source=replace(job.source, offset=offset)) for offset in sorted(set(offsets))
+            replace(job, source=replace(job.source, offset=offset))
+            for offset in sorted(set(offsets))
         ]
         schema = T.StructType([T.StructField(name, T.StringType()) for name in (*FEED, "run")])
         self.progress = DeliveryTable(warehouse.spark, progress_path, schema, partition_by=FEED)
@@ -83,7 +84,9 @@ class Backfill:
 
     def _publish(self, runs: Sequence[ProfileJob]) -> None:
         rows, day = checked_rows(self.warehouse, self.job, [run.source for run in runs])
-        names = [F.when(F.col("period") == utc_literal(run.source.day), run.delivery) for run in runs]
+        names = [
+            F.when(F.col("period") == utc_literal(run.source.day), run.delivery) for run in runs
+        ]
         self.table.publish(job_profiles(self.job, rows, day), F.coalesce(*names))
 
     def _finish(self, deliveries: list[str]) -> None:

@@ -144,12 +144,13 @@ def _outcomes(vetted: DataFrame, failures: Mapping[int, str], counts: DataFrame)
         )
     )
     is_refused, has_failed = F.col("verdict") != ACCEPTED, F.col("failure").isNotNull()
+    status = F.when(is_refused, "refused").when(has_failed, "failed").otherwise("done")
     return (
         vetted.join(failed, "request_id", "left")
         .join(counts, "request_id", "left")
         .select(
             "request_id",
-            F.when(is_refused, "refused").when(has_failed, "failed").otherwise("done").alias("status"),
+            status.alias("status"),
             F.when(is_refused, F.col("verdict")).otherwise(F.col("failure")).alias("reason"),
             F.coalesce("profiles", F.lit(0)).alias("profiles"),
         )

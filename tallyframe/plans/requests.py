@@ -48,7 +48,9 @@ def validate_requests(requests: DataFrame) -> DataFrame:
         ("bad_offset", by_offset & ~_matches("input_offset", OFFSET_PATTERN)),
         ("bad_segments", F.array_contains(names, "") | (F.array_distinct(names) != names)),
     ]
-    verdict = F.coalesce(*(F.when(applies, reason) for reason, applies in refusals), F.lit(ACCEPTED))
+    verdict = F.coalesce(
+        *(F.when(applies, reason) for reason, applies in refusals), F.lit(ACCEPTED)
+    )
     name = F.coalesce(F.array_join(names, ","), F.lit(UNSEGMENTED))
     return requests.withColumn("verdict", verdict).withColumn(
         "segment_name", F.when(F.col("verdict") == ACCEPTED, name)

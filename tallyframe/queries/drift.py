@@ -44,7 +44,8 @@ def weekly_category_drift(spark: SparkSession, folder: str) -> DataFrame:
 WEEKLY_CATEGORY_DRIFT_SQL = f"""
 WITH cells AS (
     SELECT org_id, dataset_id,
-           CASE WHEN event_time >= '{BASELINE_ENDS}' THEN {period_sql("event_time", "W")} END AS period,
+           CASE WHEN event_time >= '{BASELINE_ENDS}'
+                THEN {period_sql("event_time", "W")} END AS period,
            unnest(['market', 'channel', 'device']) AS column_name,
            unnest([market, channel, device]) AS value
     FROM model_inferences WHERE event_time IS NOT NULL
@@ -63,7 +64,8 @@ counts AS (
     GROUP BY ALL
 )
 SELECT org_id, dataset_id, period, column_name, sum(a)::BIGINT AS n_values,
-       count(*) FILTER (WHERE a > 0 AND b = 0) AS new_values, sum(if(b = 0, a, 0))::BIGINT AS new_rows,
+       count(*) FILTER (WHERE a > 0 AND b = 0) AS new_values,
+       sum(if(b = 0, a, 0))::BIGINT AS new_rows,
        sqrt(sum((sqrt(p) - sqrt(q)) ^ 2) / 2) AS hellinger
 FROM (
     SELECT *, a / nullif(sum(a) OVER week, 0) AS p, b / nullif(sum(b) OVER week, 0) AS q
@@ -78,7 +80,9 @@ def channel_contrasts(spark: SparkSession, folder: str) -> DataFrame:
     columns = ["amount", "income", "debt_ratio", "score"]
     monthly = profile(requests, "event_time", "M", segments="channel", columns=columns)
     measures = ("n", "null_rate", "rest_null_rate", "mean", "rest_mean", "effect_size")
-    return segment_contrasts(monthly).select("period", segment(0, "channel"), "column_name", *measures)
+    return segment_contrasts(monthly).select(
+        "period", segment(0, "channel"), "column_name", *measures
+    )
 
 
 _CHANNEL_CELLS_SQL = timed_cells_sql(
@@ -124,7 +128,8 @@ NEXT_WEEK_VOLUMES_SQL = """
 WITH centred AS (
     SELECT *, t - avg(t) OVER weekday AS dt, n - avg(n) OVER weekday AS dn
     FROM (
-        SELECT org_id, dataset_id, event_time::DATE AS day, day - DATE '2022-01-01' AS t, count(*) AS n
+        SELECT org_id, dataset_id, event_time::DATE AS day, day - DATE '2022-01-01' AS t,
+               count(*) AS n
         FROM model_inferences WHERE event_time IS NOT NULL GROUP BY org_id, dataset_id, day
     )
     WINDOW weekday AS (PARTITION BY org_id, dataset_id, isodow(day))

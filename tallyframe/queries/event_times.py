@@ -67,7 +67,7 @@ FROM (
 
 
 def days_from_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """How rows fall into days when epoch nanoseconds, epoch seconds or dates are the date column."""
+    """How rows fall into days by a column of epoch nanoseconds, epoch seconds or dates."""
     requests, posts = load(spark, folder, "model_inferences"), load(spark, folder, "forum_posts")
     request_times = {name: event_time(requests, name) for name in ("sent_ns", "signup_date")}
     post_times = {"unix_time": event_time(posts, "unix_time", unit="s")}
@@ -101,7 +101,9 @@ TIMED_COMMENTS_SQL = "SELECT * FROM forum_comments WHERE time_ts IS NOT NULL"
 def rows_without_time(spark: SparkSession, folder: str) -> DataFrame:
     """For each source and date column, how many rows every profile of it leaves out."""
     audits = (
-        null_time_audit(load(spark, folder, table), names).select(F.lit(table).alias("table_name"), "*")
+        null_time_audit(load(spark, folder, table), names).select(
+            F.lit(table).alias("table_name"), "*"
+        )
         for table, names in AUDITED_COLUMNS.items()
     )
     return reduce(DataFrame.union, audits)

@@ -87,9 +87,10 @@ JSON_OBJECTS_SQL = """(
 )"""
 JSON_ENTRIES_SQL = f"""(
     SELECT *, CASE json_type(doc, '$."' || column_name || '"')
-                  WHEN 'NULL' THEN 'null' WHEN 'BIGINT' THEN 'integral' WHEN 'UBIGINT' THEN 'integral'
-                  WHEN 'DOUBLE' THEN 'fractional' WHEN 'BOOLEAN' THEN 'boolean'
-                  WHEN 'VARCHAR' THEN 'string' ELSE 'object' END AS type_class
+                  WHEN 'NULL' THEN 'null' WHEN 'BIGINT' THEN 'integral'
+                  WHEN 'UBIGINT' THEN 'integral' WHEN 'DOUBLE' THEN 'fractional'
+                  WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+                  ELSE 'object' END AS type_class
     FROM (
         SELECT landed_at, doc, count(doc) OVER (PARTITION BY landed_at::DATE) AS day_lines,
                unnest(json_keys(doc)) AS column_name
@@ -137,7 +138,9 @@ def feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_histograms(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly histograms of four features, on bins that all months share."""
-    profiles = _request_profiles(spark, folder, "M", columns=["age", "debt_ratio", "balance", "score"])
+    profiles = _request_profiles(
+        spark, folder, "M", columns=["age", "debt_ratio", "balance", "score"]
+    )
     bins = ("bin_number", "low_edge", "high_edge", "n_finite", "count_est")
     return histograms(profiles).select("period", "column_name", *bins)
 
@@ -169,7 +172,9 @@ def distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_counts_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct authors, links and parents per month, over three months, and since the start."""
     posts = load(spark, folder, "forum_posts")
-    spans = cumulative_distinct(profile(posts, "posted_at", "M", columns=["author", "url", "parent"]))
+    spans = cumulative_distinct(
+        profile(posts, "posted_at", "M", columns=["author", "url", "parent"])
+    )
     counts = ("values_to_date", "distinct_month", "distinct_recent", "distinct_to_date")
     report = spans.select("period", "column_name", *counts)
     return report.withColumnRenamed("distinct_recent", "distinct_three_months")

@@ -53,7 +53,7 @@ def weekly_and_monthly_rollups(spark: SparkSession, folder: str) -> DataFrame:
     """The uploads rolled up to weeks and to months. Weeks don't nest in months and stay out."""
     targets = {"W": ["H", "D", "W"], "M": ["H", "D"]}
     rolled = merge(coarsen_periods(_accepted(spark, folder), targets))
-    renamed = rolled.withColumnRenamed("freq", "target_freq").withColumnRenamed("source_freq", "freq")
+    renamed = rolled.withColumns({"target_freq": F.col("freq"), "freq": F.col("source_freq")})
     return renamed.select("target_freq", *PROFILE_KEY, "column_name", *POOLED_STATISTICS)
 
 
@@ -111,12 +111,14 @@ def stamped_metadata(spark: SparkSession, folder: str) -> DataFrame:
 
 STAMPED_METADATA_SQL = f"""
 SELECT {_PROFILE_KEY_SQL}, entry.meta_key,
-       CASE entry.meta_key WHEN 'integration' THEN 'spark' WHEN 'integration_version' THEN '_dev_local'
+       CASE entry.meta_key WHEN 'integration' THEN 'spark'
+                           WHEN 'integration_version' THEN '_dev_local'
                            ELSE max(entry.meta_value) END AS meta_value
 FROM (
-    SELECT *, unnest(list_concat(metadata, [{{'meta_key': 'integration', 'meta_value': ''}},
-                                            {{'meta_key': 'integration_version', 'meta_value': ''}}]))
-               AS entry
+    SELECT *, unnest(list_concat(metadata, [
+        {{'meta_key': 'integration', 'meta_value': ''}},
+        {{'meta_key': 'integration_version', 'meta_value': ''}}
+    ])) AS entry
     FROM {LATEST_ATTEMPTS_SQL}
 )
 WHERE entry.meta_key IS NOT NULL

@@ -99,7 +99,8 @@ def _by_calendar_sql(table: str, time: str) -> str:
         SELECT *, unnest((SELECT list(DISTINCT calendar_name) FROM calendar_days)) AS calendar_name
         FROM {table} WHERE {time} IS NOT NULL
     ) AS t
-    LEFT JOIN calendar_days AS c ON c.calendar_name = t.calendar_name AND calendar_date = {time}::DATE
+    LEFT JOIN calendar_days AS c
+           ON c.calendar_name = t.calendar_name AND calendar_date = {time}::DATE
 )"""
 
 
@@ -182,7 +183,10 @@ def fixed_width_event_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FIXED_WIDTH_EVENT_PROFILES_SQL = union_sql(
-    *(profile_sql("events", "ts", each, "value", "event_type", freq=f"'{each}'") for each in FIXED_WIDTHS)
+    *(
+        profile_sql("events", "ts", each, "value", "event_type", freq=f"'{each}'")
+        for each in FIXED_WIDTHS
+    )
 )
 
 

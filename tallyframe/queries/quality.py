@@ -26,7 +26,7 @@ def _daily_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The runs of days for which a daily job uploaded nothing: what to backfill, what has stopped."""
+    """The runs of days for which a daily job uploaded nothing, and whether it has stopped."""
     return missing_days(_daily_uploads(spark, folder), [*MODEL, "segment_name"])
 
 
@@ -36,16 +36,16 @@ WITH days AS (
 ),
 missing AS (
     SELECT org_id, dataset_id, segment_name,
-           unnest(generate_series(min(day), (SELECT max(day) FROM days), INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(min(day), (SELECT max(day) FROM days), INTERVAL 1 DAY))::DATE
+               AS day
     FROM days GROUP BY org_id, dataset_id, segment_name
     EXCEPT SELECT * FROM days
 )
 SELECT org_id, dataset_id, segment_name, min(day) AS gap_start, max(day) AS gap_end,
        count(*)::INT AS missing_days, max(day) = (SELECT max(day) FROM days) AS still_open
 FROM (
-    SELECT *, day - row_number() OVER (PARTITION BY org_id, dataset_id, segment_name ORDER BY day)::INT
-               AS run
-    FROM missing
+    SELECT *, day - (row_number() OVER feed)::INT AS run
+    FROM missing WINDOW feed AS (PARTITION BY org_id, dataset_id, segment_name ORDER BY day)
 )
 GROUP BY org_id, dataset_id, segment_name, run"""
 
@@ -70,9 +70,11 @@ SELECT org_id, dataset_id, period, column_name,
        END AS change_kind,
        old_types, new_types
 FROM (SELECT org_id, dataset_id, column_name, step, types AS new_types FROM present)
-FULL JOIN (SELECT org_id, dataset_id, column_name, step + 1 AS step, types AS old_types FROM present)
-    USING (org_id, dataset_id, column_name, step)
-JOIN (SELECT DISTINCT org_id, dataset_id, step, period FROM present) USING (org_id, dataset_id, step)
+FULL JOIN (
+    SELECT org_id, dataset_id, column_name, step + 1 AS step, types AS old_types FROM present
+) USING (org_id, dataset_id, column_name, step)
+JOIN (SELECT DISTINCT org_id, dataset_id, step, period FROM present)
+    USING (org_id, dataset_id, step)
 WHERE step > 1 AND change_kind IS NOT NULL"""
 
 
@@ -140,7 +142,9 @@ def comment_copy_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         return daily.drop("freq", "segment_name", "segment_values")
 
     source = load(spark, folder, "forum_posts").where(F.col("kind") == "comment")
-    return reconcile(days(source, "posted_at"), days(load(spark, folder, "forum_comments"), "time_ts"))
+    return reconcile(
+        days(source, "posted_at"), days(load(spark, folder, "forum_comments"), "time_ts")
+    )
 
 
 def _side_sql(side: str, rows: str, time: str) -> str:
@@ -182,5 +186,5 @@ GROUP BY period, k"""
 
 
 def feature_column_roles(spark: SparkSession, folder: str) -> DataFrame:
-    """The wide feature table's columns sorted into roles, to pick segments and spot dead columns."""
+    """The feature table's columns sorted into roles, to pick segments and spot dead columns."""
     return classify_columns(load(spark, folder, "feature_snapshots").drop("taken_at"))

@@ -24,7 +24,8 @@ parents AS (
     GROUP BY id
 ),
 wanted AS (
-    SELECT parents.*, salt FROM (SELECT DISTINCT parent, salt FROM replies) JOIN parents ON parent = id
+    SELECT parents.*, salt
+    FROM (SELECT DISTINCT parent, salt FROM replies) JOIN parents ON parent = id
 )
 SELECT time_ts, ranking, kind AS parent_kind, score AS parent_score,
        CAST(time_ts - posted_at AS DECIMAL(18, 6)) AS reply_seconds

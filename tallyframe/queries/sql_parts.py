@@ -110,7 +110,8 @@ def pooled_sql(source: str, keys: str, extra: str = "") -> str:
     """Partial profiles merged per ``keys`` in two passes: the pooled mean first, then ``m2``."""
     return f"""
 SELECT {keys}, {extra + "," if extra else ""}
-       sum(n)::BIGINT AS n, sum(null_count)::BIGINT AS null_count, sum(n_finite)::BIGINT AS n_finite,
+       sum(n)::BIGINT AS n, sum(null_count)::BIGINT AS null_count,
+       sum(n_finite)::BIGINT AS n_finite,
        min(min_value) FILTER (WHERE w > 0) AS min_value,
        max(max_value) FILTER (WHERE w > 0) AS max_value,
        max(pooled) AS mean, sum(m2 + w * (mean - pooled) ^ 2) AS m2

@@ -61,7 +61,8 @@ WEEKS_FROM_SEGMENTED_DAYS_SQL = profile_sql("events", "ts", "W")
 
 def quarters_from_stored_days(spark: SparkSession, folder: str) -> DataFrame:
     """Full quarterly profiles of the posts, derived only from stored daily profiles per kind."""
-    posts, columns = load(spark, folder, "forum_posts"), ["author", "url", "score", "ranking", "dead"]
+    posts = load(spark, folder, "forum_posts")
+    columns = ["author", "url", "score", "ranking", "dead"]
     table = ProfileTable(spark, new_folder(spark, "daily-posts"))
     daily = profile(posts, "posted_at", "D", segments="kind", columns=columns)
     table.publish(addressed(daily, "org-0", "posts"), "history")
@@ -136,7 +137,9 @@ def order_profiles_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly order profiles per status, written one per file and read back."""
     path = new_folder(spark, "order-files")
     write_profile_files(_order_status_profiles(spark, folder), path, "history")
-    return exact_report(read_profile_files(spark, path), "period", segment(0, "status"), "column_name")
+    return exact_report(
+        read_profile_files(spark, path), "period", segment(0, "status"), "column_name"
+    )
 
 
 def order_profiles_from_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +156,9 @@ ORDER_STATUS_PROFILES_SQL = profile_sql("orders", "o_orderdate", "Y", status="o_
 def yearly_table_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Five tables of different schemas, published in one run to a dataset each."""
     table = ProfileTable(spark, new_folder(spark, "tables"))
-    publish_tables(FolderWarehouse(spark, folder), YEARLY_TABLES, "Y", table, "org-0", sketches=False)
+    publish_tables(
+        FolderWarehouse(spark, folder), YEARLY_TABLES, "Y", table, "org-0", sketches=False
+    )
     table_name = F.col("dataset_id").alias("table_name")
     return exact_report(table.read(org_id="org-0"), table_name, "period", "column_name")
 
@@ -242,5 +247,6 @@ touched AS (
 )
 SELECT period, count(*) AS n, count(*) FILTER (WHERE dead) AS dead_count,
        count(*) - count(ranking) AS ranking_nulls, max(ranking) AS ranking_max,
-       avg(ranking) AS ranking_mean, coalesce(period IN (SELECT period FROM touched), false) AS touched
+       avg(ranking) AS ranking_mean,
+       coalesce(period IN (SELECT period FROM touched), false) AS touched
 FROM ranked WHERE age = 1 AND period IS NOT NULL GROUP BY period"""

@@ -42,7 +42,9 @@ def replacing_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameW
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def _bookkeeping(name: str | Column, withdrawn: Column | bool, sequence: int | None) -> list[Column]:
+def _bookkeeping(
+    name: str | Column, withdrawn: Column | bool, sequence: int | None
+) -> list[Column]:
     return [
         F.lit(name).alias(DELIVERY),
         F.lit(withdrawn).alias(_WITHDRAWN),
@@ -92,7 +94,9 @@ class DeliveryTable:
         stored = rows.select(*self.schema.names, *_bookkeeping(name, withdrawn, sequence))
         if isinstance(name, str) and not self.key and self._partitions == [DELIVERY]:
             # A marker makes sure that a delivery without rows still replaces its predecessor.
-            marker = self.spark.range(1, numPartitions=1).select(*_bookkeeping(name, True, sequence))
+            marker = self.spark.range(1, numPartitions=1).select(
+                *_bookkeeping(name, True, sequence)
+            )
             stored = stored.unionByName(marker, allowMissingColumns=True)
         replacing_writer(stored, self._partitions).parquet(self._folder(self._generation()))
 
@@ -173,7 +177,9 @@ class DeliveryTable:
         for name in self._partitions:
             if not partition.get(name):
                 break
-            children = {unquote_plus(unquote(each)): each for each in list_names(self.spark, folder)}
+            children = {
+                unquote_plus(unquote(each)): each for each in list_names(self.spark, folder)
+            }
             child = children.get(f"{name}={partition[name]}")
             if child is None:
                 return None

@@ -36,7 +36,9 @@ def addressed(profiles: DataFrame, org_id: str, dataset_id: str) -> DataFrame:
 def as_published(profiles: DataFrame) -> DataFrame:
     """Stamp addressed ``profiles``, and fill in null for sketches that were dropped."""
     dropped = [name for name in SKETCHES if name not in profiles.columns]
-    return stamp(profiles).withColumns({name: F.lit(None).cast(STATE_TYPES[name]) for name in dropped})
+    return stamp(profiles).withColumns(
+        {name: F.lit(None).cast(STATE_TYPES[name]) for name in dropped}
+    )
 
 
 class ProfileTable(DeliveryTable):

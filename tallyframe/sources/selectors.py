@@ -131,7 +131,9 @@ def read_days(
     """The rows of some days of one table, in one filtered scan, and each row's day as a time."""
     rows = warehouse.table(days[0].table)
     spans = sorted({(source.day, source.bounds) for source in days})
-    tests = [time_within(rows, date_column, *bounds, unit=unit, strict=strict) for _, bounds in spans]
+    tests = [
+        time_within(rows, date_column, *bounds, unit=unit, strict=strict) for _, bounds in spans
+    ]
     labels = [F.when(test, utc_literal(day)) for test, (day, _) in zip(tests, spans)]
     return rows.where(reduce(operator.or_, tests)), F.coalesce(*labels)
 

@@ -22,9 +22,8 @@ class JsonLandingStream(StreamJob):
         self._types = discovered_types(stream, line_column, arrival_column)
         parsed = with_json_fields(stream, line_column)
         self._bad_lines = parsed.where(F.col("fields").isNull()).drop("fields")
-        self.table = DeliveryTable(
-            self.spark, f"{self.folder}/types", self._types.schema, key=["column_name", "type_class"]
-        )
+        key = ["column_name", "type_class"]
+        self.table = DeliveryTable(self.spark, f"{self.folder}/types", self._types.schema, key=key)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {

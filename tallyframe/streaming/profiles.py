@@ -78,7 +78,9 @@ class ClosedPeriodStream(ProfileStream):
     ):
         freq = frequency(freq)
         if not isinstance(freq, FixedWidth):
-            raise InvalidOption("unknown_frequency", "closing periods need a fixed width, such as H")
+            raise InvalidOption(
+                "unknown_frequency", "closing periods need a fixed width, such as H"
+            )
         closes = freq.label(event_time(stream, date_column)) + F.lit(freq.width + grace)
         is_late = F.coalesce(event_time(stream, arrival_column) >= closes, F.lit(False))
         self._late_rows = stream.where(is_late)

@@ -106,7 +106,9 @@ def grouped_values(
     db: duckdb.DuckDBPyConnection, source: str, keys: Sequence[str], columns: str = "*"
 ) -> tuple[dict[tuple, list], dict[str, str]]:
     """All values by ``keys`` and column name, and each column's type class."""
-    result = db.sql(f"SELECT {', '.join([*(f'({key}) AS _' for key in keys), columns])} FROM {source}")
+    result = db.sql(
+        f"SELECT {', '.join([*(f'({key}) AS _' for key in keys), columns])} FROM {source}"
+    )
     names = result.columns[len(keys) :]
     types = [str(each).split("(")[0] for each in result.types[len(keys) :]]
     groups = defaultdict(list)
@@ -126,7 +128,9 @@ def distinct_count(values: Sequence) -> int:
 
 def item_counts(values: Sequence) -> Counter:
     present = (value for value in values if value is not None)
-    return Counter(str(value).lower() if isinstance(value, bool) else str(value) for value in present)
+    return Counter(
+        str(value).lower() if isinstance(value, bool) else str(value) for value in present
+    )
 
 
 def assert_distinct_estimate(estimate: int, values: Sequence) -> None:

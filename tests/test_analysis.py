@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from datetime import date, timedelta
 
@@ -46,11 +47,10 @@ def test_exact_quantiles_equal_those_of_a_sort(spark, direct_values):
     rows = [(key, x) for key, values in groups.items() for x in [*values, None, NAN, INF]]
     table, percents = frame(spark, rows, "g string, x double"), [0, 1, 50, 99, 100]
     found = exact_quantiles(table, {"g": F.col("g")}, ["x"], percents, direct_values=direct_values)
-    assert values_by(found, "quantile_value", "g", "rank_percent") == {
-        (key, percent): sorted(values)[max(-(-percent * len(values) // 100), 1) - 1] if values else None
-        for key, values in groups.items()
-        for percent in percents
-    }
+    for (key, percent), value in values_by(found, "quantile_value", "g", "rank_percent").items():
+        rank = max(math.ceil(percent * len(groups[key]) / 100), 1)
+        assert value == (sorted(groups[key]) or [None])[rank - 1]
+    assert found.count() == len(groups) * len(percents)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
@@ -63,12 +63,21 @@ def test_ancestry_follows_chains_and_stops_at_loops_and_gaps(spark, monkeypatch,
     rows = frame(spark, chain + astray + repeated, "id int, parent int, kind string")
     found = with_ancestry(rows, "id", "parent", "kind").collect()
     assert len(found) == rows.count()
-    assert all((x.depth, x.root_label) == ((x.id, "job") if x.id < 70 else (None, None)) for x in found)
+    assert all(
+        (x.depth, x.root_label) == ((x.id, "job") if x.id < 70 else (None, None)) for x in found
+    )
 
 
 def test_clipping_stops_at_its_limit_and_skips_tiny_groups(spark):
-    groups = {"steep": [0.0] * 20 + [1.0, 100.0, 1e4, 1e6], "one": [5.0], "none": [NAN], "flat": [0.1] * 30}
-    rows = frame(spark, [(key, x) for key, each in groups.items() for x in each], "g string, x double")
+    groups = {
+        "steep": [0.0] * 20 + [1.0, 100.0, 1e4, 1e6],
+        "one": [5.0],
+        "none": [NAN],
+        "flat": [0.1] * 30,
+    }
+    rows = frame(
+        spark, [(key, x) for key, each in groups.items() for x in each], "g string, x double"
+    )
     lines = keyed(clipped_moments(rows, ["g"], ["x"], max_passes=2), "g")
     assert {key: (x.n_finite, x.rounds, x.n_kept, x.max_value) for key, x in lines.items()} == {
         "steep": (24, 2, 22, 100.0),
@@ -79,45 +88,78 @@ def test_clipping_stops_at_its_limit_and_skips_tiny_groups(spark):
 
 
 def test_stretches_are_cut_at_shifts_and_nowhere_else(spark):
-    series = {"steps": [1e9] * 8 + [1e9 + 1] * 7 + [1e9 + 5] * 9, "flat": [0.1] * 30, "short": [0.0] * 7 + [9.0] * 6}
-    rows = [(key, day(2 * n), 1 + n, x) for key, each in series.items() for n, x in enumerate(each)] * 2
+    series = {
+        "steps": [1e9] * 8 + [1e9 + 1] * 7 + [1e9 + 5] * 9,
+        "flat": [0.1] * 30,
+        "short": [0.0] * 7 + [9.0] * 6,
+    }
+    rows = [
+        (key, day(2 * n), 1 + n, x) for key, each in series.items() for n, x in enumerate(each)
+    ] * 2
     daily = frame(spark, rows, "s string, period timestamp_ntz, n_finite bigint, mean double")
     found = stable_stretches(daily).orderBy("s", "first_day").collect()
-    assert [(x.s, x.day_count) for x in found] == [("flat", 30), ("short", 13), ("steps", 8), ("steps", 7), ("steps", 9)]
+    assert [(x.s, x.day_count) for x in found] == [
+        ("flat", 30), ("short", 13), ("steps", 8), ("steps", 7), ("steps", 9)
+    ]
 
 
 def test_small_histograms_are_exact_and_a_constant_column_fills_one_bin(spark):
-    rows = frame(spark, [(day(0), x, 3.0) for x in (0.0, 1.0, 1.5, 10.0)], "ts timestamp_ntz, x double, c double")
-    counts = values_by(histograms(profile(rows, "ts")).where("count_est > 0"), "count_est", "column_name", "bin_number")
+    rows = frame(
+        spark,
+        [(day(0), x, 3.0) for x in (0.0, 1.0, 1.5, 10.0)],
+        "ts timestamp_ntz, x double, c double",
+    )
+    counts = values_by(
+        histograms(profile(rows, "ts")).where("count_est > 0"),
+        "count_est",
+        "column_name",
+        "bin_number",
+    )
     assert counts == {("x", 1): 2, ("x", 2): 1, ("x", 10): 1, ("c", 1): 4}
 
 
 def test_drift_is_zero_for_equal_shares_and_one_for_disjoint_values(spark):
     weeks = {0: [1, 1, 2], 7: [1, 1, 2] * 7, 14: [5, 6], 21: [None]}
-    rows = frame(spark, [(day(n), x) for n, each in weeks.items() for x in each], "ts timestamp_ntz, x int")
+    rows = frame(
+        spark, [(day(n), x) for n, each in weeks.items() for x in each], "ts timestamp_ntz, x int"
+    )
     expected = {day(13): 0.0, day(20): 1.0, day(27): None}
     cutoff = date(2022, 8, 8)
-    assert values_by(category_drift(rows, "ts", "W", ["x"], cutoff), "hellinger", "period") == expected
-    assert values_by(distribution_drift(profile(rows, "ts", "W", columns=["x"]), cutoff), "ks_est", "period") == expected
+    by_category = category_drift(rows, "ts", "W", ["x"], cutoff)
+    by_distribution = distribution_drift(profile(rows, "ts", "W", columns=["x"]), cutoff)
+    assert values_by(by_category, "hellinger", "period") == expected
+    assert values_by(by_distribution, "ks_est", "period") == expected
 
 
 def test_a_huge_segment_does_not_drown_the_rest(spark):
     rows = [(day(0), "huge", 1e30), (day(0), "a", 1.0), (day(0), None, 2.0), (day(0), None, None)]
-    profiles = profile(frame(spark, rows, "ts timestamp_ntz, s string, x double"), "ts", segments="s", columns=["x"])
+    profiles = profile(
+        frame(spark, rows, "ts timestamp_ntz, s string, x double"),
+        "ts",
+        segments="s",
+        columns=["x"],
+    )
     line = keyed(segment_contrasts(profiles), "segment_values")[("huge",)]
     assert (line.rest_mean, line.rest_null_rate) == close((1.5, 1 / 3))
 
 
 def test_a_null_rate_exactly_at_the_threshold_is_no_alert(spark):
     rows = [("x", day(n), 10, nulls) for n, nulls in [(0, 3), (14, 4), (15, 6), (30, 0)]]
-    daily = frame(spark, rows, "column_name string, period timestamp_ntz, n bigint, null_count bigint")
+    daily = frame(
+        spark, rows, "column_name string, period timestamp_ntz, n bigint, null_count bigint"
+    )
     found = null_rate_changes(daily).orderBy("period").collect()
-    assert [(x.baseline_rate, x.alert) for x in found] == [(None, False), (0.3, False), (0.4, True), (None, False)]
+    assert [(x.baseline_rate, x.alert) for x in found] == [
+        (None, False), (0.3, False), (0.4, True), (None, False)
+    ]
 
 
 def test_a_column_that_comes_and_goes(spark):
     rows = [("d", day(n), "keep", 1, 0) for n in (0, 1, 5, 6, 7, 8)]
-    rows += [("d", day(n), "x", *types) for n, types in {0: (1, 0), 5: (1, 0), 6: (1, 1), 7: (0, 0), 8: (0, 1)}.items()]
+    rows += [
+        ("d", day(n), "x", *types)
+        for n, types in {0: (1, 0), 5: (1, 0), 6: (1, 1), 7: (0, 0), 8: (0, 1)}.items()
+    ]
     ddl = "dataset string, period timestamp_ntz, column_name string, n_integral int, n_string int"
     found = schema_changes(frame(spark, rows, ddl), ["dataset"]).orderBy("period").collect()
     assert [(x.period, x.change_kind, x.old_types, x.new_types) for x in found] == [
@@ -139,14 +181,18 @@ def test_forecasts_are_never_negative_and_skip_unseen_weekdays(spark):
 
 def test_a_mean_that_never_varied_gives_no_distance(spark):
     rows = [("m", day(n), float(n % 3), 0.1) for n in range(20) for _ in range(n + 1)]
-    daily = profile(frame(spark, rows, "m string, ts timestamp_ntz, a double, b double"), "ts", by=["m"])
+    daily = profile(
+        frame(spark, rows, "m string, ts timestamp_ntz, a double, b double"), "ts", by=["m"]
+    )
     found = unusual_periods(daily, ["m"], ["a", "b"], date(2022, 8, 15)).collect()
     assert [(x.distance, x.is_unusual) for x in found] == [(None, False)] * 20
 
 
 def test_constancy_is_decided_exactly(spark):
     columns = {"zeros": (0.0, -0.0), "nans": (NAN, NAN), "infs": (INF, -INF), "gone": (None, None)}
-    rows = frame(spark, list(zip(*columns.values())), ", ".join(f"{name} double" for name in columns))
+    rows = frame(
+        spark, list(zip(*columns.values())), ", ".join(f"{name} double" for name in columns)
+    )
     roles = values_by(classify_columns(rows), "column_role", "column_name")
     assert roles == {"zeros": "constant", "nans": "constant", "infs": "category", "gone": "empty"}
     assert {x.column_role for x in classify_columns(rows.limit(0)).collect()} == {"empty"}
@@ -167,7 +213,8 @@ def snapshots(spark):
 
 def test_the_classifier_sees_changes_of_spread_and_of_missing_values(snapshots):
     features = ["spread", "gaps", "noise", "empty"]
-    assert set(fit_drift_model(snapshots, features, F.col("recent")).drifted[:2]) == {"spread", "gaps"}
+    model = fit_drift_model(snapshots, features, F.col("recent"))
+    assert set(model.drifted[:2]) == {"spread", "gaps"}
     assert detect_drift(snapshots, features, F.col("recent"), F.col("held"))[1] > 0.9
 
 
@@ -177,10 +224,12 @@ def test_held_out_rows_take_no_part_in_training(snapshots):
     assert score == pytest.approx(0.5, abs=0.08)
 
 
-@pytest.mark.parametrize(("training", "expected"), [("recent", 1.0), ("NOT recent", 0.0), ("false", 0.5)])
+@pytest.mark.parametrize(
+    ("training", "expected"), [("recent", 1.0), ("NOT recent", 0.0), ("false", 0.5)]
+)
 def test_the_classifier_without_two_classes(snapshots, training, expected):
     scored, _ = detect_drift(snapshots, ["noise"], F.col("recent"), ~F.expr(training))
-    assert [row.probability for row in scored.select("probability").distinct().collect()] == [expected]
+    assert {row.probability for row in scored.collect()} == {expected}
 
 
 def test_fewer_distinct_segments_than_clusters(spark):

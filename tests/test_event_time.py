@@ -26,10 +26,26 @@ READABLE = {
 }
 # Made up for the test: each breaks the format in one way.
 UNREADABLE = [
-    *("2023-02-29", "0000-01-01", "2022-13-01", "2022-11-0", "13/31/2022", "n/a", "2022-03-13Z"),
-    *("2022-03-13 24:00:00", "2022-03-13 02:30:60", "2022-03-13 02:30", "2022-03-13t02:30:00"),
-    *("2022-03-13 02:30:00.", "2022-03-13 02:30:00.1234567", "2022-03-13 02:30:00+18:01"),
-    *("2022-03-13 02:30:00z", "2022-03-13\n", "\t2022-03-13", "٢٠٢٢-٠٣-١٣", "today", "x-yy:zz more"),
+    "2023-02-29",
+    "0000-01-01",
+    "2022-13-01",
+    "2022-11-0",
+    "13/31/2022",
+    "2022-03-13Z",
+    "2022-03-13 24:00:00",
+    "2022-03-13 02:30:60",
+    "2022-03-13 02:30",
+    "2022-03-13t02:30:00",
+    "2022-03-13 02:30:00.",
+    "2022-03-13 02:30:00.1234567",
+    "2022-03-13 02:30:00+18:01",
+    "2022-03-13 02:30:00z",
+    "2022-03-13\n",
+    "\t2022-03-13",
+    "٢٠٢٢-٠٣-١٣",
+    "n/a",
+    "today",
+    "x-yy:zz more",
 ]
 
 

@@ -70,7 +70,10 @@ def file_counts(folder):
 @pytest.mark.parametrize(
     ("options", "source"),
     [
-        ({"input_mode": "SQL", "input_sql": "select 1", "input_offset": "x"}, SqlSource("select 1")),
+        (
+            {"input_mode": "SQL", "input_sql": "select 1", "input_offset": "x"},
+            SqlSource("select 1"),
+        ),
         ({"input_mode": "TABLE", "input_table": "lake:raw.posts"}, TableSource("lake:raw.posts")),
         (
             {**YESTERDAY, "today_override": "2022-11-02"},
@@ -108,7 +111,9 @@ def test_bad_options_are_refused_without_spark(options, reason):
     assert refusal.value.reason == reason
 
 
-def test_a_job_feeds_both_outputs_and_a_rerun_adds_nothing(spark, warehouse, job, table, out, caplog):
+def test_a_job_feeds_both_outputs_and_a_rerun_adds_nothing(
+    spark, warehouse, job, table, out, caplog
+):
     assert run_job(warehouse, job, table) == JobOutcome(profiles=4, rows_without_time=1)
     assert "1 rows have no time in ts" in caplog.text
     first = file_counts(out)
@@ -163,7 +168,8 @@ def test_a_stopped_backfill_resumes_where_it_was(spark, warehouse, job, table, o
     assert backfill().run() == []
     run_job(warehouse, daily, table)
     expected = {31: 1, 1: 5, 6: 1, 7: 1}
-    assert rows_per_day(table.read()) == rows_per_day(read_profile_files(spark, job.output_path)) == expected
+    assert rows_per_day(table.read()) == expected
+    assert rows_per_day(read_profile_files(spark, job.output_path)) == expected
 
 
 def test_command_line(warehouse, table, out, capsys):
@@ -191,7 +197,9 @@ def test_a_retried_batch_counts_once(spark, posts, tmp_path):
 
 
 def test_corrections_replace_only_the_days_they_touch(spark, table):
-    versions = [(1, 1, 1), (2, 1, 2), (3, 1, 3), (3, 2, 4), (4, 1, 5), (2, 3, 5), (2, 3, 5), (5, 3, 6)]
+    versions = [
+        (1, 1, 1), (2, 1, 2), (3, 1, 3), (3, 2, 4), (4, 1, 5), (2, 3, 5), (2, 3, 5), (5, 3, 6)
+    ]
     rows = [(key, load, at(f"2022-11-0{day}")) for key, load, day in versions]
     rows = frame(spark, rows, "id int, load int, ts timestamp_ntz")
     days = CorrectedProfiles(table, "org", "posts", "id", ["load"], "ts", ["id"])

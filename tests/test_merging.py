@@ -22,7 +22,13 @@ def assert_same_profiles(actual, expected):
     assert_same_rows(records(summarize(actual)), records(summarize(expected)))
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=6,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
+)
 @given(
     st.lists(
         st.tuples(
@@ -78,17 +84,21 @@ def test_a_day_and_a_week_with_one_label_stay_apart(posts):
 
 def test_widening_keeps_a_value_and_retyping_changes_it(posts):
     def scores(ddl):
-        return profile(posts.withColumn("score", F.col("score").cast(ddl)), "ts", "Y", columns=["score"])
+        return profile(
+            posts.withColumn("score", F.col("score").cast(ddl)), "ts", "Y", columns=["score"]
+        )
 
     assert summarize(merge(scores("smallint"), scores("bigint"))).first().distinct_est == 6
     line = summarize(merge(scores("int"), scores("string"))).first()
-    assert (line.distinct_est, line.n_integral, line.n_string, line.mean, line.median) == (12, 6, 6, 4.5, 3)
+    assert (line.distinct_est, line.n_integral, line.n_string) == (12, 6, 6)
+    assert (line.mean, line.median) == (4.5, 3)
 
 
 def test_estimates_are_withheld_if_a_part_has_no_sketches(posts):
     whole = profile(posts, "ts", "Y", columns=["score"])
     line = summarize(merge(whole, whole.drop(*SKETCHES))).first()
-    assert (line.n, line.mean, line.median, line.distinct_est, line.top_item) == (16, 4.5, None, None, None)
+    assert (line.n, line.mean) == (16, 4.5)
+    assert (line.median, line.distinct_est, line.top_item) == (None, None, None)
 
 
 @pytest.mark.parametrize(
@@ -111,12 +121,17 @@ def test_pooled_moments_match_exact_arithmetic(spark, parts):
 
 def test_metadata_is_merged_by_greatest_value_and_then_stamped(spark):
     rows = [
-        ("a", [{"k": "v", "x": "0.10.0"}, {"k": "v", "x": "0.9.2"}, {"k": "none", "x": None}, None]),
+        (
+            "a",
+            [{"k": "v", "x": "0.10.0"}, {"k": "v", "x": "0.9.2"}, {"k": "none", "x": None}, None],
+        ),
         ("a", [{"k": None, "x": "lost"}, {"k": "integration", "x": "zzz"}, {"k": "v", "x": None}]),
         (None, None),
         (None, []),
     ]
-    merged = merge_metadata(frame(spark, rows, "key string, metadata array<struct<k:string,x:string>>"), ["key"])
+    merged = merge_metadata(
+        frame(spark, rows, "key string, metadata array<struct<k:string,x:string>>"), ["key"]
+    )
     expected = {"a": {"v": "0.9.2", "none": None, **STAMP}, None: STAMP}
     assert values_by(stamp(merged), "metadata", "key") == expected
     assert values_by(stamp(stamp(merged)), "metadata", "key") == expected

@@ -24,7 +24,9 @@ UPLOADS = (
 def upload(batch, attempt, day, count, value, column="x", metadata=None):
     """A summary of ``count`` values that all equal ``value``."""
     key = ("org", "model", "D", at(day), "__all__", None, column)
-    return (0, batch, attempt, at(day), *key, count, 0, count, count, value, 0.0, value, value, metadata)
+    return (
+        0, batch, attempt, at(day), *key, count, 0, count, count, value, 0.0, value, value, metadata
+    )
 
 
 def test_only_the_latest_attempt_and_sound_moments_count(spark):
@@ -74,5 +76,7 @@ def test_a_retry_withdraws_the_lower_attempt_whenever_it_arrives(spark, tmp_path
     for wave in order:
         job = landing.feed(waves[wave], PartialMergeStream)
     found = job.read().select("column_name", "first_period", "n", "min_value", "mean", "m2")
-    expected = [("x", at("2022-09-02"), 4, 1.0, 4.0, 12.0), ("other", at("2022-09-05"), 2, 7.0, 7.0, 0.0)]
+    expected = [
+        ("x", at("2022-09-02"), 4, 1.0, 4.0, 12.0), ("other", at("2022-09-05"), 2, 7.0, 7.0, 0.0)
+    ]
     assert_same_rows(records(found), [dict(zip(found.columns, row)) for row in expected])

@@ -29,7 +29,9 @@ def labels(spark) -> pd.DataFrame:
         *map(at, ["2024-03-10 02:30", "2024-11-03 01:30", "2024-12-31 23:59:59.999999"]),
     ]
     rows = frame(spark, [(time,) for time in times], "t timestamp_ntz")
-    columns = (time_bucket(F.col("t"), alias).alias(alias) for alias in PANDAS_ALIASES + OWN_ALIASES)
+    columns = (
+        time_bucket(F.col("t"), alias).alias(alias) for alias in PANDAS_ALIASES + OWN_ALIASES
+    )
     return pd.DataFrame(records(rows.select("t", *columns)))
 
 

@@ -52,7 +52,13 @@ FULL_PROFILES = [
         segment_dead="dead::VARCHAR",
         segment_name="'kind,dead'",
     ),
-    case(jobs.yesterday_ledger_job, LEDGER, "fake_time_2", "D", where="fake_time_2::DATE = '2022-11-01'"),
+    case(
+        jobs.yesterday_ledger_job,
+        LEDGER,
+        "fake_time_2",
+        "D",
+        where="fake_time_2::DATE = '2022-11-01'",
+    ),
     case(
         jobs.zoned_comments_job,
         *COMMENTS,
@@ -78,9 +84,13 @@ FULL_PROFILES = [
         return_flag="l_returnflag",
         line_status="l_linestatus",
     ),
-    case(segments.author_profiles, *POSTS, "Y", columns="score, ranking, kind, url", author="author"),
+    case(
+        segments.author_profiles, *POSTS, "Y", columns="score, ranking, kind, url", author="author"
+    ),
     case(metrics.wide_table_profiles, "feature_snapshots", "taken_at", "M"),
-    case(stores.quarters_from_stored_days, *POSTS, "Q", columns="author, url, score, ranking, dead"),
+    case(
+        stores.quarters_from_stored_days, *POSTS, "Q", columns="author, url, score, ranking, dead"
+    ),
     case(stores.weeks_from_loads, *COMMENTS, "W"),
 ]
 
@@ -192,7 +202,9 @@ def test_numeric_drift(spark, tables, db):
         if not line.n_finite or not line.baseline_n:
             assert line.ks_est is None
             continue
-        now, then = (side.searchsorted(np.concatenate(sides), "right") / len(side) for side in sides)
+        now, then = (
+            side.searchsorted(np.concatenate(sides), "right") / len(side) for side in sides
+        )
         assert line.ks_est == pytest.approx(np.abs(now - then).max(), abs=0.03)
 
 

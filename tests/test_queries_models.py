@@ -28,7 +28,9 @@ def test_clipped_baselines(spark, tables, db):
     for key, values in groups.items():
         kept, passes = clip(finite_values(values))
         line = lines[key]
-        assert (line.n_finite, line.rounds, line.n_kept) == (len(finite_values(values)), passes, len(kept))
+        assert (line.n_finite, line.rounds, line.n_kept) == (
+            len(finite_values(values)), passes, len(kept)
+        )
         if len(kept) > 1:
             expected = (kept.min(), kept.max(), kept.mean(), kept.std(ddof=1))
             assert (line.min_value, line.max_value, line.mean, line.stddev) == close(expected)
@@ -58,7 +60,8 @@ def split(days):
 
 def test_mean_stretches(spark, tables, db):
     daily = db.sql(f"""
-        SELECT {", ".join(partials.SERIES)}, period::DATE AS day, sum(n_finite * mean) / sum(n_finite)
+        SELECT {", ".join(partials.SERIES)}, period::DATE AS day,
+               sum(n_finite * mean) / sum(n_finite)
         FROM {DAILY_PARTIALS_SQL} WHERE n_finite > 0 AND isfinite(mean) GROUP BY ALL ORDER BY day
     """)
     histories = defaultdict(list)
@@ -96,7 +99,9 @@ def test_unusual_days(spark, tables, db):
                 assert (line.distance, line.is_unusual) == (None, False)
                 continue
             z = (vector - training.mean(axis=0)) / training.std(axis=0, ddof=1)
-            distance = np.sqrt(z @ np.linalg.inv(0.9 * np.corrcoef(training.T) + 0.1 * np.eye(5)) @ z)
+            distance = np.sqrt(
+                z @ np.linalg.inv(0.9 * np.corrcoef(training.T) + 0.1 * np.eye(5)) @ z
+            )
             assert (line.distance, line.is_unusual) == (close(distance), distance > 4.5)
 
 

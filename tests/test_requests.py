@@ -52,13 +52,18 @@ def test_the_first_reason_wins(spark):
         ({"segment_columns": "a,"}, "bad_segments"),
     ]
     found = keyed(validate_requests(requests(spark, [change for change, _ in cases])), "request_id")
-    assert [found[number].verdict for number in range(len(cases))] == [verdict for _, verdict in cases]
+    for number, (change, verdict) in enumerate(cases):
+        assert found[number].verdict == verdict, change
     assert [found[number].segment_name for number in range(3)] == ["a,B,b", "__all__", None]
 
 
 def test_every_zone_resolves_to_the_day_that_its_job_reads(spark):
-    cases = [(zone, today) for zone in sorted(zone_names()) for today in ("2022-01-15", "2022-07-15")]
-    table = requests(spark, [{"offset_timezone": zone, "today_override": today} for zone, today in cases])
+    cases = [
+        (zone, today) for zone in sorted(zone_names()) for today in ("2022-01-15", "2022-07-15")
+    ]
+    table = requests(
+        spark, [{"offset_timezone": zone, "today_override": today} for zone, today in cases]
+    )
     assert values_by(resolve_target_days(table.repartition(2)), "target_day", "request_id") == {
         number: DaySource("t", -1, zone, date.fromisoformat(today)).day
         for number, (zone, today) in enumerate(cases)
@@ -77,14 +82,20 @@ def test_each_request_gets_its_own_outcome_and_destination(spark, posts, tmp_pat
         ({**WHOLE_TABLE, "frequency": "W"}, ("done", None, 2)),
         ({**WHOLE_TABLE, "frequency": "X"}, ("failed", "unknown_frequency", 0)),
         ({**WHOLE_TABLE, "date_column": "nope"}, ("failed", "unknown_column", 0)),
-        ({"input_mode": "SQL", "input_sql": "SELECT ts, int(title) FROM posts"}, ("failed", "spark_error", 0)),
+        (
+            {"input_mode": "SQL", "input_sql": "SELECT ts, int(title) FROM posts"},
+            ("failed", "spark_error", 0),
+        ),
         ({"input_mode": "STREAM"}, ("refused", "unknown_mode", 0)),
     ]
     warehouse = FolderWarehouse(spark, f"{tmp_path}/lake")
     submitted = requests(spark, [change for change, _ in cases])
     outcomes = run_requests(warehouse, submitted, table, f"{tmp_path}/files")
-    assert [tuple(row[1:]) for row in outcomes.orderBy("request_id").collect()] == [o for _, o in cases]
+    found = [tuple(row[1:]) for row in outcomes.orderBy("request_id").collect()]
+    assert found == [outcome for _, outcome in cases]
     rows_seen = table.read().where("column_name = 'id'").groupBy("dataset_id", "freq").sum("n")
-    assert set(map(tuple, rows_seen.collect())) == {("m0", "D", 5), ("m3", "D", 1), ("m4", "D", 8), ("m5", "W", 8)}
+    assert set(map(tuple, rows_seen.collect())) == {
+        ("m0", "D", 5), ("m3", "D", 1), ("m4", "D", 8), ("m5", "W", 8)
+    }
     assert_same_rows(records(read_profile_files(spark, f"{tmp_path}/files")), records(table.read()))
     assert not (tmp_path / "out").exists()

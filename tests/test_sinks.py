@@ -24,7 +24,9 @@ def months(rows, org_id="org", dataset_id="posts"):
 
 
 def sizes(profiles):
-    return values_by(profiles.withColumn("month", F.month("period")), "n", "month", "segment_values")
+    return values_by(
+        profiles.withColumn("month", F.month("period")), "n", "month", "segment_values"
+    )
 
 
 def failing(rows):
@@ -54,7 +56,9 @@ def test_any_text_can_name_a_dataset(table, posts):
     table.publish(months(posts).withColumn("org_id", F.explode(F.lit(names))), "all")
     assert {row.org_id for row in table.read().collect()} == set(names)
     for name in names:
-        assert [row.org_id for row in table.read(org_id=name, dataset_id="posts").collect()] == [name] * 5
+        assert [
+            row.org_id for row in table.read(org_id=name, dataset_id="posts").collect()
+        ] == [name] * 5
 
 
 def test_a_failed_write_raises_and_leaves_the_earlier_delivery(table, posts):
@@ -116,13 +120,17 @@ def test_encoding_is_lossless_and_ignores_row_order(spark):
         for key in (None, "", "é\n")
         for n, (x, text) in enumerate(zip(numbers, [None, "", "null", "🧭", '"', "\x00", "\\"]))
     ]
-    table = frame(spark, rows, "k string, n int, t timestamp_ntz, x double, s string, m map<string,string>")
+    table = frame(
+        spark, rows, "k string, n int, t timestamp_ntz, x double, s string, m map<string,string>"
+    )
     payloads = serialize(table, ["k"])
     reordered = serialize(table.orderBy(F.desc("n")).coalesce(1), ["k"])
     assert values_by(payloads, "payload", "k") == values_by(reordered, "payload", "k")
     decoded = deserialize(payloads.select("payload"), table.schema, ["k"]).select(*table.columns)
 
     def texts(each):
-        return sorted(repr((*row[:-1], sorted((row.m or {"none": 1}).items()))) for row in each.collect())
+        return sorted(
+            repr((*row[:-1], sorted((row.m or {"none": 1}).items()))) for row in each.collect()
+        )
 
     assert texts(decoded) == texts(table)

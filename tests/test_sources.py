@@ -62,7 +62,10 @@ def test_folder_warehouse(spark, posts, tmp_path):
     posts.write.parquet(f"{tmp_path}/posts.parquet")
     warehouse, views = FolderWarehouse(spark, tmp_path), spark.catalog.listTables()
     assert warehouse.table("lake:raw.posts").count() == 9
-    query = "WITH p AS (SELECT *, '{x}' AS b FROM `lake.raw.posts`) SELECT b FROM p JOIN posts USING (id);"
+    query = """
+        WITH p AS (SELECT *, '{x}' AS b FROM `lake.raw.posts`)
+        SELECT b FROM p JOIN posts USING (id);
+    """
     assert [row.b for row in warehouse.sql(query).collect()] == ["{x}"] * 9
     assert spark.catalog.listTables() == views
     for name in ("nothing", "sub/posts"):
@@ -83,11 +86,13 @@ def test_catalog_warehouse_runs_queries_but_no_commands(spark, posts):
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
 def test_exports_are_lossless(spark, tmp_path, file_format):
-    texts = [None, "", " ", " a ", "null", '"', '""', 'a"b,c', "\\", '\\"', "a\\", "#x", "﻿a"]
+    texts = [None, "", " ", " a ", "null", '"', '""', 'a"b,c', "\\", '\\"', "a\\", "#x", "\ufeffa"]
     texts += ["\n", "a\r\nb", "a\rb", "\r", '"\n"', "\t", "a\x00b", "🧭é", "x" * 70_000]
     time = at("2022-03-13 02:30:00.000001")
     rows = [(text, n, time if n % 2 else None, n % 3 == 0, text) for n, text in enumerate(texts)]
-    table = frame(spark, [*rows, (None,) * 5], "a string, n bigint, t timestamp_ntz, b boolean, z string")
+    table = frame(
+        spark, [*rows, (None,) * 5], "a string, n bigint, t timestamp_ntz, b boolean, z string"
+    )
     export_files(table, f"{tmp_path}/out", file_format)
     copy = read_files(spark, f"{tmp_path}/out", file_format, table.schema)
     assert_same_rows(records(copy), records(table))
@@ -101,7 +106,9 @@ def test_missing_folders_and_unknown_formats_are_errors(spark, tmp_path):
 
 
 def json_lines(spark, lines):
-    return frame(spark, [(line, at("2022-09-01")) for line in lines], "line string, t timestamp_ntz")
+    return frame(
+        spark, [(line, at("2022-09-01")) for line in lines], "line string, t timestamp_ntz"
+    )
 
 
 def test_json_types_are_those_written(spark):
@@ -114,7 +121,9 @@ def test_json_types_are_those_written(spark):
         "null": ["null"],
     }
     key = "k" + "7" * 25
-    good = [f' {{"{kind}": {text}, "{key}": 1}} ' for kind, texts in written.items() for text in texts]
+    good = [
+        f' {{"{kind}": {text}, "{key}": 1}} ' for kind, texts in written.items() for text in texts
+    ]
     lines = json_lines(spark, [*good, "{}", '{"":1,"A":1,"\\u0061":1}', *BAD_LINES]).repartition(2)
     assert values_by(discovered_types(lines, "line", "t"), "n", "column_name", "type_class") == {
         **{(kind, kind): len(texts) for kind, texts in written.items()},
@@ -140,15 +149,21 @@ def test_declared_json_fields_are_never_coerced(spark):
         "x": ['"1"', '"NaN"', "[1]"],
         "ok": ["1", '"true"'],
         "s": ["1", "{}", "false"],
-        "ts": ["1662000000", '"2022-02-30 00:00:00"', '"2022-09-01T00:00:00"', '"2022-09-01"', '""'],
+        "ts": [
+            "1662000000", '"2022-02-30 00:00:00"', '"2022-09-01T00:00:00"', '"2022-09-01"', '""'
+        ],
+    }
+    reasons = {
+        f'{{"{n}":{text}}}': f"wrong_type:{n}" for n, each in mistyped.items() for text in each
     }
-    reasons = {f'{{"{n}":{text}}}': f"wrong_type:{n}" for n, each in mistyped.items() for text in each}
     reasons |= dict.fromkeys(BAD_LINES, "not_one_object")
     good = {
         '{"id":-9223372036854775808,"x":1,"ok":true,"s":"","ts":"2022-03-13 02:30:00"}':
             (-(2**63), 1.0, True, "", at("2022-03-13 02:30")),
         '{"x":0.1,"ID":"other","ts":null,"more":[1]}': (None, 0.1, None, None, None),
     }
-    found = keyed(check_records(json_lines(spark, [*reasons, *good]).repartition(2), "line", schema), "line")
+    found = keyed(
+        check_records(json_lines(spark, [*reasons, *good]).repartition(2), "line", schema), "line"
+    )
     assert {line: row.reason for line, row in found.items()} == {**reasons, **dict.fromkeys(good)}
     assert {line: tuple(row.record) for line, row in found.items() if row.record} == good

@@ -40,7 +40,9 @@ def test_redelivered_and_late_rows_across_restarts(spark, tmp_path):
     assert {row.period for row in job.table.delivered(["batch-1"]).collect()} == {at("2022-11-09")}
 
 
-def test_a_batch_that_fails_after_its_write_is_replayed_without_doubling(spark, tmp_path, monkeypatch):
+def test_a_batch_that_fails_after_its_write_is_replayed_without_doubling(
+    spark, tmp_path, monkeypatch
+):
     monkeypatch.setattr(stream_job, "BATCHES_PER_REWRITE", 1)
     landing, deliver = Landing(spark, tmp_path, EVENTS), DeliveryTable.deliver
     landing.feed(WAVES[0], ProfileStream, "ts", segments="kind")
@@ -102,7 +104,9 @@ def test_an_alert_is_raised_and_later_withdrawn(spark, tmp_path):
 
 def test_rows_that_came_before_any_rule_still_count(spark, tmp_path):
     landing = Landing(spark, tmp_path, SCORES)
-    job = landing.feed([("org", "m", at("2022-11-05"), 9.0)], RuleAlertStream, "ts", frame(spark, [], RULES))
+    job = landing.feed(
+        [("org", "m", at("2022-11-05"), 9.0)], RuleAlertStream, "ts", frame(spark, [], RULES)
+    )
     assert job.read().isEmpty()
     rules = frame(spark, [(1, "org", "m", "x", "max", None, 5.0)], RULES)
     job = landing.feed([("org", "m", at("2022-11-05"), 0.0)], RuleAlertStream, "ts", rules)
