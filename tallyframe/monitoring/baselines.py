@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, finite, named, require_columns, stacked
 from tallyframe.functions.moments import moments_of, sample_stddev
-from tallyframe.operators.joins import byte_size, lookup
+from tallyframe.operators.joins import Lookup, byte_size
 from tallyframe.storage import Tally, materialize, new_folder
 
 
@@ -41,7 +41,7 @@ def clipped_moments(
     has_outliers = F.coalesce(farthest > reach, F.lit(False))
     is_kept = value.between(F.col("min_value"), F.col("max_value")) & (F.abs(value - mean) <= reach)
 
-    folder = new_folder(rows.sparkSession, "clipping")
+    lookup, folder = Lookup(values, group), new_folder(rows.sparkSession, "clipping")
     state, settled = _describe(values, group).withColumn("n_finite", F.col("n_kept")), []
     for done in range(max_passes + 1):
         tally = Tally(unsettled=F.count_if(has_outliers), bytes=byte_size(state))
@@ -50,7 +50,7 @@ def clipped_moments(
         settled.append(state.where(is_final).withColumn("rounds", F.lit(done)))
         if done == max_passes or not tally["unsettled"]:
             break
-        kept = lookup(values, state.where(has_outliers), group, tally["bytes"]).where(is_kept)
+        kept = lookup.join(state.where(has_outliers), tally["bytes"]).where(is_kept)
         state = _describe(kept, [*group, "n_finite"])
     return reduce(DataFrame.unionByName, settled).select(
         *group, "n_finite", "rounds", "n_kept", "min_value", "max_value", "mean", "stddev"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, require_columns
-from tallyframe.operators.joins import byte_size, fits_broadcast, lookup
+from tallyframe.operators.joins import Lookup, byte_size
 from tallyframe.storage import Tally, materialize, new_folder
 
 
@@ -27,16 +27,16 @@ def with_ancestry(
     )
     rooted, size = _trace_roots(nodes)
     keyed = rows.withColumn("_node", column(id_column))
-    return lookup(keyed, rooted, ["_node"], size, "left").drop("_node")
+    return Lookup(keyed, ["_node"]).join(rooted, size, "left").drop("_node")
 
 
 def _trace_roots(nodes: DataFrame) -> tuple[DataFrame, int]:
     """The depth and root label of the nodes that lead to a root, and a bound on their bytes.
 
     Uses pointer doubling: each step points every unfinished node at its ancestor's ancestor, so a
-    chain of any length d takes about log2(d) joins. A step that finishes no node proves that the
-    rest never reach a root. Each step is written to the shared folder, so a lost executor repeats
-    at most one.
+    chain of any length d takes about log2(d) steps, each over fewer nodes than the last. A step
+    that finishes no node proves that the rest never reach a root. Each step is written to the
+    shared folder, so a lost executor repeats at most one.
     """
     folder = new_folder(nodes.sparkSession, "ancestry")
     is_root, is_finished = F.col("parent").isNull(), F.col("ancestor").isNull()
@@ -55,16 +55,25 @@ def _trace_roots(nodes: DataFrame) -> tuple[DataFrame, int]:
         finished_bytes += tally["done"]
         if not tally["done"] or not tally["open"]:
             break
-        unfinished = stored.where("NOT is_finished").drop("is_finished")
-        known = reduce(DataFrame.union, finished, unfinished)
-        moved = _jump(unfinished, tally["open"], known, finished_bytes + tally["open"])
+        unfinished = stored.where("NOT is_finished").drop("is_finished", "root_label")
+        moved = _jump(unfinished, finished[-1], tally["done"] + tally["open"])
     return reduce(DataFrame.union, finished).drop("ancestor"), finished_bytes
 
 
-def _jump(nodes: DataFrame, node_bytes: int, known: DataFrame, known_bytes: int) -> DataFrame:
-    below, above = nodes.drop("root_label"), known.toDF("ancestor", "next", "rest", "root_label")
-    if fits_broadcast(node_bytes):
-        joined = above.join(F.broadcast(below), "ancestor")
-    else:
-        joined = lookup(below, above, ["ancestor"], known_bytes)
-    return joined.selectExpr("_node", "next AS ancestor", "depth + rest AS depth", "root_label")
+def _jump(unfinished: DataFrame, just_finished: DataFrame, size: int) -> DataFrame:
+    """Point each unfinished node at its ancestor's ancestor; drop those whose ancestor is absent.
+
+    Ancestors that point at a finished node are finished first. So no node is left pointing at one
+    that finished before this step, and the next step needs only this step's result.
+    """
+
+    def as_ancestors(nodes: DataFrame) -> DataFrame:
+        return nodes.toDF("ancestor", "next", "rest", "root_label")
+
+    lookup = Lookup(unfinished, ["ancestor"])
+    updated = lookup.join(as_ancestors(just_finished), size, "left").selectExpr(
+        "_node", "IF(rest IS NULL, ancestor, NULL)", "depth + nvl(rest, 0)", "root_label"
+    )
+    return lookup.join(as_ancestors(just_finished.union(updated)), size).selectExpr(
+        "_node", "next AS ancestor", "depth + rest AS depth", "root_label"
+    )

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import columns_of_class, quoted
+from tallyframe.functions.columns import column, columns_of_class, quoted
 from tallyframe.storage import Tally, materialize
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -38,51 +39,52 @@ def byte_size(table: DataFrame, counted: Column | bool = True) -> Column:
     return F.sum(F.when(F.lit(counted), F.expr(" + ".join(parts))))
 
 
-def fits_broadcast(size: int) -> bool:
-    """Whether a table of this measured ``byte_size`` may be sent to every executor."""
-    return size <= MAX_BROADCAST_BYTES
+class Lookup:
+    """Joins any number of raw ``rows`` on ``keys`` with tables that have few rows per key.
 
-
-def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], table_bytes: int, how: str = "inner"
-) -> DataFrame:
-    """Join any number of raw ``rows`` with a ``table`` that has few rows per key.
-
-    A table whose measured ``byte_size`` is small is broadcast, and the rows aren't shuffled at all.
-    Otherwise one scan of the keys finds the hot ones. Their rows are spread over all tasks, and
+    A table whose measured size is small is broadcast, and the rows aren't shuffled at all. For a
+    larger one, a scan of the keys finds the hot ones. Their rows are spread over all tasks, and
     only their rows of the table are copied to match.
     """
-    if fits_broadcast(table_bytes):
-        return join_on_keys(rows, F.broadcast(table), keys, how)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    hot = _hot_values(rows, fingerprint, share=0.25 / tasks)
-    if not hot:
-        return join_on_keys(rows, table, keys, how)
-    # Hot rows are dealt out by the partition they are in. Unlike a hash of the row, that separates
-    # equal rows, and unlike a random salt, it is the same when a lost task is repeated.
-    is_hot, home = fingerprint.isin(hot), F.pmod(fingerprint, tasks).cast("int")
-    own_task = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(home)
-    all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
-    left, right = (
-        side.withColumn("_task", task).repartitionById(tasks, F.col("_task"))
-        for side, task in ((rows, own_task), (table, F.explode(all_tasks)))
-    )
-    right = right.withColumnRenamed("_task", "_same_task")
-    joined = join_on_keys(left, right, keys, how, also="_task = _same_task")
-    return joined.drop("_task", "_same_task")
-
-
-def lookup_computed(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], path: str, how: str = "inner"
-) -> DataFrame:
-    """``lookup`` in a table of unknown size, which is first written to ``path`` and measured."""
-    tally = Tally(bytes=byte_size(table))
-    stored = materialize(tally.watch(table), path)
-    return lookup(rows, stored, keys, tally["bytes"], how)
-
 
-def _hot_values(rows: DataFrame, value: Column, share: float) -> list[int]:
-    commonest = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})")
-    total, counts = rows.select(value.alias("value")).agg(F.count("*"), commonest).first()
-    return [item for item, count in counts if count > share * total]
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self.rows = rows
+        self.keys = keys
+
+    def join(self, table: DataFrame, table_bytes: int, how: str = "inner") -> DataFrame:
+        """An inner or left join with a table whose ``byte_size`` is at most ``table_bytes``."""
+        if table_bytes <= MAX_BROADCAST_BYTES:
+            return join_on_keys(self.rows, F.broadcast(table), self.keys, how)
+        if not self._hot_fingerprints:
+            return join_on_keys(self.rows, table, self.keys, how)
+        # Hot rows are dealt out by the partition they are in. Unlike a hash of the row, that parts
+        # equal rows, and unlike a random salt, it is the same when a lost task is repeated.
+        tasks, is_hot = self._tasks, self._fingerprint.isin(self._hot_fingerprints)
+        home = F.pmod(self._fingerprint, tasks).cast("int")
+        own_task = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(home)
+        all_tasks = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
+        left = self.rows.withColumn("_task", own_task).repartitionById(tasks, F.col("_task"))
+        right = table.withColumn("_for", F.explode(all_tasks)).repartitionById(tasks, F.col("_for"))
+        return join_on_keys(left, right, self.keys, how, also="_task = _for").drop("_task", "_for")
+
+    def join_computed(self, table: DataFrame, path: str, how: str = "inner") -> DataFrame:
+        """``join`` with a table of unknown size, after writing it to ``path`` to measure it."""
+        tally = Tally(bytes=byte_size(table))
+        stored = materialize(tally.watch(table), path)
+        return self.join(stored, tally["bytes"], how)
+
+    @cached_property
+    def _tasks(self) -> int:
+        return int(self.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    @cached_property
+    def _fingerprint(self) -> Column:
+        return F.xxhash64(*(column(key).cast(self.rows.schema[key].dataType) for key in self.keys))
+
+    @cached_property
+    def _hot_fingerprints(self) -> list[int]:
+        """The keys that would alone fill more than a quarter of an average task."""
+        commonest = F.expr(f"approx_top_k(value, {_MAX_HOT_KEYS}, {_TRACKED_KEYS})")
+        fingerprints = self.rows.select(self._fingerprint.alias("value"))
+        total, counts = fingerprints.agg(F.count("*"), commonest).first()
+        return [value for value, count in counts if count > total / self._tasks / 4]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import is_finite
 from tallyframe.functions.moments import MOMENTS
 from tallyframe.functions.periods import time_bucket
-from tallyframe.operators.joins import lookup_computed
+from tallyframe.operators.joins import Lookup
 from tallyframe.operators.merging import merge
 from tallyframe.operators.segments import UNSEGMENTED
 from tallyframe.operators.state import POOLED_COUNT, moment_weight
@@ -36,7 +36,7 @@ def retried_batches(uploads: DataFrame, *also: Column) -> DataFrame:
 def latest_attempts(uploads: DataFrame) -> DataFrame:
     """The rows of each batch's greatest attempt. Only batches that were retried enter the join."""
     path = new_folder(uploads.sparkSession, "retries")
-    marked = lookup_computed(uploads, retried_batches(uploads), ["batch_id"], path, "left")
+    marked = Lookup(uploads, ["batch_id"]).join_computed(retried_batches(uploads), path, "left")
     return marked.where(IS_LATEST_ATTEMPT).drop("latest_attempt")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, finite, require_columns, stacked
 from tallyframe.functions.sketches import RANK_PERCENTS
-from tallyframe.operators.joins import byte_size, lookup
+from tallyframe.operators.joins import Lookup, byte_size
 from tallyframe.storage import Tally, materialize, new_folder
 
 _BINS_PER_OCTAVE = 32
@@ -45,7 +45,7 @@ def exact_quantiles(
         *(key.alias(name) for name, key in keys.items()),
         stacked({name: finite(column(name)) for name in columns}, "column_name", "value"),
     )
-    folder = new_folder(rows.sparkSession, "quantiles")
+    lookup, folder = Lookup(values, group), new_folder(rows.sparkSession, "quantiles")
     is_open = F.coalesce(F.col("low") < F.col("high"), F.lit(False))
     ranges, found = _first_ranges(values, group, rank_percents), []
     for scan in itertools.count():
@@ -54,7 +54,7 @@ def exact_quantiles(
         found.append(ranges.where(~is_open))
         if not tally["open"]:
             break
-        candidates = lookup(values, ranges.where(is_open), group, tally["bytes"])
+        candidates = lookup.join(ranges.where(is_open), tally["bytes"])
         ranges = _narrowed(candidates, group, direct_values)
     return reduce(DataFrame.unionByName, found).select(
         *group, "rank_percent", "n_values", F.col("low").alias("quantile_value")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -15,8 +16,24 @@ TUNING = {
 }
 
 
-def tune(spark: SparkSession, settings: Mapping[str, str] = TUNING) -> None:
-    """Apply those of ``settings`` that the session's owner hasn't set."""
-    for name, value in settings.items():
+def tune(spark: SparkSession, values: Mapping[str, str] = TUNING) -> None:
+    """Apply those of ``values`` that the session's owner hasn't set."""
+    for name, value in values.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``values`` for the block, and then put back what was there."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyframe.session import tune
+from tallyframe.session import settings
 from tallyframe.sinks.deliveries import DeliveryTable
 
 # State has no watermark, because no row is too late. RocksDB keeps it off the heap, and with a
@@ -54,18 +54,25 @@ class StreamJob(ABC):
     def writers(self) -> dict[str, DataStreamWriter]:
         """The job's outputs, by the name under which their progress is saved."""
 
-    def start(self, **trigger: Any) -> list[StreamingQuery]:
-        """Start the job with a trigger such as ``processingTime="1 minute"``."""
-        tune(self.spark, STATE_SETTINGS)
+    def start(self, state_partitions: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+        """Start the job with a trigger such as ``processingTime="1 minute"``.
+
+        The first start fixes ``state_partitions`` for good; by default they are the session's
+        shuffle partitions. A stream copies the session's settings, so these stay as they were.
+        """
+        own = {name: self.spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        if state_partitions:
+            own["spark.sql.shuffle.partitions"] = str(state_partitions)
         queries = []
-        for name, writer in self.writers().items():
-            writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
-            queries.append((writer.trigger(**trigger) if trigger else writer).start())
+        with settings(self.spark, own):
+            for name, writer in self.writers().items():
+                writer = writer.option("checkpointLocation", f"{self.folder}/progress/{name}")
+                queries.append((writer.trigger(**trigger) if trigger else writer).start())
         return queries
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process all that has arrived so far, then stop."""
-        queries = self.start(availableNow=True)
+        queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

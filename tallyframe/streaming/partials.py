@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyframe.operators.joins import lookup_computed
+from tallyframe.operators.joins import Lookup
 from tallyframe.operators.merging import merge_rules
 from tallyframe.operators.partials import IS_LATEST_ATTEMPT, retried_batches, with_sound_moments
 from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable
@@ -42,7 +42,7 @@ class PartialMergeStream(StreamJob):
         retried = retried_batches(ledger, F.bool_or("is_new").alias("is_retried_now"))
         statistics = [name for name in self.table.schema.names if name not in ALL_TIME_KEY]
         with temporary_folder(self.spark, "retries") as folder:
-            marked = lookup_computed(ledger, retried, ["batch_id"], f"{folder}/batches", "left")
+            marked = Lookup(ledger, ["batch_id"]).join_computed(retried, f"{folder}/table", "left")
             standing = marked.selectExpr(
                 *ALL_TIME_KEY,
                 "coalesce(is_retried_now, is_new) AS has_changed",

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import joins
 from tallyframe.queries import drift, metrics, periods, segments, sources
+from tallyframe.session import settings
 from tallyframe.storage import SHARED_FOLDER_SETTING, exists, new_folder, temporary_folder
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan
 
 
 @pytest.mark.parametrize(
@@ -65,16 +66,18 @@ def skewed(spark):
 
 
 def test_a_small_lookup_table_spares_the_rows_a_shuffle(spark, skewed, tmp_path):
+    rows, table = skewed
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(joins.lookup_computed(*skewed, ["key"], f"{tmp_path}/table"))
+        plan = final_plan(joins.Lookup(rows, ["key"]).join_computed(table, f"{tmp_path}/table"))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 def test_a_large_lookup_table_has_its_hot_keys_spread(spark, skewed, tmp_path, monkeypatch):
+    rows, table = skewed
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     unaided = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with settings(spark, unaided):
-        joined = joins.lookup_computed(*skewed, ["key"], f"{tmp_path}/table")
+        joined = joins.Lookup(rows, ["key"]).join_computed(table, f"{tmp_path}/table")
         matched = joined.where(F.col("value") == F.coalesce("key", F.lit(-1)))
         tasks = matched.select(F.spark_partition_id().alias("task")).groupBy("task").count()
         loads = [line["count"] for line in tasks.collect()]
