@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.errors import InvalidOption
+from tallyframe.functions.columns import text_map
 from tallyframe.functions.event_time import utc_literal
 from tallyframe.plans.job import ProfileJob, checked_rows, job_profiles
 from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable
@@ -22,6 +23,8 @@ from tallyframe.sources.warehouse import Warehouse
 PUBLISHED = "published"
 FINISHED = "finished"
 
+_PROGRESS_COLUMNS = ", ".join([*(f"{name} string" for name in FEED), "run string", "day date"])
+
 
 class Step(NamedTuple):
     """Some days have been ``published``, or are ``finished``: written as files and recorded."""
@@ -58,7 +61,7 @@ class Backfill:
             replace(job, source=replace(job.source, offset=offset))
             for offset in sorted(set(offsets))
         ]
-        schema = T.StructType([T.StructField(name, T.StringType()) for name in (*FEED, "run")])
+        schema = T.StructType.fromDDL(_PROGRESS_COLUMNS)
         self.progress = DeliveryTable(warehouse.spark, progress_path, schema, partition_by=FEED)
 
     def pending(self) -> list[ProfileJob]:
@@ -75,7 +78,7 @@ class Backfill:
             days = [run.source.day for run in runs]
             self._publish(runs)
             yield Step(PUBLISHED, days)
-            self._finish([run.delivery for run in runs])
+            self._finish(runs)
             yield Step(FINISHED, days)
 
     def run(self) -> list[date]:
@@ -89,11 +92,13 @@ class Backfill:
         ]
         self.table.publish(job_profiles(self.job, rows, day), F.coalesce(*names))
 
-    def _finish(self, deliveries: list[str]) -> None:
-        published = self.table.delivered(deliveries, **self.job.feed)
+    def _finish(self, runs: Sequence[ProfileJob]) -> None:
+        days = {run.delivery: run.source.day.isoformat() for run in runs}
+        published = self.table.delivered(list(days), **self.job.feed)
         write_profile_files(published, self.job.output_path, F.col(DELIVERY))
-        record = self.warehouse.spark.range(1, numPartitions=1).select(
+        record = self.warehouse.spark.tvf.explode(text_map(days)).select(
             *(F.lit(value).alias(name) for name, value in self.job.feed.items()),
-            F.explode(F.lit(deliveries)).alias("run"),
+            F.col("key").alias("run"),
+            F.col("value").cast("date").alias("day"),
         )
-        self.progress.deliver(record, deliveries[0])
+        self.progress.deliver(record, runs[0].delivery)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.errors import InvalidOption, NullSegments
+from tallyframe.functions.periods import frequency
 from tallyframe.operators.fanout import profile_frequencies
 from tallyframe.plans.job import ProfileJob, checked_rows
 from tallyframe.plans.options import job_from_options
@@ -87,7 +88,10 @@ def run_requests(
 def _sharing_a_scan(jobs: Jobs) -> list[Jobs]:
     groups: dict[tuple, dict[int, ProfileJob]] = defaultdict(dict)
     for request_id, job in jobs.items():
-        groups[job.source.origin, job.date_column, job.feed["segment_name"]][request_id] = job
+        # Periods below a day get a scan of their own: merging that many profiles costs more.
+        is_daily = frequency("D").nests_in(frequency(job.frequency))
+        scan = (job.source.origin, job.date_column, job.feed["segment_name"], is_daily)
+        groups[scan][request_id] = job
     return list(groups.values())
 
 

@@ -65,15 +65,15 @@ def resolve_target_days(requests: DataFrame) -> DataFrame:
     override = F.col("today_override")
     submitted = event_time(requests, "submitted_at").cast("date")
     today = F.when(override.isNull(), submitted).otherwise(parse_date(override))
-    zone = _or_default("offset_timezone")
-    zone = F.coalesce(*(F.when(zone == name, equal) for name, equal in _JVM_ZONES.items()), zone)
+    zone = F.when(_has_known_zone(), _or_default("offset_timezone"))
+    zone = F.coalesce(text_map(_JVM_ZONES)[zone], zone)
     start = F.convert_timezone(F.lit("UTC"), zone, today.cast("timestamp_ntz")).cast("date")
-    return requests.where(
-        (F.col("input_mode") == "OFFSET")
-        & _matches("input_offset", r"[+-]?[0-9]{1,4}")
-        & _has_known_zone()
-        & today.isNotNull()
-    ).withColumn("target_day", F.date_add(start, F.col("input_offset").cast("int")))
+    offset = F.when(_matches("input_offset", r"[+-]?[0-9]{1,4}"), F.col("input_offset").cast("int"))
+    return (
+        requests.where(F.col("input_mode") == "OFFSET")
+        .withColumn("target_day", F.date_add(start, offset))
+        .dropna(subset="target_day")
+    )
 
 
 def count_target_rows(

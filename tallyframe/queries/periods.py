@@ -21,6 +21,7 @@ from tallyframe.queries.sql_parts import (
 
 FIXED_WIDTHS = ("15min", "6H", "7H", "3D")
 ANCHORED_CALENDARS = ("MS", "QS", "YS", "W-WED", "Q-JAN", "Y-JUN")
+ACCOUNTING_CALENDARS = ("SM", "SMS", "BM", "BMS", "BQ", "BY")
 
 
 def _posts_per(spark: SparkSession, folder: str, freq: str) -> DataFrame:
@@ -206,6 +207,13 @@ ANCHORED_POST_PROFILES_SQL = union_sql(
 )
 
 
+def accounting_ledger_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ledger's fees by half months, and by months, quarters and years of business days."""
+    ledger = load(spark, folder, "ledger_transactions")
+    profiles = profile_frequencies(ledger, "block_timestamp", ACCOUNTING_CALENDARS, columns=["fee"])
+    return exact_report(profiles, "freq", "period", "column_name")
+
+
 def calendar_ledger_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The ledger under each reporting calendar; days that one doesn't list have a null period."""
     ledger = load(spark, folder, "ledger_transactions")

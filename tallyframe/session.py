@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 TUNING = {
     # Sketch aggregation sorts a task's input once it holds this many groups. Spark's 128 is
-    # reached by ten periods of a 13-column table; 4096 full groups take about 200 MB.
+    # reached by two weeks of a small table; 4096 groups take 400 MB if all their sketches are full.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # The JVM doesn't compile larger methods, so stages of wide tables run faster unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",

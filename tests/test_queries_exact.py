@@ -6,11 +6,12 @@ import importlib
 import inspect
 import pkgutil
 
+import pandas as pd
 import pytest
 
 import tallyframe.queries
-from tallyframe.queries import stores
-from tests.helpers import assert_matches_sql
+from tallyframe.queries import periods, stores
+from tests.helpers import assert_matches_sql, close, keyed
 
 
 def stated_queries():
@@ -27,3 +28,17 @@ def stated_queries():
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
 def test_query_matches_its_sql(spark, tables, db, query, sql):
     assert_matches_sql(query(spark, tables), db, sql)
+
+
+def test_accounting_calendars_match_pandas(spark, tables):
+    ledger = pd.read_parquet(f"{tables}/ledger_transactions.parquet").set_index("block_timestamp")
+    spellings = {"SM": "SME", "SMS": "SMS", "BM": "BME", "BMS": "BMS", "BQ": "BQE", "BY": "BYE"}
+    expected = {
+        (alias, period): (len(fees), close(fees.mean()), close(fees.std()))
+        for alias, spelling in spellings.items()
+        for period, fees in ledger.fee.astype(float).groupby(pd.Grouper(freq=spelling))
+        if len(fees)
+    }
+    report = periods.accounting_ledger_profiles(spark, tables).fillna(float("nan"), "stddev")
+    lines = keyed(report, "freq", "period")
+    assert {key: (line.n, line.mean, line.stddev) for key, line in lines.items()} == expected

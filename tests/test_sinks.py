@@ -39,8 +39,9 @@ def test_a_table_that_was_never_written_is_empty(table):
 
 def test_publishing_replaces_whole_periods_and_only_those(table, posts):
     table.publish(months(posts), "first")
-    table.publish(months(posts.where("id IN (2, 3)")), "second")
-    assert sizes(table.read()) == {(10, ("story",)): 1, (11, ("story",)): 2}
+    for _ in ("once", "repeated"):
+        table.publish(months(posts.where("id IN (2, 3)")), "second")
+        assert sizes(table.read()) == {(10, ("story",)): 1, (11, ("story",)): 2}
     table.vacate("second")
     assert sizes(table.read()) == sizes(months(posts))
 
