@@ -6,6 +6,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -38,26 +39,32 @@ _JOB_OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that ``arguments`` describe. Returns 0, or ``REFUSED`` if it wrote nothing."""
+    """Run the job that ``arguments`` describe. Returns 0, or ``REFUSED`` if it may not run."""
     given = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyframe").setLevel(given.logging_level)
     try:
-        job = job_from_options(
-            {name: getattr(given, name) for name in _JOB_OPTIONS},
-            keep_null_segments=given.keep_null_segments,
-            time_unit=given.time_unit,
-            run_name=given.run_name,
-        )
-        if given.backfill_days and not isinstance(job.source, DaySource):
-            raise InvalidOption("missing_offset", "--backfill-days needs OFFSET mode")
-        _run(job, given)
+        _run(_job(given), given)
     except (InvalidOption, NullSegments) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return REFUSED
     return 0
 
 
+def _job(given: argparse.Namespace) -> ProfileJob:
+    job = job_from_options(
+        {name: getattr(given, name) for name in _JOB_OPTIONS},
+        columns=given.columns,
+        keep_null_segments=given.keep_null_segments,
+        time_unit=given.time_unit,
+        strict_time=not given.skip_bad_times,
+        run_name=given.run_name,
+    )
+    if (given.backfill_days or given.local_day) and not isinstance(job.source, DaySource):
+        raise InvalidOption("missing_offset", "--backfill-days and --local-day need OFFSET mode")
+    return replace(job, source=replace(job.source, local_day=True)) if given.local_day else job
+
+
 def _run(job: ProfileJob, given: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName(f"profile {job.org_id}/{job.dataset_id}").getOrCreate()
     warehouse = FolderWarehouse(spark, given.warehouse) if given.warehouse else Warehouse(spark)
@@ -77,6 +84,9 @@ def _parser() -> argparse.ArgumentParser:
     add("--profile-table", required=True, help="the folder of the table to publish to")
     add("--warehouse", help="a folder of <table>.parquet to use instead of the session's catalogs")
     add("--backfill-days", type=int, help="OFFSET mode: cover this many days, ending at the offset")
+    add("--local-day", action="store_true", help="OFFSET mode: cut at the zone's own midnights")
+    add("--columns", nargs="+", help="the columns to profile (default: all)")
+    add("--skip-bad-times", action="store_true", help="leave out rows with unreadable date text")
     add("--keep-null-segments", action="store_true", help="allow nulls in several segment columns")
     add("--time-unit", choices=NANOS_PER_UNIT, default="ns", help="unit of a numeric date column")
     add("--run-name", help="runs of the same name replace each other's whole output")

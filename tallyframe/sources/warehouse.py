@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyframe.errors import InvalidOption
 from tallyframe.functions.columns import quoted
-from tallyframe.storage import exists, list_names
+from tallyframe.storage import list_names
 
 _SUFFIX = ".parquet"
 
@@ -27,53 +28,69 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """Every row and column of the table, under its declared schema."""
-        return self.spark.table(".".join(map(quoted, dotted(name).split("."))))
+        if not self._has(name):
+            raise InvalidOption("unknown_table", f"there is no table {name!r}")
+        return self._load(name)
 
     def sql(self, text: str | None) -> DataFrame:
-        """The result of a query in Spark's dialect. Statements that change anything are refused."""
-        return self.spark.sql(_as_subquery(text))
+        """The result of a query in Spark's dialect. Statements that change anything are refused.
+
+        A full table name may also stand inside one pair of backticks. Such names are bound for
+        this query alone, so no views are left behind.
+        """
+        body = (text or "").strip().rstrip(";")
+        if not body:
+            raise InvalidOption("missing_sql", "a SQL source needs query text")
+        query = f"SELECT * FROM (\n{body}\n)"
+        names = sorted(filter(self._has, self._names_to_bind(body)))
+        if not names:
+            return self.spark.sql(query)
+        tables = {f"t{at}": self._load(name) for at, name in enumerate(names)}
+        bindings = [f"{quoted(name)} AS (TABLE {{{slot}}})" for name, slot in zip(names, tables)]
+        literal = query.replace("{", "{{").replace("}", "}}")
+        return self.spark.sql(f"WITH {', '.join(bindings)} {literal}", **tables)
+
+    def _has(self, name: str) -> bool:
+        try:
+            return self.spark.catalog.tableExists(_identifier(name))
+        except AnalysisException:
+            return False
+
+    def _load(self, name: str) -> DataFrame:
+        return self.spark.table(_identifier(name))
+
+    def _names_to_bind(self, query: str) -> set[str]:
+        """The words of ``query`` that could be tables which Spark wouldn't find by itself."""
+        return set(re.findall(r"`([\w:-]+(?:\.[\w-]+)+)`", query))
 
 
 class FolderWarehouse(Warehouse):
-    """A folder that holds each table as ``<table>.parquet``. Catalog and schema are ignored."""
+    """A folder that holds each table as ``<table>.parquet``, listed once on first use.
+
+    The catalog and schema in a table's name are ignored.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
 
-    def table(self, name: str) -> DataFrame:
-        bare = _bare(name)
-        path = f"{self.folder}/{bare}{_SUFFIX}"
-        if not re.fullmatch(r"[\w-]+", bare) or not exists(self.spark, path):
-            raise InvalidOption("unknown_table", f"no table {name!r} in {self.folder}")
-        return self.spark.read.parquet(path)
+    def _has(self, name: str) -> bool:
+        return _file_name(name) in self._file_names
 
-    def sql(self, text: str | None) -> DataFrame:
-        """Bind the tables that ``text`` names for this query alone, leaving no views behind."""
-        query = _as_subquery(text)
-        words = {*re.findall(r"\w+", query), *re.findall(r"`([\w.:-]+)`", query)}
-        names = sorted(word for word in words if _bare(word) in self._table_names)
-        tables = {f"t{at}": self.table(name) for at, name in enumerate(names)}
-        bindings = ", ".join(
-            f"{quoted(name)} AS (SELECT * FROM {{t{at}}})" for at, name in enumerate(names)
-        )
-        if not tables:
-            return self.spark.sql(query)
-        literal = query.replace("{", "{{").replace("}", "}}")
-        return self.spark.sql(f"WITH {bindings} {literal}", **tables)
+    def _load(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{_file_name(name)}")
+
+    def _names_to_bind(self, query: str) -> set[str]:
+        return super()._names_to_bind(query) | set(re.findall(r"\w+", query))
 
     @cached_property
-    def _table_names(self) -> set[str]:
-        names = list_names(self.spark, self.folder)
-        return {name.removesuffix(_SUFFIX) for name in names if name.endswith(_SUFFIX)}
+    def _file_names(self) -> set[str]:
+        return set(list_names(self.spark, self.folder))
 
 
-def _bare(name: str) -> str:
-    return name.rpartition(".")[2]
+def _identifier(name: str) -> str:
+    return ".".join(map(quoted, dotted(name).split(".")))
 
 
-def _as_subquery(text: str | None) -> str:
-    query = (text or "").strip().rstrip(";")
-    if not query:
-        raise InvalidOption("missing_sql", "a SQL source needs query text")
-    return f"SELECT * FROM (\n{query}\n)"
+def _file_name(name: str) -> str:
+    return name.rpartition(".")[2] + _SUFFIX

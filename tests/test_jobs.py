@@ -184,6 +184,9 @@ def test_command_line(warehouse, table, out, capsys):
     assert rows_per_day(table.read()) == {1: 5}
     assert cli.main([*arguments, "--backfill-days", "3"]) == 0
     assert rows_per_day(table.read()) == {31: 1, 1: 5}
+    local = ["--local-day", "--offset-timezone", "Asia/Tokyo", "--columns", "id"]
+    assert cli.main([*arguments, *local]) == 0
+    assert rows_per_day(table.read()) == {31: 1, 1: 4}
 
 
 def test_a_retried_batch_counts_once(spark, posts, tmp_path):

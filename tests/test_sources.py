@@ -78,6 +78,10 @@ def test_catalog_warehouse_runs_queries_but_no_commands(spark, posts):
     warehouse = Warehouse(spark)
     assert warehouse.table("global_temp.catalog_posts").count() == 9
     assert warehouse.sql("SELECT * FROM global_temp.catalog_posts -- all").count() == 9
+    assert warehouse.sql("SELECT id AS `a.b` FROM `global_temp.catalog_posts`").count() == 9
+    for name in ("global_temp.absent", "absent:raw.posts"):
+        with pytest.raises(InvalidOption, match="no table"):
+            warehouse.table(name)
     with pytest.raises(ParseException):
         warehouse.sql("DROP VIEW global_temp.catalog_posts")
     with pytest.raises(InvalidOption, match="needs query text"):
