@@ -24,6 +24,7 @@ from tallyframe.operators.segments import (
 from tallyframe.sinks.profile_files import vacate_profile_files, write_profile_files
 from tallyframe.sinks.profile_table import ProfileTable, addressed
 from tallyframe.sources.selectors import DaySource, Source, read_days
+from tallyframe.sources.spreading import spread_if_small
 from tallyframe.sources.warehouse import Warehouse
 from tallyframe.storage import Tally
 
@@ -114,7 +115,7 @@ def checked_rows(
     require_columns(rows, [*segment_columns(job.segments), *(job.columns or ())])
     if not job.keep_null_segments:
         refuse_null_segments(rows, job.segments)
-    return rows, time
+    return (rows if isinstance(job.source, DaySource) else spread_if_small(rows)), time
 
 
 def job_profiles(job: ProfileJob, rows: DataFrame, time: Column) -> DataFrame:

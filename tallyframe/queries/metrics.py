@@ -16,6 +16,7 @@ from tallyframe.operators.summary import frequent_item_table, quantile_table, su
 from tallyframe.operators.windows import cumulative_distinct
 from tallyframe.queries.reporting import MODEL, full_report, load
 from tallyframe.queries.sql_parts import TABLE_COLUMNS, timed_cells_sql, union_sql
+from tallyframe.sources.spreading import spread_if_small
 
 # The request log's columns by type class, for the statements that check the counts.
 _REQUEST_CLASSES = {
@@ -188,7 +189,7 @@ def frequent_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def wide_table_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Full monthly profiles of a feature table with over a hundred columns."""
-    profiles = profile(load(spark, folder, "feature_snapshots"), "taken_at", "M")
+    profiles = profile(spread_if_small(load(spark, folder, "feature_snapshots")), "taken_at", "M")
     return full_report(profiles, "period", "column_name")
 
 

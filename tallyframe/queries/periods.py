@@ -18,6 +18,7 @@ from tallyframe.queries.sql_parts import (
     profile_sql,
     union_sql,
 )
+from tallyframe.sources.spreading import spread_if_small
 
 FIXED_WIDTHS = ("15min", "6H", "7H", "3D")
 ANCHORED_CALENDARS = ("MS", "QS", "YS", "W-WED", "Q-JAN", "Y-JUN")
@@ -172,7 +173,7 @@ QUARTERLY_ORDER_PROFILES_SQL = profile_sql("orders", "o_orderdate", "Q")
 
 def yearly_line_item_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The full profile of every column of the line items, for each year."""
-    profiles = profile(load(spark, folder, "lineitem"), "l_shipdate", "Y")
+    profiles = profile(spread_if_small(load(spark, folder, "lineitem")), "l_shipdate", "Y")
     return full_report(profiles, "period", "column_name")
 
 

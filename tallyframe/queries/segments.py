@@ -10,6 +10,7 @@ from tallyframe.operators.profiling import profile
 from tallyframe.operators.segments import fill_segments, segment_null_report, with_segment_key
 from tallyframe.queries.reporting import exact_report, full_report, load, segment
 from tallyframe.queries.sql_parts import profile_sql, union_sql
+from tallyframe.sources.spreading import spread_if_small
 
 
 def posts_with_filled_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,13 +51,14 @@ FROM model_inferences"""
 
 def return_flag_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Full yearly profiles of the line items for each return flag."""
-    profiles = profile(load(spark, folder, "lineitem"), "l_shipdate", "Y", segments="l_returnflag")
+    items = spread_if_small(load(spark, folder, "lineitem"))
+    profiles = profile(items, "l_shipdate", "Y", segments="l_returnflag")
     return full_report(profiles, "period", segment(0, "return_flag"), "column_name")
 
 
 def flag_and_status_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Full yearly profiles of the line items for each combination of return flag and status."""
-    items = load(spark, folder, "lineitem")
+    items = spread_if_small(load(spark, folder, "lineitem"))
     profiles = profile(items, "l_shipdate", "Y", segments="l_returnflag, l_linestatus")
     keys = ("period", segment(0, "return_flag"), segment(1, "line_status"), "column_name")
     return full_report(profiles, *keys)
@@ -85,7 +87,7 @@ MARKET_CHANNEL_PROFILES_SQL = profile_sql(
 def author_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Full yearly profiles for every author: very many small segments and one dominant one."""
     posts, columns = load(spark, folder, "forum_posts"), ["score", "ranking", "kind", "url"]
-    profiles = profile(posts, "posted_at", "Y", segments="author", columns=columns)
+    profiles = profile(spread_if_small(posts), "posted_at", "Y", segments="author", columns=columns)
     return full_report(profiles, "period", segment(0, "author"), "column_name")
 
 

@@ -1,0 +1,23 @@
+"""Put idle cores to work on sources that are too small for Spark to split among them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark gives a task at least 4 MB of files and never splits a row group, but building sketches
+# takes about a second per megabyte. Below this many bytes per core, most cores would be idle.
+_BYTES_PER_CORE = 2 * 2**20
+_BYTES_PER_TASK = 256 * 2**10
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out over the cores if that is worth a shuffle before sketching them.
+
+    Anything larger than two megabytes per core is returned as it is, so large sources are never
+    shuffled. So is anything that one core finishes quickly.
+    """
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not _BYTES_PER_CORE < size < _BYTES_PER_CORE * cores:
+        return rows
+    return rows.repartition(min(cores, size // _BYTES_PER_TASK))

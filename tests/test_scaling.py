@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyframe.operators import joins
 from tallyframe.queries import drift, metrics, periods, segments, sources
 from tallyframe.session import settings
+from tallyframe.sources.spreading import spread_if_small
 from tallyframe.storage import SHARED_FOLDER_SETTING, exists, new_folder, temporary_folder
 from tests.helpers import final_plan
 
@@ -57,6 +58,13 @@ def test_unselected_metrics_and_columns_are_not_computed(spark, data_root):
     assert "ObjectHashAggregate" not in plan and "var_pop" not in plan and "income" not in plan
 
 
+def test_only_sources_that_would_leave_cores_idle_are_spread(spark):
+    tiny, small, large = (spark.range(rows, numPartitions=1) for rows in (10**3, 400_000, 10**12))
+    assert spread_if_small(tiny) is tiny and spread_if_small(large) is large
+    cores = spark.sparkContext.defaultParallelism
+    assert spread_if_small(small).rdd.getNumPartitions() == min(cores, 12)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third are equal and have a null key, and a table with a row per key."""
