@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.errors import InvalidOption
 from tallyframe.functions import sketches
 from tallyframe.functions.columns import TYPE_CLASSES, column, named, quoted, require_columns
 from tallyframe.functions.event_time import event_time
@@ -26,9 +27,11 @@ from tallyframe.operators.segments import (
     segment_name,
     segment_value,
 )
-from tallyframe.operators.state import COUNTS, STATISTIC_TYPES
+from tallyframe.operators.state import COUNTS, STATE_TYPES, STATISTIC_TYPES
 from tallyframe.session import tune
 
+_OWN_KEYS = ("freq", "period", "segment_name", "segment_values", "column_name")
+
 # What the aggregates read from a narrow row. Widened values are hashed, so that 7 is the same value
 # in a smallint and in a bigint column, and another than the text '7'.
 _INPUTS = {
@@ -188,6 +191,8 @@ def profile(
     """
     freq, segments = frequency(freq), segment_columns(segments)
     require_columns(rows, by)
+    if taken := sorted(set(by) & {*_OWN_KEYS, *STATE_TYPES}):
+        raise InvalidOption("bad_columns", f"profiles have their own {taken}; rename or segment")
     time = event_time(rows, time) if isinstance(time, str) else time
     values = {f"_segment_{at}": segment_value(rows, name) for at, name in enumerate(segments)}
     keys = {**{name: column(name) for name in by}, "period": freq.key(time), **values}

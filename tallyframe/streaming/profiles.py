@@ -20,6 +20,7 @@ from tallyframe.operators.segments import Segmentation, segment_columns
 from tallyframe.operators.state import COUNTS, SKETCHES, STATE_TYPES, key_columns
 from tallyframe.sinks.deliveries import DeliveryTable
 from tallyframe.streaming.job import StreamJob
+from tallyframe.streaming.repeats import without_repeats
 
 
 class ProfileStream(StreamJob):
@@ -47,7 +48,7 @@ class ProfileStream(StreamJob):
             used = [date_column, *segment_columns(segments), *columns, *by, *unique_by]
             stream = stream.select(*map(column, dict.fromkeys(used)))
         if unique_by:
-            stream = stream.dropDuplicates(list(unique_by))
+            stream = without_repeats(stream, unique_by)
         profiles = profile(stream, date_column, freq, segments=segments, columns=columns, by=by)
         self._profiles = stamp(profiles if sketches else profiles.drop(*SKETCHES))
         self.table = DeliveryTable(

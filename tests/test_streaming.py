@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,7 +14,17 @@ from tallyframe.streaming import job as stream_job
 from tallyframe.streaming.alerts import RuleAlertStream
 from tallyframe.streaming.json_landing import JsonLandingStream
 from tallyframe.streaming.profiles import ClosedPeriodStream, ProfileStream
-from tests.helpers import Landing, assert_same_rows, at, frame, keyed, records, values_by
+from tallyframe.streaming.repeats import without_repeats
+from tests.helpers import (
+    Landing,
+    assert_same_rows,
+    at,
+    final_plan,
+    frame,
+    keyed,
+    records,
+    values_by,
+)
 
 EVENTS = "id int, ts timestamp_ntz, kind string, x double"
 WAVES = [
@@ -59,6 +71,13 @@ def test_a_batch_that_fails_after_its_write_is_replayed_without_doubling(
     assert job.table.retired_folders()
 
 
+def test_copies_of_a_hot_row_are_thinned_before_the_shuffle(spark):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id) AS key")
+    unique = without_repeats(rows, ["key"])
+    assert unique.count() == 40_001
+    assert re.search(r"(?s)Exchange.*ArrowEvalPython", final_plan(unique))
+
+
 def test_saved_state_survives_an_added_column(spark, tmp_path):
     landing = Landing(spark, tmp_path, EVENTS)
     landing.feed(WAVES[0], ProfileStream, "ts", "Y", columns=["x"])
