@@ -1,7 +1,7 @@
 """Lines of JSON, read strictly and without a schema.
 
-A line is good if it is exactly one JSON object and repeats no key. Nothing is coerced: ``"9"`` is a
-string, ``9`` is integral, and ``9.0`` and ``9e0`` are fractional.
+A line is good if it is exactly one JSON object and repeats no key at any depth. Nothing is coerced:
+``"9"`` is a string, ``9`` is integral, and ``9.0`` and ``9e0`` are fractional.
 """
 
 from __future__ import annotations
@@ -39,13 +39,25 @@ _SEAL = f"k{secrets.token_hex(6)}"
 
 def with_json_fields(lines: DataFrame, line_column: str) -> DataFrame:
     """Add ``fields``, a map from a good line's keys to their variant values; null if it is bad."""
-    wrapped = F.concat(F.lit("["), column(line_column), F.lit(f',{{"{_SEAL}":0}}]'))
-    objects = F.try_parse_json(wrapped).try_cast("array<map<string,variant>>")
-    # The lambda names the parsed list, so that even a filter on the result parses only once.
-    fields = F.transform(
-        F.array(objects), lambda both: F.when(F.get(both, 1)[_SEAL].isNotNull(), F.get(both, 0))
+    fields = F.try_variant_get("_parsed", "$[0]", "map<string,variant>")
+    return (
+        lines.withColumn("_parsed", _parse_sealed(column(line_column)))
+        .withColumn("fields", F.when(_is_sealed(F.col("_parsed")), fields))
+        .drop("_parsed")
     )
-    return lines.withColumn("fields", fields[0])
+
+
+def is_bad_line(line: Column) -> Column:
+    """Whether ``with_json_fields`` gives null for a line, without building its fields."""
+    return ~(_is_sealed(_parse_sealed(line)) & line.rlike(r"\A\s*\{"))
+
+
+def _parse_sealed(line: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), line, F.lit(f',{{"{_SEAL}":0}}]')))
+
+
+def _is_sealed(parsed: Column) -> Column:
+    return F.try_variant_get(parsed, f"$[1].{_SEAL}", "variant").isNotNull()
 
 
 def variant_class(value: Column) -> Column:

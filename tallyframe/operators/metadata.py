@@ -1,4 +1,8 @@
-"""Free-form text entries that travel with a profile, such as who made it."""
+"""Free-form text entries that travel with a profile, such as who made it.
+
+A row's ``metadata`` is a map, or in uploads a list of key and value pairs. When rows are merged,
+the greatest value of a key wins, and pairs without a key are ignored.
+"""
 
 from __future__ import annotations
 
@@ -11,11 +15,12 @@ from pyspark.sql import types as T
 from tallyframe.functions.columns import text_map
 from tallyframe.version import INTEGRATION, INTEGRATION_VERSION
 
+STAMP = {"integration": INTEGRATION, "integration_version": INTEGRATION_VERSION}
+
 
 def stamp(profiles: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
-    """Set ``integration``, ``integration_version`` and any ``extra`` entries; keep the others."""
-    entries = {**(extra or {}), "integration": INTEGRATION}
-    entries["integration_version"] = INTEGRATION_VERSION
+    """Set the ``STAMP`` and any ``extra`` entries in the metadata map, and keep the others."""
+    entries = {**(extra or {}), **STAMP}
     metadata = text_map(entries)
     if "metadata" in profiles.columns:
         others = F.map_filter("metadata", lambda key, _: ~key.isin(*entries))
@@ -24,19 +29,30 @@ def stamp(profiles: DataFrame, extra: Mapping[str, str] | None = None) -> DataFr
 
 
 def merge_metadata(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One ``metadata`` map per group of ``keys``, in which the greatest value wins a conflict.
+    """One ``metadata`` map per group of ``keys``.
 
-    The rows' metadata is a map or a list of key and value pairs; pairs without a key are ignored.
     Entries are reduced before they are gathered, so a map holds each distinct key once however
     many rows the group has.
     """
+    entry = F.when(F.col("meta_key").isNotNull(), F.struct("meta_key", "meta_value"))
+    return (
+        _greatest_values(rows, keys)
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("metadata"))
+    )
+
+
+def stamped_entries(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merged and stamped metadata as rows of ``meta_key`` and ``meta_value``, not as maps."""
+    others = _greatest_values(rows, keys).where(~F.col("meta_key").isin(*STAMP))
+    return others.union(rows.select(*keys).distinct().select("*", F.explode(text_map(STAMP))))
+
+
+def _greatest_values(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     is_map = isinstance(rows.schema["metadata"].dataType, T.MapType)
     entries = F.explode_outer("metadata") if is_map else F.inline_outer("metadata")
-    entry = F.when(F.col("meta_key").isNotNull(), F.struct("meta_key", "meta_value"))
     return (
         rows.select(*keys, entries.alias("meta_key", "meta_value"))
         .groupBy(*keys, "meta_key")
         .agg(F.max("meta_value").alias("meta_value"))
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("metadata"))
     )

@@ -158,7 +158,7 @@ def unusual_model_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_snapshot_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feature snapshot's chance of being recent, judged by its measures and counts alone."""
+    """Each feature snapshot's chance of being recent, from its measures and counts alone."""
     snapshots = drop_null_time(load(spark, folder, "feature_snapshots"), "taken_at")
     features = [name for name in snapshots.columns if name.startswith(("num_", "cnt_"))]
     is_recent = F.col("taken_at") >= utc_literal("2022-10-10")

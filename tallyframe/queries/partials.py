@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.merging import coarsen_periods, merge
-from tallyframe.operators.metadata import merge_metadata, stamp
+from tallyframe.operators.metadata import stamped_entries
 from tallyframe.operators.partials import (
     PROFILE_KEY,
     accepted_partials,
@@ -105,8 +105,7 @@ TRAILING_WEEKS_SQL = pooled_sql(
 def stamped_metadata(spark: SparkSession, folder: str) -> DataFrame:
     """Each profile's metadata, merged over its uploads and stamped with this integration."""
     uploads = latest_attempts(load(spark, folder, "partial_profiles"))
-    stamped = stamp(merge_metadata(uploads, PROFILE_KEY))
-    return stamped.select(*PROFILE_KEY, F.explode("metadata").alias("meta_key", "meta_value"))
+    return stamped_entries(uploads, PROFILE_KEY)
 
 
 STAMPED_METADATA_SQL = f"""

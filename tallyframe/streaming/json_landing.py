@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyframe.operators.json_lines import discovered_types, with_json_fields
+from tallyframe.functions.columns import column
+from tallyframe.operators.json_lines import discovered_types, is_bad_line
 from tallyframe.sinks.deliveries import DeliveryTable
 from tallyframe.streaming.job import StreamJob
 
@@ -20,8 +20,7 @@ class JsonLandingStream(StreamJob):
     def __init__(self, stream: DataFrame, folder: str, line_column: str, arrival_column: str):
         super().__init__(stream, folder)
         self._types = discovered_types(stream, line_column, arrival_column)
-        parsed = with_json_fields(stream, line_column)
-        self._bad_lines = parsed.where(F.col("fields").isNull()).drop("fields")
+        self._bad_lines = stream.where(is_bad_line(column(line_column)))
         key = ["column_name", "type_class"]
         self.table = DeliveryTable(self.spark, f"{self.folder}/types", self._types.schema, key=key)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyframe import InvalidOption, merge, profile, rollup, summarize
 from tallyframe.operators.fanout import profile_frequencies, profile_segmentations
-from tallyframe.operators.metadata import merge_metadata, stamp
+from tallyframe.operators.metadata import merge_metadata, stamp, stamped_entries
 from tallyframe.operators.state import SKETCHES
 from tests.helpers import assert_same_rows, at, frame, keyed, records, values_by
 
@@ -129,12 +129,14 @@ def test_metadata_is_merged_by_greatest_value_and_then_stamped(spark):
         (None, None),
         (None, []),
     ]
-    merged = merge_metadata(
-        frame(spark, rows, "key string, metadata array<struct<k:string,x:string>>"), ["key"]
-    )
+    table = frame(spark, rows, "key string, metadata array<struct<k:string,x:string>>")
+    merged = merge_metadata(table, ["key"])
     expected = {"a": {"v": "0.9.2", "none": None, **STAMP}, None: STAMP}
     assert values_by(stamp(merged), "metadata", "key") == expected
     assert values_by(stamp(stamp(merged)), "metadata", "key") == expected
+    assert values_by(stamped_entries(table, ["key"]), "meta_value", "key", "meta_key") == {
+        (key, name): value for key, entries in expected.items() for name, value in entries.items()
+    }
 
 
 def test_merging_profiles_unites_their_metadata(posts):

@@ -9,7 +9,7 @@ from pyspark.errors import ParseException
 from pyspark.sql.types import StructType
 
 from tallyframe import DaySource, FolderWarehouse, InvalidOption, Warehouse
-from tallyframe.operators.json_lines import discovered_types, profile_json_types
+from tallyframe.operators.json_lines import discovered_types, is_bad_line, profile_json_types
 from tallyframe.sources.files import export_files, read_files
 from tallyframe.sources.json_records import check_records
 from tallyframe.sources.selectors import utc_today
@@ -137,6 +137,11 @@ def test_json_types_are_those_written(spark):
     }
 
 
+def test_the_quick_check_finds_the_same_bad_lines(spark):
+    lines = json_lines(spark, ["{}", '\t\n{"a":[{}]} ', *BAD_LINES]).repartition(2)
+    assert {row.line for row in lines.where(is_bad_line(lines.line)).collect()} == set(BAD_LINES)
+
+
 def test_absent_and_null_json_keys_count_as_null(spark):
     lines = json_lines(spark, ['{"a":1,"b":null}', '{"a":"1"}', "{}", *BAD_LINES])
     found = keyed(profile_json_types(lines, "line", "t"), "column_name")
