@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -66,9 +67,14 @@ def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     return F.inline(F.array(*pairs))
 
 
+def constant(value: object, ddl: str) -> Column:
+    """A nested constant of type ``ddl``, sent to Spark in one call however large it is."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
 def text_map(entries: Mapping[str, str]) -> Column:
     """A constant map from text to text."""
-    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
+    return constant(dict(entries), "map<string,string>")
 
 
 def double_array(numbers: Iterable[float]) -> str:

@@ -7,7 +7,6 @@ are selected in the end: drop the sketches and none are built.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyframe.errors import InvalidOption
 from tallyframe.functions import sketches
-from tallyframe.functions.columns import TYPE_CLASSES, column, named, quoted, require_columns
+from tallyframe.functions.columns import (
+    TYPE_CLASSES,
+    column,
+    constant,
+    named,
+    quoted,
+    require_columns,
+)
 from tallyframe.functions.event_time import event_time
 from tallyframe.functions.moments import moments_of
 from tallyframe.functions.periods import Frequency, frequency
@@ -33,7 +39,7 @@ from tallyframe.session import tune
 _OWN_KEYS = ("freq", "period", "segment_name", "segment_values", "column_name")
 
 # What the aggregates read from a narrow row. Widened values are hashed, so that 7 is the same value
-# in a smallint and in a bigint column, and another than the text '7'.
+# in a smallint and in a bigint column, but not the same as the text '7'.
 _INPUTS = {
     "_has_number": "IF(_integral IS NULL AND _fractional IS NULL, NULL, true)",
     "_has_label": "IF(_boolean IS NULL AND _string IS NULL, NULL, true)",
@@ -160,8 +166,7 @@ def _cells_by_position(cells: Sequence[Cell]) -> Column:
     layout: list[list[dict]] = [[] for _ in range(max(cell.position for cell in cells) + 1)]
     for cell in cells:
         layout[cell.position].append({"column_name": cell.name, "_class": cell.type_class})
-    ddl = "array<array<struct<column_name:string,_class:string>>>"
-    return F.from_json(F.lit(json.dumps(layout)), ddl)
+    return constant(layout, "array<array<struct<column_name:string,_class:string>>>")
 
 
 def profile(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.event_time import event_time
+from tallyframe.functions.periods import frequency
 from tallyframe.operators.profiling import profile
 from tallyframe.sinks.deliveries import DeliveryTable
 from tallyframe.sinks.profile_table import ProfileTable, addressed
@@ -53,7 +54,7 @@ class JsonExportJob:
 
     def run(self, table: ProfileTable) -> ExportOutcome:
         """Parse every line once, into a typed table that feeds both outputs."""
-        spark = table.spark
+        spark, freq = table.spark, frequency(self.frequency).alias
         lines = spark.read.text(self.input_path).select("_metadata.file_name", "value")
         rejected = F.struct("file_name", F.col("value").alias("raw_line"), "reason")
         checked = check_records(lines, "value", self.schema).select(
@@ -65,10 +66,10 @@ class JsonExportJob:
             checked = materialize(tally.watch(checked), f"{folder}/lines")
             bad_lines = checked.where(F.col("_rejected").isNotNull()).select("_rejected.*")
             self.quarantine(spark).deliver(bad_lines, self.run_name)
-            profiles = profile(checked, time, self.frequency, columns=self.schema.names)
+            profiles = profile(checked, time, freq, columns=self.schema.names)
             table.publish(addressed(profiles, self.org_id, self.dataset_id), self.run_name)
         if not tally["timed"]:
-            table.vacate(self.run_name, org_id=self.org_id, dataset_id=self.dataset_id)
+            table.vacate(self.run_name, org_id=self.org_id, dataset_id=self.dataset_id, freq=freq)
         outcome = ExportOutcome(tally["bad"], tally["lines"] - tally["bad"] - tally["timed"])
         if outcome.bad_lines or outcome.lines_without_time:
             log.warning("some lines under %s are in no profile: %s", self.input_path, outcome)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import text_map
+from tallyframe.functions.columns import constant, text_map
 from tallyframe.functions.event_time import event_time, parse_date
 from tallyframe.operators.segments import UNSEGMENTED
 from tallyframe.plans.options import DEFAULTS, INPUT_MODES, OFFSET_PATTERN, REQUIRED_OPTIONS
@@ -109,5 +109,5 @@ def _or_default(option: str) -> Column:
 
 
 def _has_known_zone() -> Column:
-    known = F.split(F.lit(" ".join(sorted(zone_names()))), " ")
+    known = constant(sorted(zone_names()), "array<string>")
     return F.array_contains(known, _or_default("offset_timezone"))

@@ -19,6 +19,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

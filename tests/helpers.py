@@ -179,5 +179,5 @@ class Landing:
             wave.write.mode("append").parquet(f"{self.folder}/landing")
         stream = watch_files(self.spark, f"{self.folder}/landing", "parquet", self.ddl)
         job = job_type(stream, f"{self.folder}/job", *args, **options)
-        job.catch_up()
+        job.catch_up(state_partitions=2)
         return job
