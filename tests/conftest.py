@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
@@ -48,6 +49,22 @@ def db(tables):
     return open_tables(tables)
 
 
+@pytest.fixture(scope="module")
+def result_of(request, spark, tables):
+    """Gives the result of a test's ``query`` parameter. A module's queries run side by side."""
+
+    def run(query):
+        result = query(spark, tables)
+        return spark.createDataFrame(result.toArrow(), result.schema)
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    queries = [test.callspec.params["query"] for test in tests if "query" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    futures = {query: pool.submit(run, query) for query in queries}
+    yield lambda query: futures[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def posts(spark):
     """Nine posts on the edges of days, weeks and months, with every kind of missing value."""

@@ -96,8 +96,8 @@ FULL_PROFILES = [
 
 
 @pytest.mark.parametrize(("query", "source", "keys", "columns"), FULL_PROFILES)
-def test_full_profiles(spark, tables, db, query, source, keys, columns):
-    assert_full_profiles(query(spark, tables), db, source, keys, columns)
+def test_full_profiles(result_of, db, query, source, keys, columns):
+    assert_full_profiles(result_of(query), db, source, keys, columns)
 
 
 def test_history_from_files(spark, tables, db):

@@ -26,8 +26,8 @@ def stated_queries():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, tables, db, query, sql):
-    assert_matches_sql(query(spark, tables), db, sql)
+def test_query_matches_its_sql(result_of, db, query, sql):
+    assert_matches_sql(result_of(query), db, sql)
 
 
 def test_accounting_calendars_match_pandas(spark, tables):
