@@ -3,8 +3,8 @@
 Aggregating every column side by side takes a dozen aggregates per column. From a few dozen columns
 on, the generated code is too large for the JVM to compile and runs ten times slower. So a source
 row is unfolded into several narrow rows instead: the row at position p holds the p-th number, the
-p-th label (boolean or string) and the p-th other value. The plan then has the same size for any
-width, and Spark can prune the metrics that nobody selects. The narrow rows only stream from the
+p-th label (boolean or string) and the p-th other value. The aggregation then has the same size for
+any width, and Spark can prune the metrics that nobody selects. The narrow rows only stream from the
 scan into the partial aggregation of the same task, and are never shuffled.
 
 The saved state of a stream must stay valid when columns come or go. So there each column gets a
