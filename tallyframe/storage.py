@@ -24,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme that Spark would assume, so that other libraries mean the same."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of a folder's direct children; none if the folder doesn't exist."""
     file_system, location = _locate(spark, folder)
@@ -37,7 +43,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
     return spark.sparkContext.getCheckpointDir()
