@@ -59,6 +59,7 @@ def _job(given: argparse.Namespace) -> ProfileJob:
         time_unit=given.time_unit,
         strict_time=not given.skip_bad_times,
         run_name=given.run_name,
+        tasks=given.tasks,
     )
     if (given.backfill_days or given.local_day) and not isinstance(job.source, DaySource):
         raise InvalidOption("missing_offset", "--backfill-days and --local-day need OFFSET mode")
@@ -90,5 +91,6 @@ def _parser() -> argparse.ArgumentParser:
     add("--keep-null-segments", action="store_true", help="allow nulls in several segment columns")
     add("--time-unit", choices=NANOS_PER_UNIT, default="ns", help="unit of a numeric date column")
     add("--run-name", help="runs of the same name replace each other's whole output")
+    add("--tasks", type=int, help="deal the rows of an unsplittable source out to this many tasks")
     add("--logging-level", choices=logging.getLevelNamesMapping(), default="INFO")
     return parser

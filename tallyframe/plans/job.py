@@ -24,7 +24,6 @@ from tallyframe.operators.segments import (
 from tallyframe.sinks.profile_files import vacate_profile_files, write_profile_files
 from tallyframe.sinks.profile_table import ProfileTable, addressed
 from tallyframe.sources.selectors import DaySource, Source, read_days
-from tallyframe.sources.spreading import spread_if_small
 from tallyframe.sources.warehouse import Warehouse
 from tallyframe.storage import Tally
 
@@ -49,6 +48,8 @@ class ProfileJob:
         run_name: runs with the same name replace each other's whole output. By default that is
             all runs over the same source and date column. Name runs apart if the source expires
             old rows whose profiles should stay.
+        tasks: deal the rows out to this many tasks first. That shuffles them all, and only pays if
+            Spark can't split the source.
     """
 
     source: Source
@@ -63,6 +64,7 @@ class ProfileJob:
     time_unit: str = "ns"
     strict_time: bool = True
     run_name: str | None = None
+    tasks: int | None = None
 
     def __post_init__(self) -> None:
         for name in ("source", "date_column", "org_id", "dataset_id", "output_path"):
@@ -115,7 +117,7 @@ def checked_rows(
     require_columns(rows, [*segment_columns(job.segments), *(job.columns or ())])
     if not job.keep_null_segments:
         refuse_null_segments(rows, job.segments)
-    return (rows if isinstance(job.source, DaySource) else spread_if_small(rows)), time
+    return (rows.repartition(job.tasks) if job.tasks else rows), time
 
 
 def job_profiles(job: ProfileJob, rows: DataFrame, time: Column) -> DataFrame:

@@ -15,7 +15,6 @@ from tallyframe.operators.partials import accepted_partials, daily_only
 from tallyframe.operators.profiling import profile
 from tallyframe.queries.reporting import MODEL, load
 from tallyframe.queries.sql_parts import DAILY_PARTIALS_SQL, TABLE_COLUMNS, profile_sql, union_sql
-from tallyframe.sources.spreading import spread_if_small
 
 _COPIED_INTEGERS = ("id", "parent", "ranking")
 _COPIED_COLUMNS = (*_COPIED_INTEGERS, "author", "text", "deleted", "dead")
@@ -189,4 +188,4 @@ GROUP BY period, k"""
 def feature_column_roles(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table's columns sorted into roles, to pick segments and spot dead columns."""
     features = load(spark, folder, "feature_snapshots").drop("taken_at")
-    return classify_columns(spread_if_small(features))
+    return classify_columns(features)

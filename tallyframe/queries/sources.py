@@ -10,7 +10,6 @@ from tallyframe.operators.profiling import profile
 from tallyframe.queries.reporting import exact_report, full_report, segment
 from tallyframe.queries.sql_parts import TABLE_COLUMNS, profile_sql
 from tallyframe.sources.selectors import DaySource, SqlSource, TableSource, read_days
-from tallyframe.sources.spreading import spread_if_small
 from tallyframe.sources.warehouse import FolderWarehouse
 
 # Posts are reduced to one row per id before the join, so no comment is repeated. The salt spreads
@@ -86,7 +85,7 @@ ZONED_DAY_ROWS_SQL = "SELECT * FROM events WHERE ts::DATE = DATE '2024-01-13'"
 def order_query_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Full yearly profiles of a query over the orders."""
     orders = SqlSource("select * from orders").read(FolderWarehouse(spark, folder))
-    profiles = profile(spread_if_small(orders), "o_orderdate", "Y")
+    profiles = profile(orders, "o_orderdate", "Y")
     return full_report(profiles, "period", "column_name")
 
 

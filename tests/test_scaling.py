@@ -7,14 +7,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe import FolderWarehouse, ProfileJob, TableSource
 from tallyframe.operators import joins
+from tallyframe.plans.job import checked_rows
 from tallyframe.queries import drift, metrics, periods, segments, sources
 from tallyframe.session import settings
-from tallyframe.sources.spreading import spread_if_small
 from tallyframe.storage import SHARED_FOLDER_SETTING, exists, new_folder, temporary_folder
 from tests.helpers import final_plan
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
 @pytest.mark.parametrize(
     "query",
     [
@@ -25,8 +27,8 @@ from tests.helpers import final_plan
         metrics.wide_table_profiles,
     ],
 )
-def test_profiling_is_one_scan_and_one_shuffle_of_state(spark, data_root, query):
-    plan = final_plan(query(spark, f"{data_root}/sf0.001"))
+def test_profiling_is_one_scan_and_one_shuffle_of_state(spark, data_root, query, size):
+    plan = final_plan(query(spark, f"{data_root}/{size}"))
     assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 1)
     assert re.search(r"Exchange .*\n.*HashAggregate.*partial_", plan)
     assert "Python" not in plan
@@ -58,11 +60,11 @@ def test_unselected_metrics_and_columns_are_not_computed(spark, data_root):
     assert "ObjectHashAggregate" not in plan and "var_pop" not in plan and "income" not in plan
 
 
-def test_only_sources_that_would_leave_cores_idle_are_spread(spark):
-    tiny, small, large = (spark.range(rows, numPartitions=1) for rows in (10**3, 400_000, 10**12))
-    assert spread_if_small(tiny) is tiny and spread_if_small(large) is large
-    cores = spark.sparkContext.defaultParallelism
-    assert spread_if_small(small).rdd.getNumPartitions() == min(cores, 12)
+def test_a_job_deals_its_rows_out_only_when_asked(spark, data_root):
+    warehouse = FolderWarehouse(spark, f"{data_root}/sf0.001")
+    for tasks, partitions in [(None, 1), (5, 5)]:
+        job = ProfileJob(TableSource("events"), "ts", "org", "events", "unused", tasks=tasks)
+        assert checked_rows(warehouse, job)[0].rdd.getNumPartitions() == partitions
 
 
 @pytest.fixture
