@@ -8,7 +8,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from tallyframe.operators.profiling import profile
-from tallyframe.operators.state import SKETCHES
 from tallyframe.sinks.profile_table import ProfileTable, addressed
 from tallyframe.sources.warehouse import Warehouse
 
@@ -19,18 +18,14 @@ def publish_tables(
     freq: str,
     table: ProfileTable,
     org_id: str,
-    *,
-    sketches: bool = True,
 ) -> None:
     """Publish the profiles of each table in ``date_columns`` to a dataset named after it.
 
     Every table and date column is looked up before anything runs. The tables are then scanned side
-    by side and committed together. Without ``sketches``, only the exact statistics are kept, at a
-    fifth of the cost.
+    by side and committed together.
     """
     per_table = [
         addressed(profile(warehouse.table(name), date_column, freq), org_id, name)
         for name, date_column in date_columns.items()
     ]
-    profiles = reduce(DataFrame.union, per_table)
-    table.publish(profiles if sketches else profiles.drop(*SKETCHES), "all-tables")
+    table.publish(reduce(DataFrame.union, per_table), "all-tables")

@@ -9,7 +9,6 @@ from tallyframe.functions.event_time import utc_literal
 from tallyframe.operators.merging import merge, rollup
 from tallyframe.operators.metadata import stamp
 from tallyframe.operators.profiling import profile
-from tallyframe.operators.state import SKETCHES
 from tallyframe.plans.corrections import RUN_ENTRY, CorrectedProfiles
 from tallyframe.plans.incremental import IncrementalProfiles
 from tallyframe.plans.many_tables import publish_tables
@@ -156,9 +155,7 @@ ORDER_STATUS_PROFILES_SQL = profile_sql("orders", "o_orderdate", "Y", status="o_
 def yearly_table_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Five tables of different schemas, published in one run to a dataset each."""
     table = ProfileTable(spark, new_folder(spark, "tables"))
-    publish_tables(
-        FolderWarehouse(spark, folder), YEARLY_TABLES, "Y", table, "org-0", sketches=False
-    )
+    publish_tables(FolderWarehouse(spark, folder), YEARLY_TABLES, "Y", table, "org-0")
     table_name = F.col("dataset_id").alias("table_name")
     return exact_report(table.read(org_id="org-0"), table_name, "period", "column_name")
 
@@ -175,7 +172,7 @@ def republished_model_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
     def weeks(rows: DataFrame, run: str) -> DataFrame:
         profiles = profile(rows, "event_time", "W", columns=["amount", "income", "score"], by=MODEL)
-        return stamp(profiles.drop(*SKETCHES), {RUN_ENTRY: run})
+        return stamp(profiles, {RUN_ENTRY: run})
 
     table.publish(weeks(requests.where(F.col("received_at") < utc_literal("2022-10-12")), "1"), "1")
     table.publish(weeks(requests, "2").where(F.col("period") >= utc_literal("2022-10-16")), "2")

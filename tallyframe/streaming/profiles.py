@@ -17,7 +17,7 @@ from tallyframe.operators.merging import merge
 from tallyframe.operators.metadata import stamp
 from tallyframe.operators.profiling import profile
 from tallyframe.operators.segments import Segmentation, segment_columns
-from tallyframe.operators.state import COUNTS, SKETCHES, STATE_TYPES, key_columns
+from tallyframe.operators.state import COUNTS, STATE_TYPES, key_columns
 from tallyframe.sinks.deliveries import DeliveryTable
 from tallyframe.streaming.job import StreamJob
 from tallyframe.streaming.repeats import without_repeats
@@ -41,7 +41,6 @@ class ProfileStream(StreamJob):
         columns: Sequence[str] | None = None,
         by: Sequence[str] = (),
         unique_by: Sequence[str] = (),
-        sketches: bool = True,
     ):
         super().__init__(stream, folder)
         if columns is not None:
@@ -50,7 +49,7 @@ class ProfileStream(StreamJob):
         if unique_by:
             stream = without_repeats(stream, unique_by)
         profiles = profile(stream, date_column, freq, segments=segments, columns=columns, by=by)
-        self._profiles = stamp(profiles if sketches else profiles.drop(*SKETCHES))
+        self._profiles = stamp(profiles)
         self.table = DeliveryTable(
             self.spark, f"{self.folder}/profiles", self._profiles.schema, key=key_columns(profiles)
         )
@@ -92,7 +91,6 @@ class ClosedPeriodStream(ProfileStream):
             freq,
             columns=columns or stream.columns,
             by=["is_late"],
-            sketches=False,
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:

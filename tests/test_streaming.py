@@ -104,6 +104,8 @@ def test_a_closed_hour_never_changes(spark, tmp_path):
     hours = keyed(job.read().withColumn("hour", F.hour("period")), "hour")
     found = {hour: (x.n, x.null_count, x.max_value, x.late_rows) for hour, x in hours.items()}
     assert found == {1: (2, 1, 1.0, 1), 2: (0, 0, None, 1)}
+    first_hour = summarize(job.read()).where("n > 0").first()
+    assert (first_hour.median, first_hour.distinct_est) == (1.0, 1)
     assert sorted(row.x for row in job.late_rows().collect()) == [50.0, 60.0]
 
 
