@@ -15,6 +15,7 @@ from tallyframe.functions.event_time import NANOS_PER_UNIT
 from tallyframe.plans.backfill import Backfill
 from tallyframe.plans.job import ProfileJob, run_job
 from tallyframe.plans.options import job_from_options
+from tallyframe.session import RECOMMENDED_SETTINGS, settings
 from tallyframe.sinks.profile_table import ProfileTable
 from tallyframe.sources.selectors import DaySource
 from tallyframe.sources.warehouse import FolderWarehouse, Warehouse
@@ -70,11 +71,13 @@ def _run(job: ProfileJob, given: argparse.Namespace) -> None:
     spark = SparkSession.builder.appName(f"profile {job.org_id}/{job.dataset_id}").getOrCreate()
     warehouse = FolderWarehouse(spark, given.warehouse) if given.warehouse else Warehouse(spark)
     table = ProfileTable(spark, given.profile_table)
-    if given.backfill_days:
-        offsets = [job.source.offset - back for back in range(given.backfill_days)]
-        Backfill(warehouse, job, offsets, table, f"{table.path}/backfills").run()
-    else:
-        run_job(warehouse, job, table)
+    chosen = {name: spark.conf.get(name, value) for name, value in RECOMMENDED_SETTINGS.items()}
+    with settings(spark, chosen):
+        if given.backfill_days:
+            offsets = [job.source.offset - back for back in range(given.backfill_days)]
+            Backfill(warehouse, job, offsets, table, f"{table.path}/backfills").run()
+        else:
+            run_job(warehouse, job, table)
 
 
 def _parser() -> argparse.ArgumentParser:

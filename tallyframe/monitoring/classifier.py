@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import sketches
 from tallyframe.functions.columns import double_array, is_finite, quoted, require_columns
-from tallyframe.session import tune
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +42,6 @@ class DriftModel:
 def fit_drift_model(training: DataFrame, features: Sequence[str], is_recent: Column) -> DriftModel:
     """Learn ``is_recent`` from numeric ``features``. Null, NaN and infinity are missing values."""
     require_columns(training, features)
-    tune(training.sparkSession)
     numbers = [f"double({quoted(name)})" for name in features]
     cells = training.select(
         is_recent.cast("int").alias("label"), F.expr(f"array({', '.join(numbers)}) AS numbers")

@@ -21,7 +21,6 @@ from tallyframe.operators.joins import join_on_keys
 from tallyframe.operators.metadata import merge_metadata
 from tallyframe.operators.segments import Segmentation, segment_columns, segment_key, segment_name
 from tallyframe.operators.state import COUNTS, POOLED_COUNT, key_columns, moment_weight
-from tallyframe.session import tune
 
 # Each sketch's merge, and the number of a row's values that the sketch must cover.
 _SKETCH_MERGES = {
@@ -56,7 +55,6 @@ def merge(*profiles: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     if any(set(key_columns(other, without=summed)) != set(keys) for other in profiles[1:]):
         raise InvalidOption("bad_columns", "profiles with different key columns can't be merged")
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
-    tune(rows.sparkSession)
     totals = [F.sum(name).alias(name) for name in summed]
     merged = rows.groupBy(*keys).agg(*merge_rules(rows), *totals)
     if "metadata" in rows.columns:

@@ -3,6 +3,9 @@
 A hot period or segment is no problem, because each task reduces its share of a group to one
 bounded state before the shuffle. Profiles are lazy, and Spark computes only the state columns that
 are selected in the end: drop the sketches and none are built.
+
+A frequent-items sketch holds whole texts. Spark keeps 128 groups of sketches in a task's memory and
+sorts the other rows to disk; with long texts, leave that setting as it is.
 """
 
 from __future__ import annotations
@@ -34,7 +37,6 @@ from tallyframe.operators.segments import (
     segment_value,
 )
 from tallyframe.operators.state import COUNTS, STATE_TYPES, STATISTIC_TYPES
-from tallyframe.session import tune
 
 _OWN_KEYS = ("freq", "period", "segment_name", "segment_values", "column_name")
 
@@ -123,7 +125,6 @@ def profile_groups(
     ``is_constant``: whether all values of a numeric, boolean or string column are equal. That is
     exact, but can't be merged.
     """
-    tune(rows.sparkSession)
     cells = lay_out(rows, columns)
     wanted = {**STATISTIC_TYPES, "is_constant": "boolean"} if constancy else STATISTIC_TYPES
     classes = TYPE_CLASSES if rows.isStreaming else sorted({cell.type_class for cell in cells})

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-TUNING = {
-    # Sketch aggregation sorts a task's input once it holds this many groups. Spark's 128 is
-    # reached by two weeks of a small table; 4096 groups take 400 MB if all their sketches are full.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # The JVM doesn't compile larger methods, so stages of wide tables run faster unfused.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-}
+# For a session's owner to apply. The JVM doesn't compile larger methods, so stages of wide tables
+# run faster unfused.
+RECOMMENDED_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
-def tune(spark: SparkSession, values: Mapping[str, str] = TUNING) -> None:
-    """Apply those of ``values`` that the session's owner hasn't set."""
-    for name, value in values.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+def expose_package(spark: SparkSession) -> None:
+    """Let Python workers import tallyframe from where this process did, if they can see it.
+
+    That serves a checkout which isn't installed. On a cluster, install it or use ``--py-files``.
+    """
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[1])
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
 @contextmanager

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import os
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe import FolderWarehouse, ProfileJob, TableSource
+from tallyframe import FolderWarehouse, ProfileJob, TableSource, merge, profile
 from tallyframe.operators import joins
 from tallyframe.plans.job import checked_rows
 from tallyframe.queries import drift, metrics, periods, segments, sources
@@ -67,6 +71,41 @@ def test_a_job_deals_its_rows_out_only_when_asked(spark, data_root):
         assert checked_rows(warehouse, job)[0].rdd.getNumPartitions() == partitions
 
 
+def test_profiling_leaves_the_settings_of_the_session_alone(spark, posts):
+    before = spark.conf.getAll
+    merge(profile(posts, "ts")).collect()
+    assert spark.conf.getAll == before
+    assert not any("fallbackThreshold" in name for name in before)
+
+
+# 1,500 profiles of 20 texts of 32 KB: their sketches together are larger than the heap.
+LONG_TEXT_JOB = """
+from pyspark.sql import SparkSession
+from tallyframe import profile
+
+rows = SparkSession.builder.getOrCreate().range(30_000, numPartitions=1).selectExpr(
+    "date_add(DATE '2022-01-01', int(id % 500)) AS day",
+    "id % 3 AS kind",
+    "repeat(md5(string(id)), 1000) AS text",
+)
+profiles = profile(rows, "day", segments="kind", columns=["text"])
+print(*profiles.selectExpr("sum(n)", "sum(length(frequent.sketch)) > 9e8").first())
+"""
+
+
+def test_many_profiles_of_long_texts_fit_a_small_heap():
+    options = "--master local[1] --conf spark.ui.enabled=false pyspark-shell"
+    run = subprocess.run(
+        [sys.executable, "-c", LONG_TEXT_JOB],
+        env={**os.environ, "PYSPARK_SUBMIT_ARGS": options, "_JAVA_OPTIONS": "-Xmx700m"},
+        cwd=Path(__file__).parents[1],
+        capture_output=True,
+        text=True,
+        timeout=600,
+    )
+    assert run.stdout.split()[-2:] == ["30000", "True"], run.stderr[-2000:]
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third are equal and have a null key, and a table with a row per key."""
