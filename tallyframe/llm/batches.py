@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -14,18 +12,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-SLICE_BYTES = 4 * 2**20
-
-
-def expose_package(spark: SparkSession) -> None:
-    """Let Python workers import tallyframe from where this process did, if they can see it.
+from tallyframe.session import expose_package
 
-    That serves a checkout which isn't installed. On a cluster, install it or use ``--py-files``.
-    """
-    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
-    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+SLICE_BYTES = 4 * 2**20
 
 
 def map_texts(

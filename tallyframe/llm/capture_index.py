@@ -18,8 +18,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import expose_package
 from tallyframe.llm.columns import text_of
+from tallyframe.session import expose_package
 from tallyframe.storage import Tally, materialize, temporary_folder
 
 INDEX_ORDER = ("index_part", "index_position")

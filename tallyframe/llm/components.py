@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.llm.batches import expose_package
 from tallyframe.operators.joins import Lookup
+from tallyframe.session import expose_package
 from tallyframe.storage import Tally, materialize
 
 # Odd, so that multiplying by it reorders 64-bit numbers without merging any. Roots are chosen in

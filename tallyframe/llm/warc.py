@@ -21,10 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyframe.functions.columns import column
 from tallyframe.functions.event_time import event_time, utc_literal
-from tallyframe.llm.batches import SLICE_BYTES, expose_package
+from tallyframe.llm.batches import SLICE_BYTES
 from tallyframe.llm.columns import text_of
 from tallyframe.llm.warc_records import Capture, decode, encode, members
 from tallyframe.operators.joins import Lookup
+from tallyframe.session import expose_package
 from tallyframe.storage import full_uri, materialize, temporary_folder
 
 _MANIFEST = pa.schema({"file": pa.string(), "records": pa.int64(), "bytes": pa.int64()})
