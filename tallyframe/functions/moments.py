@@ -1,14 +1,21 @@
 """Range, mean and spread, kept in a form that can be pooled.
 
 ``m2`` is the sum of squared deviations from the mean. Unlike a sum of squares, it keeps its
-precision when the mean is huge and the spread tiny. Aggregates are given as SQL by output name;
-``over`` is an optional ``OVER (...)`` clause that turns them into window functions.
+precision when the mean is huge and the spread tiny. Aggregates are given as SQL.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 MOMENTS = ("min_value", "max_value", "mean", "m2")
 
+# A power of two, by which any number of doubles can be scaled down until their sum is finite.
+_HEADROOM = f"{2.0**64!r}D"
+
 
 def moments_of(x: str) -> dict[str, str]:
     """``n_finite`` and the ``MOMENTS`` of doubles ``x`` that are finite or null."""
@@ -16,34 +23,52 @@ def moments_of(x: str) -> dict[str, str]:
         "n_finite": f"count({x})",
         "min_value": f"min({x})",
         "max_value": f"max({x})",
-        "mean": _clamped(f"try_divide(sum({x}), count({x}))", f"min({x})", f"max({x})"),
+        "mean": _mean(x, f"sum({x})", f"sum({x} / {_HEADROOM})", f"count({x})"),
         "m2": f"IF(min({x}) = max({x}), 0D, var_pop({x}) * count({x}))",
     }
 
 
-def pooled_mean(weight: str, over: str = "") -> str:
+def pooled_mean(weight: str) -> str:
     """The mean of all values behind summaries whose ``mean`` is each over ``weight`` values."""
-    total = f"sum({weight} * mean) {over}"
-    count = f"sum(IF(mean IS NULL, NULL, double({weight}))) {over}"
-    return _clamped(f"try_divide({total}, {count})", f"min(mean) {over}", f"max(mean) {over}")
+    count = f"sum(IF(mean IS NULL, NULL, double({weight})))"
+    return _mean("mean", f"sum(mean * {weight})", f"sum(mean / {_HEADROOM} * {weight})", count)
 
 
-def pooled_moments(weight: str, over: str = "") -> dict[str, str]:
-    """The ``MOMENTS`` of all values behind summaries that are each over ``weight`` values.
+def pool(parts: Column, lowest: Column, highest: Column) -> Column:
+    """The ``mean`` of some parts, its ``residue``, and the squared deviations ``between`` them.
 
-    The spread between the summaries, sum(w * (x - pooled)^2) over their means x, equals
-    Sxy(w * x, x) - pooled * Sxy(w, x), with Sxy the centred sum of products. Spark computes Sxy
-    stably and in parts, so pooling takes one aggregation and no second pass for the pooled mean.
+    Each part has a positive ``weight``, a ``mean`` from ``lowest`` to ``highest``, and the
+    ``residue`` that was lost when that mean was stored as a double. This is the corrected two-pass
+    method (Chan, Golub and LeVeque 1983): deviations are taken from a first estimate of the mean, so
+    that no two large numbers are ever subtracted, and their own mean then corrects that estimate.
+    Without parts the result is null.
     """
-    pooled = pooled_mean(weight, over)
-    between = f"regr_sxy({weight} * mean, mean) {over} - {pooled} * regr_sxy({weight}, mean) {over}"
-    means_differ = f"min(mean) {over} < max(mean) {over}"
-    return {
-        "min_value": f"min(min_value) {over}",
-        "max_value": f"max(max_value) {over}",
-        "mean": pooled,
-        "m2": f"sum(m2) {over} + IF({means_differ}, greatest({between}, 0D), 0D)",
-    }
+
+    def total(term: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:
+        return F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + term(part), then)
+
+    def given_weight(weight: Column) -> Column:
+        return total(
+            lambda part: part["weight"] / weight * part["mean"],
+            lambda estimate: around(F.least(F.greatest(estimate, lowest), highest), weight),
+        )
+
+    def around(centre: Column, weight: Column) -> Column:
+        def half_deviation(part: Column) -> Column:
+            return part["mean"] / 2 - centre / 2 + part["residue"] / 2
+
+        def result(half_shift: Column) -> Column:
+            mean = centre + 2 * half_shift
+            residue = 2 * half_shift - (mean - centre)
+            between = total(
+                lambda part: part["weight"] * F.pow(half_deviation(part) - half_shift, 2),
+                lambda quarter: 4 * quarter,
+            )
+            return F.struct(mean.alias("mean"), residue.alias("residue"), between.alias("between"))
+
+        return total(lambda part: part["weight"] / weight * half_deviation(part), result)
+
+    return F.when(F.size(parts) > 0, total(lambda part: part["weight"], given_weight))
 
 
 def sample_stddev(m2: str, count: str) -> str:
@@ -51,6 +76,8 @@ def sample_stddev(m2: str, count: str) -> str:
     return f"IF({count} > 1, sqrt({m2} / ({count} - 1)), NULL)"
 
 
-def _clamped(mean: str, low: str, high: str) -> str:
-    """Keep a computed mean inside its range, so that equal values average to exactly themselves."""
-    return f"least(greatest({mean}, {low}), {high})"
+def _mean(x: str, total: str, scaled_total: str, count: str) -> str:
+    """A mean that survives an overflowing sum, and in which equal values give just themselves."""
+    plain, scaled = (f"try_divide({each}, {count})" for each in (total, scaled_total))
+    mean = f"IF(abs({total}) < double('inf'), {plain}, {scaled} * {_HEADROOM})"
+    return f"least(greatest({mean}, min({x})), max({x}))"

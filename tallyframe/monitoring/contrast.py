@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.moments import MOMENTS, sample_stddev
 from tallyframe.operators.joins import join_on_keys
-from tallyframe.operators.merging import merge_rules
+from tallyframe.operators.merging import merge_by, merge_parts
 from tallyframe.operators.state import key_columns
 from tallyframe.storage import materialize, new_folder
 
@@ -27,11 +29,11 @@ def segment_contrasts(profiles: DataFrame) -> DataFrame:
         .withColumn("magnitude", F.floor(F.log(1000.0, F.abs("total"))))
     )
     segments = materialize(segments, new_folder(profiles.sparkSession, "segments"))
-    tiers = segments.groupBy(*group, "magnitude").agg(
-        *merge_rules(segments), F.sum("total").alias("total")
-    )
+    tiers = merge_by(segments, [*group, "magnitude"], total=F.sum)
     tier_totals = F.collect_list(F.struct("magnitude", "total")).alias("tiers")
-    wholes = tiers.groupBy(*group).agg(F.struct(*merge_rules(tiers), tier_totals).alias("whole"))
+    wholes = merge_parts(tiers, partial(tiers.groupBy(*group).agg, tier_totals)).select(
+        *group, F.struct("n", "null_count", "n_finite", "m2", "tiers").alias("whole")
+    )
     whole = F.col("whole")
 
     def add_tier(total: Column, tier: Column) -> Column:

@@ -1,26 +1,34 @@
 """Merge profiles with equal keys, and roll them up to coarser keys, without raw rows.
 
-Merging is an ordinary aggregation with a partial step, so a hot key is reduced in every task before
-the shuffle. The order and grouping of merges don't matter, and the result can be merged again.
+A merge scans its input once and takes two steps. First the rows of a key are merged within each
+input partition, and then those results with each other. So a hot key reaches its last task as one
+row per partition, and no step holds more of its means than one partition has. The order and grouping
+of merges don't matter, and the result can be merged again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.errors import InvalidOption
 from tallyframe.functions import sketches
-from tallyframe.functions.columns import named
-from tallyframe.functions.moments import pooled_moments
+from tallyframe.functions.columns import column, named
+from tallyframe.functions.moments import pool
 from tallyframe.functions.periods import Frequency, frequency
 from tallyframe.operators.joins import join_on_keys
 from tallyframe.operators.metadata import merge_metadata
 from tallyframe.operators.segments import Segmentation, segment_columns, segment_key, segment_name
-from tallyframe.operators.state import COUNTS, POOLED_COUNT, key_columns, moment_weight
+from tallyframe.operators.state import (
+    COUNTS,
+    MEAN_RESIDUE,
+    POOLED_COUNT,
+    key_columns,
+    moment_weight,
+)
 
 # Each sketch's merge, and the number of a row's values that the sketch must cover.
 _SKETCH_MERGES = {
@@ -30,20 +38,45 @@ _SKETCH_MERGES = {
 }
 
 
-def merge_rules(profiles: DataFrame, over: str = "") -> list[Column]:
-    """Aggregates that merge the statistics which ``profiles`` has, per group or ``over`` a window.
+def merge_parts(profiles: DataFrame, aggregate: Callable[..., DataFrame], over: str = "") -> DataFrame:
+    """Merge the statistics that ``profiles`` has, in groups or windows of bounded size.
 
-    A merged sketch is null if some of the values came without one, because an estimate over only
-    a part of them would mislead.
+    ``aggregate`` applies the given columns to ``profiles``: it is the ``agg`` of a grouping, or a
+    ``select`` if ``over`` is a window clause. A merged sketch is null if some of the values came
+    without one, because an estimate over only a part of them would mislead.
     """
     present = profiles.columns
-    rules = {name: f"sum({name}) {over}" for name in (*COUNTS, POOLED_COUNT)}
-    rules.update(pooled_moments(moment_weight(profiles), over))
-    rules.update(int_min=f"min(int_min) {over}", int_max=f"max(int_max) {over}")
+    rules = {name: f"sum({name}) {over}" for name in (*COUNTS, POOLED_COUNT, "m2")}
+    rules |= {name: f"min({name}) {over}" for name in ("min_value", "int_min")}
+    rules |= {name: f"max({name}) {over}" for name in ("max_value", "int_max")}
     for name, (merged, values) in _SKETCH_MERGES.items():
         is_whole = f"count({name}) {over} > 0 AND every({name} IS NOT NULL OR {values} = 0) {over}"
         rules[name] = f"IF({is_whole}, {merged} {over}, NULL)"
-    return named({name: rule for name, rule in rules.items() if name in present})
+    rules = {name: rules[name] for name in present if name in rules}
+    if "mean" not in present:
+        return aggregate(*named(rules))
+
+    weight, residue = moment_weight(profiles), MEAN_RESIDUE if MEAN_RESIDUE in present else "NULL"
+    part = f"struct(double({weight}) AS weight, mean, nvl({residue}, 0D) AS residue)"
+    means = {
+        "_parts": f"collect_list(IF({weight} > 0 AND mean IS NOT NULL, {part}, NULL)) {over}",
+        "_lowest": f"min(IF({weight} > 0, mean, NULL)) {over}",
+        "_highest": f"max(IF({weight} > 0, mean, NULL)) {over}",
+    }
+    pooled = {"mean": F.col("_pooled.mean"), MEAN_RESIDUE: F.col("_pooled.residue")}
+    if "m2" in present:
+        pooled["m2"] = F.col("m2") + F.col("_pooled.between")
+    gathered = aggregate(*named(rules | means)).withColumn("_pooled", pool(*map(F.col, means)))
+    return gathered.withColumns(pooled).drop("_pooled", *means)
+
+
+def merge_by(rows: DataFrame, keys: Sequence[str], **further: Callable[[str], Column]) -> DataFrame:
+    """One row of merged statistics per ``keys``; ``further`` gives the aggregates of other columns."""
+    others = [function(name).alias(name) for name, function in further.items()]
+    merged = rows.withColumn("_partition", F.spark_partition_id())
+    for grouping in ([*keys, "_partition"], keys):
+        merged = merge_parts(merged, partial(merged.groupBy(*map(column, grouping)).agg, *others))
+    return merged if MEAN_RESIDUE in rows.columns else merged.drop(MEAN_RESIDUE)
 
 
 def merge(*profiles: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
@@ -55,8 +88,7 @@ def merge(*profiles: DataFrame, summed: Sequence[str] = ()) -> DataFrame:
     if any(set(key_columns(other, without=summed)) != set(keys) for other in profiles[1:]):
         raise InvalidOption("bad_columns", "profiles with different key columns can't be merged")
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), profiles)
-    totals = [F.sum(name).alias(name) for name in summed]
-    merged = rows.groupBy(*keys).agg(*merge_rules(rows), *totals)
+    merged = merge_by(rows, keys, **dict.fromkeys(summed, F.sum))
     if "metadata" in rows.columns:
         merged = join_on_keys(merged, merge_metadata(rows, keys), keys, "left")
     return merged

@@ -20,6 +20,8 @@ SKETCHES = ("kll", "hll", "frequent")
 
 # The number of values behind the moments, for summaries where that isn't always n_finite.
 POOLED_COUNT = "n_pooled"
+# The digits of a merged mean that its double can't hold, for summaries that are merged many times.
+MEAN_RESIDUE = "mean_residue"
 
 STATISTIC_TYPES = {
     **dict.fromkeys(COUNTS, "bigint"),
@@ -37,7 +39,7 @@ STATE_TYPES = {**STATISTIC_TYPES, "metadata": "map<string,string>"}
 
 def key_columns(profiles: DataFrame, *, without: Sequence[str] = ()) -> list[str]:
     """The columns that identify a row of ``profiles``, leaving out those in ``without``."""
-    excluded = {*STATE_TYPES, POOLED_COUNT, *without}
+    excluded = {*STATE_TYPES, POOLED_COUNT, MEAN_RESIDUE, *without}
     return [name for name in profiles.columns if name not in excluded]
 
 

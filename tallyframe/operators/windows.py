@@ -5,12 +5,14 @@ Each window runs over one series with one row per period, so its size is bounded
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import window_clause
-from tallyframe.operators.merging import merge, merge_rules
-from tallyframe.operators.state import series_columns
+from tallyframe.operators.merging import merge, merge_parts
+from tallyframe.operators.state import MEAN_RESIDUE, series_columns
 
 
 def trailing_profiles(daily: DataFrame, days: int = 7) -> DataFrame:
@@ -18,12 +20,13 @@ def trailing_profiles(daily: DataFrame, days: int = 7) -> DataFrame:
 
     Missing days don't lengthen the span; ``days_present`` says how many of its days have rows.
     """
-    daily = merge(daily.drop("metadata"))
+    daily = merge(daily.drop("metadata").withColumn(MEAN_RESIDUE, F.lit(0.0)))
     series = series_columns(daily)
     frame = f"ORDER BY unix_date(date(period)) RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW"
     span = window_clause(series, frame)
     days_present = F.expr(f"int(count(*) {span}) AS days_present")
-    return daily.select(*series, "period", days_present, *merge_rules(daily, span))
+    over_span = partial(daily.select, *series, "period", days_present)
+    return merge_parts(daily, over_span, span).drop(MEAN_RESIDUE)
 
 
 def cumulative_distinct(monthly: DataFrame, recent_months: int = 3) -> DataFrame:

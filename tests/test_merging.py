@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
+from datetime import timedelta
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -13,7 +13,9 @@ from tallyframe import InvalidOption, merge, profile, rollup, summarize
 from tallyframe.operators.fanout import profile_frequencies, profile_segmentations
 from tallyframe.operators.metadata import merge_metadata, stamp, stamped_entries
 from tallyframe.operators.state import SKETCHES
-from tests.helpers import assert_same_rows, at, frame, keyed, records, values_by
+from tallyframe.operators.windows import trailing_profiles
+from tests.helpers import assert_same_rows, at, close, frame, keyed, records, values_by
+from tests.pooling import HARD_TO_POOL, exactly_pooled
 
 STAMP = {"integration": "spark", "integration_version": "_dev_local"}
 
@@ -27,6 +29,7 @@ def assert_same_profiles(actual, expected):
     deadline=None,
     derandomize=True,
     database=None,
+    phases=[Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
 @given(
@@ -101,22 +104,29 @@ def test_estimates_are_withheld_if_a_part_has_no_sketches(posts):
     assert (line.median, line.distinct_est, line.top_item) == (None, None, None)
 
 
-@pytest.mark.parametrize(
-    "parts",
-    [
-        [(1 + step * 37 % 11, 1e7 + step / 7, 0.25) for step in range(200)],
-        [(700_000_000, 2.5e6, 7e8), (3, 2.5e6 + 9, 2.0), (1, 2.5e6 - 4, 0.0)],
-        [(5, -1e12, 3.0), (7, 1e-3, 0.0), (0, None, None)],
-    ],
-)
-def test_pooled_moments_match_exact_arithmetic(spark, parts):
-    rows = [(count, mean, m2, mean, mean) for count, mean, m2 in parts]
-    ddl = "n_finite bigint, mean double, m2 double, min_value double, max_value double"
-    line = merge(frame(spark, rows, ddl).repartition(3)).first()
-    exact = [(count, Fraction(mean), Fraction(m2)) for count, mean, m2 in parts if count]
-    pooled = sum(count * mean for count, mean, _ in exact) / sum(count for count, _, _ in exact)
-    spread = sum(m2 + count * (mean - pooled) ** 2 for count, mean, m2 in exact)
-    assert (line.mean, line.m2) == pytest.approx((float(pooled), float(spread)), rel=1e-8)
+@pytest.mark.parametrize("step", [1, -1])
+def test_pooled_moments_match_exact_arithmetic(spark, step):
+    rows = [
+        (case, at("2022-12-31") - timedelta(days=age), count, mean, m2)
+        for case, parts in enumerate(HARD_TO_POOL)
+        for age, (count, mean, m2) in enumerate(parts[::step])
+    ]
+    ddl = "series int, period timestamp_ntz, n_finite bigint, mean double, m2 double"
+    daily = frame(spark, rows, ddl)
+    ways = [merge(daily.drop("period").repartition(partitions)) for partitions in (1, 2, 3)]
+    ways.append(trailing_profiles(daily, days=200).where("date(period) = DATE '2022-12-31'"))
+    expected = {case: exactly_pooled(parts) for case, parts in enumerate(HARD_TO_POOL)}
+    for merged in ways:
+        assert {line.series: (line.mean, line.m2) for line in merged.collect()} == expected
+
+
+def test_a_mean_survives_a_sum_that_overflows(spark):
+    rows = [(at(f"2022-01-0{day}"), x, -x) for day, x in [(1, 1.5e308), (2, 1e308), (3, 0.0)]]
+    table = frame(spark, rows, "ts timestamp_ntz, x double, y double")
+    mean = 1.5e308 / 3 + 1e308 / 3
+    for profiles in (profile(table, "ts", "Y"), rollup(profile(table, "ts"), periods=("D", "Y"))):
+        means = values_by(profiles, "mean", "column_name")
+        assert means == {"ts": None, "x": close(mean), "y": close(-mean)}
 
 
 def test_metadata_is_merged_by_greatest_value_and_then_stamped(spark):
