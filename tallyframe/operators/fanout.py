@@ -24,11 +24,12 @@ def profile_frequencies(
     *,
     segments: Segmentation = None,
     columns: Sequence[str] | None = None,
+    keep_untimed: bool = False,
 ) -> DataFrame:
     """The profiles of every frequency in ``freqs``, told apart by ``freq``."""
     targets = list(dict.fromkeys(map(frequency, freqs)))
     grain = common_grain(targets)
-    fine = profile(rows, time, grain, segments=segments, columns=columns)
+    fine = profile(rows, time, grain, segments=segments, columns=columns, keep_untimed=keep_untimed)
     if targets == [grain]:
         return fine
     return merge(coarsen_periods(fine, dict.fromkeys(targets, [grain])).drop("source_freq"))

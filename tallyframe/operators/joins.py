@@ -21,7 +21,7 @@ _MAX_HOT_KEYS = 1000
 def join_on_keys(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", also: str = "true"
 ) -> DataFrame:
-    """An inner, left or left_semi join on ``keys`` and the condition ``also``, keeping left keys.
+    """An inner, left, semi or anti join on ``keys`` and the condition ``also``, keeping left keys.
 
     Null-safe keys give each side its own shuffle even straight after an aggregation, which is the
     plan in which adaptive execution can broadcast a small side or split a hot key.
@@ -52,7 +52,7 @@ class Lookup:
         self.keys = keys
 
     def join(self, table: DataFrame, table_bytes: int, how: str = "inner") -> DataFrame:
-        """An inner or left join with a table whose ``byte_size`` is at most ``table_bytes``."""
+        """``join_on_keys`` with a table whose ``byte_size`` is at most ``table_bytes``."""
         if table_bytes <= MAX_BROADCAST_BYTES:
             return join_on_keys(self.rows, F.broadcast(table), self.keys, how)
         if not self._hot_fingerprints:

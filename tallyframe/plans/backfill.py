@@ -7,6 +7,7 @@ from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -76,26 +77,26 @@ class Backfill:
         for start in range(0, len(pending), self.days_per_step):
             runs = pending[start : start + self.days_per_step]
             days = [run.source.day for run in runs]
-            self._publish(runs)
+            held = self._publish(runs)
             yield Step(PUBLISHED, days)
-            self._finish(runs)
+            self._finish(runs, held)
             yield Step(FINISHED, days)
 
     def run(self) -> list[date]:
         """Finish all pending days and return them."""
         return [day for step in self.steps() if step.stage == FINISHED for day in step.days]
 
-    def _publish(self, runs: Sequence[ProfileJob]) -> None:
+    def _publish(self, runs: Sequence[ProfileJob]) -> DataFrame:
         rows, day = checked_rows(self.warehouse, self.job, [run.source for run in runs])
         names = [
             F.when(F.col("period") == utc_literal(run.source.day), run.delivery) for run in runs
         ]
-        self.table.publish(job_profiles(self.job, rows, day), F.coalesce(*names))
+        profiles = job_profiles(self.job, rows, day).withColumn(DELIVERY, F.coalesce(*names))
+        return self.table.publish_runs(profiles, [each.run for each in runs])
 
-    def _finish(self, runs: Sequence[ProfileJob]) -> None:
+    def _finish(self, runs: Sequence[ProfileJob], held: DataFrame) -> None:
         days = {run.delivery: run.source.day.isoformat() for run in runs}
-        published = self.table.delivered(list(days), **self.job.feed)
-        write_profile_files(published, self.job.output_path, F.col(DELIVERY))
+        write_profile_files(held, self.job.output_path)
         record = self.warehouse.spark.tvf.explode(text_map(days)).select(
             *(F.lit(value).alias(name) for name, value in self.job.feed.items()),
             F.col("key").alias("run"),

@@ -21,7 +21,8 @@ from tallyframe.operators.segments import (
     segment_columns,
     segment_name,
 )
-from tallyframe.sinks.profile_files import vacate_profile_files, write_profile_files
+from tallyframe.sinks.deliveries import DELIVERY
+from tallyframe.sinks.profile_files import write_profile_files
 from tallyframe.sinks.profile_table import ProfileTable, addressed
 from tallyframe.sources.selectors import DaySource, Source, read_days
 from tallyframe.sources.warehouse import Warehouse
@@ -92,6 +93,11 @@ class ProfileJob:
         name = self.run_name or digest[:12]
         return f"{self.source.day}_{name}" if isinstance(self.source, DaySource) else name
 
+    @property
+    def run(self) -> dict[str, str]:
+        """Where in the profile table the job's output lies: its feed and its delivery."""
+        return {**self.feed, DELIVERY: self.delivery}
+
 
 @dataclass(frozen=True)
 class JobOutcome:
@@ -128,26 +134,33 @@ def job_profiles(job: ProfileJob, rows: DataFrame, time: Column) -> DataFrame:
     return addressed(profiles, job.org_id, job.dataset_id)
 
 
+def count_untimed(job: ProfileJob, rows: DataFrame) -> Column:
+    """An aggregate over profiles that include the job's: how many of its ``rows`` have no time."""
+    is_own = F.col("freq") == job.feed["freq"]
+    is_counted = is_own & (F.col("column_name") == (job.columns or rows.columns)[0])
+    return F.sum(F.when(F.col("period").isNull() & is_counted, F.col("n")))
+
+
+def report_outcome(job: ProfileJob, profiles: int, untimed: int) -> JobOutcome:
+    """Log what a run did, with a warning if it left rows out."""
+    dataset = f"{job.org_id}/{job.dataset_id}"
+    if untimed:
+        warning = "%d rows have no time in %s and are in no profile of %s"
+        log.warning(warning, untimed, job.date_column, dataset)
+    log.info("published %d profiles to %s", profiles, dataset)
+    return JobOutcome(profiles, untimed)
+
+
 def run_job(warehouse: Warehouse, job: ProfileJob, table: ProfileTable) -> JobOutcome:
-    """Run ``job``. A refused job writes nothing, and a rerun replaces its earlier output.
+    """Run ``job``. A refused job writes nothing.
 
-    The files are made from the published rows. So the source is profiled once, and both outputs
-    hold the very same sketches even if executors are lost in between.
+    In the table and in the files alike, the run replaces each period that it has rows for, and
+    withdraws those that only an earlier run of the same name had. The files are made from the
+    published rows. So the source is profiled once, and both outputs hold the very same sketches even
+    if executors are lost in between.
     """
     rows, time = checked_rows(warehouse, job)
-    has_period = F.col("period").isNotNull()
-    is_counted = ~has_period & (F.col("column_name") == (job.columns or rows.columns)[0])
-    tally = Tally(timed=F.count_if(has_period), untimed=F.sum(F.when(is_counted, F.col("n"))))
-    table.publish(tally.watch(job_profiles(job, rows, time)).where(has_period), job.delivery)
-    published = table.delivered([job.delivery], **job.feed)
-    profiles, untimed = 0, tally["untimed"]
-    if tally["timed"]:
-        profiles = write_profile_files(published, job.output_path, job.delivery)
-    else:
-        # Nothing was written, so whatever bears the delivery's name is left from an earlier run.
-        vacate_profile_files(published, job.output_path)
-        table.vacate(job.delivery, **job.feed)
-    if untimed:
-        log.warning("%d rows have no time in %s and are in no profile", untimed, job.date_column)
-    log.info("published %d profiles to %s/%s", profiles, job.org_id, job.dataset_id)
-    return JobOutcome(profiles, untimed)
+    tally = Tally(untimed=count_untimed(job, rows))
+    profiles = tally.watch(job_profiles(job, rows, time)).where(F.col("period").isNotNull())
+    held = table.publish_runs(profiles.withColumn(DELIVERY, F.lit(job.delivery)), [job.run])
+    return report_outcome(job, write_profile_files(held, job.output_path), tally["untimed"])

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 from tallyframe.functions.event_time import event_time
 from tallyframe.functions.periods import frequency
 from tallyframe.operators.profiling import profile
-from tallyframe.sinks.deliveries import DeliveryTable
-from tallyframe.sinks.profile_table import ProfileTable, addressed
+from tallyframe.operators.segments import UNSEGMENTED
+from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable
+from tallyframe.sinks.profile_table import FEED, ProfileTable
 from tallyframe.sources.json_records import check_records
 from tallyframe.storage import Tally, materialize, temporary_folder
 
@@ -67,9 +68,10 @@ class JsonExportJob:
             bad_lines = checked.where(F.col("_rejected").isNotNull()).select("_rejected.*")
             self.quarantine(spark).deliver(bad_lines, self.run_name)
             profiles = profile(checked, time, freq, columns=self.schema.names)
-            table.publish(addressed(profiles, self.org_id, self.dataset_id), self.run_name)
-        if not tally["timed"]:
-            table.vacate(self.run_name, org_id=self.org_id, dataset_id=self.dataset_id, freq=freq)
+            place = (self.org_id, self.dataset_id, freq, UNSEGMENTED, self.run_name)
+            run = dict(zip([*FEED, DELIVERY], place))
+            routed = profiles.withColumns({name: F.lit(value) for name, value in run.items()})
+            table.publish_runs(routed, [run])
         outcome = ExportOutcome(tally["bad"], tally["lines"] - tally["bad"] - tally["timed"])
         if outcome.bad_lines or outcome.lines_without_time:
             log.warning("some lines under %s are in no profile: %s", self.input_path, outcome)

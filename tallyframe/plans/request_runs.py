@@ -1,7 +1,8 @@
 """Run a table of requests, sharing scans between them, and record what became of each.
 
 Requests that read the same rows under the same segmentation are profiled together, whatever their
-frequencies, days and destinations. One such group failing doesn't stop the others.
+frequencies, days and destinations. If such a group fails, its requests are tried one at a time, so
+that a failure is only ever recorded for the request that causes it.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import logging
 from collections import defaultdict
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from tallyframe.errors import InvalidOption, NullSegments
 from tallyframe.functions.periods import frequency
 from tallyframe.operators.fanout import profile_frequencies
-from tallyframe.plans.job import ProfileJob, checked_rows
+from tallyframe.plans.job import JobOutcome, ProfileJob, checked_rows, count_untimed, report_outcome
 from tallyframe.plans.options import job_from_options
 from tallyframe.plans.requests import ACCEPTED, validate_requests
 from tallyframe.sinks.deliveries import DELIVERY
@@ -29,133 +31,140 @@ from tallyframe.sinks.profile_files import write_profile_files
 from tallyframe.sinks.profile_table import FEED, ProfileTable
 from tallyframe.sources.selectors import DaySource
 from tallyframe.sources.warehouse import Warehouse
+from tallyframe.storage import Tally
 
 log = logging.getLogger(__name__)
 
+_RUN = [*FEED, DELIVERY]
+
 Jobs = Mapping[int, ProfileJob]
+# By request: what it published, or the reason why it failed.
+Results = dict[int, JobOutcome | str]
 
 
 def run_requests(
     warehouse: Warehouse,
     requests: DataFrame,
     table: ProfileTable,
-    files_root: str | None = None,
+    files_root: str,
     *,
     concurrency: int = 8,
 ) -> DataFrame:
-    """Publish the profiles of every valid request, and return one outcome per request.
+    """Run every valid request as ``run_job`` would, and return one outcome per request.
 
-    With ``files_root``, one-profile files are written too. A request's ``output_path`` then only
-    names a folder below that root, so no request can write anywhere else.
+    A request's ``output_path`` only names a folder below ``files_root``, so no request can write
+    anywhere else. Where requests publish the same period, the one with the greatest id wins.
 
     Returns:
-        ``request_id``, ``status`` (``done``, ``refused`` or ``failed``), ``reason`` and the number
-        of ``profiles`` published.
+        ``request_id``, ``status`` (``done``, ``refused`` or ``failed``), ``reason``, and the numbers
+        of ``profiles`` published and of ``rows_without_time`` left out.
     """
-    spark = warehouse.spark
     vetted = validate_requests(requests).withColumn(
         "today_override", F.coalesce("today_override", F.to_date("submitted_at").cast("string"))
     )
-    jobs, failures = {}, {}
+    jobs, results = {}, {}
     for request in vetted.where(F.col("verdict") == ACCEPTED).toLocalIterator():
         try:
             jobs[request.request_id] = job_from_options(request.asDict())
         except InvalidOption as error:
-            failures[request.request_id] = error.reason
-
-    @inheritable_thread_target(spark)
-    def publish(group: Jobs) -> dict[int, str]:
-        return _publish(warehouse, group, table)
+            results[request.request_id] = error.reason
 
+    launcher = _Launcher(warehouse, table, files_root)
     with ThreadPoolExecutor(concurrency) as pool:
-        for failed in pool.map(publish, _sharing_a_scan(jobs)):
-            failures.update(failed)
-
-    done = {request_id: job for request_id, job in jobs.items() if request_id not in failures}
-    published = table.delivered(sorted({job.delivery for job in done.values()}))
-    targets = _destinations(spark, done)
-    if files_root is not None:
-        folders = targets.select(*FEED, DELIVERY, "output_path").distinct()
-        routed = published.join(folders, [*FEED, DELIVERY])
-        write_profile_files(routed, files_root, F.col(DELIVERY), within=["output_path"])
-    sizes = published.groupBy(*FEED, DELIVERY).agg(
-        F.count_distinct("period", "segment_values").alias("profiles")
-    )
-    counts = targets.join(sizes, [*FEED, DELIVERY]).select("request_id", "profiles")
-    return _outcomes(vetted, failures, counts)
-
-
-def _sharing_a_scan(jobs: Jobs) -> list[Jobs]:
-    groups: dict[tuple, dict[int, ProfileJob]] = defaultdict(dict)
-    for request_id, job in jobs.items():
+        for wave in _waves(jobs):
+            # Each group needs its own copy of the thread's Spark properties.
+            inheriting = (inheritable_thread_target(warehouse.spark)(launcher.run) for _ in wave)
+            for future in list(map(pool.submit, inheriting, wave)):
+                results.update(future.result())
+    return _outcomes(vetted, results)
+
+
+def _waves(jobs: Jobs) -> list[list[Jobs]]:
+    """Groups of jobs that share a scan, in waves within which no two groups share a feed."""
+    waves: dict[int, dict[tuple, dict]] = defaultdict(lambda: defaultdict(dict))
+    last_of_feed: dict[tuple, tuple[int, tuple]] = {}
+    for request_id, job in sorted(jobs.items()):
         # Periods below a day get a scan of their own: merging that many profiles costs more.
         is_daily = frequency("D").nests_in(frequency(job.frequency))
         scan = (job.source.origin, job.date_column, job.feed["segment_name"], is_daily)
-        groups[scan][request_id] = job
-    return list(groups.values())
-
-
-def _publish(warehouse: Warehouse, group: Jobs, table: ProfileTable) -> dict[int, str]:
-    """Publish the profiles of jobs that share a scan; return the reasons of those that failed."""
-    first = next(iter(group.values()))
-    days = [job.source for job in group.values() if isinstance(job.source, DaySource)]
-    try:
-        rows, time = checked_rows(warehouse, first, days)
+        feed = tuple(job.feed.values())
+        wave, last_scan = last_of_feed.get(feed, (0, scan))
+        wave += last_scan != scan
+        last_of_feed[feed] = (wave, scan)
+        waves[wave][scan][request_id] = job
+    return [list(waves[number].values()) for number in sorted(waves)]
+
+
+@dataclass(frozen=True)
+class _Launcher:
+    warehouse: Warehouse
+    table: ProfileTable
+    files_root: str
+
+    def run(self, group: Jobs) -> Results:
+        """Run jobs that share a scan together if that works, and otherwise each on its own."""
+        try:
+            return self._run_together(group)
+        except InvalidOption as error:
+            return dict.fromkeys(group, error.reason)
+        except NullSegments:
+            # The nulls may lie on only some of the days that were read.
+            if len({source.day for source in _day_sources(group)}) < 2:
+                return dict.fromkeys(group, "null_segments")
+        except (PySparkException, Py4JJavaError):
+            if len(group) == 1:
+                log.exception("request %d failed", *group)
+                return dict.fromkeys(group, "spark_error")
+        return {key: self.run({key: job})[key] for key, job in group.items()}
+
+    def _run_together(self, group: Jobs) -> Results:
+        first = next(iter(group.values()))
+        rows, time = checked_rows(self.warehouse, first, _day_sources(group))
         freqs = [job.frequency for job in group.values()]
-        profiles = profile_frequencies(rows, time, freqs, segments=first.segments)
-        targets = _destinations(warehouse.spark, group).select(*FEED, DELIVERY, "day").distinct()
-        is_wanted = F.col("day").isNull() | (F.col("day") == F.col("period").cast("date"))
-        routed = profiles.join(targets, ["freq", "segment_name"]).where(is_wanted)
-        table.publish(routed, F.col(DELIVERY))
-        return {}
-    except NullSegments:
-        by_day: dict[object, dict[int, ProfileJob]] = defaultdict(dict)
-        for (request_id, job), source in zip(group.items(), days):
-            by_day[source.day][request_id] = job
-        if len(by_day) < 2:
-            return dict.fromkeys(group, "null_segments")
-        # The nulls may lie on only some of the days, so each day gets its own verdict.
-        verdicts = [_publish(warehouse, part, table) for part in by_day.values()]
-        return {request_id: reason for part in verdicts for request_id, reason in part.items()}
-    except InvalidOption as error:
-        return dict.fromkeys(group, error.reason)
-    except (PySparkException, Py4JJavaError):
-        log.exception("requests %s failed", sorted(group))
-        return dict.fromkeys(group, "spark_error")
-
-
-def _destinations(spark: SparkSession, jobs: Jobs) -> DataFrame:
-    texts = [(name, pa.string()) for name in (*FEED, DELIVERY, "output_path")]
-    schema = pa.schema([("request_id", pa.int64()), ("day", pa.date32()), *texts])
-    lines = [
-        {
-            "request_id": request_id,
-            "day": job.source.day if isinstance(job.source, DaySource) else None,
-            DELIVERY: job.delivery,
-            "output_path": job.output_path,
-            **job.feed,
+        profiles = profile_frequencies(rows, time, freqs, segments=first.segments, keep_untimed=True)
+        tally, targets = Tally(untimed=count_untimed(first, rows)), _targets(rows.sparkSession, group)
+        is_wanted = F.expr("period IS NOT NULL AND (day IS NULL OR day = date(period))")
+        routed = tally.watch(profiles).join(targets, ["freq", "segment_name"]).where(is_wanted)
+        held = self.table.publish_runs(routed, [job.run for job in group.values()])
+        filed = held.join(targets, _RUN).withColumn("output_path", F.explode("output_paths"))
+        write_profile_files(filed, self.files_root, within=["output_path"])
+        sizes = held.groupBy(*_RUN).agg(F.count_distinct("period", "segment_values")).collect()
+        published = {tuple(run): count for *run, count in sizes}
+        return {
+            key: report_outcome(job, published.get(tuple(job.run.values()), 0), tally["untimed"])
+            for key, job in group.items()
         }
-        for request_id, job in jobs.items()
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(lines, schema))
 
 
-def _outcomes(vetted: DataFrame, failures: Mapping[int, str], counts: DataFrame) -> DataFrame:
-    failed = vetted.sparkSession.createDataFrame(
-        pa.table(
-            [list(failures), list(failures.values())],
-            schema=pa.schema([("request_id", pa.int64()), ("failure", pa.string())]),
-        )
-    )
+def _day_sources(group: Jobs) -> list[DaySource]:
+    return [job.source for job in group.values() if isinstance(job.source, DaySource)]
+
+
+def _targets(spark: SparkSession, jobs: Jobs) -> DataFrame:
+    """One row per distinct run of ``jobs``, with its ``day`` if it has one and its output paths."""
+    lines = {}
+    for job in jobs.values():
+        day = job.source.day if isinstance(job.source, DaySource) else None
+        line = lines.setdefault(tuple(job.run.values()), {**job.run, "day": day, "output_paths": []})
+        if job.output_path not in line["output_paths"]:
+            line["output_paths"].append(job.output_path)
+    others = {"day": pa.date32(), "output_paths": pa.list_(pa.string())}
+    schema = pa.schema(dict.fromkeys(_RUN, pa.string()) | others)
+    return spark.createDataFrame(pa.Table.from_pylist(list(lines.values()), schema))
+
+
+def _outcomes(vetted: DataFrame, results: Results) -> DataFrame:
+    counts = ("profiles", "rows_without_time")
+    lines = [
+        {"request_id": key, **({"failure": result} if isinstance(result, str) else asdict(result))}
+        for key, result in results.items()
+    ]
+    schema = pa.schema({"failure": pa.string(), **dict.fromkeys(("request_id", *counts), pa.int64())})
+    launched = vetted.sparkSession.createDataFrame(pa.Table.from_pylist(lines, schema))
     is_refused, has_failed = F.col("verdict") != ACCEPTED, F.col("failure").isNotNull()
-    status = F.when(is_refused, "refused").when(has_failed, "failed").otherwise("done")
-    return (
-        vetted.join(failed, "request_id", "left")
-        .join(counts, "request_id", "left")
-        .select(
-            "request_id",
-            status.alias("status"),
-            F.when(is_refused, F.col("verdict")).otherwise(F.col("failure")).alias("reason"),
-            F.coalesce("profiles", F.lit(0)).alias("profiles"),
-        )
+    return vetted.join(launched, "request_id", "left").select(
+        "request_id",
+        F.when(is_refused, "refused").when(has_failed, "failed").otherwise("done").alias("status"),
+        F.when(is_refused, F.col("verdict")).otherwise(F.col("failure")).alias("reason"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
     )

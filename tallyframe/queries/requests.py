@@ -90,8 +90,8 @@ GROUP BY request_id, target_day, r.source"""
 
 
 def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the profiles of every valid request, and return the record of all outcomes."""
+    """Publish and write the profiles of every valid request; return the record of all outcomes."""
     warehouse, output = FolderWarehouse(spark, folder), new_folder(spark, "requests")
     table = ProfileTable(spark, f"{output}/profiles")
-    outcomes = run_requests(warehouse, warehouse.table("job_requests"), table)
+    outcomes = run_requests(warehouse, warehouse.table("job_requests"), table, f"{output}/files")
     return materialize(outcomes, f"{output}/outcomes")

@@ -9,51 +9,49 @@ per period, which would make an hourly history tens of thousands of tiny files.
 
 from __future__ import annotations
 
+import logging
 import time
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote, unquote_plus
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from itertools import takewhile
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators.joins import join_on_keys
-from tallyframe.storage import exists, list_names
+from tallyframe.errors import InvalidOption
+from tallyframe.operators.joins import Lookup, join_on_keys
+from tallyframe.sinks.folders import folder_name, partitioned_writer, replacing_writer
+from tallyframe.storage import exists, list_names, make_folder, new_folder
+
+log = logging.getLogger(__name__)
 
 DELIVERY = "delivery"
 _SEQUENCE = "_sequence"
 _WITHDRAWN = "_withdrawn"
+_ABSORBED = "_absorbed"
 _GENERATION = "generation-"
 
-# Sequences below those of all real deliveries.
-_REWRITTEN = -1
-_VACATED = -2
-
-
-def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer with URL-encoded partition values, so that any text is a safe folder name."""
-    encoded = rows.withColumns({name: F.url_encode(name) for name in partition_by})
-    return encoded.write.partitionBy(*partition_by)
-
+# A rewrite makes two deliveries: the rows, and a receipt for each delivery that went into them.
+_REWRITTEN, _RECEIPTS = "rewritten", "receipts"
+_BEFORE_ALL = -1
 
-def replacing_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """A writer that swaps the partitions that ``rows`` fill, once all its tasks have succeeded."""
-    writer = partitioned_writer(rows, partition_by)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+Partition = Mapping[str, str]
 
 
-def _bookkeeping(
-    name: str | Column, withdrawn: Column | bool, sequence: int | None
-) -> list[Column]:
+def _bookkeeping(name: str | Column, withdrawn: Column | bool, sequence: int) -> list[Column]:
     return [
         F.lit(name).alias(DELIVERY),
         F.lit(withdrawn).alias(_WITHDRAWN),
-        F.lit(time.time_ns() if sequence is None else sequence).cast("bigint").alias(_SEQUENCE),
+        F.lit(sequence).cast("bigint").alias(_SEQUENCE),
     ]
 
 
 class DeliveryTable:
-    """A table of ``schema`` at ``path``, with an optional ``key`` and text partition columns."""
+    """A table of ``schema`` at ``path``, with an optional ``key`` and text partition columns.
+
+    Where a method takes values of partition columns or of ``delivery``, naming the leading ones
+    spares it from listing the other folders.
+    """
 
     def __init__(
         self,
@@ -64,16 +62,20 @@ class DeliveryTable:
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
     ):
+        if key and not set(partition_by) <= set(key):
+            raise InvalidOption("bad_columns", "a table's key must include its partition columns")
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self._partitions = [*partition_by, DELIVERY]
+        # Folder names are shortened, so the files keep each value in full.
+        self._in_full = {name: f"_full_{name}" for name in self._partitions}
+        texts = [DELIVERY, _ABSORBED, *self._in_full.values()]
         self._stored_schema = (
-            T.StructType(list(schema))
+            T.StructType([*schema, *(T.StructField(name, T.StringType()) for name in texts)])
             .add(_SEQUENCE, T.LongType())
             .add(_WITHDRAWN, T.BooleanType())
-            .add(DELIVERY, T.StringType())
         )
 
     def deliver(
@@ -86,34 +88,51 @@ class DeliveryTable:
     ) -> None:
         """Write ``rows`` as delivery ``name``, replacing an earlier delivery of that name.
 
+        Without a key, a delivery that a rewrite has absorbed can't be replaced any more. Writing it
+        again would count it twice, so it is skipped with a warning.
+
         Args:
-            name: the delivery's name, or an expression that spreads the rows over several.
+            name: the delivery's name; with a key, also an expression that gives each row's.
             withdrawn: marks rows that only hide their key's older rows, and are never read.
-            sequence: the delivery's place in time; by default the clock.
+            sequence: the delivery's place in time; by default after all others.
         """
+        if isinstance(name, str) and name in (_REWRITTEN, _RECEIPTS):
+            raise InvalidOption("bad_delivery", f"the name {name!r} is kept for rewrites")
+        if not self.key and self._has_absorbed(name):
+            log.warning("skipped delivery %r: a rewrite of %s has absorbed it", name, self.path)
+            return
+        root = self._folder(self._generation())
+        if sequence is None:
+            sequence = self._next_sequence(root) if self.key else 0
         stored = rows.select(*self.schema.names, *_bookkeeping(name, withdrawn, sequence))
-        if isinstance(name, str) and not self.key and self._partitions == [DELIVERY]:
+        if not self.key and self._partitions == [DELIVERY]:
             # A marker makes sure that a delivery without rows still replaces its predecessor.
-            marker = self.spark.range(1, numPartitions=1).select(
-                *_bookkeeping(name, True, sequence)
-            )
+            marker = self.spark.range(1, numPartitions=1).select(_bookkeeping(name, True, sequence))
             stored = stored.unionByName(marker, allowMissingColumns=True)
-        replacing_writer(stored, self._partitions).parquet(self._folder(self._generation()))
-
-    def vacate(self, name: str, **partition: str) -> None:
-        """Take back delivery ``name``, so that whatever it hid shows again."""
-        self.deliver(self.delivered([name], **partition), name, withdrawn=True, sequence=_VACATED)
+        replacing_writer(self._with_full_values(stored), self._partitions).parquet(root)
 
-    def read(self, **partition: str) -> DataFrame:
-        """The current rows. Naming values of leading partition columns avoids listing the rest."""
-        return self._current(self._stored(partition)).select(*self.schema.names)
+    def read(self, *, without: str | None = None, **partition: str) -> DataFrame:
+        """The current rows, as they would be ``without`` a delivery if one is named."""
+        stored = self._stored([partition])
+        if without is not None:
+            stored = stored.where(F.col(DELIVERY) != without)
+        return self._unhidden(stored, stored).where(~F.col(_WITHDRAWN)).select(*self.schema.names)
 
-    def delivered(self, names: Sequence[str] | None = None, **partition: str) -> DataFrame:
+    def delivered(
+        self, names: Sequence[str] | None = None, within: Iterable[Partition] = ({},)
+    ) -> DataFrame:
         """The rows of the named deliveries, or of all, as written and with their ``delivery``."""
-        stored = self._stored(partition).where(~F.col(_WITHDRAWN))
         if names is not None:
-            stored = stored.where(F.col(DELIVERY).isin(*names))
-        return stored.select(*self.schema.names, DELIVERY)
+            within = [{**partition, DELIVERY: name} for partition in within for name in names]
+        return self._stored(within).where(~F.col(_WITHDRAWN)).select(*self.schema.names, DELIVERY)
+
+    def standing(self, deliveries: Sequence[Partition]) -> DataFrame:
+        """The rows of some deliveries that no newer one hides, withdrawn rows included."""
+        own = self._stored(deliveries)
+        if own.inputFiles():
+            around = [{k: v for k, v in each.items() if k != DELIVERY} for each in deliveries]
+            own = self._unhidden(own, self._stored(around))
+        return own.select(*self.schema.names, DELIVERY)
 
     def rewrite(
         self,
@@ -127,13 +146,16 @@ class DeliveryTable:
         complete, so a stop at any point leaves the table as it was. Nothing else may write to the
         table meanwhile. Delivery ``without`` is left out, for a caller about to write it again.
         """
-        stored = self._stored({})
-        if without is not None:
-            stored = stored.where(F.col(DELIVERY) != without)
-        rows = transform(self._current(stored).select(*self.schema.names))
-        rewritten = rows.select(*self.schema.names, *_bookkeeping("rewritten", False, _REWRITTEN))
+        rows = transform(self.read(without=without))
+        rewritten = rows.select(*self.schema.names, *_bookkeeping(_REWRITTEN, False, _BEFORE_ALL))
+        if not self.key:
+            names = self._stored([{}]).select(F.coalesce(_ABSORBED, DELIVERY).alias(_ABSORBED))
+            receipts = names.where(~F.col(_ABSORBED).eqNullSafe(without)).distinct()
+            receipts = receipts.select("*", *_bookkeeping(_RECEIPTS, True, _BEFORE_ALL))
+            receipts = receipts.withColumns(dict.fromkeys(self._partitions, F.lit(_RECEIPTS)))
+            rewritten = rewritten.unionByName(receipts, allowMissingColumns=True)
         (
-            partitioned_writer(rewritten, self._partitions)
+            partitioned_writer(self._with_full_values(rewritten), self._partitions)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(self._folder(max(self._generations(), default=0) + 1))
         )
@@ -160,34 +182,50 @@ class DeliveryTable:
                 return number
         return 0
 
-    def _stored(self, partition: dict[str, str]) -> DataFrame:
-        root = self._folder(self._generation())
-        folder = self._narrowed(root, partition)
+    def _next_sequence(self, root: str) -> int:
+        """The clock, or more if an earlier writer's clock was ahead. It is recorded before use."""
+        taken = map(int, list_names(self.spark, f"{root}/_sequences"))
+        sequence = max(time.time_ns(), max(taken, default=0) + 1)
+        make_folder(self.spark, f"{root}/_sequences/{sequence}")
+        return sequence
+
+    def _has_absorbed(self, name: str) -> bool:
+        if not self._generation():
+            return False
+        receipts = self._stored([dict.fromkeys(self._partitions, _RECEIPTS)])
+        return not receipts.where(F.col(_ABSORBED) == name).isEmpty()
+
+    def _with_full_values(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({full: F.col(name) for name, full in self._in_full.items()})
+
+    def _stored(self, partitions: Iterable[Partition]) -> DataFrame:
+        """All rows that lie in any of ``partitions``, which must each name the same columns."""
+        root, folders, partitions = self._folder(self._generation()), set(), list(partitions)
+        named = list(partitions[0]) if partitions else []
+        leading = list(takewhile(named.__contains__, self._partitions))
+        for partition in partitions:
+            steps = (f"{name}={folder_name(partition[name])}" for name in leading)
+            folders.add("/".join([root, *steps]))
+        found = sorted(folder for folder in folders if exists(self.spark, folder))
         reader = self.spark.read.schema(self._stored_schema)
-        rows = reader.option("basePath", root).parquet(folder) if folder else reader.parquet()
-        rows = rows.withColumns(
-            {name: F.coalesce(F.url_decode(name), F.lit("")) for name in self._partitions}
-        )
-        for name, value in partition.items():
-            rows = rows.where(F.col(name) == value)
-        return rows
-
-    def _narrowed(self, folder: str, partition: dict[str, str]) -> str | None:
-        """The deepest folder that holds all rows of ``partition``, or none if there are no rows."""
-        for name in self._partitions:
-            if not partition.get(name):
-                break
-            children = {
-                unquote_plus(unquote(each)): each for each in list_names(self.spark, folder)
-            }
-            child = children.get(f"{name}={partition[name]}")
-            if child is None:
-                return None
-            folder = f"{folder}/{child}"
-        return folder if exists(self.spark, folder) else None
-
-    def _current(self, stored: DataFrame) -> DataFrame:
-        if self.key:
-            newest = stored.groupBy(*self.key).agg(F.max(_SEQUENCE).alias(_SEQUENCE))
-            stored = join_on_keys(stored, newest, [*self.key, _SEQUENCE], "left_semi")
-        return stored.where(~F.col(_WITHDRAWN))
+        rows = (reader.option("basePath", root) if found else reader).parquet(*found)
+        rows = rows.withColumns({name: F.col(full) for name, full in self._in_full.items()})
+        if len(leading) == len(named):
+            return rows
+        wanted = [F.lit([partition[name] for name in named]) for partition in partitions]
+        return rows.where(F.array(*named).isin(wanted))
+
+    def _unhidden(self, rows: DataFrame, rivals: DataFrame) -> DataFrame:
+        """``rows`` without those whose key has a newer delivery among ``rivals``.
+
+        Nothing is hidden if each partition has one delivery. Otherwise only keys and sequences are
+        scanned, and the outdated pairs are looked up, so that ``rows`` needn't be shuffled.
+        """
+        deliveries = {file.rpartition("/")[0] for file in rivals.inputFiles()} if self.key else ()
+        if len(deliveries) == len({folder.rpartition("/")[0] for folder in deliveries}):
+            return rows
+        covered = rivals.select(*self.key, _SEQUENCE).distinct()
+        newest = rivals.groupBy(*self.key).agg(F.max(_SEQUENCE).alias("_newest"))
+        outdated = join_on_keys(covered, newest, self.key, "left_semi", f"{_SEQUENCE} < _newest")
+        path = new_folder(self.spark, "outdated")
+        return Lookup(rows, covered.columns).join_computed(outdated, path, "left_anti")

@@ -1,64 +1,75 @@
 """Profiles as ``.bin`` files, exactly one per file, for tools that fetch them one at a time.
 
-Files lie in one folder per feed and delivery below the output path. A rerun swaps its own folder,
-so it leaves no stale file and touches nothing else below the path.
+Files lie in one folder per feed and period below the output path. Writing a period swaps its whole
+folder, just as publishing it replaces the whole period in the table. So a profile has one file,
+whichever runs made it, and nothing else below the path is touched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.serialization import deserialize, serialize
-from tallyframe.sinks.deliveries import DELIVERY, replacing_writer
-from tallyframe.sinks.profile_table import FEED, PROFILE_KEY, as_published, published_schema
+from tallyframe.sinks.folders import replacing_writer
+from tallyframe.sinks.profile_table import PERIOD_KEY, PROFILE_KEY, as_published, published_schema
 from tallyframe.storage import Tally, exists
 
 # Only Spark's CSV writer lets the caller choose the file extension. With quoting off and a
 # separator that JSON always escapes, it writes each payload verbatim.
-_ONE_PAYLOAD_PER_FILE = {
+ONE_PAYLOAD_PER_FILE = {
     "extension": "bin",
     "maxRecordsPerFile": "1",
     "compression": "none",
     "quote": "",
     "sep": "\t",
 }
+# On a mounted file system, Hadoop would otherwise put a hidden checksum file beside each file.
+_NO_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def period_folders(lines: DataFrame, within: Sequence[str] = ()) -> DataFrameWriter:
+    """A writer that swaps the folders of the feeds and periods that ``lines`` have."""
+    label = F.translate(F.col("period").cast("string"), " :", "T-")
+    writer = replacing_writer(lines.withColumn("period", label), [*within, *PERIOD_KEY])
+    return writer.options(**_NO_SIDE_FILES)
 
 
-def write_profile_files(
-    profiles: DataFrame, path: str, delivery: str | Column, *, within: Sequence[str] = ()
-) -> int:
+def write_profile_files(profiles: DataFrame, path: str, *, within: Sequence[str] = ()) -> int:
     """Write each of the addressed ``profiles`` to a file of its own, and return their number.
 
-    ``within`` names text columns whose values form further folders above the feed's.
+    A row without a ``column_name`` withdraws its period: the folder keeps only a note. ``within``
+    names text columns whose values form further folders above the feed's.
     """
-    folders = [*within, *FEED, DELIVERY]
-    rows = (
-        as_published(profiles)
-        .select(*within, F.lit(delivery).alias(DELIVERY), *published_schema().names)
-        # Opening files is the cost here, so even a few bytes of profiles get all the cores.
-        .repartition(profiles.sparkSession.sparkContext.defaultParallelism, *PROFILE_KEY)
-    )
-    payloads = serialize(rows, PROFILE_KEY, routed_by=[*within, DELIVERY])
-    tally = Tally(files=F.count("*"))
-    lines = tally.watch(payloads.select(*folders, F.col("payload").cast("string")))
-    replacing_writer(lines, folders).options(**_ONE_PAYLOAD_PER_FILE).csv(path)
+    folders, is_withdrawn = [*within, *PERIOD_KEY], F.col("column_name").isNull()
+    # Opening files is the cost here, so the tasks aren't left to follow the number of bytes.
+    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = as_published(profiles).select(*within, *published_schema().names)
+    payloads = serialize(rows.repartition(tasks, *PROFILE_KEY), PROFILE_KEY, routed_by=within)
+    tally = Tally(files=F.count("segment_values"), groups=F.count("*"))
+    filled = tally.watch(payloads).where(F.col("segment_values").isNotNull())
+    lines = filled.select(*folders, F.col("payload").cast("string"))
+    period_folders(lines, within).options(**ONE_PAYLOAD_PER_FILE).csv(path)
+    if tally["groups"] > tally["files"]:
+        emptied = profiles.groupBy(*folders).agg(F.every(is_withdrawn).alias("is_empty"))
+        notes = emptied.where("is_empty").select(*folders, F.lit("no profiles"))
+        period_folders(notes, within).text(path)
     return tally["files"]
 
 
-def vacate_profile_files(deliveries: DataFrame, path: str) -> None:
-    """Swap the folders of the given feeds and deliveries for a note that they have no profiles."""
-    folders = [*FEED, DELIVERY]
-    notes = deliveries.select(*folders, F.lit("no profiles")).distinct()
-    replacing_writer(notes, folders).text(path)
+def file_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of the ``.bin`` files at any depth below a path."""
+    return spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.bin")
 
 
 def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
     """The profiles in all ``.bin`` files below ``path``, from the files' contents alone."""
-    reader = spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.bin")
-    lines = reader.text([path] if exists(spark, path) else [])
+    lines = file_reader(spark).text([path] if exists(spark, path) else [])
     payloads = lines.select(F.col("value").cast("binary").alias("payload"))
     schema = published_schema()
     return deserialize(payloads, schema, PROFILE_KEY).select(*schema.names)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.operators.metadata import stamp
 from tallyframe.operators.state import SKETCHES, STATE_TYPES
-from tallyframe.sinks.deliveries import DeliveryTable
+from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable, Partition
 
 # A feed is what one job publishes to: a dataset at one frequency under one segmentation.
 FEED = ("org_id", "dataset_id", "freq", "segment_name")
-PROFILE_KEY = (*FEED, "period", "segment_values")
+PERIOD_KEY = (*FEED, "period")
+PROFILE_KEY = (*PERIOD_KEY, "segment_values")
 
 _COLUMN_TYPES = {
     **dict.fromkeys(FEED, "string"),
@@ -49,7 +52,7 @@ class ProfileTable(DeliveryTable):
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, published_schema(), key=(*FEED, "period"), partition_by=FEED)
+        super().__init__(spark, path, published_schema(), key=PERIOD_KEY, partition_by=FEED)
 
     def publish(
         self, profiles: DataFrame, delivery: str | Column, *, covers: DataFrame | None = None
@@ -62,3 +65,18 @@ class ProfileTable(DeliveryTable):
         if covers is not None:
             rows = rows.unionByName(covers.select(*self.key), allowMissingColumns=True)
         self.deliver(rows, delivery, withdrawn=F.col("column_name").isNull())
+
+    def publish_runs(self, profiles: DataFrame, runs: Sequence[Partition]) -> DataFrame:
+        """Publish the whole output of ``runs``, each a feed and a ``delivery``, as are the rows.
+
+        A period that a run held so far and has no profile of now is withdrawn. Returns what the runs
+        now hold, with a row without ``column_name`` for each period that they held before. That row
+        is stored too, so a run that is stopped and repeated still knows of the period.
+        """
+        held = self.standing(runs).select(*self.key, DELIVERY).distinct()
+        rows = as_published(profiles)
+        if held.inputFiles():
+            # Otherwise the markers would add a file to each delivery's folder.
+            rows = rows.unionByName(held, allowMissingColumns=True).hint("rebalance", *self.key)
+        self.deliver(rows, F.col(DELIVERY), withdrawn=F.col("column_name").isNull())
+        return self.standing(runs)

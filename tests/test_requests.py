@@ -91,11 +91,34 @@ def test_each_request_gets_its_own_outcome_and_destination(spark, posts, tmp_pat
     warehouse = FolderWarehouse(spark, f"{tmp_path}/lake")
     submitted = requests(spark, [change for change, _ in cases])
     outcomes = run_requests(warehouse, submitted, table, f"{tmp_path}/files")
-    found = [tuple(row[1:]) for row in outcomes.orderBy("request_id").collect()]
-    assert found == [outcome for _, outcome in cases]
+    found = outcomes.orderBy("request_id").collect()
+    assert [tuple(row[1:4]) for row in found] == [outcome for _, outcome in cases]
+    assert [row.rows_without_time for row in found] == [0, 0, 0, 0, 1, 1, 0, 0, 0, 0]
     rows_seen = table.read().where("column_name = 'id'").groupBy("dataset_id", "freq").sum("n")
     assert set(map(tuple, rows_seen.collect())) == {
         ("m0", "D", 5), ("m3", "D", 1), ("m4", "D", 8), ("m5", "W", 8)
     }
     assert_same_rows(records(read_profile_files(spark, f"{tmp_path}/files")), records(table.read()))
     assert not (tmp_path / "out").exists()
+
+
+def test_a_bad_destination_fails_alone_and_an_empty_rerun_takes_back(spark, posts, tmp_path):
+    table, files = ProfileTable(spark, f"{tmp_path}/profiles"), tmp_path / "files"
+    files.mkdir()
+    (files / "output_path=blocked").write_text("a file where the request needs a folder")
+    shared = {**WHOLE_TABLE, "dataset_id": "数据集" * 40}
+    later = {**shared, "input_mode": "SQL", "input_sql": "SELECT * FROM posts WHERE id = 2"}
+    submitted = requests(spark, [shared, {**WHOLE_TABLE, "output_path": "blocked"}, later])
+
+    def outcomes(rows, lake):
+        rows.write.parquet(f"{tmp_path}/{lake}/posts.parquet")
+        warehouse = FolderWarehouse(spark, f"{tmp_path}/{lake}")
+        found = run_requests(warehouse, submitted, table, str(files)).orderBy("request_id")
+        return [(row.status, row.profiles) for row in found.collect()]
+
+    assert outcomes(posts, "full") == [("done", 4), ("failed", 0), ("done", 1)]
+    published = table.read(org_id="org", dataset_id=shared["dataset_id"])
+    assert [row.n for row in published.where("column_name = 'id'").collect()] == [1] * 4
+    assert_same_rows(records(read_profile_files(spark, str(files))), records(published))
+    assert outcomes(posts.where("ts IS NULL"), "untimed")[::2] == [("done", 0)] * 2
+    assert table.read().isEmpty() and not list(files.rglob("*.bin"))

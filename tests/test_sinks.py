@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from tallyframe import ProfileTable, addressed, profile, read_profile_files, write_profile_files
 from tallyframe.operators.serialization import deserialize, serialize
+from tallyframe.session import settings
 from tallyframe.sinks.deliveries import DeliveryTable
-from tests.helpers import assert_same_rows, at, frame, records, values_by
+from tallyframe.sinks.profile_table import PERIOD_KEY
+from tests.helpers import assert_same_rows, at, final_plan, frame, records, values_by
 
 
 @pytest.fixture
@@ -42,8 +45,24 @@ def test_publishing_replaces_whole_periods_and_only_those(table, posts):
     for _ in ("once", "repeated"):
         table.publish(months(posts.where("id IN (2, 3)")), "second")
         assert sizes(table.read()) == {(10, ("story",)): 1, (11, ("story",)): 2}
-    table.vacate("second")
-    assert sizes(table.read()) == sizes(months(posts))
+    assert sizes(table.read(without="second")) == sizes(months(posts))
+
+
+def test_the_later_run_wins_even_if_its_clock_is_behind(table, posts, monkeypatch):
+    table.publish(months(posts), "first")
+    monkeypatch.setattr("time.time_ns", lambda: 5)
+    table.publish(months(posts.where("id IN (2, 3)")), "second")
+    assert sizes(table.read()) == {(10, ("story",)): 1, (11, ("story",)): 2}
+
+
+def test_reading_never_shuffles_the_profiles(spark, table, posts):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.publish(months(posts), "first")
+        table.publish(months(posts, dataset_id="other"), "second")
+        assert not re.search("Join|Exchange", final_plan(table.read()))
+        table.publish(months(posts.where("id = 1")), "third")
+        plan = final_plan(table.read())
+    assert "partitioning" not in plan and plan.count("FileScan") == 2
 
 
 def test_a_covered_period_without_profiles_is_removed(table, posts):
@@ -53,7 +72,7 @@ def test_a_covered_period_without_profiles_is_removed(table, posts):
 
 
 def test_any_text_can_name_a_dataset(table, posts):
-    names = ["", "007", "..", "a/b=c", "100%", "a+b c", "Ünï 🧭", "*", "[x]"]
+    names = ["", "007", "..", "a/b=c", "100%", "a+b c", "Ünï 🧭", "*", "[x]", "数" * 300, "数" * 301]
     table.publish(months(posts).withColumn("org_id", F.explode(F.lit(names))), "all")
     assert {row.org_id for row in table.read().collect()} == set(names)
     for name in names:
@@ -96,7 +115,7 @@ def test_a_rewrite_counts_only_once_it_is_complete(spark, posts, tmp_path):
 def test_each_file_holds_exactly_one_whole_profile(spark, table, posts, tmp_path):
     awkward = posts.withColumn("kind", F.concat("kind", F.lit(' "\t\r\n\\\x00é ')))
     table.publish(addressed(profile(awkward, "ts", "M", segments="kind"), "org", "posts"), "run")
-    assert write_profile_files(table.read(), f"{tmp_path}/files", "run") == 5
+    assert write_profile_files(table.read(), f"{tmp_path}/files") == 5
     documents = [json.loads(path.read_bytes()) for path in tmp_path.rglob("*.bin")]
     assert len({(each["period"], *each["segment_values"]) for each in documents}) == 5
     assert [len(each["columns"]) for each in documents] == [7] * 5
@@ -105,9 +124,13 @@ def test_each_file_holds_exactly_one_whole_profile(spark, table, posts, tmp_path
 
 def test_a_rerun_leaves_no_stale_file_and_touches_no_other(spark, posts, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
-    write_profile_files(months(posts), str(tmp_path), "run")
-    write_profile_files(months(posts, dataset_id="other"), str(tmp_path), "run")
-    write_profile_files(months(posts.where("id = 1")), str(tmp_path), "run")
+    write_profile_files(months(posts), str(tmp_path))
+    write_profile_files(months(posts, dataset_id="other"), str(tmp_path))
+    write_profile_files(months(posts.where("id < 3")), str(tmp_path))
+    assert len(list(tmp_path.rglob("*.bin"))) == 2 + 5
+    november = months(posts.where("id = 2")).select(*PERIOD_KEY)
+    withdrawal = months(posts.where("id = 1")).unionByName(november, allowMissingColumns=True)
+    assert write_profile_files(withdrawal, str(tmp_path)) == 1
     assert len(list(tmp_path.rglob("*.bin"))) == 1 + 5
     assert (tmp_path / "notes.txt").read_text() == "keep"
     assert read_profile_files(spark, f"{tmp_path}/absent").collect() == []
