@@ -10,10 +10,14 @@ from pyspark.sql import types as T
 
 from tallyframe.functions.event_time import utc_literal
 from tallyframe.functions.periods import time_bucket
+from tallyframe.operators.joins import Lookup
 from tallyframe.operators.merging import merge
 from tallyframe.operators.partials import UPLOAD_COLUMNS, accepted_partials
 from tallyframe.operators.state import POOLED_COUNT
 from tallyframe.sinks.deliveries import DeliveryTable
+from tallyframe.storage import new_folder
+
+_IS_RECEIPT = "column_name IS NULL"
 
 
 def compacted(uploads: DataFrame, monthly_before: date) -> DataFrame:
@@ -38,23 +42,41 @@ def compacted(uploads: DataFrame, monthly_before: date) -> DataFrame:
 
 
 class PartialStore:
-    """Uploaded partial profiles of ``upload_schema``, kept at ``path``."""
+    """Uploaded partial profiles of ``upload_schema``, kept at ``path``.
+
+    Merged rows can't be taken back. So compaction leaves a receipt for each batch that it merged, a
+    row without ``column_name``, and whatever arrives for that batch later is never added on top.
+    """
 
     def __init__(self, spark: SparkSession, path: str, upload_schema: T.StructType):
         schema = T.StructType(list(upload_schema)).add(POOLED_COUNT, T.LongType())
         self.table = DeliveryTable(spark, path, schema)
 
     def add(self, uploads: DataFrame, name: str) -> None:
-        """Store newly arrived uploads. Adding the same ``name`` again replaces them."""
+        """Store newly arrived uploads. The same ``name`` again replaces them, until compacted."""
         self.table.deliver(uploads.withColumn(POOLED_COUNT, F.col("n_finite")), name)
 
     def read(self) -> DataFrame:
-        """All stored rows, ready for ``accepted_partials``."""
-        return self.table.read()
+        """The stored rows that count, ready for ``accepted_partials``."""
+        return _against_receipts(self.table.read(), "left_anti")
+
+    def too_late(self) -> DataFrame:
+        """The rows that came after their batch was compacted. They are kept, but don't count."""
+        return _against_receipts(self.table.read(), "left_semi")
 
     def compact(self, monthly_before: date) -> None:
-        """Replace the store by its ``compacted`` rows. Safe to stop, restart and repeat.
+        """Replace the rows that count by their ``compacted`` form. Safe to stop, restart and repeat."""
+
+        def rewritten(stored: DataFrame) -> DataFrame:
+            uploads = self.read()
+            batches = uploads.unionByName(stored.where(_IS_RECEIPT)).select("batch_id").dropna()
+            rows = compacted(uploads, monthly_before).unionByName(self.too_late())
+            return rows.unionByName(batches.distinct(), allowMissingColumns=True)
+
+        self.table.rewrite(rewritten)
+
 
-        Merged rows can't be taken back, so compact once the stored batches' retries are in.
-        """
-        self.table.rewrite(lambda uploads: compacted(uploads, monthly_before))
+def _against_receipts(stored: DataFrame, how: str) -> DataFrame:
+    receipts, path = stored.where(_IS_RECEIPT), new_folder(stored.sparkSession, "receipts")
+    uploads = Lookup(stored.where(f"NOT {_IS_RECEIPT}"), ["batch_id"])
+    return uploads.join_computed(receipts.select("batch_id"), path, how)

@@ -2,67 +2,104 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyframe.operators.joins import Lookup
-from tallyframe.operators.merging import merge_rules
+from tallyframe.operators.merging import merge_by
 from tallyframe.operators.partials import IS_LATEST_ATTEMPT, retried_batches, with_sound_moments
+from tallyframe.operators.state import MEAN_RESIDUE
 from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable
-from tallyframe.storage import temporary_folder
+from tallyframe.storage import Tally, materialize, temporary_folder
 from tallyframe.streaming.job import StreamJob, deliver_batch
 
 ALL_TIME_KEY = ("org_id", "dataset_id", "freq", "segment_name", "column_name")
 
+# A batch belongs to one dataset, so a retry reaches into a single bucket of the ledger.
+_BUCKETED_BY = ("org_id", "dataset_id", "freq")
+_BUCKETS = 256
+
 
 class PartialMergeStream(StreamJob):
     """Merges uploads over all periods and segments, counting only each batch's greatest attempt.
 
-    A minimum can't be subtracted, so what each attempt contributed is kept in a ledger. After
-    each micro-batch the standing contributions are merged again; the keys that changed are upserted
-    and those left without contributions are removed. Attempts may arrive in any order and in parts.
+    A micro-batch is merged into the stored profiles of its keys. A minimum can't be subtracted, so
+    what each attempt contributed is also kept in a ledger that is bucketed by key. Only a retry
+    reads the ledger, and only the buckets that its batch is in, to merge the keys that it withdraws
+    from afresh. Keys left without contributions are removed. Attempts may arrive in any order and in
+    parts.
     """
 
     def __init__(self, stream: DataFrame, folder: str):
-        super().__init__(stream, folder)
-        contributions = _contributions(stream)
-        merged = _merged(contributions, ALL_TIME_KEY)
-        self.ledger = DeliveryTable(self.spark, f"{self.folder}/ledger", contributions.schema)
+        super().__init__(stream.drop("metadata"), folder)
+        contributions = _contributions(self.spark.createDataFrame([], self.stream.schema))
+        attempts, merged = _attempts(contributions), _merged(contributions, ALL_TIME_KEY)
+        self.attempts = DeliveryTable(self.spark, f"{self.folder}/attempts", attempts.schema)
+        self.ledger = DeliveryTable(
+            self.spark, f"{self.folder}/ledger", contributions.schema, partition_by=["bucket"]
+        )
         self.table = DeliveryTable(
             self.spark, f"{self.folder}/profiles", merged.schema, key=ALL_TIME_KEY
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {"profiles": self.stream.drop("metadata").writeStream.foreachBatch(self._update)}
-
-    def _update(self, uploads: DataFrame, batch_id: int) -> None:
-        name = deliver_batch(self.ledger, _contributions(uploads), batch_id)
-        ledger = self.ledger.delivered().withColumn("is_new", F.col(DELIVERY) == name)
-        retried = retried_batches(ledger, F.bool_or("is_new").alias("is_retried_now"))
-        statistics = [name for name in self.table.schema.names if name not in ALL_TIME_KEY]
-        with temporary_folder(self.spark, "retries") as folder:
-            marked = Lookup(ledger, ["batch_id"]).join_computed(retried, f"{folder}/table", "left")
-            standing = marked.selectExpr(
-                *ALL_TIME_KEY,
-                "coalesce(is_retried_now, is_new) AS has_changed",
-                *(f"IF({IS_LATEST_ATTEMPT}, {name}, NULL) AS {name}" for name in statistics),
-            )
-            merged = _merged(standing, ALL_TIME_KEY, F.bool_or("has_changed").alias("has_changed"))
-            deliver_batch(self.table, merged.where("has_changed"), batch_id, F.col("n").isNull())
+        return {"profiles": self.stream.writeStream.foreachBatch(self._update)}
+
+    def _update(self, uploads: DataFrame, step: int) -> None:
+        with temporary_folder(self.spark, "contributions") as folder:
+            ids = Tally(lowest=F.min("batch_id"), highest=F.max("batch_id"))
+            new = materialize(ids.watch(_contributions(uploads)), f"{folder}/new")
+            name = deliver_batch(self.ledger, new.hint("rebalance", "bucket"), step)
+            deliver_batch(self.attempts, _attempts(new), step)
+            attempts = self.attempts.delivered().withColumn("is_new", F.col(DELIVERY) == name)
+            nearby = attempts.where(F.col("batch_id").between(ids["lowest"], ids["highest"]))
+            reached = _retries(nearby).where("is_retried_now").select(F.explode("buckets"))
+            buckets = [bucket for (bucket,) in reached.distinct().collect()]
+
+            earlier = self.table.read(without=name).withColumn("has_changed", F.lit(False))
+            added = new.select(*self.table.schema.names, F.lit(True).alias("has_changed"))
+            parts = earlier.unionByName(added).where(~_bucket().isin(buckets))
+            if buckets:
+                history = self._standing(buckets, _retries(attempts), name, f"{folder}/retries")
+                parts = parts.unionByName(history)
+            keys = parts.where("has_changed").select(*ALL_TIME_KEY).distinct()
+            changed = Lookup(parts, ALL_TIME_KEY).join_computed(keys, f"{folder}/keys", "left_semi")
+            deliver_batch(self.table, _merged(changed, ALL_TIME_KEY), step, F.col("n").isNull())
+
+    def _standing(self, buckets: Sequence[str], retries: DataFrame, name: str, path: str) -> DataFrame:
+        """All contributions in ``buckets``, with the statistics of superseded ones blanked."""
+        ledger = self.ledger.delivered(within=[{"bucket": bucket} for bucket in buckets])
+        marked = Lookup(ledger, ["batch_id"]).join_computed(retries.drop("buckets"), path, "left")
+        statistics = [each for each in self.table.schema.names if each not in ALL_TIME_KEY]
+        return marked.select(
+            *ALL_TIME_KEY,
+            *(F.when(F.expr(IS_LATEST_ATTEMPT), F.col(each)).alias(each) for each in statistics),
+            F.coalesce("is_retried_now", F.col(DELIVERY) == name).alias("has_changed"),
+        )
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*_BUCKETED_BY), _BUCKETS).cast("string")
 
 
 def _contributions(uploads: DataFrame) -> DataFrame:
     spans = with_sound_moments(uploads).withColumns(
-        {"first_period": F.col("period"), "last_period": F.col("period")}
+        {"first_period": F.col("period"), "last_period": F.col("period"), MEAN_RESIDUE: F.lit(0.0)}
     )
-    return _merged(spans, ("batch_id", "attempt", *ALL_TIME_KEY))
+    return _merged(spans, ("batch_id", "attempt", *ALL_TIME_KEY)).withColumn("bucket", _bucket())
 
 
-def _merged(rows: DataFrame, keys: tuple[str, ...], *also: Column) -> DataFrame:
-    return rows.groupBy(*keys).agg(
-        F.min("first_period").alias("first_period"),
-        F.max("last_period").alias("last_period"),
-        *merge_rules(rows),
-        *also,
-    )
+def _attempts(contributions: DataFrame) -> DataFrame:
+    return contributions.select("batch_id", "attempt", "bucket").distinct()
+
+
+def _retries(attempts: DataFrame) -> DataFrame:
+    is_retried_now = F.bool_or("is_new").alias("is_retried_now")
+    return retried_batches(attempts, is_retried_now, F.collect_set("bucket").alias("buckets"))
+
+
+def _merged(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return merge_by(rows, keys, first_period=F.min, last_period=F.max)

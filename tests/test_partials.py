@@ -11,6 +11,7 @@ from tallyframe.operators.partials import accepted_partials
 from tallyframe.plans.compaction import PartialStore
 from tallyframe.streaming.partials import PartialMergeStream
 from tests.helpers import Landing, assert_same_rows, at, frame, keyed, records
+from tests.pooling import HARD_TO_POOL, exactly_pooled
 
 UPLOADS = (
     "state_id bigint, batch_id bigint, attempt bigint, uploaded_at timestamp_ntz, org_id string,"
@@ -21,11 +22,11 @@ UPLOADS = (
 )
 
 
-def upload(batch, attempt, day, count, value, column="x", metadata=None):
-    """A summary of ``count`` values that all equal ``value``."""
+def upload(batch, attempt, day, count, value, column="x", metadata=None, m2=0.0):
+    """A summary of ``count`` values that all equal ``value``, or nearly if ``m2`` is given."""
     key = ("org", "model", "D", at(day), "__all__", None, column)
     return (
-        0, batch, attempt, at(day), *key, count, 0, count, count, value, 0.0, value, value, metadata
+        0, batch, attempt, at(day), *key, count, 0, count, count, value, m2, value, value, metadata
     )
 
 
@@ -65,6 +66,34 @@ def test_compaction_keeps_rows_mergeable_and_can_be_repeated(spark, tmp_path):
     assert dict(month.metadata) == {"owner": "b", "team": None}
 
 
+def test_nothing_is_added_on_top_of_a_compacted_batch(spark, tmp_path):
+    first = frame(spark, [upload(1, 1, "2022-09-01", 9, 9.0)], UPLOADS)
+    later = [upload(1, 2, "2022-09-01", 500, 1.0), upload(2, 1, "2022-09-02", 1, 9.0)]
+    store = PartialStore(spark, str(tmp_path), first.schema)
+    for _ in ("run", "restart"):
+        store.add(first, "copy")
+        store.compact(date(2022, 10, 1))
+        store.add(frame(spark, later, UPLOADS), "retry")
+        assert sum(row.n for row in store.read().collect()) == 10
+        assert [(row.batch_id, row.attempt) for row in store.too_late().collect()] == [(1, 2)]
+
+
+def test_without_retries_the_stream_pools_exactly_and_reads_no_old_contribution(spark, tmp_path):
+    cases = dict(enumerate([*HARD_TO_POOL, *(parts[::-1] for parts in HARD_TO_POOL)]))
+    landing = Landing(spark, tmp_path, UPLOADS)
+    for wave in range(3):
+        uploads = [
+            upload(wave, 1, "2022-09-01", count, mean, str(case), m2=m2)
+            for case, parts in cases.items()
+            for count, mean, m2 in parts[wave::3]
+        ]
+        job = landing.feed(uploads, PartialMergeStream)
+        for path in (tmp_path / "job/ledger").rglob("*.parquet"):
+            path.write_text("spoiled for the test, so that reading it would fail")
+    found = {int(line.column_name): (line.mean, line.m2) for line in job.read().collect()}
+    assert found == {case: exactly_pooled(parts) for case, parts in cases.items()}
+
+
 @pytest.mark.parametrize("order", [(0, 1, 2), (1, 2, 0)])
 def test_a_retry_withdraws_the_lower_attempt_whenever_it_arrives(spark, tmp_path, order):
     waves = [
