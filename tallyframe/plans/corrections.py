@@ -2,37 +2,46 @@
 
 A profile can't give back a value it has absorbed, so the days that a correction touches are
 profiled again and replaced. All other days stay as they were published.
+
+The current versions are kept in a log with a folder per day. A run appends the versions that it
+makes current, and a retraction for each that they replace. It looks up only the ids that it brings
+and profiles only the days that those touch, so unchanged ids are neither shuffled nor written again.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import column, require_columns
+from tallyframe.functions.columns import column, constant, require_columns
 from tallyframe.functions.event_time import event_time
-from tallyframe.functions.periods import time_bucket
+from tallyframe.operators.joins import Lookup
 from tallyframe.operators.metadata import stamp
 from tallyframe.operators.profiling import profile
 from tallyframe.operators.segments import UNSEGMENTED
+from tallyframe.sinks.deliveries import DELIVERY, DeliveryTable
 from tallyframe.sinks.profile_table import ProfileTable, addressed
 from tallyframe.storage import materialize, temporary_folder
 
 RUN_ENTRY = "run"
 
+_NO_DAY = "none"
+
 
 @dataclass(frozen=True)
 class CorrectedProfiles:
     """Daily profiles of the current version of each id, published to one dataset of ``table``.
 
-    An id's current version is its greatest row by the ``version_order`` columns, nulls lowest. Each
-    profile's metadata names the run that wrote it under ``run``.
+    An id's current version is its greatest row by the ``version_order`` columns, nulls lowest. They
+    are kept at ``versions_path``. Each profile's metadata names the run that wrote it under ``run``.
     """
 
     table: ProfileTable
+    versions_path: str
     org_id: str
     dataset_id: str
     id_column: str
@@ -40,44 +49,66 @@ class CorrectedProfiles:
     date_column: str
     columns: Sequence[str]
 
-    def publish_all(self, rows: DataFrame, run: str) -> None:
-        """Publish every day that holds a current version among ``rows``."""
-        current = rows.groupBy(column(self.id_column)).agg(F.max(self._version(rows)).alias("_now"))
-        self.table.publish(self._profiles(current.select("_now.*"), run), run)
-
-    def apply_changes(self, rows: DataFrame, is_new: Column, run: str) -> None:
-        """Replace the days that the new ones among ``rows`` touch; a day left empty is removed.
+    def take_in(self, new_rows: DataFrame, run: str) -> None:
+        """Replace the days that ``new_rows`` touch; a day left empty is removed.
 
-        A day is touched if it holds, before or after, the current version of an id with new rows.
+        A day is touched if it holds, before or after, the current version of an id among them. A run
+        that was stopped at any point can be repeated under the same name.
         """
-        version = self._version(rows)
-        history = rows.groupBy(column(self.id_column)).agg(
-            F.max(version).alias("now"),
-            F.when(F.bool_or(is_new), F.max(F.when(~is_new, version))).alias("replaced"),
-            F.bool_or(is_new).alias("has_changed"),
-        )
-        with temporary_folder(rows.sparkSession, "corrections") as folder:
-            history = materialize(history.drop(column(self.id_column)), f"{folder}/versions")
-            changed = history.where("has_changed").select(F.inline(F.array("now", "replaced")))
-            days = changed.select(self._day(changed).alias("_day")).dropna().distinct()
-            days = materialize(days, f"{folder}/days")
-            current = history.select("now.*")
-            # Distinct days are bounded by the calendar, so they are safe to broadcast.
-            is_touched = self._day(current) == F.col("_day")
-            affected = current.join(F.broadcast(days), is_touched, "left_semi")
-            touched = addressed(days.toDF("period"), self.org_id, self.dataset_id).withColumns(
-                {"freq": F.lit("D"), "segment_name": F.lit(UNSEGMENTED)}
+        with temporary_folder(new_rows.sparkSession, "corrections") as folder:
+            offered = materialize(self._greatest_versions(new_rows), f"{folder}/offered")
+            log = DeliveryTable(
+                self.table.spark, self.versions_path, offered.schema, partition_by=["day"]
+            )
+            ranked = _ranked(offered, log.delivered().drop(DELIVERY), folder)
+            is_news = F.expr("is_current != (added_by IS NOT NULL AND retracted_in IS NULL)")
+            touched = ranked.where(F.col("is_current") | is_news | (F.col("retracted_in") == run))
+            # Distinct days are bounded by the calendar.
+            days = [line.day for line in touched.select("day").distinct().collect()]
+            attempt = uuid.uuid4().hex
+            entries = ranked.where(is_news).withColumns(
+                {
+                    "added_by": F.coalesce("added_by", F.lit(attempt)),
+                    "retracted_in": F.when(~F.col("is_current"), run),
+                }
             )
-            self.table.publish(self._profiles(affected, run), run, covers=touched)
+            log.deliver(entries.hint("rebalance", "day"), attempt)
+            self._publish(log, sorted(set(days) - {_NO_DAY}), run, folder)
 
-    def _version(self, rows: DataFrame) -> Column:
+    def _greatest_versions(self, rows: DataFrame) -> DataFrame:
+        """Each id's greatest version in ``rows``, as an entry that isn't in the log yet."""
         names = dict.fromkeys([*self.version_order, self.date_column, *self.columns])
         require_columns(rows, [self.id_column, *names])
-        return F.struct(*map(column, names))
-
-    def _day(self, versions: DataFrame) -> Column:
-        return time_bucket(event_time(versions, self.date_column), "D")
-
-    def _profiles(self, versions: DataFrame, run: str) -> DataFrame:
-        profiles = profile(versions, self.date_column, "D", columns=self.columns)
-        return stamp(addressed(profiles, self.org_id, self.dataset_id), {RUN_ENTRY: run})
+        day = event_time(rows, self.date_column).cast("date").cast("string")
+        entry = F.struct(
+            F.struct(*map(column, names)).alias("version"),
+            F.coalesce(day, F.lit(_NO_DAY)).alias("day"),
+        )
+        greatest = rows.groupBy(column(self.id_column).alias("id")).agg(F.max(entry).alias("entry"))
+        unset = (F.lit(None).cast("string").alias(name) for name in ("added_by", "retracted_in"))
+        return greatest.select("id", "entry.*", *unset)
+
+    def _publish(self, log: DeliveryTable, days: Sequence[str], run: str, folder: str) -> None:
+        entries, key = log.delivered(within=[{"day": day} for day in days]), ["id", "added_by"]
+        retracted = entries.where("retracted_in IS NOT NULL").select(*key)
+        current = Lookup(entries, key).join_computed(retracted, f"{folder}/retracted", "left_anti")
+        profiles = profile(current.select("version.*"), self.date_column, "D", columns=self.columns)
+        periods = log.spark.tvf.explode(constant(days, "array<string>")).select(
+            F.col("col").cast("timestamp_ntz").alias("period"),
+            F.lit("D").alias("freq"),
+            F.lit(UNSEGMENTED).alias("segment_name"),
+        )
+        profiles, periods = (addressed(x, self.org_id, self.dataset_id) for x in (profiles, periods))
+        self.table.publish(stamp(profiles, {RUN_ENTRY: run}), run, covers=periods)
+
+
+def _ranked(offered: DataFrame, logged: DataFrame, folder: str) -> DataFrame:
+    """One row per offered or logged version of the offered ids, and whether it ``is_current``."""
+    if not logged.inputFiles():
+        return offered.withColumn("is_current", F.lit(True))
+    known = Lookup(logged, ["id"]).join_computed(offered.select("id"), f"{folder}/ids", "left_semi")
+    # An id has at most two entries for each run that changed it.
+    versions = known.unionByName(offered).repartition("id").groupBy("id", "version", "day")
+    marked = versions.agg(*(F.max(name).alias(name) for name in ("added_by", "retracted_in")))
+    is_current = F.col("version") == F.max("version").over(Window.partitionBy("id"))
+    return materialize(marked.withColumn("is_current", is_current), f"{folder}/ranked")

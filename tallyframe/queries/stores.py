@@ -74,7 +74,7 @@ def history_from_files(spark: SparkSession, folder: str) -> DataFrame:
     ledger, path = load(spark, folder, "ledger_transactions"), new_folder(spark, "ledger-files")
     columns = ["tx_hash", "size_bytes", "lock_time", "fee"]
     monthly = profile(ledger, "block_timestamp", "M", segments="is_coinbase", columns=columns)
-    write_profile_files(addressed(monthly, "org-0", "ledger"), path, "history")
+    write_profile_files(addressed(monthly, "org-0", "ledger"), path)
     stored = read_profile_files(spark, path).drop("period", "metadata")
     history = merge(stored.withColumn("file_count", F.lit(1)), summed=["file_count"])
     is_coinbase = F.col("segment_values")[0].cast("boolean").alias("is_coinbase")
@@ -135,7 +135,7 @@ def _order_status_profiles(spark: SparkSession, folder: str) -> DataFrame:
 def order_profiles_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly order profiles per status, written one per file and read back."""
     path = new_folder(spark, "order-files")
-    write_profile_files(_order_status_profiles(spark, folder), path, "history")
+    write_profile_files(_order_status_profiles(spark, folder), path)
     return exact_report(
         read_profile_files(spark, path), "period", segment(0, "status"), "column_name"
     )
@@ -207,6 +207,7 @@ def corrected_comment_days(spark: SparkSession, folder: str) -> DataFrame:
     is_new = F.col("loaded_at") >= utc_literal("2022-10-15")
     days = CorrectedProfiles(
         ProfileTable(spark, new_folder(spark, "comment-days")),
+        new_folder(spark, "comment-versions"),
         "org-0",
         "comments",
         id_column="id",
@@ -214,8 +215,8 @@ def corrected_comment_days(spark: SparkSession, folder: str) -> DataFrame:
         date_column="time_ts",
         columns=["ranking", "dead"],
     )
-    days.publish_all(comments.where(~is_new), "first")
-    days.apply_changes(comments, is_new, "second")
+    days.take_in(comments.where(~is_new), "first")
+    days.take_in(comments.where(is_new), "second")
     of_ranking = F.col("column_name") == "ranking"
     return (
         days.table.read()

@@ -132,6 +132,24 @@ def test_a_rerun_without_timed_rows_takes_back_the_earlier_output(warehouse, job
     assert table.read().isEmpty() and file_counts(out)[0] == 0
 
 
+def test_overlapping_runs_leave_the_same_profiles_in_both_outputs(spark, warehouse, job, table, out):
+    def nightly(condition):
+        source = SqlSource(f"SELECT id, ts FROM Lake.raw.POSTS WHERE {condition}")
+        return replace(job, source=source, run_name="nightly")
+
+    one_day = replace(job, source=DaySource("posts", -1, today=date(2022, 11, 2)))
+    for run, expected in [
+        (job, {31: 1, 1: 5, 6: 1, 7: 1}),
+        (nightly("id IN (2, 7, 8)"), {31: 1, 1: 1, 6: 1, 7: 1}),
+        (one_day, {31: 1, 1: 5, 6: 1, 7: 1}),
+        (nightly("id = 8"), {31: 1, 1: 5, 7: 1}),
+    ]:
+        run_job(warehouse, run, table)
+        published = table.read()
+        assert rows_per_day(published) == expected and file_counts(out)[0] == len(expected)
+        assert_same_rows(records(read_profile_files(spark, job.output_path)), records(published))
+
+
 def test_a_refused_job_writes_nothing(warehouse, job, table, out):
     with pytest.raises(NullSegments, match="'kind'"):
         run_job(warehouse, replace(job, segments="kind, dead"), table)
@@ -195,22 +213,34 @@ def test_a_retried_batch_counts_once(spark, posts, tmp_path):
     store.settle()
     store.add("2", posts)
     store.add("2", posts.where("id >= 4"))
-    expected = summarize(profile(posts, "ts", "W", segments="kind"))
-    assert_same_rows(records(summarize(store.read())), records(expected))
+    expected = records(summarize(profile(posts, "ts", "W", segments="kind")))
+    for _ in ("settled once", "settled twice"):
+        store.add("1", posts.where("id < 4"))
+        assert_same_rows(records(summarize(store.read())), expected)
+        store.settle()
 
 
-def test_corrections_replace_only_the_days_they_touch(spark, table):
+def test_corrections_replace_only_the_days_they_touch(spark, table, out, monkeypatch):
     versions = [
         (1, 1, 1), (2, 1, 2), (3, 1, 3), (3, 2, 4), (4, 1, 5), (2, 3, 5), (2, 3, 5), (5, 3, 6)
     ]
     rows = [(key, load, at(f"2022-11-0{day}")) for key, load, day in versions]
     rows = frame(spark, rows, "id int, load int, ts timestamp_ntz")
-    days = CorrectedProfiles(table, "org", "posts", "id", ["load"], "ts", ["id"])
-    days.publish_all(rows.where("load < 3"), "first")
+    days = CorrectedProfiles(table, f"{out}/versions", "org", "posts", "id", ["load"], "ts", ["id"])
+    days.take_in(rows.where("load < 3"), "first")
     assert rows_per_day(table.read()) == {1: 1, 2: 1, 4: 1, 5: 1}
-    days.apply_changes(rows, F.col("load") == 3, "second")
+    first_files = set((out / "versions").rglob("*.parquet"))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(table, "publish", lambda *_, **__: 1 / 0)
+        days.take_in(rows.where("load = 3"), "second")
+    days.take_in(rows.where("load = 3"), "second")
     assert rows_per_day(table.read()) == {1: 1, 4: 1, 5: 2, 6: 1}
     assert rows_per_day(table.delivered(["second"])) == {5: 2, 6: 1}
+    all_files = set((out / "versions").rglob("*.parquet"))
+    written = spark.read.parquet(*map(str, all_files - first_files))
+    assert first_files < all_files and sorted(row.id for row in written.collect()) == [2, 2, 5]
+    days.take_in(rows.where("id = 3 AND load = 1"), "outdated")
+    assert rows_per_day(table.delivered(["outdated"])) == {4: 1}
 
 
 def test_json_export_job_quarantines_bad_lines(spark, table, tmp_path, out):
