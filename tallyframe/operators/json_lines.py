@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import TYPE_CLASSES, column, text_map
 from tallyframe.functions.event_time import event_time
+from tallyframe.functions.large_json import second_reading
 from tallyframe.functions.periods import Frequency, time_bucket
 from tallyframe.operators.joins import join_on_keys
 from tallyframe.operators.state import TYPE_COUNTS
@@ -38,18 +39,27 @@ _SEAL = f"k{secrets.token_hex(6)}"
 
 
 def with_json_fields(lines: DataFrame, line_column: str) -> DataFrame:
-    """Add ``fields``, a map from a good line's keys to their variant values; null if it is bad."""
-    fields = F.try_variant_get("_parsed", "$[0]", "map<string,variant>")
+    """Add ``fields``, a map from a good line's keys to their variant values; null if it is bad.
+
+    In a line that exceeds the limits of Spark's parser, arrays and objects come out empty.
+    """
+    parsed, line = F.col("_parsed"), column(line_column)
+    fields = F.try_variant_get(parsed, "$[0]", "map<string,variant>")
+    rescued = F.transform_values(
+        "_rescued", lambda _, x: F.coalesce(x["string"].cast("variant"), F.parse_json(x["other"]))
+    )
     return (
-        lines.withColumn("_parsed", _parse_sealed(column(line_column)))
-        .withColumn("fields", F.when(_is_sealed(F.col("_parsed")), fields))
-        .drop("_parsed")
+        lines.withColumn("_parsed", _parse_sealed(line))
+        .withColumn("_rescued", second_reading(line, ~_is_sealed(parsed)))
+        .withColumn("fields", F.when(_is_sealed(parsed), fields).otherwise(rescued))
+        .drop("_parsed", "_rescued")
     )
 
 
 def is_bad_line(line: Column) -> Column:
     """Whether ``with_json_fields`` gives null for a line, without building its fields."""
-    return ~(_is_sealed(_parse_sealed(line)) & line.rlike(r"\A\s*\{"))
+    is_rejected = ~(_is_sealed(_parse_sealed(line)) & line.rlike(r"\A\s*\{"))
+    return is_rejected & second_reading(line, is_rejected).isNull()
 
 
 def _parse_sealed(line: Column) -> Column:

@@ -13,6 +13,15 @@ from tallyframe.functions.columns import quoted
 from tallyframe.storage import list_names
 
 _SUFFIX = ".parquet"
+# Names of two or three parts. Strings, comments and other quoted names are matched to be passed over.
+_DOTTED_NAME = re.compile(
+    r"""
+    (?P<clause>\b(?:FROM|JOIN|TABLE)\s+)?
+    (?<![\w.])(?P<qualifier>(?:(?:\w+|`[^`]+`)\.){1,2})(?P<last>\w+|`[^`]+`)
+    | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/
+    """,
+    re.IGNORECASE | re.DOTALL | re.VERBOSE,
+)
 
 
 def dotted(name: str) -> str:
@@ -67,25 +76,45 @@ class Warehouse:
 class FolderWarehouse(Warehouse):
     """A folder that holds each table as ``<table>.parquet``, listed once on first use.
 
-    The catalog and schema in a table's name are ignored.
+    The catalog and schema in a table's name are ignored, and so is its case.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark)
         self.folder = str(folder).rstrip("/")
 
+    def sql(self, text: str | None) -> DataFrame:
+        """As for any warehouse; a table may be named with any catalog and schema, or with none."""
+        # Spark can't be told of a catalog for one query, so qualifiers are dropped. Only those seen
+        # after FROM or JOIN are, because elsewhere a dotted name may be a column.
+        names = [found for found in _DOTTED_NAME.finditer(text or "") if self._is_table(found)]
+        qualifiers = {_plain(found["qualifier"]) for found in names if found["clause"]}
+
+        def shortened(found: re.Match) -> str:
+            is_table = self._is_table(found) and _plain(found["qualifier"]) in qualifiers
+            return (found["clause"] or "") + found["last"] if is_table else found[0]
+
+        return super().sql(_DOTTED_NAME.sub(shortened, text or ""))
+
+    def _is_table(self, found: re.Match) -> bool:
+        return bool(found["last"]) and self._has(_plain(found["last"]))
+
     def _has(self, name: str) -> bool:
         return _file_name(name) in self._file_names
 
     def _load(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{_file_name(name)}")
+        return self.spark.read.parquet(f"{self.folder}/{self._file_names[_file_name(name)]}")
 
     def _names_to_bind(self, query: str) -> set[str]:
-        return super()._names_to_bind(query) | set(re.findall(r"\w+", query))
+        return super()._names_to_bind(query.lower()) | set(re.findall(r"\w+", query.lower()))
 
     @cached_property
-    def _file_names(self) -> set[str]:
-        return set(list_names(self.spark, self.folder))
+    def _file_names(self) -> dict[str, str]:
+        return {name.lower(): name for name in list_names(self.spark, self.folder)}
+
+
+def _plain(name: str) -> str:
+    return name.replace("`", "").lower()
 
 
 def _identifier(name: str) -> str:
@@ -93,4 +122,4 @@ def _identifier(name: str) -> str:
 
 
 def _file_name(name: str) -> str:
-    return name.rpartition(".")[2] + _SUFFIX
+    return name.rpartition(".")[2].lower() + _SUFFIX

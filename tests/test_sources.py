@@ -73,6 +73,17 @@ def test_folder_warehouse(spark, posts, tmp_path):
             warehouse.table(name)
 
 
+def test_folder_tables_may_be_named_in_full_and_in_any_case(spark, posts, tmp_path):
+    posts.withColumnRenamed("title", "posts").write.parquet(f"{tmp_path}/Posts.parquet")
+    query = """
+        SELECT p.posts, 'from lake.raw.posts', LAKE.raw.posts.id -- it's from p.posts
+        FROM lake.raw.POSTS, `lake`.`raw`.`posts` AS p JOIN raw.posts q ON p.id = q.id
+        WHERE posts.id = p.id AND p.id IN (SELECT max(id) FROM POSTS)
+    """
+    found = FolderWarehouse(spark, tmp_path).sql(query).collect()
+    assert list(map(tuple, found)) == [("z", "from lake.raw.posts", 9)]
+
+
 def test_catalog_warehouse_runs_queries_but_no_commands(spark, posts):
     posts.createOrReplaceGlobalTempView("catalog_posts")
     warehouse = Warehouse(spark)
@@ -142,6 +153,25 @@ def test_the_quick_check_finds_the_same_bad_lines(spark):
     assert {row.line for row in lines.where(is_bad_line(lines.line)).collect()} == set(BAD_LINES)
 
 
+def test_lines_beyond_the_limits_of_sparks_parser_are_judged_like_any(spark):
+    key, deep = "k" * 60_000, '[{"a":' * 20_000 + '"]"' + "}]" * 20_000
+    good = [f'{{"{key}":1,"id":7}}', f'{{"deep":{deep}}}', f'{{"s":"{"x" * 21_000_000}","id":null}}']
+    good.append(f'{{"x":0.{"3" * 5000},"s":"\\u00e9"}}')
+    # Made up for the test: long lines that are damaged.
+    bad = [good[0][:-1], good[1] + " x", good[1].replace('"]"', "NaN"), f"[{good[0]}]"]
+    bad += [f'{{"{key}":1,"{key}":2}}', good[0] * 2, good[0] + "}", "[" * 50_000]
+    lines = json_lines(spark, [*good, *bad])
+    assert values_by(discovered_types(lines, "line", "t"), "n", "column_name", "type_class") == {
+        **dict.fromkeys([(key, "integral"), ("id", "integral"), ("id", "null")], 1),
+        **{("deep", "object"): 1, ("x", "fractional"): 1, ("s", "string"): 2},
+        (None, "bad"): len(bad),
+    }
+    assert lines.where(is_bad_line(lines.line)).count() == len(bad)
+    checked = check_records(lines, "line", StructType.fromDDL("id bigint, x double, s string"))
+    totals = checked.selectExpr("count(record)", "sum(record.id)", "sum(record.x)", "max(record.s)")
+    assert tuple(totals.first()) == (4, 7, 1 / 3, "é")
+
+
 def test_absent_and_null_json_keys_count_as_null(spark):
     lines = json_lines(spark, ['{"a":1,"b":null}', '{"a":"1"}', "{}", *BAD_LINES])
     found = keyed(profile_json_types(lines, "line", "t"), "column_name")
