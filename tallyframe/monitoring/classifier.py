@@ -2,7 +2,7 @@
 
 If it can, on rows it has never seen, the data has changed. The model is a scorecard: each feature
 is cut at its quantiles, with a bin for missing values; each bin gets the log odds ratio of its
-rows; and a logistic regression weighs the most telling features. Bins make it indifferent to
+rows; and a logistic regression weighs all features that drifted. Bins make it indifferent to
 outliers, and sensitive to changes of spread and null rate as well as level. The model's size is
 features times bins, whatever the number of rows.
 """
@@ -27,7 +27,6 @@ log = logging.getLogger(__name__)
 _BINS = 16
 # A feature has drifted if its chi-squared lies this many standard deviations above chance.
 _MIN_SIGNIFICANCE = 3.0
-_SCORECARD_SIZE = 16
 _AUC_STEPS = 10_000
 
 
@@ -57,7 +56,7 @@ def fit_drift_model(training: DataFrame, features: Sequence[str], is_recent: Col
     drifted = [at for at in ranked if significance[at] >= _MIN_SIGNIFICANCE]
     evidence = [
         F.expr(_by_bin(numbers[at], _literals(edges[at]), _literals(_log_odds(counts[at]))))
-        for at in drifted[:_SCORECARD_SIZE] or ranked[:1]
+        for at in drifted or ranked[:1]
     ]
     vector = array_to_vector(F.array(*evidence))
     examples = training.select(is_recent.cast("double").alias("label"), vector.alias("features"))
@@ -82,17 +81,23 @@ def area_under_curve(rows: DataFrame, label: Column, probability: Column) -> flo
 
 def detect_drift(
     rows: DataFrame, features: Sequence[str], is_recent: Column, is_holdout: Column
-) -> tuple[DataFrame, float | None]:
-    """``rows`` with their ``probability`` of being recent, and the drift score.
+) -> DataFrame:
+    """``rows`` with their ``probability`` of being recent. See ``drift_report`` for the verdict."""
+    model = fit_drift_model(rows.where(~is_holdout), features, is_recent)
+    score = area_under_curve(rows.where(is_holdout), is_recent, model.probability)
+    log.info("drift score %s; drifted features: %s", score, model.drifted)
+    report = {"drift_score": score, "drifted_features": model.drifted}
+    return rows.withColumn("probability", model.probability).withMetadata("probability", report)
+
+
+def drift_report(scored: DataFrame) -> dict:
+    """The ``drift_score`` and ``drifted_features`` of a result of ``detect_drift``.
 
     The score is the area under the ROC curve on the held-out rows, which take no part in training:
-    0.5 means no drift, and 1 that recent rows can always be told apart.
+    0.5 means no drift, and 1 that recent rows can always be told apart. Both are metadata of the
+    ``probability`` column, so they stay with it when it is selected, or stored as Parquet.
     """
-    model = fit_drift_model(rows.where(~is_holdout), features, is_recent)
-    scored = rows.withColumn("probability", model.probability)
-    score = area_under_curve(scored.where(is_holdout), is_recent, F.col("probability"))
-    log.info("drift score %s; drifted features: %s", score, model.drifted)
-    return scored, score
+    return scored.schema["probability"].metadata
 
 
 def _bin_edges(cells: DataFrame, feature_count: int) -> np.ndarray:

@@ -158,12 +158,15 @@ def unusual_model_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_snapshot_probabilities(spark: SparkSession, folder: str) -> DataFrame:
-    """Each feature snapshot's chance of being recent, from its measures and counts alone."""
+    """Each feature snapshot's chance of being recent, from its measures and counts alone.
+
+    ``drift_report`` of the result gives the drift score.
+    """
     snapshots = drop_null_time(load(spark, folder, "feature_snapshots"), "taken_at")
     features = [name for name in snapshots.columns if name.startswith(("num_", "cnt_"))]
     is_recent = F.col("taken_at") >= utc_literal("2022-10-10")
     is_holdout = F.col("snapshot_id") % 5 == 0
-    scored, _ = detect_drift(snapshots, features, is_recent, is_holdout)
+    scored = detect_drift(snapshots, features, is_recent, is_holdout)
     return scored.select(
         "snapshot_id", is_recent.alias("is_recent"), is_holdout.alias("is_holdout"), "probability"
     )

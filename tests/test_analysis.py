@@ -13,7 +13,7 @@ from tallyframe import profile
 from tallyframe.monitoring.anomalies import unusual_periods
 from tallyframe.monitoring.baselines import clipped_moments
 from tallyframe.monitoring.change_points import stable_stretches
-from tallyframe.monitoring.classifier import detect_drift, fit_drift_model
+from tallyframe.monitoring.classifier import detect_drift, drift_report, fit_drift_model
 from tallyframe.monitoring.clustering import cluster_segments
 from tallyframe.monitoring.contrast import segment_contrasts
 from tallyframe.monitoring.drift import category_drift, distribution_drift
@@ -215,20 +215,21 @@ def test_the_classifier_sees_changes_of_spread_and_of_missing_values(snapshots):
     features = ["spread", "gaps", "noise", "empty"]
     model = fit_drift_model(snapshots, features, F.col("recent"))
     assert set(model.drifted[:2]) == {"spread", "gaps"}
-    assert detect_drift(snapshots, features, F.col("recent"), F.col("held"))[1] > 0.9
+    scored = detect_drift(snapshots, features, F.col("recent"), F.col("held"))
+    assert drift_report(scored)["drift_score"] > 0.9
 
 
 def test_held_out_rows_take_no_part_in_training(snapshots):
     leaky = snapshots.withColumn("leak", F.when(F.col("held"), F.col("recent").cast("double")))
-    _, score = detect_drift(leaky, ["noise", "leak"], F.col("recent"), F.col("held"))
-    assert score == pytest.approx(0.5, abs=0.08)
+    scored = detect_drift(leaky, ["noise", "leak"], F.col("recent"), F.col("held"))
+    assert drift_report(scored)["drift_score"] == pytest.approx(0.5, abs=0.08)
 
 
 @pytest.mark.parametrize(
     ("training", "expected"), [("recent", 1.0), ("NOT recent", 0.0), ("false", 0.5)]
 )
 def test_the_classifier_without_two_classes(snapshots, training, expected):
-    scored, _ = detect_drift(snapshots, ["noise"], F.col("recent"), ~F.expr(training))
+    scored = detect_drift(snapshots, ["noise"], F.col("recent"), ~F.expr(training))
     assert {row.probability for row in scored.collect()} == {expected}
 
 

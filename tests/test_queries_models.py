@@ -7,11 +7,13 @@ from collections import defaultdict
 import numpy as np
 import pandas as pd
 
+from tallyframe.monitoring.classifier import detect_drift, drift_report, fit_drift_model
 from tallyframe.queries import drift, partials
 from tallyframe.queries.sql_parts import DAILY_PARTIALS_SQL
 from tests.helpers import (
     assert_matches_sql,
     at,
+    clip,
     close,
     finite_values,
     grouped_values,
@@ -36,16 +38,6 @@ def test_clipped_baselines(spark, tables, db):
             assert (line.min_value, line.max_value, line.mean, line.stddev) == close(expected)
 
 
-def clip(values):
-    kept, passes = np.array(values), 0
-    while passes < 10 and len(kept) > 1:
-        near = np.abs(kept - kept.mean()) <= 3 * kept.std(ddof=1)
-        if near.all():
-            break
-        kept, passes = kept[near], passes + 1
-    return kept, passes
-
-
 def split(days):
     """Binary segmentation that tries every cut."""
 
@@ -114,7 +106,8 @@ def auc(scores: pd.Series, labels: pd.Series) -> float:
 def test_drift_classifier_beats_the_best_single_feature(spark, data_root):
     folder = data_root / "sf0.1"
     snapshots = pd.read_parquet(folder / "feature_snapshots.parquet").dropna(subset="taken_at")
-    scored = pd.DataFrame(records(drift.recent_snapshot_probabilities(spark, str(folder))))
+    result = drift.recent_snapshot_probabilities(spark, str(folder))
+    scored = pd.DataFrame(records(result))
     both = snapshots.merge(scored, on="snapshot_id", validate="1:1")
     assert len(both) == len(snapshots) == len(scored)
     assert both.probability.between(0, 1).all()
@@ -124,6 +117,21 @@ def test_drift_classifier_beats_the_best_single_feature(spark, data_root):
     features = held.filter(regex="^(num|cnt)_").astype(float)
     best = max(auc(sign * features[name], held.is_recent) for name in features for sign in (1, -1))
     assert auc(held.probability, held.is_recent) >= best
+    assert abs(drift_report(result)["drift_score"] - auc(held.probability, held.is_recent)) < 1e-3
+
+
+def test_every_drifted_feature_is_in_the_model_and_the_report_is_stored(spark, tmp_path):
+    names = [f"x{number}" for number in range(24)]
+    shifted = (f"randn({seed * 100}) + id % 2 * 0.6 AS {name}" for seed, name in enumerate(names))
+    rows = spark.range(4000).selectExpr("id", *shifted)
+    is_recent, is_holdout = rows.id % 2 == 1, rows.id % 5 == 0
+    model = fit_drift_model(rows, names, is_recent)
+    probes = spark.range(-1, 24).selectExpr(*(f"IF(id = {n}, 2D, -0.2D) AS x{n}" for n in range(24)))
+    plain, *raised = (row[0] for row in probes.select(model.probability).collect())
+    assert min(raised) > plain
+    detect_drift(rows, names, is_recent, is_holdout).write.parquet(f"{tmp_path}/scored")
+    report = drift_report(spark.read.parquet(f"{tmp_path}/scored"))
+    assert sorted(report["drifted_features"]) == sorted(names) and report["drift_score"] > 0.95
 
 
 def test_author_clusters_are_tight_and_stable(spark, tables, db):
