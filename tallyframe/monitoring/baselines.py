@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, finite, named, require_columns, stacked
 from tallyframe.functions.moments import moments_of, sample_stddev
 from tallyframe.operators.joins import Lookup, byte_size
+from tallyframe.operators.merging import merge_by
 from tallyframe.storage import Tally, materialize, new_folder
 
+# The share of a group that is stored value by value, at either end.
+_TAIL_SHARE = 0.125
+
 
 def clipped_moments(
     rows: DataFrame,
@@ -28,37 +32,73 @@ def clipped_moments(
     kept. ``n_finite`` counts the values at the start, ``n_kept`` those at the end, and ``rounds``
     the passes that dropped any.
 
-    What a group keeps is always an interval, so one row of statistics stands for it and values are
-    never stored or shuffled. That row also shows whether another pass would drop anything, so a
-    settled group takes no part in further scans.
+    Clipping only ever cuts the ends of a group. So the values well inside are reduced to a single
+    summary, and the passes work on that and on the stored tails. The source is read twice for this,
+    and again only if a bound moves into the summary.
     """
     require_columns(rows, [*by, *columns])
     group = [*by, "column_name"]
     numbers = {name: finite(column(name)) for name in columns}
     values = rows.select(*by, stacked(numbers, "column_name", "value"))
-    value, mean, reach = F.col("value"), F.col("mean"), sigmas * F.col("stddev")
-    farthest = F.greatest(F.col("max_value") - mean, mean - F.col("min_value"))
-    has_outliers = F.coalesce(farthest > reach, F.lit(False))
-    is_kept = value.between(F.col("min_value"), F.col("max_value")) & (F.abs(value - mean) <= reach)
+    source, folder = Lookup(values, group), new_folder(rows.sparkSession, "clipping")
+
+    def is_kept(name: str) -> Column:
+        is_near = F.abs(F.col(name) - F.col("centre")) <= F.col("reach")
+        return F.col(name).between(F.col("low"), F.col("high")) & is_near
+
+    limits = {
+        "low": F.col("min_value"),
+        "high": F.col("max_value"),
+        "centre": F.col("mean"),
+        "reach": sigmas * F.col("stddev"),
+        "n_at_start": F.col("n_at_start"),
+    }
+    farthest = F.expr("greatest(max_value - mean, mean - min_value)")
+    has_outliers = F.coalesce(farthest > limits["reach"], F.lit(False))
+
+    def store(state: DataFrame, name: str) -> tuple[DataFrame, Tally]:
+        state = state.withColumn("stddev", F.expr(sample_stddev("m2", "n_finite")))
+        counts = {"unsettled": F.count_if(has_outliers), "cut_cores": F.count_if("has_cut_core")}
+        tally = Tally(bytes=byte_size(state), **counts)
+        return materialize(tally.watch(state), f"{folder}/{name}"), tally
 
-    lookup, folder = Lookup(values, group), new_folder(rows.sparkSession, "clipping")
-    state, settled = _describe(values, group).withColumn("n_finite", F.col("n_kept")), []
+    state, tally = store(_describe(values, group).withColumn("n_at_start", F.col("n_finite")), "all")
+    settled, parts = [], None
     for done in range(max_passes + 1):
-        tally = Tally(unsettled=F.count_if(has_outliers), bytes=byte_size(state))
-        state = materialize(tally.watch(state), f"{folder}/{done}")
         is_final = ~has_outliers | F.lit(done == max_passes)
-        settled.append(state.where(is_final).withColumn("rounds", F.lit(done)))
+        settled.append(state.where(is_final).select(*group, *_results(done)))
         if done == max_passes or not tally["unsettled"]:
             break
-        kept = lookup.join(state.where(has_outliers), tally["bytes"]).where(is_kept)
-        state = _describe(kept, [*group, "n_finite"])
-    return reduce(DataFrame.unionByName, settled).select(
-        *group, "n_finite", "rounds", "n_kept", "min_value", "max_value", "mean", "stddev"
-    )
+        unsettled, size = state.where(has_outliers).withColumns(limits), tally["bytes"]
+        if parts is None:
+            spans = unsettled.select(*group, "low", "high", "core_low", "core_high")
+            split = _core_and_tails(source.join(spans, size), group)
+            parts = Lookup(materialize(split, f"{folder}/parts-{done}"), group)
+        bounds, keys = unsettled.select(*group, *limits), [*group, "n_at_start"]
+        is_whole = is_kept("min_value") & is_kept("max_value")
+        left = parts.join(bounds, size).where(is_whole | F.expr("min_value < max_value"))
+        merged = merge_by(left.withColumn("has_cut_core", ~is_whole), keys, has_cut_core=F.max)
+        state, tally = store(merged, f"merged-{done}")
+        if tally["cut_cores"]:
+            kept, parts = source.join(bounds, size).where(is_kept("value")), None
+            state, tally = store(_describe(kept, keys), f"reread-{done}")
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _describe(values: DataFrame, keys: list[str]) -> DataFrame:
-    moments = moments_of("value")
-    count, m2 = moments.pop("n_finite"), moments.pop("m2")
-    statistics = {"n_kept": count, **moments, "stddev": sample_stddev(m2, count)}
-    return values.groupBy(*keys).agg(*named(statistics))
+    """The moments of each group, and the range of its core."""
+    core = f"approx_percentile(value, array({_TAIL_SHARE}, {1 - _TAIL_SHARE}), 200)"
+    statistics = {**moments_of("value"), "core_low": f"{core}[0]", "core_high": f"{core}[1]"}
+    return values.groupBy(*keys).agg(*named(statistics), F.lit(False).alias("has_cut_core"))
+
+
+def _core_and_tails(values: DataFrame, group: list[str]) -> DataFrame:
+    """Of the values still kept, a summary of the core and one of each distinct value outside it."""
+    tail = F.expr("IF(value BETWEEN core_low AND core_high, NULL, value) AS tail")
+    kept = values.where("value BETWEEN low AND high")
+    return kept.groupBy(*group, tail).agg(*named(moments_of("value"))).drop("tail")
+
+
+def _results(passes: int) -> list[Column]:
+    counts = {"n_finite": "n_at_start", "rounds": str(passes), "n_kept": "n_finite"}
+    return [*named(counts), *map(F.col, ("min_value", "max_value", "mean", "stddev"))]

@@ -6,14 +6,15 @@ A request is a row with a ``request_id``, a ``submitted_at`` and the text option
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import date, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import constant, text_map
-from tallyframe.functions.event_time import event_time, parse_date
+from tallyframe.functions.event_time import event_time, parse_date, time_within
 from tallyframe.operators.segments import UNSEGMENTED
 from tallyframe.plans.options import DEFAULTS, INPUT_MODES, OFFSET_PATTERN, REQUIRED_OPTIONS
 from tallyframe.sources.selectors import zone_names
@@ -82,24 +83,44 @@ def count_target_rows(
     """Add ``row_count``, the rows that each resolved request would read.
 
     ``date_columns`` maps the known tables to their date column; other requests get null. Each
-    table is counted by day once, however many requests name it.
+    table is read once, however many requests name it, and only on the days that they ask for.
     """
+    is_known = text_map(date_columns)[F.col("_table")] == F.col("date_column")
+    resolved = resolved.withColumn("_table", F.substring_index("offset_table", ".", -1))
+    # Distinct days are bounded by the calendar. No row lies outside it.
+    wanted = resolved.where(is_known).where("target_day BETWEEN '0001-01-01' AND '9999-12-30'")
+    asked = dict(wanted.groupBy("_table").agg(F.collect_set("target_day")).collect())
 
     def daily_counts(table: str, date_column: str) -> DataFrame:
         rows = warehouse.table(table)
+        spans = [time_within(rows, date_column, *span) for span in _spans(asked.get(table, ()))]
+        rows = rows.where(_any_of(spans))
         day = event_time(rows, date_column).cast("date").alias("target_day")
         return rows.groupBy(day).count().withColumn("_table", F.lit(table))
 
     counts = reduce(DataFrame.unionByName, (daily_counts(*pair) for pair in date_columns.items()))
-    is_known = text_map(date_columns)[F.col("_table")] == F.col("date_column")
     return (
-        resolved.withColumn("_table", F.substring_index("offset_table", ".", -1))
-        .join(counts, ["_table", "target_day"], "left")
+        resolved.join(counts, ["_table", "target_day"], "left")
         .withColumn("row_count", F.when(is_known, F.coalesce("count", F.lit(0))))
         .drop("_table", "count")
     )
 
 
+def _spans(days: Iterable[date]) -> Iterator[tuple[datetime, datetime]]:
+    """The half-open spans of time that runs of consecutive ``days`` cover."""
+    starts = {datetime.combine(day, time()) for day in days}
+    ends = {start + timedelta(days=1) for start in starts}
+    return zip(sorted(starts - ends), sorted(ends - starts))
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction, as a balanced tree so that thousands of them nest only a few deep."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])
+
+
 def _matches(option: str, pattern: str) -> Column:
     return F.coalesce(F.col(option).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
 

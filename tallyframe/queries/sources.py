@@ -12,24 +12,18 @@ from tallyframe.queries.sql_parts import TABLE_COLUMNS, profile_sql
 from tallyframe.sources.selectors import DaySource, SqlSource, TableSource, read_days
 from tallyframe.sources.warehouse import FolderWarehouse
 
-# Posts are reduced to one row per id before the join, so no comment is repeated. The salt spreads
-# the replies to one post over many tasks, and a post is copied only for the salts that ask for it.
+# Posts are reduced to one row per id before the join, so no comment is repeated. The null-safe
+# comparison gives them a shuffle of their own, and only then can Spark split a much-answered post.
 _REPLIES_WITH_PARENTS = """
-WITH replies AS (
-    SELECT parent, time_ts, ranking, pmod(xxhash64(id, loaded_at), 1024) AS salt FROM forum_comments
-),
-parents AS (
-    SELECT id, min(kind) AS kind, max(score) AS score, min(posted_at) AS posted_at
+WITH parents AS (
+    SELECT id AS post_id, min(kind) AS kind, max(score) AS score, min(posted_at) AS posted_at
     FROM forum_posts
+    WHERE id IS NOT NULL
     GROUP BY id
-),
-wanted AS (
-    SELECT parents.*, salt
-    FROM (SELECT DISTINCT parent, salt FROM replies) JOIN parents ON parent = id
 )
 SELECT time_ts, ranking, kind AS parent_kind, score AS parent_score,
        CAST(time_ts - posted_at AS DECIMAL(18, 6)) AS reply_seconds
-FROM replies LEFT JOIN wanted ON parent = id AND replies.salt = wanted.salt
+FROM forum_comments LEFT JOIN parents ON parent <=> post_id
 """
 
 _LEDGER_OUTPUTS = """

@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe import FolderWarehouse, ProfileJob, TableSource, merge, profile
+from tallyframe.monitoring.baselines import clipped_moments
 from tallyframe.operators import joins
 from tallyframe.plans.job import checked_rows
-from tallyframe.queries import drift, metrics, periods, segments, sources
+from tallyframe.queries import drift, metrics, periods, requests, segments, sources
 from tallyframe.session import settings
 from tallyframe.storage import SHARED_FOLDER_SETTING, exists, new_folder, temporary_folder
-from tests.helpers import final_plan
+from tests.helpers import clip, close, final_plan
 
 
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.1"])
@@ -59,6 +60,33 @@ def test_contrasts_use_stored_profiles_on_both_sides_of_their_join(spark, data_r
     assert files and not any("model_inferences" in name for name in files)
 
 
+def test_offset_requests_read_only_their_days(spark, data_root):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(requests.offset_request_targets(spark, f"{data_root}/sf0.001"))
+    for time in requests.SCHEDULED_TABLES.values():
+        assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({time},.*LessThan\({time},", plan)
+
+
+def test_replies_are_read_once_and_joined_once(spark, data_root):
+    plan = final_plan(sources.reply_profiles(spark, f"{data_root}/sf0.001"))
+    assert (plan.count("FileScan"), plan.count("Join ")) == (2, 1)
+
+
+@pytest.mark.parametrize(("value", "scans"), [("ln(1 - share)", {2}), ("pow(1e9, share)", {4, 6, 8})])
+def test_clipping_rereads_its_source_only_if_a_bound_reaches_the_core(spark, value, scans):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        reads.add(1)
+        return batches
+
+    rows = spark.range(5000, numPartitions=1).selectExpr("id / 5000 AS share", f"{value} AS x")
+    line = clipped_moments(rows.mapInArrow(counted, rows.schema), [], ["x"]).first()
+    kept, passes = clip([row.x for row in rows.collect()])
+    assert (line.rounds, line.n_kept, line.stddev) == (passes, len(kept), close(kept.std(ddof=1)))
+    assert passes > 5 and reads.value in scans
+
+
 def test_unselected_metrics_and_columns_are_not_computed(spark, data_root):
     plan = final_plan(metrics.integer_ranges(spark, f"{data_root}/sf0.001"))
     assert "ObjectHashAggregate" not in plan and "var_pop" not in plan and "income" not in plan
