@@ -23,7 +23,6 @@ _PIECE = pa.struct(
     {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 _SPACING_PROBE = " It's  two\twords,\n\nthen 12 3 . more "
-_SLICE_BYTES = 8 * 2**20
 
 
 @lru_cache(maxsize=1)
@@ -74,6 +73,6 @@ def split_into_pieces(
     if max_tokens < 1:
         raise ValueError("a piece needs room for at least one token")
     cut = partial(_pieces, Path(tokenizer_path).read_text("utf-8"), max_tokens, end_id)
-    pieces = map_texts(cut, pa.list_(_PIECE), text_of(text_column), slice_bytes=_SLICE_BYTES)
+    pieces = map_texts(cut, pa.list_(_PIECE), text_of(text_column))
     listed = docs.withColumn(text_column, pieces)
     return with_fields(listed, F.explode(column(text_column))).drop(text_column)

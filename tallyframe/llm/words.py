@@ -63,7 +63,7 @@ class PlainWords:
 class WordCache:
     """Applies a costly function to the stretches between ASCII white space, once for each.
 
-    Beyond ``max_bytes`` it forgets the stretches that it met last, which tend to be the rarest.
+    It remembers the first ``max_bytes`` of them; those that turn up later tend to be rare.
     ``compute`` must accept the empty stretch that white space leaves at either end of a text.
     """
 
@@ -73,18 +73,23 @@ class WordCache:
         value_type: pa.DataType,
         max_bytes: int = 48 * 2**20,
     ):
-        self._compute, self._max_bytes = compute, max_bytes
-        self._words, self._values = pa.array([], pa.string()), pa.array([], value_type)
+        self._compute, self._room = compute, max_bytes
+        self._known = pa.schema({"word": pa.string(), "value": value_type}).empty_table()
 
     def lookup(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The values of all stretches of ``texts`` in order, and the offsets of the texts in them."""
-        split, known = pc.ascii_split_whitespace(texts), len(self._words)
-        coded = pa.concat_arrays([self._words, split.values]).dictionary_encode()
-        words, parts = coded.dictionary, [self._values]
-        for start in range(known, len(words), _WORDS_PER_CALL):
-            fresh = words.slice(start, _WORDS_PER_CALL).to_pylist()
-            parts.append(pa.array(self._compute(fresh), self._values.type))
-        values = pa.concat_arrays(parts)
-        room = len(words) * self._max_bytes // max(words.nbytes + values.nbytes, self._max_bytes)
-        self._words, self._values = words[:room], values[:room]
-        return values.take(coded.indices[known:]), split.offsets.to_numpy()
+        """The values of all stretches of ``texts`` in order, and where each text starts in them."""
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.values.dictionary_encode()
+        places = pc.index_in(self._known["word"], coded.dictionary)
+        known, found = self._known["value"].filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(coded.dictionary)), found)
+        parts = [known.combine_chunks()]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            words = coded.dictionary.take(missing[start : start + _WORDS_PER_CALL])
+            parts.append(pa.array(self._compute(words.to_pylist()), known.type))
+            if self._room > 0:
+                learned = pa.table([words, parts[-1]], schema=self._known.schema)
+                self._known = pa.concat_tables([self._known, learned])
+                self._room -= learned.nbytes
+        slots = pa.array(np.argsort(np.r_[found, missing]), pa.int32())
+        return pa.concat_arrays(parts).take(slots.take(coded.indices)), split.offsets.to_numpy()
