@@ -10,6 +10,7 @@ from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -109,6 +110,17 @@ def finite_values(values: Sequence) -> list[float]:
     return [float(value) for value in values if value is not None and math.isfinite(value)]
 
 
+def clip(values: Sequence[float]) -> tuple[np.ndarray, int]:
+    """What up to ten passes of three-sigma clipping keep, and how many of them dropped any."""
+    kept, passes = np.array(values), 0
+    while passes < 10 and len(kept) > 1:
+        near = np.abs(kept - kept.mean()) <= 3 * kept.std(ddof=1)
+        if near.all():
+            break
+        kept, passes = kept[near], passes + 1
+    return kept, passes
+
+
 def distinct_count(values: Sequence) -> int:
     return len({"nan" if value != value else value for value in values if value is not None})
 
