@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -61,6 +61,14 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Their disjunction, as a balanced tree so that thousands of them nest only a few deep."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return any_of(conditions[:half]) | any_of(conditions[half:])
+
+
 def stacked(values: Mapping[str, Column], name: str, value: str) -> Column:
     """One row per entry of ``values``, with its key in ``name`` and its value in ``value``."""
     pairs = (F.struct(F.lit(key).alias(name), item.alias(value)) for key, item in values.items())

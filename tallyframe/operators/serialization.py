@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,8 @@ _JSON_OPTIONS = {
     "timeZone": "UTC",
 }
 # A sketch of long texts can exceed the parser's default limit on one string.
-_PARSER_OPTIONS = {**_JSON_OPTIONS, "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+_PARSER_OPTIONS = {**_JSON_OPTIONS, "maxStringLen": str(2**31 - 1)}
+_DAMAGE = "_damage"
 
 
 def serialize(rows: DataFrame, keys: Sequence[str], *, routed_by: Sequence[str] = ()) -> DataFrame:
@@ -49,18 +50,12 @@ def deserialize(payloads: DataFrame, schema: T.StructType, keys: Sequence[str])
     Each row also gets ``profile_rows`` and ``payload_bytes``, the size of the profile it came from.
     """
     fields = [field for field in schema if field.name not in keys]
-    row_type = T.StructType(
-        [T.StructField(field.name, _encoded(field.dataType)) for field in fields]
-    )
-    document_type = T.StructType([schema[key] for key in keys]).add(
-        "columns", T.ArrayType(row_type)
-    )
     restored = {key: F.col("_document")[key] for key in keys}
     for field in fields:
         value = F.col("_row")[field.name]
         is_map = isinstance(field.dataType, T.MapType)
         restored[field.name] = F.map_from_entries(value) if is_map else value
-    document = F.from_json(F.col("payload").cast("string"), document_type, _PARSER_OPTIONS)
+    document = _parsed(schema, keys, "FAILFAST")
     return (
         payloads.select(
             document.alias("_document"), F.length("payload").cast("bigint").alias("payload_bytes")
@@ -74,6 +69,21 @@ def deserialize(payloads: DataFrame, schema: T.StructType, keys: Sequence[str])
     )
 
 
+def is_readable(schema: T.StructType, keys: Sequence[str]) -> Column:
+    """Whether ``deserialize`` can read a profile from column ``payload``."""
+    document = _parsed(schema, keys, "PERMISSIVE")
+    # Within a list, Spark can't cut the parse down to just the two fields that are asked for.
+    return F.exists(F.array(document), lambda x: x[_DAMAGE].isNull() & x["columns"].isNotNull())
+
+
+def _parsed(schema: T.StructType, keys: Sequence[str], mode: str) -> Column:
+    row = [T.StructField(x.name, _encoded(x.dataType)) for x in schema if x.name not in keys]
+    document = T.StructType([schema[key] for key in keys])
+    document.add("columns", T.ArrayType(T.StructType(row))).add(_DAMAGE, T.StringType())
+    options = {**_PARSER_OPTIONS, "mode": mode, "columnNameOfCorruptRecord": _DAMAGE}
+    return F.from_json(F.col("payload").cast("string"), document, options)
+
+
 def _encoded(data_type: T.DataType) -> T.DataType:
     """Maps can't be sorted, so they are stored as sorted lists of entries."""
     if not isinstance(data_type, T.MapType):

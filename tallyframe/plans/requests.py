@@ -6,14 +6,14 @@ A request is a row with a ``request_id``, a ``submitted_at`` and the text option
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date, datetime, time, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyframe.functions.columns import constant, text_map
+from tallyframe.functions.columns import any_of, constant, text_map
 from tallyframe.functions.event_time import event_time, parse_date, time_within
 from tallyframe.operators.segments import UNSEGMENTED
 from tallyframe.plans.options import DEFAULTS, INPUT_MODES, OFFSET_PATTERN, REQUIRED_OPTIONS
@@ -94,7 +94,7 @@ def count_target_rows(
     def daily_counts(table: str, date_column: str) -> DataFrame:
         rows = warehouse.table(table)
         spans = [time_within(rows, date_column, *span) for span in _spans(asked.get(table, ()))]
-        rows = rows.where(_any_of(spans))
+        rows = rows.where(any_of(spans))
         day = event_time(rows, date_column).cast("date").alias("target_day")
         return rows.groupBy(day).count().withColumn("_table", F.lit(table))
 
@@ -113,14 +113,6 @@ def _spans(days: Iterable[date]) -> Iterator[tuple[datetime, datetime]]:
     return zip(sorted(starts - ends), sorted(ends - starts))
 
 
-def _any_of(conditions: Sequence[Column]) -> Column:
-    """Their disjunction, as a balanced tree so that thousands of them nest only a few deep."""
-    if len(conditions) < 2:
-        return conditions[0] if conditions else F.lit(False)
-    half = len(conditions) // 2
-    return _any_of(conditions[:half]) | _any_of(conditions[half:])
-
-
 def _matches(option: str, pattern: str) -> Column:
     return F.coalesce(F.col(option).rlike(rf"\A(?:{pattern})\z"), F.lit(False))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,3 +146,19 @@ def resumed_backfill(spark: SparkSession, folder: str) -> DataFrame:
         next(interrupted)
     Backfill(*week).run()
     return full_report(table.read(**job.feed), "period", "column_name")
+
+
+def overlapping_comment_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """One dataset fed by a table, two queries and a single day in turn, read from both outputs."""
+    job, table = _prepare(spark, TableSource(COMMENTS), "time_ts", "model-1")
+    for source in (
+        job.source,
+        SqlSource(f"select * from {COMMENTS} where time_ts >= '2022-10-01' and ranking is not null"),
+        DaySource(COMMENTS, -1, today=date(2022, 11, 2)),
+        SqlSource("SELECT id, time_ts, ranking FROM FORUM_COMMENTS WHERE time_ts < '2022-08-01'"),
+    ):
+        run_job(FolderWarehouse(spark, folder), replace(job, source=source), table)
+    published = table.read(**job.feed).withColumn("stored_in", F.lit("table"))
+    filed = read_profile_files(spark, job.output_path).withColumn("stored_in", F.lit("files"))
+    report = full_report(published.unionByName(filed), "stored_in", "period", "column_name")
+    return report.drop("distinct_est", "top_item")

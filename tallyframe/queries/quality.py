@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,18 @@ from tallyframe.monitoring.null_rates import null_rate_changes
 from tallyframe.monitoring.roles import classify_columns
 from tallyframe.monitoring.rules import check_rules, watched_columns
 from tallyframe.monitoring.schema_changes import schema_changes
+from tallyframe.monitoring.suggestions import as_rules, suggest_limits
 from tallyframe.operators.partials import accepted_partials, daily_only
 from tallyframe.operators.profiling import profile
 from tallyframe.queries.reporting import MODEL, load
-from tallyframe.queries.sql_parts import DAILY_PARTIALS_SQL, TABLE_COLUMNS, profile_sql, union_sql
+from tallyframe.queries.sql_parts import (
+    DAILY_PARTIALS_SQL,
+    TABLE_COLUMNS,
+    profile_sql,
+    timed_cells_sql,
+    union_sql,
+)
+from tallyframe.storage import materialize, new_folder
 
 _COPIED_INTEGERS = ("id", "parent", "ranking")
 _COPIED_COLUMNS = (*_COPIED_INTEGERS, "author", "text", "deleted", "dead")
@@ -133,6 +143,53 @@ SELECT rule_id, period, observed,
 FROM {RULE_OBSERVATIONS_SQL}"""
 
 
+_WATCHABLE = "age amount income debt_ratio balance latency_ms score"
+
+
+def suggested_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits learned before October where owners have none, and how they fared since.
+
+    The proposals are also written to the shared folder, as a table in the form of the rules.
+    """
+    requests, rules = load(spark, folder, "model_inferences"), load(spark, folder, "column_rules")
+    daily = profile(requests, "event_time", "D", columns=_WATCHABLE.split(), by=MODEL)
+    output = new_folder(spark, "suggestions")
+    trials = materialize(suggest_limits(daily, rules, date(2022, 10, 1)), f"{output}/trials")
+    as_rules(trials, rules).write.parquet(f"{output}/column_rules")
+    return trials
+
+
+_WATCHABLE_CELLS_SQL = timed_cells_sql(
+    "model_inferences", "event_time", "D", _WATCHABLE, org_id="org_id", dataset_id="dataset_id"
+)
+SUGGESTED_RULES_SQL = f"""
+WITH days AS (
+    SELECT org_id, dataset_id, column_name, period, period >= '2022-10-01' AS in_trial,
+           unnest(['null_fraction', 'min', 'max', 'mean']) AS metric,
+           unnest([avg(is_null::INT), min(x), max(x), avg(x)]) AS v
+    FROM {_WATCHABLE_CELLS_SQL} GROUP BY org_id, dataset_id, column_name, period
+),
+bounds AS (
+    SELECT * EXCLUDE (sorted), len(sorted) AS d, sorted[(d + 3) // 4] AS q1,
+           sorted[(3 * d + 3) // 4] AS q3, q1 - 3 * (q3 - q1) AS low, q3 + 3 * (q3 - q1) AS high,
+           if(abs(low) <= 1e-9, 0, low) AS low_bound, if(abs(high) <= 1e-9, 0, high) AS high_bound
+    FROM (
+        SELECT org_id, dataset_id, column_name, metric, list(v ORDER BY v) AS sorted
+        FROM days WHERE v IS NOT NULL AND NOT in_trial GROUP BY ALL HAVING count(*) >= 14
+    ) ANTI JOIN column_rules USING (org_id, dataset_id, column_name, metric)
+)
+SELECT org_id, dataset_id, column_name, metric, d AS training_days, low_bound, high_bound,
+       count(v) FILTER (WHERE in_trial) AS checked_days,
+       count(*) FILTER (WHERE has_failed) AS failed_days,
+       min(period::DATE) FILTER (WHERE has_failed) AS first_failed_day
+FROM (
+    SELECT *, in_trial AND (low_bound - v > 1e-9 * greatest(1, abs(low_bound))
+                            OR v - high_bound > 1e-9 * greatest(1, abs(high_bound))) AS has_failed
+    FROM bounds JOIN days USING (org_id, dataset_id, column_name, metric)
+)
+GROUP BY ALL"""
+
+
 def comment_copy_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The days and columns in which the loaded copy of the comments disagrees with its source."""
 

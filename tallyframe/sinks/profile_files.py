@@ -7,19 +7,25 @@ whichever runs made it, and nothing else below the path is touched.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.serialization import deserialize, serialize
-from tallyframe.sinks.folders import replacing_writer
-from tallyframe.sinks.profile_table import PERIOD_KEY, PROFILE_KEY, as_published, published_schema
+from tallyframe.sinks.folders import folder_name, replacing_writer
+from tallyframe.sinks.profile_table import (
+    FEED,
+    PERIOD_KEY,
+    PROFILE_KEY,
+    as_published,
+    published_schema,
+)
 from tallyframe.storage import Tally, exists
 
 # Only Spark's CSV writer lets the caller choose the file extension. With quoting off and a
 # separator that JSON always escapes, it writes each payload verbatim.
-ONE_PAYLOAD_PER_FILE = {
+_ONE_PAYLOAD_PER_FILE = {
     "extension": "bin",
     "maxRecordsPerFile": "1",
     "compression": "none",
@@ -33,7 +39,7 @@ _NO_SIDE_FILES = {
 }
 
 
-def period_folders(lines: DataFrame, within: Sequence[str] = ()) -> DataFrameWriter:
+def _period_folders(lines: DataFrame, within: Sequence[str] = ()) -> DataFrameWriter:
     """A writer that swaps the folders of the feeds and periods that ``lines`` have."""
     label = F.translate(F.col("period").cast("string"), " :", "T-")
     writer = replacing_writer(lines.withColumn("period", label), [*within, *PERIOD_KEY])
@@ -49,27 +55,42 @@ def write_profile_files(profiles: DataFrame, path: str, *, within: Sequence[str]
     folders, is_withdrawn = [*within, *PERIOD_KEY], F.col("column_name").isNull()
     # Opening files is the cost here, so the tasks aren't left to follow the number of bytes.
     tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = as_published(profiles).select(*within, *published_schema().names)
+    names = published_schema().names
+    is_published = set(names) <= set(profiles.columns)
+    rows = (profiles if is_published else as_published(profiles)).select(*within, *names)
     payloads = serialize(rows.repartition(tasks, *PROFILE_KEY), PROFILE_KEY, routed_by=within)
     tally = Tally(files=F.count("segment_values"), groups=F.count("*"))
     filled = tally.watch(payloads).where(F.col("segment_values").isNotNull())
     lines = filled.select(*folders, F.col("payload").cast("string"))
-    period_folders(lines, within).options(**ONE_PAYLOAD_PER_FILE).csv(path)
+    _period_folders(lines, within).options(**_ONE_PAYLOAD_PER_FILE).csv(path)
     if tally["groups"] > tally["files"]:
         emptied = profiles.groupBy(*folders).agg(F.every(is_withdrawn).alias("is_empty"))
         notes = emptied.where("is_empty").select(*folders, F.lit("no profiles"))
-        period_folders(notes, within).text(path)
+        _period_folders(notes, within).text(path)
     return tally["files"]
 
 
-def file_reader(spark: SparkSession) -> DataFrameReader:
+def _file_reader(spark: SparkSession) -> DataFrameReader:
     """A reader of the ``.bin`` files at any depth below a path."""
     return spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.bin")
 
 
+def list_profile_files(spark: SparkSession, path: str, feed: Mapping[str, str]) -> DataFrame:
+    """Each ``file`` of a feed with its bytes as ``payload``, and the period that its folder names."""
+    folder = "/".join([path, *(f"{name}={folder_name(feed[name])}" for name in FEED)])
+    files = _file_reader(spark).load([folder] if exists(spark, folder) else [], "binaryFile")
+    label = F.regexp_replace("path", r".*/period=([^/]*T\d\d)-(\d\d)-([^/]*)/[^/]*", "$1:$2:$3")
+    return files.select(
+        *(F.lit(feed[name]).alias(name) for name in FEED),
+        label.cast("timestamp_ntz").alias("period"),
+        F.col("path").alias("file"),
+        F.col("content").alias("payload"),
+    )
+
+
 def read_profile_files(spark: SparkSession, path: str) -> DataFrame:
     """The profiles in all ``.bin`` files below ``path``, from the files' contents alone."""
-    lines = file_reader(spark).text([path] if exists(spark, path) else [])
+    lines = _file_reader(spark).text([path] if exists(spark, path) else [])
     payloads = lines.select(F.col("value").cast("binary").alias("payload"))
     schema = published_schema()
     return deserialize(payloads, schema, PROFILE_KEY).select(*schema.names)

@@ -31,6 +31,7 @@ from tallyframe.plans.job import JobOutcome
 from tallyframe.plans.json_export import ExportOutcome, JsonExportJob
 from tallyframe.plans.many_tables import publish_tables
 from tallyframe.plans.options import job_from_options
+from tallyframe.plans.repair import quarantine_table, repair_outputs
 from tests.helpers import assert_same_rows, at, frame, records, values_by
 
 OPTIONS = {"date_column": "ts", "org_id": "org", "dataset_id": "posts", "output_path": "out"}
@@ -150,6 +151,35 @@ def test_overlapping_runs_leave_the_same_profiles_in_both_outputs(spark, warehou
         assert_same_rows(records(read_profile_files(spark, job.output_path)), records(published))
 
 
+def test_a_repair_restores_each_output_from_the_other(spark, posts, warehouse, job, table, out):
+    def files():
+        return {path: path.read_bytes() for path in (out / "files").rglob("*.bin")}
+
+    def repair():
+        actions = repair_outputs(later, job, table, f"{out}/quarantine")
+        return values_by(actions.withColumn("day", F.day("period")), "repair_action", "day")
+
+    run_job(warehouse, job, table)
+    published, written = records(table.read()), files()
+    table.rewrite(lambda rows: rows.where("day(period) NOT IN (1, 7)"))
+    cut = {path: data[:99] for path, data in written.items() if path.match("*-0[67]T*/*")}
+    for path, data in cut.items():
+        path.write_bytes(data)
+    # The source has since lost all rows but those of the day that has no copy left.
+    posts.where("id = 8").write.parquet(f"{out}/later/posts.parquet")
+    later = FolderWarehouse(spark, f"{out}/later")
+
+    assert repair() == {31: "intact", 1: "republished", 6: "rewritten", 7: "reprofiled"}
+    assert_same_rows(records(table.read()), published)
+    assert sorted(files().values()) == sorted(written.values())
+    assert written.keys() - files().keys() == cut.keys()
+    set_aside = quarantine_table(spark, f"{out}/quarantine").read().collect()
+    assert sorted(row.payload for row in set_aside) == sorted(cut.values())
+    assert {row.reason for row in set_aside} == {"cut_off"}
+    everything = set(out.rglob("*"))
+    assert set(repair().values()) == {"intact"} and set(out.rglob("*")) == everything
+
+
 def test_a_refused_job_writes_nothing(warehouse, job, table, out):
     with pytest.raises(NullSegments, match="'kind'"):
         run_job(warehouse, replace(job, segments="kind, dead"), table)
