@@ -75,7 +75,8 @@ def _visits(placed: DataFrame, max_distance: int) -> DataFrame:
     table = F.broadcast(placed.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
     code, codes = F.col("code"), F.array_distinct(F.array(F.lit(_SHORT), F.col("length")))
     keyed = placed.withColumn("code", F.explode(codes))
-    routes = keyed.withColumn("syndrome", _syndrome(_covered(code))).join(table, ["code", "syndrome"])
+    keyed = keyed.withColumn("syndrome", _syndrome(_covered(code)))
+    routes = keyed.join(table, ["code", "syndrome"])
     return routes.withColumn("flip", F.explode("flips")).select(
         _covered(code).bitwiseXOR(F.col("flip")).alias("anchor"),
         F.col("fingerprint").alias("visitor"),

@@ -24,7 +24,7 @@ def map_texts(
     *others: Column,
     slice_bytes: int = SLICE_BYTES,
 ) -> Column:
-    """The column that ``compute`` makes from arrays of ``text``, which has no nulls, and ``others``.
+    """The column that ``compute`` makes of arrays of ``text``, without nulls, and ``others``.
 
     A slice holds whole texts: less than ``slice_bytes`` of them besides its first one.
     """
@@ -43,7 +43,9 @@ def map_texts(
     return function(F.struct(*(each.alias(f"c{at}") for at, each in enumerate((text, *others)))))
 
 
-def map_each_text(compute: Callable[[str], object], result_type: pa.DataType, text: Column) -> Column:
+def map_each_text(
+    compute: Callable[[str], object], result_type: pa.DataType, text: Column
+) -> Column:
     """``map_texts`` for a function of one text."""
 
     def over_slice(texts: pa.Array) -> pa.Array:

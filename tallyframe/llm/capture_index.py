@@ -25,7 +25,7 @@ from tallyframe.storage import Tally, materialize, temporary_folder
 INDEX_ORDER = ("index_part", "index_position")
 
 _KEY = ("url_key", "captured_at", "page_id")
-# Spark's serial numbers hold the task's number above this many bits for the row's place in the task.
+# Spark's serial numbers hold the task's number above this many bits for the row's place in it.
 _PLACE_BITS = 33
 _URL = r"(?s)^(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#]*@)?(?:www\d*\.)?([^/?#]*?)(?::80|:443|(:\d+))?"
 _URL += r"(?:/([^?#]*?)/?)?(?:\?([^#]*))?(?:#.*)?\z"
@@ -91,10 +91,10 @@ def build_capture_index(
 ) -> DataFrame:
     """Write ``records`` to a new table at ``path``, ordered by ``url_key``, time and page id.
 
-    ``records`` have the columns of ``read_warc``; leave the payloads out. The table adds ``url_key``
-    and the two columns of ``INDEX_ORDER``, which give each capture's place in the whole order. Its
-    files are in that order too, so the history of a URL is contiguous and found from their
-    statistics. A task holds about ``captures_per_range`` captures at most.
+    ``records`` have the columns of ``read_warc``; leave the payloads out. The table adds
+    ``url_key`` and the two columns of ``INDEX_ORDER``, which give each capture's place in the whole
+    order. Its files are in that order too, so the history of a URL is contiguous and found from
+    their statistics. A task holds about ``captures_per_range`` captures at most.
 
     A null URL is the empty one, and null times and ids come first. Ties and repeated rows are all
     kept, in the order of their runs. No records give an empty table.
@@ -104,7 +104,7 @@ def build_capture_index(
     # Until the merge, a capture's position names its run and its place in that run.
     in_runs = keyed.sortWithinPartitions(*_KEY)
     in_runs = in_runs.withColumn("index_position", F.monotonically_increasing_id())
-    schema = keyed.withColumns({"index_part": F.lit(0), "index_position": F.lit(0).cast("long")}).schema
+    schema = keyed.schema.toNullable().add("index_part", "integer").add("index_position", "long")
     tally = Tally(captures=F.count("*"))
     expose_package(spark)
     with temporary_folder(spark, "runs") as scratch:
@@ -113,7 +113,7 @@ def build_capture_index(
         count = max(needed, spark.sparkContext.defaultParallelism)
         ranges = runs.repartitionByRange(count, *_KEY, "index_position")
         slices = ranges.sortWithinPartitions("index_position")
-        return materialize(slices.mapInArrow(_merge_range, schema.toNullable()), path)
+        return materialize(slices.mapInArrow(_merge_range, schema), path)
 
 
 def capture_history(index: DataFrame, url: str) -> DataFrame:

@@ -18,7 +18,7 @@ def text_of(name: str) -> Column:
 def with_fields(
     rows: DataFrame, record: Column, derive: Callable[[Column], dict[str, Column]] | None = None
 ) -> DataFrame:
-    """``rows`` with the fields of the struct ``record``, or the columns that ``derive`` makes of it.
+    """``rows`` with the fields of the struct ``record``, or what ``derive`` makes of it.
 
     ``record`` is evaluated once per row, under a name that no column has.
     """

@@ -26,7 +26,7 @@ _SCRAMBLE = 0x2545F4914F6CDD1D
 
 
 def _stars(links: pa.Table) -> pa.RecordBatch:
-    """Every node of ``links`` with the root of its component among them, and the root's priority."""
+    """Every node of ``links`` with the root of its component there, and the root's priority."""
     ends = np.concatenate([side.to_numpy() for side in links.columns])
     priorities, firsts, numbers = np.unique(ends * _SCRAMBLE, True, True)
     nodes, pairs, roots = ends[firsts], numbers.reshape(2, -1), np.arange(len(firsts))

@@ -2,12 +2,13 @@
 
 A credential has up to three roles: an identifier, a secret and an endpoint. Some parts are telling
 on their own. Others, such as a user name, a URL or a short password, are weak: they are reported
-only beside a complementary part. A secret complements an identifier or an endpoint, and the reverse.
+only beside a complementary part. A secret complements an identifier or an endpoint, and the
+reverse.
 
-Parts are linked by an interval join. Each part's span is widened by a reach and clipped to its scope,
-which is its paragraph or configuration section, and is joined with the complementary parts that
-meet this interval. No scope leaves its document, so the join runs on each row's sorted arrays, by
-binary search: nothing is shuffled, and no pairs are formed beyond the reach.
+Parts are linked by an interval join. Each part's span is widened by a reach and clipped to its
+scope, which is its paragraph or configuration section, and is joined with the complementary parts
+that meet this interval. No scope leaves its document, so the join runs on each row's sorted arrays,
+by binary search: nothing is shuffled, and no pairs are formed beyond the reach.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ _SCOPE_BREAK = r"\n[\x20\t\r]*\n|\n(?=\[[^\[\]\n]+\]\r?\n)"
 
 @dataclass(frozen=True)
 class Kind:
-    """Parts of this kind are group 1, which ends each match of ``pattern``, if it fits ``check``."""
+    """A part is group 1, which ends each match of ``pattern``, if it fits ``check``."""
 
     name: str
     role: str
@@ -104,7 +105,7 @@ def _parts(text: Column, *roles: str) -> Column:
 
 
 def _interval(part: Column, breaks: Column, reach: int) -> Column:
-    """The closed range in which a partner must end or start: within reach, and in the same scope."""
+    """The closed range in which a partner must end or start: in reach, and in the same scope."""
     return let(
         count_leading(breaks, lambda place: place <= part["start"]),
         lambda scope: F.struct(
@@ -172,12 +173,12 @@ def credential_spans(text: Column, reach: int = REACH) -> Column:
 
 
 def find_credentials(docs: DataFrame, text_column: str = "text", reach: int = REACH) -> DataFrame:
-    """Add ``credentials``: the ``kind``, ``role``, ``start``, ``end`` and ``partners`` of each part.
+    """Add ``credentials``: the ``kind``, ``role``, ``start``, ``end`` and ``partners`` of parts.
 
     Places are in code points, with the end exclusive. ``partners`` holds the starts of the
-    complementary parts in the same scope that are at most ``reach`` code points away. Null and empty
-    texts have no parts. Texts of any length are scanned whole, and each row on its own, so repeated
-    rows get equal results.
+    complementary parts in the same scope that are at most ``reach`` code points away. Null and
+    empty texts have no parts. Texts of any length are scanned whole, and each row on its own, so
+    repeated rows get equal results.
     """
     return docs.withColumn("credentials", credential_spans(text_of(text_column), reach))
 
@@ -185,7 +186,7 @@ def find_credentials(docs: DataFrame, text_column: str = "text", reach: int = RE
 def redact_credentials(
     docs: DataFrame, text_column: str = "text", reach: int = REACH, mask: str = "[REDACTED]"
 ) -> DataFrame:
-    """Put ``mask`` in the place of all that ``find_credentials`` reports, once for overlapping parts.
+    """Put ``mask`` for all that ``find_credentials`` reports, once for overlapping parts.
 
     No row goes, and texts without credentials, null ones too, stay as they are.
     """

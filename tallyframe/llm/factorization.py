@@ -20,7 +20,7 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Log odds are ``bias + Σ weights[i] x[i] + Σ (factors[i] · factors[j]) x[i] x[j]`` for i < j."""
+    """Log odds are ``bias + Σ weights[i] x[i] + Σ (factors[i] · factors[j]) x[i] x[j]``, i < j."""
 
     bias: float
     weights: np.ndarray

@@ -1,8 +1,8 @@
 """License scanning that finds short notices despite typos and scanning errors.
 
-A notice that may have k edits is split into k + 1 seeds. By the pigeonhole principle, any occurrence
-holds one of them unchanged. One Aho-Corasick pass finds the seeds of all notices, and only the few
-characters around each seed go to the ``regex`` library's bounded-error matching.
+A notice that may have k edits is split into k + 1 seeds. By the pigeonhole principle, any
+occurrence holds one of them unchanged. One Aho-Corasick pass finds the seeds of all notices, and
+only the few characters around each seed go to the ``regex`` library's bounded-error matching.
 
 Texts and notices are compared as their plain words, in lower case and parted by single spaces, so
 that case, punctuation and line breaks cost no edits.
@@ -132,7 +132,8 @@ class _Scanner:
             if key in self._names:
                 names.append((last + 2 - len(key), self._names[key]))
             candidates.update((notice, last + 1 - end) for notice, end in self._seeds.get(key, ()))
-        matches = _best_apart({notice.verify(plain, start) for notice, start in candidates} - {None})
+        verified = {notice.verify(plain, start) for notice, start in candidates}
+        matches = _best_apart(verified - {None})
         count = words.count(" ") + bool(words)
         return (count, *_report(text, names, matches)) if names or matches else (count, [], [], 0.0)
 

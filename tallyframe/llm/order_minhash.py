@@ -1,13 +1,13 @@
 """Order MinHash fingerprints, in built-in functions only (Marçais et al. 2019).
 
 Plain MinHash sees a text as a set. Order MinHash also sees how often and in which order its k-mers
-occur, so that likeness falls with the edit distance. Each k-mer is numbered by its occurrence. Under
-a random order the few smallest numbered k-mers are selected, put back in text order and hashed as a
-tuple. A signature has one such hash for each of many orders.
+occur, so that likeness falls with the edit distance. Each k-mer is numbered by its occurrence.
+Under a random order the few smallest numbered k-mers are selected, put back in text order and
+hashed as a tuple. A signature has one such hash for each of many orders.
 
-All orders come from one sort. The numbered k-mers are hashed onto a circle, and each order reads the
-circle from its own starting point. Every one of them is a uniformly random order; they are nearly
-independent once a text has more k-mers than the signature selects.
+All orders come from one sort. The numbered k-mers are hashed onto a circle, and each order reads
+the circle from its own starting point. Every one of them is a uniformly random order; they are
+nearly independent once a text has more k-mers than the signature selects.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ def _tuples(kmers: Column, circle: Column, orders: int, selected: int) -> Column
 
     def tuple_from(first: Column) -> Column:
         steps = indexes(F.least(F.lit(selected), size))
-        places = F.transform(steps, lambda step: circle[(first + step) % size].bitwiseAND(_POSITION))
+        places = F.transform(steps, lambda on: circle[(first + on) % size].bitwiseAND(_POSITION))
         return F.hash(F.transform(F.sort_array(places), lambda place: kmers[place]))
 
     origins = F.lit([order * 2**64 // orders - 2**63 for order in range(orders)])

@@ -1,8 +1,8 @@
 """Packing pieces of documents into as few training sequences as possible.
 
 The whole corpus is packed as one instance, with no loss at the edges of partitions. Only the
-histogram of lengths, which has at most one row per possible length, is fetched and planned. The plan
-says where the n-th piece of each length goes, and Spark numbers the pieces and looks that up.
+histogram of lengths, which has at most one row per possible length, is fetched and planned. The
+plan says where the n-th piece of each length goes, and Spark numbers the pieces and looks that up.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ def pack(pieces: DataFrame, capacity: int, length_column: str = "length") -> Dat
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of packed pieces: its ``ids`` end to end, and the pieces' ``offsets``."""
+    """One row per sequence of packed pieces: their ``ids`` end to end, and their ``offsets``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     gathered = placed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(pieces)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))

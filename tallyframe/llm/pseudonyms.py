@@ -91,7 +91,7 @@ def _permute_fields(values: Sequence, domains: Sequence[Sequence], permute: Perm
 
 
 def _permute_characters(value: str, permute: Permute, keep: int = 0) -> str:
-    """Digits for digits and letters for letters, but for the first ``keep``. Case and marks stay."""
+    """Digits for digits and letters for letters, after the first ``keep``. Case and marks stay."""
     places = [at for at, each in enumerate(value) if each in _ALPHABET_OF][keep:]
     old = [value[at].lower() for at in places]
     result = list(value)
@@ -157,7 +157,7 @@ def _iban_pattern() -> str:
     )
 
 
-# The shape of each kind of value, and what validates and replaces it. The first shape that fits wins.
+# The shape of each kind of value, and what validates and replaces it. The first that fits wins.
 _KINDS = {
     "email": (r"(?u:[\w.+-]){1,64}+@[A-Za-z\d-]{1,63}(?:\.[A-Za-z\d-]{1,63}){1,8}", _email),
     "iban": (_iban_pattern(), _iban),
@@ -201,10 +201,11 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace personal data in the texts by pseudonyms, and add ``n_pii`` and ``pii_spans``.
 
-    It covers payment cards (Luhn check), IBANs (mod 97), US social security numbers, IPv4 addresses,
-    real dates from 1900 to 2099, phone numbers and the mailboxes of e-mail addresses. A pseudonym is
-    valid itself and keeps the length and punctuation, so spans, in code points, hold before and
-    after. Spellings of one value share a pseudonym. ``restore`` with the same key undoes it all.
+    It covers payment cards (Luhn check), IBANs (mod 97), US social security numbers, IPv4
+    addresses, real dates from 1900 to 2099, phone numbers and the mailboxes of e-mail addresses. A
+    pseudonym is valid itself and keeps the length and punctuation, so spans, in code points, hold
+    before and after. Spellings of one value share a pseudonym. ``restore`` with the same key undoes
+    it all.
 
     Values that fail validation stay. Null and empty texts stay as they are, with no spans. Texts of
     any length are scanned whole, and each row on its own, so repeated rows get equal results.

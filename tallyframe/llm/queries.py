@@ -1,7 +1,7 @@
 """Ready-made reports of the corpus operators over a folder of tables, with the settings they use.
 
-The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``. Tokenizer files are read from
-the folder that the environment variable ``TOKENIZER_DIR`` names.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``pages``. Tokenizer files are read
+from the folder that the environment variable ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` goes among sequences of 4096 tokens, and a checksum of its ids."""
+    """Where each piece of ``docs`` goes in sequences of 4096 tokens, and a checksum of its ids."""
     tokenizer = _tokenizer_file("word_bpe_49k.json")
     pieces = split_into_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
     summed = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))

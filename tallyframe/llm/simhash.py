@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash (Charikar 2002).
 
 Documents with equal fingerprints are reduced to one row first, so a group of copies costs no more
-than a single document. Close fingerprints are linked at anchor points, and linked documents, however
-indirectly, form one group. Only ids and fingerprints are shuffled to find the groups.
+than a single document. Close fingerprints are linked at anchor points, and linked documents,
+however indirectly, form one group. Only ids and fingerprints are shuffled to find the groups.
 """
 
 from __future__ import annotations
@@ -79,8 +79,9 @@ def near_duplicate_groups(
     """One row per document: ``id``, ``text_hash``, ``fingerprint``, ``component_id``, ``is_first``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked. ``component_id`` is the
-    smallest id that links reach. ``is_first`` marks the document that has it; between equal ids, the
-    hash of the text decides. Null ids come last, so a group has a null id only if all its ids are.
+    smallest id that links reach. ``is_first`` marks the document that has it; between equal ids,
+    the hash of the text decides. Null ids come last, so a group has a null id only if all its ids
+    are.
 
     Null and blank texts have fingerprint zero and link like any other. Texts of any length are read
     whole. Repeated rows each give an equal row, no rows give none, and other columns are ignored.
@@ -108,7 +109,8 @@ def drop_near_duplicates(
 
     Of rows that repeat both its id and its text, any one stays. ``docs`` is read more than once.
     """
-    groups, keys = near_duplicate_groups(docs, id_column, text_column, **options), ["id", "text_hash"]
+    keys = ["id", "text_hash"]
+    groups = near_duplicate_groups(docs, id_column, text_column, **options)
     special = groups.groupBy(*keys, "is_first").count().where("NOT is_first OR count > 1")
     tally = Tally(bytes=byte_size(special), repeated=F.count_if("is_first"))
     special = materialize(tally.watch(special), new_folder(docs.sparkSession, "duplicates"))

@@ -101,7 +101,8 @@ class _Counter:
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(partial(_count_stretches, LongestMatchAutomaton(self._vocabulary)), _COUNTS)
+        automaton = LongestMatchAutomaton(self._vocabulary)
+        return WordCache(partial(_count_stretches, automaton), _COUNTS)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         counts, bounds = self._cache.lookup(texts)
@@ -118,7 +119,9 @@ def _count_stretches(automaton: LongestMatchAutomaton, stretches: list[str]) ->
     return counts
 
 
-def count_tokens(docs: DataFrame, vocabulary: Iterable[str], text_column: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary: Iterable[str], text_column: str = "text"
+) -> DataFrame:
     """Add ``n_words``, ``n_tokens`` and ``n_unknown`` under a word-piece ``vocabulary``.
 
     Words are parted by white space, and each punctuation mark is a word. Case is kept. A word that

@@ -63,12 +63,13 @@ def split_into_pieces(
 ) -> DataFrame:
     """One row per piece, with ``piece``, ``start``, ``length`` and ``ids`` in place of the text.
 
-    A document is its ids under the ``tokenizers`` file, without special tokens, and then ``end_id``.
-    Only one that is longer than ``max_tokens`` is cut, into full pieces and a last one. ``start``
-    counts the document's ids before the piece; ``ids`` are little-endian unsigned 32-bit numbers.
+    A document is its ids under the ``tokenizers`` file, without special tokens, and then
+    ``end_id``. Only one that is longer than ``max_tokens`` is cut, into full pieces and a last one.
+    ``start`` counts the document's ids before the piece; ``ids`` are little-endian unsigned 32-bit
+    numbers.
 
-    A null or empty text is just ``end_id``. Texts of any length are encoded whole, and each repeated
-    row gives its own pieces. The file is read here, so executors don't need it.
+    A null or empty text is just ``end_id``. Texts of any length are encoded whole, and each
+    repeated row gives its own pieces. The file is read here, so executors don't need it.
     """
     if max_tokens < 1:
         raise ValueError("a piece needs room for at least one token")

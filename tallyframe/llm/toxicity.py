@@ -156,7 +156,8 @@ def fit_toxicity(
     """Fit a model on the texts of ``docs`` that ``labels`` marks as toxic (1) or not (0).
 
     At most ``max_rows`` labelled rows are used, chosen by a hash of their id, and the model has at
-    most ``max_terms`` terms with ``rank`` factors each. Nothing but the text is an input of a score.
+    most ``max_terms`` terms with ``rank`` factors each. Nothing but the text is an input of a
+    score.
 
     Labels with a null id or value are ignored, and of conflicting labels the toxic one counts. Null
     text is empty, and repeated texts count once. If no term tells the labels apart, every text gets

@@ -98,12 +98,13 @@ def write_warc(
     min_revisit_bytes: int = 0,
     file_bytes: int = 256 * 2**20,
 ) -> DataFrame:
-    """Write one record per page to a new ``folder``, and return its ``file``, ``records``, ``bytes``.
+    """Write one record per page to a new ``folder``, and return the manifest of its files.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest integer
-    id is the response and the others revisit it. Ties go to the earliest time and then the first
-    URL, and null ids come last. Rows that are equal in all of these are one capture, written as often
-    as it occurs. A file is closed once it has ``file_bytes``; payloads of any length stay whole.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest
+    integer id is the response and the others revisit it. Ties go to the earliest time and then the
+    first URL, and null ids come last. Rows that are equal in all of these are one capture, written
+    as often as it occurs. A file is closed once it has ``file_bytes``; payloads of any length stay
+    whole.
 
     A null payload is empty, a null or empty URL is ``about:blank``, and a missing time is the start
     of 1970. Spaces and control characters in URLs are percent-encoded. Other columns are ignored,

@@ -36,7 +36,7 @@ class Capture(NamedTuple):
         return _NOT_IN_URIS.sub(lambda found: quote(found[0]), self.url)
 
     def record_id(self, digest: str) -> str:
-        """Derived from the capture, so that a revisit can name a record that another task writes."""
+        """Derived from the capture, so that a revisit can name another task's record."""
         name = f"{self.page_id} {self.date} {digest} {self.url}"
         return f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>"
 

@@ -17,7 +17,7 @@ BYSTANDERS = ("_", "id", "row", "count", "value", "rank", "size", "lane", "_task
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], *clashing: str) -> DataFrame:
-    """``texts`` and the ``ODD_TEXTS``, then a repeated row and one without an id, in two partitions."""
+    """``texts`` and the ``ODD_TEXTS``, then a repeated row and one without an id."""
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     return table_of(spark, [*rows, rows[-1], (None, "no id here")], *clashing).coalesce(2)
 
@@ -30,7 +30,7 @@ def table_of(spark: SparkSession, rows: Sequence[tuple], *clashing: str) -> Data
 
 
 def rows_beside(result: DataFrame, docs: DataFrame) -> list[dict]:
-    """The rows of ``result``, once they are seen to be those of ``docs`` with the bystanders intact."""
+    """The rows of ``result``, once seen to be those of ``docs`` with the bystanders intact."""
     rows = records(result)
     assert len(set(result.columns)) == len(result.columns)
     assert Counter(row["doc_id"] for row in rows) == Counter(row["doc_id"] for row in records(docs))

@@ -44,7 +44,8 @@ def brute_force(text, reach):
 
 def test_links_match_brute_force_on_shuffled_fragments_and_odd_rows(spark):
     draw = random.Random(1)
-    texts = [draw.choice([" ", " ", ""]).join(draw.choices(FRAGMENTS, k=n % 25)) for n in range(300)]
+    gaps = [" ", " ", ""]
+    texts = [draw.choice(gaps).join(draw.choices(FRAGMENTS, k=n % 25)) for n in range(300)]
     docs = documents(spark, [*texts, " ".join(draw.choices(FRAGMENTS, k=2000))], "credentials")
     kinds = set()
     for row in rows_beside(find_credentials(docs, reach=30), docs):
@@ -81,7 +82,11 @@ def test_a_long_text_full_of_parts_is_linked_whole(spark):
 
 def test_the_corpus_report_has_the_self_evident_secrets(spark, corpus, corpus_texts):
     assigned = r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)"
-    rules = [("assign", assigned, 12), ("access", "(AKIA[A-Z0-9]+)", 18), ("hex", "([0-9a-f]+)", 16)]
+    rules = [
+        ("assign", assigned, 12),
+        ("access", "(AKIA[A-Z0-9]+)", 18),
+        ("hex", "([0-9a-f]+)", 16),
+    ]
     report = credential_findings(spark, corpus)
     assert not re.search("Python|Exchange", final_plan(report))
     lines = keyed(report, "doc_id")

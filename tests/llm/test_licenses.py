@@ -66,7 +66,8 @@ def test_the_closest_notice_wins_and_its_span_is_in_the_original_text(spark):
 
 
 def test_names_on_odd_rows_and_at_the_end_of_a_long_text(spark):
-    texts = ["MIT license mit_LICENSE", "submit license, mit licenses", "é " * 300_000 + "mit license"]
+    texts = ["MIT license mit_LICENSE", "submit license, mit licenses"]
+    texts.append("é " * 300_000 + "mit license")
     docs = documents(spark, [*texts, "General\npublic 'License' Apache License"], "license_score")
     for row in rows_beside(scan_licenses(docs), docs):
         places = [tuple(place.values()) for place in row["license_names"]]
@@ -86,4 +87,5 @@ def test_the_corpus_report_matches_a_plain_search(spark, corpus, corpus_texts):
         extremes = (min(starts, default=None), max(starts, default=None))
         assert tuple(line[1:6]) == (count, len(places), *extremes, ",".join(labels))
         assert set(labels) <= set(line.labels.split(","))
-        assert ("cc-by-nc" in line.labels) >= ("Licensed under CC BY-NC 4.0" in corpus_texts[doc_id])
+        if "Licensed under CC BY-NC 4.0" in corpus_texts[doc_id]:
+            assert "cc-by-nc" in line.labels

@@ -29,7 +29,7 @@ def histogram(sizes):
 
 
 def bins_of(plan):
-    return [list(Counter(dict(contents)).elements()) for contents, bins in plan for _ in range(bins)]
+    return [[*Counter(dict(contents)).elements()] for contents, bins in plan for _ in range(bins)]
 
 
 @cache

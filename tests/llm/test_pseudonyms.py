@@ -67,7 +67,7 @@ def shape(text):
 def test_the_network_permutes_any_range(size):
     images = [feistel(KEY, "test", rank, size) for rank in range(size)]
     assert sorted(images) == list(range(size))
-    assert [feistel(KEY, "test", image, size, inverse=True) for image in images] == list(range(size))
+    assert [feistel(KEY, "test", image, size, inverse=True) for image in images] == [*range(size)]
 
 
 def test_pseudonyms_are_valid_values_of_the_same_shape(spark):

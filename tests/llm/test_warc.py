@@ -73,7 +73,8 @@ def test_only_committed_files_are_read_and_a_cut_one_fails(spark, tmp_path):
     # What an executor that was lost in mid-write leaves behind.
     (tmp_path / "archives/lost.warc.gz").write_bytes(first.read_bytes()[:40])
     assert len(files) == 3
-    assert [row.record_type for row in read_warc(spark, str(tmp_path)).collect()] == ["response"] * 3
+    kinds = [row.record_type for row in read_warc(spark, str(tmp_path)).collect()]
+    assert kinds == ["response"] * 3
     with pytest.raises(AnalysisException, match="already exists"):
         write_warc(pages, str(tmp_path))
     first.write_bytes(first.read_bytes()[:40])
