@@ -29,7 +29,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates or repeats: the smallest id, with nulls last."""
+    """Keep one row of each group of near duplicates or repeats: the smallest id, nulls last."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
