@@ -39,9 +39,9 @@ def pool(parts: Column, lowest: Column, highest: Column) -> Column:
 
     Each part has a positive ``weight``, a ``mean`` from ``lowest`` to ``highest``, and the
     ``residue`` that was lost when that mean was stored as a double. This is the corrected two-pass
-    method (Chan, Golub and LeVeque 1983): deviations are taken from a first estimate of the mean, so
-    that no two large numbers are ever subtracted, and their own mean then corrects that estimate.
-    Without parts the result is null.
+    method (Chan, Golub and LeVeque 1983): deviations are taken from a first estimate of the mean,
+    so that no two large numbers are ever subtracted, and their own mean then corrects that
+    estimate. Without parts the result is null.
     """
 
     def total(term: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:

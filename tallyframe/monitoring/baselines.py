@@ -62,7 +62,8 @@ def clipped_moments(
         tally = Tally(bytes=byte_size(state), **counts)
         return materialize(tally.watch(state), f"{folder}/{name}"), tally
 
-    state, tally = store(_describe(values, group).withColumn("n_at_start", F.col("n_finite")), "all")
+    whole = _describe(values, group).withColumn("n_at_start", F.col("n_finite"))
+    state, tally = store(whole, "whole")
     settled, parts = [], None
     for done in range(max_passes + 1):
         is_final = ~has_outliers | F.lit(done == max_passes)

@@ -49,7 +49,8 @@ def suggest_limits(
     return (
         histories.where(days >= min_days)
         .join(rules, list(WATCHED), "left_anti")
-        .withColumns({"low_bound": _denoised(first - reach), "high_bound": _denoised(third + reach)})
+        .withColumn("low_bound", _denoised(first - reach))
+        .withColumn("high_bound", _denoised(third + reach))
         .withColumn("failed", F.filter("trial", fails))
         .select(
             *WATCHED,

@@ -2,8 +2,8 @@
 
 A merge scans its input once and takes two steps. First the rows of a key are merged within each
 input partition, and then those results with each other. So a hot key reaches its last task as one
-row per partition, and no step holds more of its means than one partition has. The order and grouping
-of merges don't matter, and the result can be merged again.
+row per partition, and no step holds more of its means than one partition has. The order and
+grouping of merges don't matter, and the result can be merged again.
 """
 
 from __future__ import annotations
@@ -38,7 +38,9 @@ _SKETCH_MERGES = {
 }
 
 
-def merge_parts(profiles: DataFrame, aggregate: Callable[..., DataFrame], over: str = "") -> DataFrame:
+def merge_parts(
+    profiles: DataFrame, aggregate: Callable[..., DataFrame], over: str = ""
+) -> DataFrame:
     """Merge the statistics that ``profiles`` has, in groups or windows of bounded size.
 
     ``aggregate`` applies the given columns to ``profiles``: it is the ``agg`` of a grouping, or a
@@ -71,7 +73,7 @@ def merge_parts(profiles: DataFrame, aggregate: Callable[..., DataFrame], over:
 
 
 def merge_by(rows: DataFrame, keys: Sequence[str], **further: Callable[[str], Column]) -> DataFrame:
-    """One row of merged statistics per ``keys``; ``further`` gives the aggregates of other columns."""
+    """One row of merged statistics per ``keys``; ``further`` aggregates other columns."""
     others = [function(name).alias(name) for name, function in further.items()]
     merged = rows.withColumn("_partition", F.spark_partition_id())
     for grouping in ([*keys, "_partition"], keys):

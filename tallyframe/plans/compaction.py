@@ -65,7 +65,7 @@ class PartialStore:
         return _against_receipts(self.table.read(), "left_semi")
 
     def compact(self, monthly_before: date) -> None:
-        """Replace the rows that count by their ``compacted`` form. Safe to stop, restart and repeat."""
+        """Replace the rows that count by their ``compacted`` form. Safe to stop and repeat."""
 
         def rewritten(stored: DataFrame) -> DataFrame:
             uploads = self.read()

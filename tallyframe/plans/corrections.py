@@ -5,7 +5,8 @@ profiled again and replaced. All other days stay as they were published.
 
 The current versions are kept in a log with a folder per day. A run appends the versions that it
 makes current, and a retraction for each that they replace. It looks up only the ids that it brings
-and profiles only the days that those touch, so unchanged ids are neither shuffled nor written again.
+and profiles only the days that those touch, so unchanged ids are neither shuffled nor written
+again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column, constant, require_columns
@@ -37,7 +38,8 @@ class CorrectedProfiles:
     """Daily profiles of the current version of each id, published to one dataset of ``table``.
 
     An id's current version is its greatest row by the ``version_order`` columns, nulls lowest. They
-    are kept at ``versions_path``. Each profile's metadata names the run that wrote it under ``run``.
+    are kept at ``versions_path``. Each profile's metadata names the run that wrote it under
+    ``run``.
     """
 
     table: ProfileTable
@@ -52,8 +54,8 @@ class CorrectedProfiles:
     def take_in(self, new_rows: DataFrame, run: str) -> None:
         """Replace the days that ``new_rows`` touch; a day left empty is removed.
 
-        A day is touched if it holds, before or after, the current version of an id among them. A run
-        that was stopped at any point can be repeated under the same name.
+        A day is touched if it holds, before or after, the current version of an id among them. A
+        run that was stopped at any point can be repeated under the same name.
         """
         with temporary_folder(new_rows.sparkSession, "corrections") as folder:
             offered = materialize(self._greatest_versions(new_rows), f"{folder}/offered")
@@ -98,8 +100,9 @@ class CorrectedProfiles:
             F.lit("D").alias("freq"),
             F.lit(UNSEGMENTED).alias("segment_name"),
         )
-        profiles, periods = (addressed(x, self.org_id, self.dataset_id) for x in (profiles, periods))
-        self.table.publish(stamp(profiles, {RUN_ENTRY: run}), run, covers=periods)
+        dataset = (self.org_id, self.dataset_id)
+        stamped = stamp(addressed(profiles, *dataset), {RUN_ENTRY: run})
+        self.table.publish(stamped, run, covers=addressed(periods, *dataset))
 
 
 def _ranked(offered: DataFrame, logged: DataFrame, folder: str) -> DataFrame:

@@ -43,7 +43,7 @@ class IncrementalProfiles:
         return merge(self._parts.read())
 
     def settle(self) -> None:
-        """Merge the stored parts for faster reads. From now on, a retry of these batches is skipped."""
+        """Merge the stored parts for faster reads. Later retries of these batches are skipped."""
         self._parts.rewrite(merge)
 
     @cached_property

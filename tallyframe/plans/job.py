@@ -156,8 +156,8 @@ def run_job(warehouse: Warehouse, job: ProfileJob, table: ProfileTable) -> JobOu
 
     In the table and in the files alike, the run replaces each period that it has rows for, and
     withdraws those that only an earlier run of the same name had. The files are made from the
-    published rows. So the source is profiled once, and both outputs hold the very same sketches even
-    if executors are lost in between.
+    published rows. So the source is profiled once, and both outputs hold the very same sketches
+    even if executors are lost in between.
     """
     rows, time = checked_rows(warehouse, job)
     tally = Tally(untimed=count_untimed(job, rows))

@@ -92,7 +92,9 @@ def _audit(stored: DataFrame, files: DataFrame) -> DataFrame:
     return both.groupBy("period").agg(action.alias("repair_action"))
 
 
-def _profiled_again(warehouse: Warehouse, job: ProfileJob, periods: Sequence[datetime]) -> DataFrame:
+def _profiled_again(
+    warehouse: Warehouse, job: ProfileJob, periods: Sequence[datetime]
+) -> DataFrame:
     (rows, time), freq = checked_rows(warehouse, job), frequency(job.frequency)
     reading = {"unit": job.time_unit, "strict": job.strict_time}
     tests = [

@@ -56,8 +56,8 @@ def run_requests(
     anywhere else. Where requests publish the same period, the one with the greatest id wins.
 
     Returns:
-        ``request_id``, ``status`` (``done``, ``refused`` or ``failed``), ``reason``, and the numbers
-        of ``profiles`` published and of ``rows_without_time`` left out.
+        ``request_id``, ``status`` (``done``, ``refused`` or ``failed``), ``reason``, and the
+        numbers of ``profiles`` published and of ``rows_without_time`` left out.
     """
     vetted = validate_requests(requests).withColumn(
         "today_override", F.coalesce("today_override", F.to_date("submitted_at").cast("string"))
@@ -121,8 +121,11 @@ class _Launcher:
         first = next(iter(group.values()))
         rows, time = checked_rows(self.warehouse, first, _day_sources(group))
         freqs = [job.frequency for job in group.values()]
-        profiles = profile_frequencies(rows, time, freqs, segments=first.segments, keep_untimed=True)
-        tally, targets = Tally(untimed=count_untimed(first, rows)), _targets(rows.sparkSession, group)
+        profiles = profile_frequencies(
+            rows, time, freqs, segments=first.segments, keep_untimed=True
+        )
+        tally = Tally(untimed=count_untimed(first, rows))
+        targets = _targets(rows.sparkSession, group)
         is_wanted = F.expr("period IS NOT NULL AND (day IS NULL OR day = date(period))")
         routed = tally.watch(profiles).join(targets, ["freq", "segment_name"]).where(is_wanted)
         held = self.table.publish_runs(routed, [job.run for job in group.values()])
@@ -145,7 +148,8 @@ def _targets(spark: SparkSession, jobs: Jobs) -> DataFrame:
     lines = {}
     for job in jobs.values():
         day = job.source.day if isinstance(job.source, DaySource) else None
-        line = lines.setdefault(tuple(job.run.values()), {**job.run, "day": day, "output_paths": []})
+        blank = {**job.run, "day": day, "output_paths": []}
+        line = lines.setdefault(tuple(job.run.values()), blank)
         if job.output_path not in line["output_paths"]:
             line["output_paths"].append(job.output_path)
     others = {"day": pa.date32(), "output_paths": pa.list_(pa.string())}
@@ -159,7 +163,8 @@ def _outcomes(vetted: DataFrame, results: Results) -> DataFrame:
         {"request_id": key, **({"failure": result} if isinstance(result, str) else asdict(result))}
         for key, result in results.items()
     ]
-    schema = pa.schema({"failure": pa.string(), **dict.fromkeys(("request_id", *counts), pa.int64())})
+    numbers = dict.fromkeys(("request_id", *counts), pa.int64())
+    schema = pa.schema(numbers | {"failure": pa.string()})
     launched = vetted.sparkSession.createDataFrame(pa.Table.from_pylist(lines, schema))
     is_refused, has_failed = F.col("verdict") != ACCEPTED, F.col("failure").isNotNull()
     return vetted.join(launched, "request_id", "left").select(

@@ -151,9 +151,10 @@ def resumed_backfill(spark: SparkSession, folder: str) -> DataFrame:
 def overlapping_comment_runs(spark: SparkSession, folder: str) -> DataFrame:
     """One dataset fed by a table, two queries and a single day in turn, read from both outputs."""
     job, table = _prepare(spark, TableSource(COMMENTS), "time_ts", "model-1")
+    recent_and_ranked = "time_ts >= '2022-10-01' and ranking is not null"
     for source in (
         job.source,
-        SqlSource(f"select * from {COMMENTS} where time_ts >= '2022-10-01' and ranking is not null"),
+        SqlSource(f"select * from {COMMENTS} where {recent_and_ranked}"),
         DaySource(COMMENTS, -1, today=date(2022, 11, 2)),
         SqlSource("SELECT id, time_ts, ranking FROM FORUM_COMMENTS WHERE time_ts < '2022-08-01'"),
     ):

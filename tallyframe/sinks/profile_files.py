@@ -76,7 +76,7 @@ def _file_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def list_profile_files(spark: SparkSession, path: str, feed: Mapping[str, str]) -> DataFrame:
-    """Each ``file`` of a feed with its bytes as ``payload``, and the period that its folder names."""
+    """Each ``file`` of a feed with its bytes as ``payload``, and its folder's period."""
     folder = "/".join([path, *(f"{name}={folder_name(feed[name])}" for name in FEED)])
     files = _file_reader(spark).load([folder] if exists(spark, folder) else [], "binaryFile")
     label = F.regexp_replace("path", r".*/period=([^/]*T\d\d)-(\d\d)-([^/]*)/[^/]*", "$1:$2:$3")

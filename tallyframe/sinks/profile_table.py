@@ -69,9 +69,9 @@ class ProfileTable(DeliveryTable):
     def publish_runs(self, profiles: DataFrame, runs: Sequence[Partition]) -> DataFrame:
         """Publish the whole output of ``runs``, each a feed and a ``delivery``, as are the rows.
 
-        A period that a run held so far and has no profile of now is withdrawn. Returns what the runs
-        now hold, with a row without ``column_name`` for each period that they held before. That row
-        is stored too, so a run that is stopped and repeated still knows of the period.
+        A period that a run held so far and has no profile of now is withdrawn. Returns what the
+        runs now hold, with a row without ``column_name`` for each period that they held before.
+        That row is stored too, so a run that is stopped and repeated still knows of the period.
         """
         held = self.standing(runs).select(*self.key, DELIVERY).distinct()
         rows = as_published(profiles)

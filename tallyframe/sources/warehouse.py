@@ -13,7 +13,7 @@ from tallyframe.functions.columns import quoted
 from tallyframe.storage import list_names
 
 _SUFFIX = ".parquet"
-# Names of two or three parts. Strings, comments and other quoted names are matched to be passed over.
+# Names of two or three parts. Strings, comments and other quoted names match only to be skipped.
 _DOTTED_NAME = re.compile(
     r"""
     (?P<clause>\b(?:FROM|JOIN|TABLE)\s+)?

@@ -29,8 +29,8 @@ class PartialMergeStream(StreamJob):
     A micro-batch is merged into the stored profiles of its keys. A minimum can't be subtracted, so
     what each attempt contributed is also kept in a ledger that is bucketed by key. Only a retry
     reads the ledger, and only the buckets that its batch is in, to merge the keys that it withdraws
-    from afresh. Keys left without contributions are removed. Attempts may arrive in any order and in
-    parts.
+    from afresh. Keys left without contributions are removed. Attempts may arrive in any order and
+    in parts.
     """
 
     def __init__(self, stream: DataFrame, folder: str):

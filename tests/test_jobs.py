@@ -133,7 +133,7 @@ def test_a_rerun_without_timed_rows_takes_back_the_earlier_output(warehouse, job
     assert table.read().isEmpty() and file_counts(out)[0] == 0
 
 
-def test_overlapping_runs_leave_the_same_profiles_in_both_outputs(spark, warehouse, job, table, out):
+def test_overlapping_runs_leave_both_outputs_alike(spark, warehouse, job, table, out):
     def nightly(condition):
         source = SqlSource(f"SELECT id, ts FROM Lake.raw.POSTS WHERE {condition}")
         return replace(job, source=source, run_name="nightly")

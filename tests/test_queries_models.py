@@ -126,7 +126,8 @@ def test_every_drifted_feature_is_in_the_model_and_the_report_is_stored(spark, t
     rows = spark.range(4000).selectExpr("id", *shifted)
     is_recent, is_holdout = rows.id % 2 == 1, rows.id % 5 == 0
     model = fit_drift_model(rows, names, is_recent)
-    probes = spark.range(-1, 24).selectExpr(*(f"IF(id = {n}, 2D, -0.2D) AS x{n}" for n in range(24)))
+    one_raised = (f"IF(id = {n}, 2D, -0.2D) AS x{n}" for n in range(24))
+    probes = spark.range(-1, 24).selectExpr(*one_raised)
     plain, *raised = (row[0] for row in probes.select(model.probability).collect())
     assert min(raised) > plain
     detect_drift(rows, names, is_recent, is_holdout).write.parquet(f"{tmp_path}/scored")

@@ -72,7 +72,9 @@ def test_replies_are_read_once_and_joined_once(spark, data_root):
     assert (plan.count("FileScan"), plan.count("Join ")) == (2, 1)
 
 
-@pytest.mark.parametrize(("value", "scans"), [("ln(1 - share)", {2}), ("pow(1e9, share)", {4, 6, 8})])
+@pytest.mark.parametrize(
+    ("value", "scans"), [("ln(1 - share)", {2}), ("pow(1e9, share)", {4, 6, 8})]
+)
 def test_clipping_rereads_its_source_only_if_a_bound_reaches_the_core(spark, value, scans):
     reads = spark.sparkContext.accumulator(0)
 

@@ -155,7 +155,8 @@ def test_the_quick_check_finds_the_same_bad_lines(spark):
 
 def test_lines_beyond_the_limits_of_sparks_parser_are_judged_like_any(spark):
     key, deep = "k" * 60_000, '[{"a":' * 20_000 + '"]"' + "}]" * 20_000
-    good = [f'{{"{key}":1,"id":7}}', f'{{"deep":{deep}}}', f'{{"s":"{"x" * 21_000_000}","id":null}}']
+    good = [f'{{"{key}":1,"id":7}}', f'{{"deep":{deep}}}']
+    good.append(f'{{"s":"{"x" * 21_000_000}","id":null}}')
     good.append(f'{{"x":0.{"3" * 5000},"s":"\\u00e9"}}')
     # Made up for the test: long lines that are damaged.
     bad = [good[0][:-1], good[1] + " x", good[1].replace('"]"', "NaN"), f"[{good[0]}]"]

@@ -33,7 +33,6 @@ from tests.helpers import (
     assert_full_profiles,
     assert_same_rows,
     at,
-    close,
     finite_values,
     grouped_values,
     keyed,
@@ -101,7 +100,7 @@ def test_open_alerts_are_the_breaches_of_the_whole_days(spark, streamed, db, tab
         for rule in watching[org, dataset, name]:
             metrics = {"null_fraction": values.count(None) / len(values)}
             if numbers := finite_values(values):
-                metrics |= {"min": min(numbers), "max": max(numbers), "mean": statistics.mean(numbers)}
+                metrics.update(min=min(numbers), max=max(numbers), mean=statistics.mean(numbers))
             seen = metrics.get(rule.metric, math.nan)
             if rule.low_bound is not None and seen < rule.low_bound:
                 expected[rule.rule_id, day] = "low"
@@ -135,17 +134,20 @@ def test_an_export_is_profiled_without_its_mistyped_lines(spark, tables, tmp_pat
     def time_of(line):
         if line is None or type(line.get("score")) not in (int, type(None)):
             return "bad"
+        if line.get("ts") is None:
+            return "untimed"
         try:
-            return line.get("ts") is None or datetime.strptime(line["ts"], "%Y-%m-%d %H:%M:%S").date()
+            return datetime.strptime(line["ts"], "%Y-%m-%d %H:%M:%S").date()
         except (TypeError, ValueError):
             return "bad"
 
     lines = load(spark, tables, "export_lines").select(F.translate("raw_line", "\r\n", "\t\t"))
     lines.write.text(f"{tmp_path}/in")
-    schema, table = "score bigint, ts timestamp_ntz", ProfileTable(spark, f"{tmp_path}/profiles")
-    job = JsonExportJob(f"{tmp_path}/in", StructType.fromDDL(schema), "ts", "o", "d", f"{tmp_path}/q")
+    schema = StructType.fromDDL("score bigint, ts timestamp_ntz")
+    table = ProfileTable(spark, f"{tmp_path}/profiles")
+    job = JsonExportJob(f"{tmp_path}/in", schema, "ts", "org", "exports", f"{tmp_path}/bad")
     days = Counter(map(time_of, parsed_lines(tables)))
-    assert job.run(table) == ExportOutcome(days.pop("bad"), days.pop(True))
+    assert job.run(table) == ExportOutcome(days.pop("bad"), days.pop("untimed"))
     scores = table.read().where("column_name = 'score'").withColumn("day", F.to_date("period"))
     assert values_by(scores, "n", "day") == days
 
@@ -164,7 +166,8 @@ def assert_pools_the_uploads(merged, tables, keys, relabel=lambda upload: upload
         parts = [(x["n_finite"], x["mean"], x["m2"]) for x in sound]
         assert lines[key].n == sum(x["n"] for x in rows)
         assert lines[key].min_value == min((x["min_value"] for x in sound), default=None)
-        assert (lines[key].mean, lines[key].m2) == (exactly_pooled(parts) if parts else (None, None))
+        pooled = exactly_pooled(parts) if parts else (None, None)
+        assert (lines[key].mean, lines[key].m2) == pooled
 
 
 def test_streamed_uploads_are_pooled_exactly(streamed, tables):
@@ -209,10 +212,11 @@ def test_profiles_merge_across_a_widened_and_an_added_column(spark, tables, db):
 def test_overlapping_runs_leave_the_newest_profile_of_each_day(spark, tables):
     comments = [row for row in rows_of(tables, "forum_comments") if row["time_ts"]]
     early = [row for row in comments if row["time_ts"] < at("2022-08-01")]
+    recent = [row for row in comments if row["time_ts"] >= at("2022-10-01")]
     days = {}
     for run in (
         comments,
-        [row for row in comments if row["time_ts"] >= at("2022-10-01") and row["ranking"] is not None],
+        [row for row in recent if row["ranking"] is not None],
         [row for row in comments if at("2022-11-01") <= row["time_ts"] < at("2022-11-02")],
         [{name: row[name] for name in ("id", "time_ts", "ranking")} for row in early],
     ):
@@ -220,7 +224,8 @@ def test_overlapping_runs_leave_the_newest_profile_of_each_day(spark, tables):
         for row in run:
             own[at(str(row["time_ts"].date()))].append(row)
         days |= own
-    lines = keyed(jobs.overlapping_comment_runs(spark, tables), "stored_in", "period", "column_name")
+    report = jobs.overlapping_comment_runs(spark, tables)
+    lines = keyed(report, "stored_in", "period", "column_name")
     assert all(line[1:] == lines[("table", *key[1:])][1:] for key, line in lines.items())
     assert {key: (line.n, line.null_count) for key, line in lines.items()} == {
         (output, day, name): (len(rows), sum(row[name] is None for row in rows))
