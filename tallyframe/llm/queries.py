@@ -6,6 +6,7 @@ from the folder that the environment variable ``TOKENIZER_DIR`` names.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from tallyframe.llm.warc import read_warc, write_warc
 from tallyframe.queries.reporting import load
 from tallyframe.storage import new_folder
 
+log = logging.getLogger(__name__)
+
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.tallyframe.pseudonyms.secret"
 # For the sample tables only: anyone who knows a key can undo its pseudonyms.
@@ -49,8 +52,10 @@ def _listed(labels: Column, name: str) -> Column:
 
 def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal data, and where they stand."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, SAMPLE_KEY).encode()
-    replaced = pseudonymize(load(spark, sf_dir, "documents"), key)
+    key = spark.conf.get(PSEUDONYM_KEY_SETTING, SAMPLE_KEY)
+    if key == SAMPLE_KEY:
+        log.warning("anyone can undo these pseudonyms; set %s", PSEUDONYM_KEY_SETTING)
+    replaced = pseudonymize(load(spark, sf_dir, "documents"), key.encode())
     return replaced.select("doc_id", "text", "n_pii", "pii_spans")
 
 
