@@ -8,6 +8,7 @@ behind is never read.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -47,6 +48,11 @@ _BUFFER_BYTES = 2**20
 _ROWS_AT_ONCE = 256
 
 
+def _archives_uri(spark: SparkSession, folder: str) -> str:
+    """Where the files lie, spelled for Arrow, which has its own name for Hadoop's S3 scheme."""
+    return re.sub("^s3a:", "s3:", full_uri(spark, f"{folder}/archives"))
+
+
 def _with_originals(captures: DataFrame, min_bytes: int, path: str) -> DataFrame:
     """Each capture and its payload, with the ``original`` that it revisits, if any."""
     keyed = captures.withColumn("content", F.sha2("payload", 256))
@@ -119,7 +125,7 @@ def write_warc(
         F.coalesce(column(payload_column).cast("binary"), F.lit(b"")).alias("payload"),
     )
     expose_package(spark)
-    write = partial(_write_files, full_uri(spark, f"{folder}/archives"), file_bytes)
+    write = partial(_write_files, _archives_uri(spark, folder), file_bytes)
     with temporary_folder(spark, "originals") as scratch:
         records = _with_originals(captures, min_revisit_bytes, f"{scratch}/originals")
         files = records.mapInArrow(write, from_arrow_schema(_MANIFEST))
@@ -152,6 +158,6 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     schema = _RECORDS.append(pa.field("payload", pa.binary())) if payloads else _RECORDS
     manifest = spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{folder}/manifest")
     expose_package(spark)
-    read = partial(_read_files, full_uri(spark, f"{folder}/archives"), schema)
+    read = partial(_read_files, _archives_uri(spark, folder), schema)
     files = manifest.repartitionByRange(max(manifest.count(), 1), "file")
     return files.mapInArrow(read, from_arrow_schema(schema, prefer_timestamp_ntz=True))
