@@ -13,6 +13,7 @@ by binary search: nothing is shuffled, and no pairs are formed beyond the reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -95,15 +96,31 @@ def _parts_by_kind(text: Column, pattern: str, kinds: list[Kind]) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 1), placed)
 
 
-def _parts(text: Column, *roles: str) -> Column:
-    """The parts in ``roles``, as one array per kind. In each, both starts and ends ascend."""
+def _parts(text: Column, kinds: Iterable[Kind]) -> Column:
+    """The parts of ``kinds``, as one array per kind. In each, both starts and ends ascend."""
     by_pattern: dict[str, list[Kind]] = {}
-    for kind in KINDS:
-        if kind.role in roles:
-            by_pattern.setdefault(kind.pattern, []).append(kind)
+    for kind in kinds:
+        by_pattern.setdefault(kind.pattern, []).append(kind)
     return F.concat(*(_parts_by_kind(text, *group) for group in by_pattern.items()))
 
 
+def _both_sides(text: Column) -> Column:
+    """The ``secrets``, the ``others`` that could complement them, and the ``breaks`` of scopes."""
+    others = [kind for kind in KINDS if kind.role != "secret"]
+    strong = _parts(text, (kind for kind in others if not kind.weak))
+
+    def beside(secrets: Column) -> Column:
+        # Most texts have no secret. Nothing can be linked in them, so weak parts needn't be sought.
+        can_link = F.size(F.flatten(secrets)) > 0
+        return F.struct(
+            secrets.alias("secrets"),
+            F.when(can_link, _parts(text, others)).otherwise(strong).alias("others"),
+            F.when(can_link, _match_ends(text, _SCOPE_BREAK)).otherwise(F.array()).alias("breaks"),
+        )
+
+    return let(_parts(text, (kind for kind in KINDS if kind.role == "secret")), beside)
+
+
 def _interval(part: Column, breaks: Column, reach: int) -> Column:
     """The closed range in which a partner must end or start: in reach, and in the same scope."""
     return let(
@@ -153,14 +170,7 @@ def credential_spans(text: Column, reach: int = REACH) -> Column:
             _interval_join(others, secrets, breaks, reach),
         )
 
-    def both_sides(whole: Column) -> Column:
-        return F.struct(
-            _parts(whole, "secret").alias("secrets"),
-            _parts(whole, "identifier", "endpoint").alias("others"),
-            _match_ends(whole, _SCOPE_BREAK).alias("breaks"),
-        )
-
-    parts = let(let(text, both_sides), joined)
+    parts = let(let(text, _both_sides), joined)
     reported = F.filter(parts, lambda x: ~_of_kind(x, "weak") | (F.size(x["partners"]) > 0))
     return F.transform(
         F.sort_array(reported),
