@@ -21,7 +21,7 @@ def folder_name(value: str) -> str:
     return value if value and value == readable else f"{readable}~{digest}"
 
 
-def _folder_names(value: Column) -> Column:
+def folder_names(value: Column) -> Column:
     """``folder_name`` for a column."""
     readable = F.substring(F.regexp_replace(value, _UNSAFE, "_"), 1, _READABLE_LENGTH)
     digest = F.substring(F.sha2(value, 256), 1, _DIGEST_LENGTH)
@@ -31,7 +31,7 @@ def _folder_names(value: Column) -> Column:
 
 def partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
     """A writer that puts rows in the folders of their text columns, which the files don't keep."""
-    named = rows.withColumns({name: _folder_names(F.col(name)) for name in partition_by})
+    named = rows.withColumns({name: folder_names(F.col(name)) for name in partition_by})
     return named.write.partitionBy(*partition_by)
 
 

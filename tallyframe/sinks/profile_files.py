@@ -1,19 +1,29 @@
 """Profiles as ``.bin`` files, exactly one per file, for tools that fetch them one at a time.
 
-Files lie in one folder per feed and period below the output path. Writing a period swaps its whole
-folder, just as publishing it replaces the whole period in the table. So a profile has one file,
-whichever runs made it, and nothing else below the path is touched.
+Files lie in one folder per feed and period below the output path, and are named by their segment.
+Writing a period replaces all its files, just as publishing it replaces the whole period in the
+table. So a profile has one file, whichever runs made it, and nothing else below the path is
+touched.
+
+Tasks put each file straight into its place, through Arrow's file systems. A repeated task writes
+the same bytes under the same name, so no commit has to move tens of thousands of folders one by
+one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.serialization import deserialize, serialize
-from tallyframe.sinks.folders import folder_name, replacing_writer
+from tallyframe.session import expose_package
+from tallyframe.sinks.folders import folder_name, folder_names, replacing_writer
 from tallyframe.sinks.profile_table import (
     FEED,
     PERIOD_KEY,
@@ -21,58 +31,73 @@ from tallyframe.sinks.profile_table import (
     as_published,
     published_schema,
 )
-from tallyframe.storage import Tally, exists
-
-# Only Spark's CSV writer lets the caller choose the file extension. With quoting off and a
-# separator that JSON always escapes, it writes each payload verbatim.
-_ONE_PAYLOAD_PER_FILE = {
-    "extension": "bin",
-    "maxRecordsPerFile": "1",
-    "compression": "none",
-    "quote": "",
-    "sep": "\t",
-}
-# On a mounted file system, Hadoop would otherwise put a hidden checksum file beside each file.
-_NO_SIDE_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-
-def _period_folders(lines: DataFrame, within: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that swaps the folders of the feeds and periods that ``lines`` have."""
-    label = F.translate(F.col("period").cast("string"), " :", "T-")
-    writer = replacing_writer(lines.withColumn("period", label), [*within, *PERIOD_KEY])
-    return writer.options(**_NO_SIDE_FILES)
+from tallyframe.storage import exists, full_uri
+
+_SUFFIX = ".bin"
 
 
 def write_profile_files(profiles: DataFrame, path: str, *, within: Sequence[str] = ()) -> int:
     """Write each of the addressed ``profiles`` to a file of its own, and return their number.
 
-    A row without a ``column_name`` withdraws its period: the folder keeps only a note. ``within``
-    names text columns whose values form further folders above the feed's.
+    A row with just a feed and a period withdraws that period's files. ``within`` names text columns
+    whose values form further folders above the feed's.
     """
-    folders, is_withdrawn = [*within, *PERIOD_KEY], F.col("column_name").isNull()
-    # Opening files is the cost here, so the tasks aren't left to follow the number of bytes.
-    tasks = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = published_schema().names
+    spark, levels, names = profiles.sparkSession, [*within, *PERIOD_KEY], published_schema().names
     is_published = set(names) <= set(profiles.columns)
     rows = (profiles if is_published else as_published(profiles)).select(*within, *names)
-    payloads = serialize(rows.repartition(tasks, *PROFILE_KEY), PROFILE_KEY, routed_by=within)
-    tally = Tally(files=F.count("segment_values"), groups=F.count("*"))
-    filled = tally.watch(payloads).where(F.col("segment_values").isNotNull())
-    lines = filled.select(*folders, F.col("payload").cast("string"))
-    _period_folders(lines, within).options(**_ONE_PAYLOAD_PER_FILE).csv(path)
-    if tally["groups"] > tally["files"]:
-        emptied = profiles.groupBy(*folders).agg(F.every(is_withdrawn).alias("is_empty"))
-        notes = emptied.where("is_empty").select(*folders, F.lit("no profiles"))
-        _period_folders(notes, within).text(path)
-    return tally["files"]
+    # Opening files is the cost here, so the tasks aren't left to follow the number of bytes.
+    tasks, uri = int(spark.conf.get("spark.sql.shuffle.partitions")), full_uri(spark, path)
+    expose_package(spark)
+    if exists(spark, path):
+        wanted = _placed(rows, levels).select(*levels, "folder", "name").distinct()
+        folders = wanted.drop("name").repartition(tasks, "folder").distinct()
+        present = folders.mapInArrow(partial(_list_files, uri), wanted.schema)
+        outdated = present.join(wanted, ["folder", "name"], "left_anti").select(*levels).distinct()
+        notes = outdated.withColumn("note", F.lit("earlier files were withdrawn"))
+        replacing_writer(notes, levels).text(path)
+    filled = rows.where(F.col("column_name").isNotNull()).repartition(tasks, *PROFILE_KEY)
+    files = _placed(serialize(filled, PROFILE_KEY, routed_by=within), levels)
+    put = partial(_put_files, uri)
+    return files.select("folder", "name", "payload").mapInArrow(put, "name string").count()
+
+
+def _placed(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add the ``folder`` and ``name`` of each row's file, with the period spelled as there."""
+    label = F.translate(F.col("period").cast("string"), " :", "T-")
+    steps = (F.concat(F.lit(f"{level}="), folder_names(F.col(level))) for level in levels)
+    name = F.concat(F.sha2(F.to_json("segment_values"), 224), F.lit(_SUFFIX))
+    labelled = rows.withColumn("period", label)
+    return labelled.withColumns({"folder": F.concat_ws("/", *steps), "name": name})
+
+
+def _list_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        owners, names = [], []
+        for owner, folder in enumerate(batch["folder"].to_pylist()):
+            found = file_system.get_file_info(FileSelector(f"{root}/{folder}", True))
+            names += [file.base_name for file in found if file.base_name.endswith(_SUFFIX)]
+            owners += [owner] * (len(names) - len(owners))
+        if names:
+            yield batch.take(owners).append_column("name", pa.array(names))
+
+
+def _put_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, root = FileSystem.from_uri(uri)
+    for batch in batches:
+        for folder, name, payload in zip(*batch.columns):
+            # Under a hidden name at first, so that no reader ever sees half a file.
+            draft = f"{root}/{folder}/.{uuid.uuid4().hex}"
+            file_system.create_dir(f"{root}/{folder}")
+            with file_system.open_output_stream(draft) as stream:
+                stream.write(payload.as_py() + b"\n")
+            file_system.move(draft, f"{root}/{folder}/{name}")
+        yield batch.select(["name"])
 
 
 def _file_reader(spark: SparkSession) -> DataFrameReader:
     """A reader of the ``.bin`` files at any depth below a path."""
-    return spark.read.options(recursiveFileLookup="true", pathGlobFilter="*.bin")
+    return spark.read.options(recursiveFileLookup="true", pathGlobFilter=f"*{_SUFFIX}")
 
 
 def list_profile_files(spark: SparkSession, path: str, feed: Mapping[str, str]) -> DataFrame:

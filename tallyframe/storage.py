@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -25,9 +26,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme that Spark would assume, so that other libraries mean the same."""
+    """``path`` with the scheme that Spark would assume, spelled for Arrow's file systems."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(location).toUri().toASCIIString())
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

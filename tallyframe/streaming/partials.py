@@ -69,7 +69,9 @@ class PartialMergeStream(StreamJob):
             changed = Lookup(parts, ALL_TIME_KEY).join_computed(keys, f"{folder}/keys", "left_semi")
             deliver_batch(self.table, _merged(changed, ALL_TIME_KEY), step, F.col("n").isNull())
 
-    def _standing(self, buckets: Sequence[str], retries: DataFrame, name: str, path: str) -> DataFrame:
+    def _standing(
+        self, buckets: Sequence[str], retries: DataFrame, name: str, path: str
+    ) -> DataFrame:
         """All contributions in ``buckets``, with the statistics of superseded ones blanked."""
         ledger = self.ledger.delivered(within=[{"bucket": bucket} for bucket in buckets])
         marked = Lookup(ledger, ["batch_id"]).join_computed(retries.drop("buckets"), path, "left")

@@ -165,14 +165,15 @@ def test_a_repair_restores_each_output_from_the_other(spark, posts, warehouse, j
     cut = {path: data[:99] for path, data in written.items() if path.match("*-0[67]T*/*")}
     for path, data in cut.items():
         path.write_bytes(data)
+    stamps = {path: path.stat().st_mtime_ns for path in written}
     # The source has since lost all rows but those of the day that has no copy left.
     posts.where("id = 8").write.parquet(f"{out}/later/posts.parquet")
     later = FolderWarehouse(spark, f"{out}/later")
 
     assert repair() == {31: "intact", 1: "republished", 6: "rewritten", 7: "reprofiled"}
     assert_same_rows(records(table.read()), published)
-    assert sorted(files().values()) == sorted(written.values())
-    assert written.keys() - files().keys() == cut.keys()
+    assert files() == written
+    assert {path for path in written if path.stat().st_mtime_ns != stamps[path]} == cut.keys()
     set_aside = quarantine_table(spark, f"{out}/quarantine").read().collect()
     assert sorted(row.payload for row in set_aside) == sorted(cut.values())
     assert {row.reason for row in set_aside} == {"cut_off"}
