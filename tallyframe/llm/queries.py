@@ -50,16 +50,16 @@ def _listed(labels: Column, name: str) -> Column:
     return F.array_join(F.sort_array(F.array_distinct(labels)), ",").alias(name)
 
 
-def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with pseudonyms for its personal data, and where they stand."""
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, SAMPLE_KEY)
     if key == SAMPLE_KEY:
         log.warning("anyone can undo these pseudonyms; set %s", PSEUDONYM_KEY_SETTING)
-    replaced = pseudonymize(load(spark, sf_dir, "documents"), key.encode())
+    replaced = pseudonymize(load(spark, folder, "documents"), key.encode())
     return replaced.select("doc_id", "text", "n_pii", "pii_spans")
 
 
-def credential_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the counts and a digest of the self-evident secrets, and all reported spans."""
 
     def of_kinds(*kinds: str) -> Column:
@@ -69,7 +69,7 @@ def credential_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
         each = F.transform(parts, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(each, ",")
 
-    return find_credentials(load(spark, sf_dir, "documents")).select(
+    return find_credentials(load(spark, folder, "documents")).select(
         "doc_id",
         *(_size(of_kinds(kind), f"n_{kind}") for kind in STRONG_KINDS),
         F.sha2(spelled(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
@@ -78,9 +78,9 @@ def credential_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word passages of the benchmark, and whose."""
-    docs, benchmark = load(spark, sf_dir, "documents"), load(spark, sf_dir, "benchmark")
+    docs, benchmark = load(spark, folder, "documents"), load(spark, folder, "benchmark")
     return find_benchmark_passages(docs, benchmark).select(
         "doc_id",
         "n_words",
@@ -126,19 +126,19 @@ BENCHMARK_CONTAMINATION_SQL = f"""
 """
 
 
-def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The pages, written to WARC archives and read back into an ordered index of captures."""
-    folder = new_folder(spark, "warc")
-    write_warc(load(spark, sf_dir, "pages"), folder)
-    index = build_capture_index(read_warc(spark, folder, payloads=False), f"{folder}/index")
+    output = new_folder(spark, "warc")
+    write_warc(load(spark, folder, "pages"), output)
+    index = build_capture_index(read_warc(spark, output, payloads=False), f"{output}/index")
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
     return index.select(*columns, *INDEX_ORDER)
 
 
-def word_piece_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its words and their greedy word pieces under a vocabulary of 32,000."""
     vocabulary = sentencepiece_vocabulary(_tokenizer_file("piece_bpe_32k.model"))
-    counted = count_tokens(load(spark, sf_dir, "documents"), vocabulary)
+    counted = count_tokens(load(spark, folder, "documents"), vocabulary)
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 
@@ -146,26 +146,26 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
 
 
-def fitted_toxicity_model(docs: DataFrame, sf_dir: str) -> ToxicityModel:
+def fitted_toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
     """A model of the folder's labels for ``docs``. One fold of five is held out to judge it by."""
-    return fit_toxicity(docs, load(docs.sparkSession, sf_dir, "labels").where(~_is_held_out()))
+    return fit_toxicity(docs, load(docs.sparkSession, folder, "labels").where(~_is_held_out()))
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the probability that it is toxic, and whether its label was held out."""
-    docs = load(spark, sf_dir, "documents")
-    score = fitted_toxicity_model(docs, sf_dir).score()
+    docs = load(spark, folder, "documents")
+    score = fitted_toxicity_model(docs, folder).score()
     scored = docs.select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where it names licenses, and the notices that it holds despite typos."""
     named, noticed = F.col("license_names.label"), F.col("license_notices.label")
     spans = F.transform(
         "license_notices", lambda x: F.concat_ws(":", x["label"], x["start"], x["end"], x["edits"])
     )
-    return scan_licenses(load(spark, sf_dir, "documents")).select(
+    return scan_licenses(load(spark, folder, "documents")).select(
         "doc_id",
         "n_words",
         _size("license_names", "n_base"),
@@ -186,14 +186,14 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     return pack(summed, SEQUENCE_TOKENS)
 
 
-def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ``packing_plan`` of all documents."""
-    return packing_plan(load(spark, sf_dir, "documents"))
+    return packing_plan(load(spark, folder, "documents"))
 
 
-def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SimHash and the smallest id that it reaches in steps of up to two bits."""
-    return near_duplicate_groups(load(spark, sf_dir, "documents")).select(
+    return near_duplicate_groups(load(spark, folder, "documents")).select(
         F.col("id").alias("doc_id"),
         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
         "component_id",
