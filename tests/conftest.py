@@ -22,6 +22,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.sql.session.timeZone", "America/Chicago")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
