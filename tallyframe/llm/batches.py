@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyframe.session import expose_package
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 def map_texts(
@@ -36,6 +36,9 @@ def map_texts(
             cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
             for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
                 yield compute(*(array[start:end] for array in arrays))
+                # A worker outlives its task, and would otherwise keep the most that it ever used.
+                pa.default_memory_pool().release_unused()
+                pa.system_memory_pool().release_unused()
 
     expose_package(SparkSession.active())
     # The flag keeps the planner from running the function again for each filter on its result.
