@@ -1,11 +1,12 @@
-"""Fold a table of any width into three lanes, so that one small aggregation profiles any schema.
+"""Fold a table of any width into a few lanes, so that one small aggregation profiles any schema.
 
 Aggregating every column side by side takes a dozen aggregates per column. From a few dozen columns
 on, the generated code is too large for the JVM to compile and runs ten times slower. So a source
-row is unfolded into several narrow rows instead: the row at position p holds the p-th number, the
-p-th label (boolean or string) and the p-th other value. The aggregation then has the same size for
-any width, and Spark can prune the metrics that nobody selects. The narrow rows only stream from the
-scan into the partial aggregation of the same task, and are never shuffled.
+row is unfolded into several narrow rows instead. Each holds one label (boolean or string), one
+other value, and up to four numbers. The aggregation then has a bounded size for any width, a group
+has one sketch of texts at most, and Spark can prune the metrics that nobody selects. The narrow
+rows only stream from the scan into the partial aggregation of the same task, and are never
+shuffled.
 
 The saved state of a stream must stay valid when columns come or go. So there each column gets a
 position of its own, and unused slots are written so that Spark can't optimize them away.
@@ -13,8 +14,10 @@ position of its own, and unused slots are written so that Spark can't optimize t
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Mapping, Sequence
+from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +26,10 @@ from pyspark.sql import types as T
 from tallyframe.errors import InvalidOption
 from tallyframe.functions.columns import TYPE_CLASSES, quoted, require_columns, type_class
 
-LANES = {
+_MAX_NUMBER_LANES = 4
+
+# The type classes that share lanes.
+_FAMILIES = {
     "integral": "number",
     "fractional": "number",
     "boolean": "label",
@@ -46,10 +52,11 @@ _DOUBLE_DIGITS = 15
 
 
 class Cell(NamedTuple):
-    """A column to profile: its place in the source (``ordinal``) and in its lane (``position``)."""
+    """A column to profile: its place in the source (``ordinal``) and in its ``lane``."""
 
     name: str
     ordinal: int
+    lane: int
     position: int
     type_class: str
     is_wide_decimal: bool
@@ -66,37 +73,42 @@ def lay_out(rows: DataFrame, names: Sequence[str] | None) -> list[Cell]:
     if not fields or len({field.name for _, field in fields}) < len(fields):
         raise InvalidOption("bad_columns", "profiling needs columns with distinct names")
     unplaced = [
-        Cell(field.name, ordinal, 0, type_class(field.dataType), _is_wide(field.dataType))
+        Cell(field.name, ordinal, 0, 0, type_class(field.dataType), _is_wide(field.dataType))
         for ordinal, field in fields
     ]
     unplaced.sort(key=lambda cell: (TYPE_CLASSES.index(cell.type_class), cell.is_wide_decimal))
+    if rows.isStreaming:
+        return [cell._replace(position=position) for position, cell in enumerate(unplaced)]
+    sizes = Counter(_FAMILIES[cell.type_class] for cell in unplaced)
+    positions = max(math.ceil(sizes["number"] / _MAX_NUMBER_LANES), sizes["label"], sizes["object"])
     cells, taken = [], Counter()
     for cell in unplaced:
-        lane = None if rows.isStreaming else LANES[cell.type_class]
-        cells.append(cell._replace(position=taken[lane]))
-        taken[lane] += 1
+        lane, position = divmod(taken[_FAMILIES[cell.type_class]], positions)
+        cells.append(cell._replace(lane=lane, position=position))
+        taken[_FAMILIES[cell.type_class]] += 1
     return cells
 
 
 def unfold(rows: DataFrame, keys: Mapping[str, Column], cells: Sequence[Cell]) -> DataFrame:
-    """One row per source row and ``_position``, with the ``keys`` and one column per slot.
+    """One row per source row and ``_position``, with the ``keys`` and the slots of each lane.
 
-    A value lies in the slot of its type class (``_integral``, ``_string`` and so on), and a null
+    A value lies in the slot of its type class and lane, such as ``_string0``, and a null
     fills none. ``_object`` only marks that a value is present.
     """
     by_ordinal = rows.select("*", *keys.values()).toDF(
         *(f"_c{ordinal}" for ordinal in range(len(rows.columns))), *keys
     )
     packed, unpacked = [], []
-    for slot, (slot_type, fill) in _SLOTS.items():
-        if filling := [cell for cell in cells if cell.fills(slot)]:
+    for lane, slot in product(range(max(cell.lane for cell in cells) + 1), _SLOTS):
+        name, (slot_type, fill) = f"_{slot}{lane}", _SLOTS[slot]
+        if filling := [cell for cell in cells if cell.lane == lane and cell.fills(slot)]:
             values = ", ".join(fill.format(f"_c{cell.ordinal}") for cell in filling)
-            packed.append(f"array({values}) AS _{slot}_values")
-            unpacked.append(f"get(_{slot}_values, _position - {filling[0].position}) AS _{slot}")
+            packed.append(f"array({values}) AS {name}_values")
+            unpacked.append(f"get({name}_values, _position - {filling[0].position}) AS {name}")
         elif rows.isStreaming:
-            unpacked.append(f"get(array(CAST(NULL AS {slot_type})), _position) AS _{slot}")
+            unpacked.append(f"get(array(CAST(NULL AS {slot_type})), _position) AS {name}")
         else:
-            unpacked.append(f"CAST(NULL AS {slot_type}) AS _{slot}")
+            unpacked.append(f"CAST(NULL AS {slot_type}) AS {name}")
     last_position = max(cell.position for cell in cells)
     return (
         by_ordinal.selectExpr(*map(quoted, keys), *packed)

@@ -41,73 +41,74 @@ from tallyframe.operators.state import COUNTS, STATE_TYPES, STATISTIC_TYPES
 _OWN_KEYS = ("freq", "period", "segment_name", "segment_values", "column_name")
 
 # What the aggregates read from a narrow row. Widened values are hashed, so that 7 is the same value
-# in a smallint and in a bigint column, but not the same as the text '7'.
+# in a smallint and in a bigint column, but not the same as the text '7'. Here and in the metrics,
+# a # stands for the lane.
 _INPUTS = {
-    "_has_number": "IF(_integral IS NULL AND _fractional IS NULL, NULL, true)",
-    "_has_label": "IF(_boolean IS NULL AND _string IS NULL, NULL, true)",
-    "_is_nan": "IF(isnan(_fractional), true, NULL)",
-    "_is_true": "IF(_boolean, true, NULL)",
-    "_finite": "IF(abs(_fractional) < double('inf'), _fractional, double(_integral))",
-    "_number_hash": """
-        CASE WHEN _integral IS NOT NULL THEN xxhash64(_integral)
-             WHEN _fractional IS NOT NULL THEN coalesce(_decimal_hash, xxhash64(_fractional))
+    "_has_number#": "IF(_integral# IS NULL AND _fractional# IS NULL, NULL, true)",
+    "_has_label#": "IF(_boolean# IS NULL AND _string# IS NULL, NULL, true)",
+    "_is_nan#": "IF(isnan(_fractional#), true, NULL)",
+    "_is_true#": "IF(_boolean#, true, NULL)",
+    "_finite#": "IF(abs(_fractional#) < double('inf'), _fractional#, double(_integral#))",
+    "_number_hash#": """
+        CASE WHEN _integral# IS NOT NULL THEN xxhash64(_integral#)
+             WHEN _fractional# IS NOT NULL THEN coalesce(_decimal_hash#, xxhash64(_fractional#))
         END""",
-    "_label_hash": """
-        CASE WHEN _string IS NOT NULL THEN xxhash64(_string)
-             WHEN _boolean IS NOT NULL THEN xxhash64(_boolean)
+    "_label_hash#": """
+        CASE WHEN _string# IS NOT NULL THEN xxhash64(_string#)
+             WHEN _boolean# IS NOT NULL THEN xxhash64(_boolean#)
         END""",
-    "_number_text": "string(_integral)",
-    "_label_text": "coalesce(_string, string(_boolean))",
+    "_number_text#": "string(_integral#)",
+    "_label_text#": "coalesce(_string#, string(_boolean#))",
 }
 
 _NUMBER_METRICS = {
     "n": "count(*)",
-    "null_count": "count(*) - count(_has_number)",
-    **moments_of("_finite"),
-    "kll": sketches.quantile_sketch("_finite"),
-    "hll": sketches.cardinality_sketch("_number_hash"),
+    "null_count": "count(*) - count(_has_number#)",
+    **moments_of("_finite#"),
+    "kll": sketches.quantile_sketch("_finite#"),
+    "hll": sketches.cardinality_sketch("_number_hash#"),
 }
 _LABEL_METRICS = {
     "n": "count(*)",
-    "null_count": "count(*) - count(_has_label)",
-    "hll": sketches.cardinality_sketch("_label_hash"),
-    "frequent": sketches.frequent_items_sketch("_label_text"),
+    "null_count": "count(*) - count(_has_label#)",
+    "hll": sketches.cardinality_sketch("_label_hash#"),
+    "frequent": sketches.frequent_items_sketch("_label_text#"),
 }
 
 # The metrics of each type class. Those that a class lacks are 0 if they are counts, and else null.
 _METRICS = {
     "integral": {
         **_NUMBER_METRICS,
-        "n_integral": "count(_has_number)",
-        "int_min": "min(_integral)",
-        "int_max": "max(_integral)",
-        "frequent": sketches.frequent_items_sketch("_number_text"),
-        "is_constant": "min(_integral) = max(_integral)",
+        "n_integral": "count(_has_number#)",
+        "int_min": "min(_integral#)",
+        "int_max": "max(_integral#)",
+        "frequent": sketches.frequent_items_sketch("_number_text#"),
+        "is_constant": "min(_integral#) = max(_integral#)",
     },
     "fractional": {
         **_NUMBER_METRICS,
-        "n_fractional": "count(_has_number)",
-        "nan_count": "count(_is_nan)",
-        "inf_count": "count(_has_number) - count(_is_nan) - count(_finite)",
+        "n_fractional": "count(_has_number#)",
+        "nan_count": "count(_is_nan#)",
+        "inf_count": "count(_has_number#) - count(_is_nan#) - count(_finite#)",
         "is_constant": (
-            "min(_fractional) = max(_fractional) AND min(_decimal_hash) <=> max(_decimal_hash)"
+            "min(_fractional#) = max(_fractional#) AND min(_decimal_hash#) <=> max(_decimal_hash#)"
         ),
     },
     "boolean": {
         **_LABEL_METRICS,
-        "n_boolean": "count(_has_label)",
-        "true_count": "count(_is_true)",
-        "is_constant": "min(_boolean) = max(_boolean)",
+        "n_boolean": "count(_has_label#)",
+        "true_count": "count(_is_true#)",
+        "is_constant": "min(_boolean#) = max(_boolean#)",
     },
     "string": {
         **_LABEL_METRICS,
-        "n_string": "count(_has_label)",
-        "is_constant": "min(_string) = max(_string)",
+        "n_string": "count(_has_label#)",
+        "is_constant": "min(_string#) = max(_string#)",
     },
     "object": {
         "n": "count(*)",
-        "null_count": "count(*) - count(_object)",
-        "n_object": "count(_object)",
+        "null_count": "count(*) - count(_object#)",
+        "n_object": "count(_object#)",
     },
 }
 
@@ -127,9 +128,16 @@ def profile_groups(
     """
     cells = lay_out(rows, columns)
     wanted = {**STATISTIC_TYPES, "is_constant": "boolean"} if constancy else STATISTIC_TYPES
-    classes = TYPE_CLASSES if rows.isStreaming else sorted({cell.type_class for cell in cells})
-    aggregates, outputs = _metric_plan(wanted, classes)
-    narrow = unfold(rows, keys, cells).select("*", *named(_INPUTS))
+    slots = sorted({(cell.type_class, cell.lane) for cell in cells})
+    if rows.isStreaming:
+        slots = [(name, 0) for name in TYPE_CLASSES]
+    aggregates, outputs = _metric_plan(wanted, slots)
+    inputs = [
+        _in_lane(f"{sql} AS {name}", lane)
+        for lane in sorted({lane for _, lane in slots})
+        for name, sql in _INPUTS.items()
+    ]
+    narrow = unfold(rows, keys, cells).selectExpr("*", *inputs)
     identity = position = F.col("_position")
     if rows.isStreaming:
         # A stream's saved state is keyed by name, so that it stays valid when columns come or go.
@@ -144,30 +152,35 @@ def profile_groups(
     )
 
 
+def _in_lane(sql: str, lane: int) -> str:
+    return sql.replace("#", str(lane))
+
+
 def _metric_plan(
-    wanted: Mapping[str, str], classes: Sequence[str]
+    wanted: Mapping[str, str], slots: Sequence[tuple[str, int]]
 ) -> tuple[dict[str, str], list[str]]:
-    """The aggregates of all ``classes``, and SQL that picks each metric by a column's ``_class``.
+    """The aggregates of each type class and lane, and SQL that picks a column's by its ``_slot``.
 
     Spark computes an aggregate once however many classes name it.
     """
     aggregates, outputs = {}, []
     for name, ddl in wanted.items():
         output = "0L" if name in COUNTS else f"CAST(NULL AS {ddl})"
-        for owner in classes:
+        for owner, lane in slots:
             if name in _METRICS[owner]:
-                aggregates[f"_{owner}_{name}"] = _METRICS[owner][name]
-                output = f"IF(_class = '{owner}', _{owner}_{name}, {output})"
+                aggregates[f"_{owner}{lane}_{name}"] = _in_lane(_METRICS[owner][name], lane)
+                output = f"IF(_slot = '{owner}{lane}', _{owner}{lane}_{name}, {output})"
         outputs.append(f"{output} AS {name}")
     return aggregates, outputs
 
 
 def _cells_by_position(cells: Sequence[Cell]) -> Column:
-    """A constant array that lists the name and type class of the columns at each position."""
+    """A constant array that lists the name and slot of the columns at each position."""
     layout: list[list[dict]] = [[] for _ in range(max(cell.position for cell in cells) + 1)]
     for cell in cells:
-        layout[cell.position].append({"column_name": cell.name, "_class": cell.type_class})
-    return constant(layout, "array<array<struct<column_name:string,_class:string>>>")
+        slot = f"{cell.type_class}{cell.lane}"
+        layout[cell.position].append({"column_name": cell.name, "_slot": slot})
+    return constant(layout, "array<array<struct<column_name:string,_slot:string>>>")
 
 
 def profile(
