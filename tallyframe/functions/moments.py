@@ -1,16 +1,11 @@
 """Range, mean and spread, kept in a form that can be pooled.
 
 ``m2`` is the sum of squared deviations from the mean. Unlike a sum of squares, it keeps its
-precision when the mean is huge and the spread tiny. Aggregates are given as SQL.
+precision when the mean is huge and the spread tiny. Expressions are given as SQL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 MOMENTS = ("min_value", "max_value", "mean", "m2")
 
 # A power of two, by which any number of doubles can be scaled down until their sum is finite.
@@ -34,7 +29,7 @@ def pooled_mean(weight: str) -> str:
     return _mean("mean", f"sum(mean * {weight})", f"sum(mean / {_HEADROOM} * {weight})", count)
 
 
-def pool(parts: Column, lowest: Column, highest: Column) -> Column:
+def pool(parts: str, lowest: str, highest: str) -> str:
     """The ``mean`` of some parts, its ``residue``, and the squared deviations ``between`` them.
 
     Each part has a positive ``weight``, a ``mean`` from ``lowest`` to ``highest``, and the
@@ -43,32 +38,20 @@ def pool(parts: Column, lowest: Column, highest: Column) -> Column:
     so that no two large numbers are ever subtracted, and their own mean then corrects that
     estimate. Without parts the result is null.
     """
-
-    def total(term: Callable[[Column], Column], then: Callable[[Column], Column]) -> Column:
-        return F.aggregate(parts, F.lit(0.0), lambda so_far, part: so_far + term(part), then)
-
-    def given_weight(weight: Column) -> Column:
-        return total(
-            lambda part: part["weight"] / weight * part["mean"],
-            lambda estimate: around(F.least(F.greatest(estimate, lowest), highest), weight),
-        )
-
-    def around(centre: Column, weight: Column) -> Column:
-        def half_deviation(part: Column) -> Column:
-            return part["mean"] / 2 - centre / 2 + part["residue"] / 2
-
-        def result(half_shift: Column) -> Column:
-            mean = centre + 2 * half_shift
-            residue = 2 * half_shift - (mean - centre)
-            between = total(
-                lambda part: part["weight"] * F.pow(half_deviation(part) - half_shift, 2),
-                lambda quarter: 4 * quarter,
-            )
-            return F.struct(mean.alias("mean"), residue.alias("residue"), between.alias("between"))
-
-        return total(lambda part: part["weight"] / weight * half_deviation(part), result)
-
-    return F.when(F.size(parts) > 0, total(lambda part: part["weight"], given_weight))
+    centre = f"least(greatest(estimate, {lowest}), {highest})"
+    mean = f"({centre} + 2 * half_shift)"
+    # Halved, so that no difference of two doubles can overflow.
+    half = f"(part.mean / 2 - {centre} / 2 + part.residue / 2)"
+
+    def total(term: str, then: str) -> str:
+        return f"aggregate({parts}, 0D, (so_far, part) -> so_far + {term}, {then})"
+
+    between = total(f"part.weight * pow({half} - half_shift, 2)", "quarter -> 4 * quarter")
+    residue = f"2 * half_shift - ({mean} - {centre})"
+    result = f"struct({mean} AS mean, {residue} AS residue, {between} AS between)"
+    corrected = total(f"part.weight / weight * {half}", f"half_shift -> {result}")
+    estimated = total("part.weight / weight * part.mean", f"estimate -> {corrected}")
+    return f"IF(size({parts}) > 0, {total('part.weight', f'weight -> {estimated}')}, NULL)"
 
 
 def sample_stddev(m2: str, count: str) -> str:

@@ -68,7 +68,7 @@ def merge_parts(
     pooled = {"mean": F.col("_pooled.mean"), MEAN_RESIDUE: F.col("_pooled.residue")}
     if "m2" in present:
         pooled["m2"] = F.col("m2") + F.col("_pooled.between")
-    gathered = aggregate(*named(rules | means)).withColumn("_pooled", pool(*map(F.col, means)))
+    gathered = aggregate(*named(rules | means)).withColumn("_pooled", F.expr(pool(*means)))
     return gathered.withColumns(pooled).drop("_pooled", *means)
 
 
