@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -13,6 +14,11 @@ from pyspark.sql import SparkSession
 from tests.helpers import frame, open_tables
 from tests.rough_tables import roughen
 
+# Without its native library, Hadoop starts a process for each file and folder that it makes.
+JVM_OPTIONS = "-XX:+UseParallelGC"
+if sys.platform == "linux":
+    JVM_OPTIONS += " -Djdk.lang.Process.launchMechanism=VFORK"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,7 +29,8 @@ def spark():
         .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.sql.session.timeZone", "America/Chicago")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
@@ -58,7 +65,7 @@ def result_of(request, spark, tables):
     """Gives the result of a test's ``query`` parameter. A module's queries run side by side."""
 
     def run(query):
-        result = query(spark, tables)
+        result = query(spark.newSession(), tables)
         return spark.createDataFrame(result.toArrow(), result.schema)
 
     tests = [test for test in request.session.items if test.module is request.module]
