@@ -1,4 +1,4 @@
-"""Spark settings that profiling benefits from. Results never depend on them."""
+"""What jobs need of a Spark session: importable code on workers, and settings for a while."""
 
 from __future__ import annotations
 
@@ -9,10 +9,6 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# For a session's owner to apply. The JVM doesn't compile larger methods, so stages of wide tables
-# run faster unfused.
-RECOMMENDED_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
-
 
 def expose_package(spark: SparkSession) -> None:
     """Let Python workers import tallyframe from where this process did, if they can see it.
