@@ -104,8 +104,9 @@ def list_profile_files(spark: SparkSession, path: str, feed: Mapping[str, str])
     """Each ``file`` of a feed with its bytes as ``payload``, and its folder's period."""
     folder = "/".join([path, *(f"{name}={folder_name(feed[name])}" for name in FEED)])
     files = _file_reader(spark).load([folder] if exists(spark, folder) else [], "binaryFile")
-    label = F.regexp_replace("path", r".*/period=([^/]*T\d\d)-(\d\d)-([^/]*)/[^/]*", "$1:$2:$3")
-    return files.select(
+    in_period = r"^.*/period=([\d-]+T\d\d)-(\d\d)-([\d.]+)/[^/]*$"
+    label = F.regexp_replace("path", in_period, "$1:$2:$3")
+    return files.where(F.col("path").rlike(in_period)).select(
         *(F.lit(feed[name]).alias(name) for name in FEED),
         label.cast("timestamp_ntz").alias("period"),
         F.col("path").alias("file"),
