@@ -12,16 +12,17 @@ import hashlib
 import math
 import re
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import date
 from functools import partial
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import column
-from tallyframe.llm.batches import map_each_text
+from tallyframe.llm.batches import map_texts
 from tallyframe.llm.columns import text_of, with_fields
 
 Permute = Callable[[int, int], int]
@@ -30,7 +31,15 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _RESULT = pa.struct({"text": pa.string(), "n_pii": pa.int64(), "pii_spans": pa.list_(_SPAN)})
 
 _FEISTEL_STEPS = 10
-_ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# A character is replaced within its alphabet: digits, then Latin, Greek and Cyrillic letters.
+_ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "āăąćčďđēėęěğģīįķĺļľłńņňőœŕřśşšţťūůűųźżž",
+    "αάβγδεέζηήθιίκλμνξοόπρστυύφχψωώ",
+    "абвгґдеёєжзиіїйклмнопрстуфхцчшщъыьэюя",
+)
 _ALPHABET_OF = {
     form: alphabet for alphabet in _ALPHABETS for each in alphabet for form in (each, each.upper())
 }
@@ -147,6 +156,8 @@ def _phone(value: str, permute: Permute) -> str:
 
 def _email(value: str, permute: Permute) -> str:
     mailbox, _, domain = value.partition("@")
+    if _ALPHABET_OF.keys().isdisjoint(mailbox):
+        raise ValueError("no character of the mailbox is in a known alphabet")
     return f"{_permute_characters(mailbox, permute)}@{domain}"
 
 
@@ -180,40 +191,74 @@ _CANDIDATE = re.compile(
 _TELLTALE = re.compile("[0-9@]")
 
 
-def _replace_values(key: bytes, inverse: bool, text: str) -> tuple[str, int, list]:
-    spans = []
-
-    def replace(match: re.Match) -> str:
-        kind = match.lastgroup
+def _search(convert: Callable[[str, str], str], text: str) -> Iterator[tuple[str, int, str]]:
+    """The kind, start and converted form of each valid value, from left to right."""
+    place = 0
+    while match := _CANDIDATE.search(text, place):
         try:
-            pseudonym = _KINDS[kind][1](match[0], partial(feistel, key, kind, inverse=inverse))
+            converted = convert(match.lastgroup, match[0])
         except ValueError:
-            return match[0]
-        spans.append((kind, *match.span()))
-        return pseudonym
+            # A valid value may begin inside what only looked like one, as a card after a year does.
+            place = match.start() + 1
+        else:
+            yield match.lastgroup, match.start(), converted
+            place = match.end()
+
+
+def _replace_values(
+    key: bytes, inverse: bool, text: str, known: list[dict] | None = None
+) -> tuple[str | None, int, list]:
+    """The new text, or None if it stays as it is, with the number and the spans of its values."""
 
-    replaced = _CANDIDATE.sub(replace, text) if _TELLTALE.search(text) else text
-    return replaced if spans else None, len(spans), spans
+    def convert(kind: str, value: str) -> str:
+        return _KINDS[kind][1](value, partial(feistel, key, kind, inverse=inverse))
+
+    if known is None:
+        values = _search(convert, text) if _TELLTALE.search(text) else ()
+    else:
+        places = map(itemgetter(*_SPAN.names), known)
+        values = ((kind, start, convert(kind, text[start:end])) for kind, start, end in places)
+    parts, spans, end = [], [], 0
+    for kind, start, converted in values:
+        parts += [text[end:start], converted]
+        end = start + len(converted)
+        spans.append((kind, start, end))
+    return "".join([*parts, text[end:]]) if spans else None, len(spans), spans
+
+
+def _replace_in_slice(key: bytes, inverse: bool, *columns: pa.Array) -> pa.Array:
+    rows = zip(*(each.to_pylist() for each in columns))
+    return pa.array([_replace_values(key, inverse, *row) for row in rows], _RESULT)
 
 
 def pseudonymize(
-    docs: DataFrame, key: bytes, text_column: str = "text", *, restore: bool = False
+    docs: DataFrame,
+    key: bytes,
+    text_column: str = "text",
+    *,
+    restore: bool = False,
+    spans_column: str | None = None,
 ) -> DataFrame:
     """Replace personal data in the texts by pseudonyms, and add ``n_pii`` and ``pii_spans``.
 
     It covers payment cards (Luhn check), IBANs (mod 97), US social security numbers, IPv4
-    addresses, real dates from 1900 to 2099, phone numbers and the mailboxes of e-mail addresses. A
-    pseudonym is valid itself and keeps the length and punctuation, so spans, in code points, hold
-    before and after. Spellings of one value share a pseudonym. ``restore`` with the same key undoes
-    it all.
+    addresses, real dates from 1900 to 2099, phone numbers, and the digits and the Latin, Greek and
+    Cyrillic letters of e-mail mailboxes. A pseudonym is valid itself and keeps the length and
+    punctuation, so spans, in code points, hold before and after. Spellings of one value share a
+    pseudonym.
+
+    ``restore`` with the same key undoes it all. Digits just before a pseudonym can by chance form
+    another valid value with a part of it. So for an exact result, name the earlier ``pii_spans`` as
+    ``spans_column``: then just those are replaced, and only rows where they are null are searched.
 
     Values that fail validation stay. Null and empty texts stay as they are, with no spans. Texts of
     any length are scanned whole, and each row on its own, so repeated rows get equal results.
     """
     if not key:
         raise ValueError("pseudonyms need a key")
-    replace = partial(_replace_values, hashlib.sha256(key).digest(), restore)
-    found = map_each_text(replace, _RESULT, text_of(text_column))
+    replace = partial(_replace_in_slice, hashlib.sha256(key).digest(), restore)
+    known = [column(spans_column)] if spans_column else []
+    found = map_texts(replace, _RESULT, text_of(text_column), *known)
     return with_fields(
         docs,
         found,

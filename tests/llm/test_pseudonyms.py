@@ -47,6 +47,8 @@ VALUES = [
     ("phone", "+1 (212) 555-0100"),
     ("phone", "+44 20 7946 0958"),
     ("email", "Renée.Doe7@mail.example.com"),
+    ("email", "Иван.Ёлкин@mail.example.com"),
+    ("email", "Ελένη@mail.example.com"),
 ]
 NOT_VALUES = [
     *("4111111111111112", "1111111111111117", "DE00370400440532013000", "666-05-1120"),
@@ -85,6 +87,17 @@ def test_values_that_fail_validation_stay(spark):
     assert pseudonyms(spark, NOT_VALUES) == NOT_VALUES
 
 
+def test_a_failed_candidate_hides_no_value_that_begins_inside_it(spark):
+    card = "4111 1111 1111 1111"
+    years = [year for year in range(2000, 2030) if not passes_luhn(f"{year} {card[:14]}")]
+    texts = dict(enumerate([card, *(f"{year} {card}" for year in years)]))
+    masked = pseudonymize(table_of(spark, list(texts.items())), KEY)
+    (pseudonym,) = {text[-len(card) :] for text in values_by(masked, "text", "doc_id").values()}
+    assert pseudonym != card and any(passes_luhn(f"{year} {pseudonym[:14]}") for year in years)
+    restored = pseudonymize(masked, KEY, restore=True, spans_column="pii_spans")
+    assert values_by(restored, "text", "doc_id") == texts
+
+
 def test_spellings_of_one_value_stay_linked_under_one_key(spark):
     texts = ["4111111111111111", "4111 1111 1111 1111", "+12125550100", "(212) 555-0100"]
     texts += ["Ann@example.com", "aNN@example.com", "1999-12-31T23:59", "12/31/1999", "31.12.1999"]
