@@ -137,21 +137,32 @@ def _read_files(
                 if held >= SLICE_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
-                rows.append(decode(record) | {"file": name, "offset": offset, "length": length})
-                held += len(record)
+                if capture := decode(record):
+                    rows.append(capture | {"file": name, "offset": offset, "length": length})
+                    held += len(record)
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """One row per record that ``write_warc`` wrote to ``folder``, with one task for each file.
+def read_archives(files: DataFrame, folder: str, payloads: bool = True) -> DataFrame:
+    """One row per capture in the ``.warc.gz`` archives of any crawler, with one task for each file.
+
+    ``files`` lists their paths below ``folder`` in the column ``file``; nulls and repeats in it are
+    ignored. Responses, resources and revisits are captures, and all other records are passed over.
 
-    ``payload_bytes`` and ``payload_digest`` are of the full payload, also for a revisit, whose
-    ``payload`` is null and whose ``refers_to`` is the response's page id. ``file``, ``offset`` and
+    ``payload_bytes`` and ``payload_digest`` are of the full payload as it was sent, also for a
+    revisit that states them. A revisit's ``payload`` is null, and its ``refers_to`` is the
+    response's page id. Only archives of ``write_warc`` have page ids. ``file``, ``offset`` and
     ``length`` locate the record's gzip member. A damaged or cut record fails the read.
     """
+    spark, names = files.sparkSession, files.select("file").dropna()
     schema = _RECORDS.append(pa.field("payload", pa.binary())) if payloads else _RECORDS
-    manifest = spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{folder}/manifest")
     expose_package(spark)
-    read = partial(_read_files, full_uri(spark, f"{folder}/archives"), schema)
-    files = manifest.repartitionByRange(max(manifest.count(), 1), "file")
-    return files.mapInArrow(read, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+    read = partial(_read_files, full_uri(spark, folder), schema)
+    dealt = names.repartitionByRange(max(names.count(), 1), "file").distinct()
+    return dealt.mapInArrow(read, from_arrow_schema(schema, prefer_timestamp_ntz=True))
+
+
+def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+    """``read_archives`` for the files that ``write_warc`` committed to ``folder``."""
+    manifest = spark.read.schema(from_arrow_schema(_MANIFEST)).parquet(f"{folder}/manifest")
+    return read_archives(manifest, f"{folder}/archives", payloads)

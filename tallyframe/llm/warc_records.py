@@ -1,4 +1,4 @@
-"""WARC 1.1 response and revisit records, each compressed as a gzip member of its own."""
+"""WARC records of captured pages, each compressed as a gzip member of its own."""
 
 from __future__ import annotations
 
@@ -15,6 +15,9 @@ from urllib.parse import quote
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _BLANK_LINE = b"\r\n\r\n"
+_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_SHA1_DIGEST = re.compile("sha1:([A-Z2-7]{32})")
+_CAPTURE_TYPES = ("response", "resource", "revisit")
 _NOT_IN_URIS = re.compile(r"[\x00-\x20\x7F]")
 _GZIP = zlib.MAX_WBITS + 16
 _READ_BYTES = 2**14
@@ -74,29 +77,45 @@ def encode(capture: Capture, payload: bytes, original: Capture | None) -> bytes:
 
 
 def _split_head(data: bytes) -> tuple[dict[str, str], bytes]:
-    head, _, rest = data.partition(_BLANK_LINE)
-    pairs = (line.partition(": ") for line in head.decode().split("\r\n")[1:])
-    return {name: value for name, _, value in pairs}, rest
+    """The fields of a WARC or HTTP head, by their names in lower case, and what follows it."""
+    head, *rest = _END_OF_HEAD.split(data, maxsplit=1)
+    pairs = (line.decode(errors="replace").partition(":") for line in head.splitlines()[1:])
+    return {name.lower(): value.strip(" \t") for name, _, value in pairs}, b"".join(rest)
 
 
-def decode(record: bytes) -> dict:
-    """The fields of an uncompressed record. Raises ValueError if a payload isn't the one stated."""
+def decode(record: bytes) -> dict | None:
+    """The fields of an uncompressed WARC 1.0 or 1.1 record; None if it isn't a capture.
+
+    Raises ValueError if ``record`` isn't exactly one record, or its payload isn't the one stated.
+    """
     fields, rest = _split_head(record)
-    http, payload = _split_head(rest[: int(fields["Content-Length"])])
-    digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
-    is_response = fields["WARC-Type"] == "response"
-    if is_response and payload_digest(payload) != digest:
-        raise ValueError(f"the payload of record {fields['WARC-Record-ID']} is damaged")
-    page_id, refers_to = (fields.get(name) for name in ("Page-ID", "Refers-To-Page-ID"))
+    size = int(fields.get("content-length", -1))
+    if not record.startswith(b"WARC/") or not 0 <= size <= len(rest) or rest[size:].strip():
+        raise ValueError("each gzip member must hold exactly one whole WARC record")
+    if fields["warc-type"] not in _CAPTURE_TYPES:
+        return None
+    is_http = fields.get("content-type", "").startswith("application/http")
+    http, payload = _split_head(rest[:size]) if is_http else ({}, rest[:size])
+    stated = _SHA1_DIGEST.fullmatch(fields.get("warc-payload-digest", ""))
+    if fields["warc-type"] == "revisit":
+        payload, digest, announced = None, stated and stated[1], http.get("content-length", "")
+        length = int(announced) if announced.isdecimal() else None
+    else:
+        digest, length = payload_digest(payload), len(payload)
+        # Crawlers differ on whether a digest covers a transfer encoding.
+        if stated and stated[1] != digest and "transfer-encoding" not in http:
+            raise ValueError(f"the payload of record {fields['warc-record-id']} is damaged")
+    page_id, refers_to = (fields.get(name) for name in ("page-id", "refers-to-page-id"))
+    uri = fields["warc-target-uri"]
     return {
         "page_id": page_id and int(page_id),
-        "url": fields["WARC-Target-URI"],
-        "captured_at": datetime.fromisoformat(fields["WARC-Date"].removesuffix("Z")),
-        "record_type": fields["WARC-Type"],
+        "url": uri.strip("<>") if record.startswith(b"WARC/1.0") else uri,
+        "captured_at": datetime.fromisoformat(fields["warc-date"].removesuffix("Z")),
+        "record_type": fields["warc-type"],
         "refers_to": refers_to and int(refers_to),
-        "payload_bytes": int(http["Content-Length"]),
+        "payload_bytes": length,
         "payload_digest": digest,
-        "payload": payload if is_response else None,
+        "payload": payload,
     }
 
 

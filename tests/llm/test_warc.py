@@ -23,7 +23,8 @@ from tallyframe.llm.capture_index import (
     url_key,
 )
 from tallyframe.llm.queries import archived_captures
-from tallyframe.llm.warc import read_warc, write_warc
+from tallyframe.llm.warc import read_archives, read_warc, write_warc
+from tallyframe.llm.warc_records import decode
 from tallyframe.operators import joins
 from tests.helpers import at, frame, keyed, records, values_by
 
@@ -82,6 +83,55 @@ def test_only_committed_files_are_read_and_a_cut_one_fails(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def crawler_record(kind, day, block, *fields):
+    """Made up for the test: a record as another crawler might spell it."""
+    head = ["WARC/1.0", f"warc-type:{kind}", f"WARC-Date: 2024-03-0{day}T00:00:00Z", *fields]
+    head += ["WARC-Record-ID: <urn:x>", "WARC-Target-URI: <http://a.example/>"]
+    head += [f"Content-Length: {len(block)}"]
+    return b"\r\n\r\n".join(["\r\n".join(head).encode(), block, b""])
+
+
+def test_archives_of_other_crawlers_give_capture_histories(spark, tmp_path):
+    http = "Content-Type: application/http; msgtype=response"
+    digest = base64.b32encode(hashlib.sha1(b"page").digest()).decode()
+    archives = {
+        "later.warc.gz": [
+            crawler_record("revisit", 3, b"", http, f"WARC-Payload-Digest: sha1:{digest}"),
+            crawler_record("resource", 2, b"page", "Content-Type: text/plain"),
+        ],
+        "earlier.warc.gz": [
+            crawler_record("request", 1, b"GET / HTTP/1.1\r\n\r\n"),
+            crawler_record("response", 1, b"HTTP/1.0 200 OK\nServer: caf\xe9\n\npage", http),
+        ],
+        "bare.warc.gz": [crawler_record("warcinfo", 1, b"software: none")],
+    }
+    for name, held in archives.items():
+        (tmp_path / name).write_bytes(b"".join(map(gzip.compress, held)))
+    files = frame(spark, [(name,) for name in [*archives, *archives, None]], "file string")
+    captures = read_archives(files, str(tmp_path), payloads=False)
+    assert captures.rdd.getNumPartitions() >= len(archives)
+    history = capture_history(build_capture_index(captures, f"{tmp_path}/index"), "a.example")
+    assert history.select("record_type", "payload_bytes", "payload_digest").collect() == [
+        ("response", 4, digest),
+        ("resource", 4, digest),
+        ("revisit", None, digest),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("record", "complaint"),
+    [
+        (b"no record", "exactly one whole"),
+        (crawler_record("resource", 1, b"page")[:-6], "exactly one whole"),
+        (crawler_record("warcinfo", 1, b"") * 2, "exactly one whole"),
+        (crawler_record("resource", 1, b"x", f"WARC-Payload-Digest: sha1:{'A' * 32}"), "damaged"),
+    ],
+)
+def test_a_damaged_record_is_refused(record, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        decode(record)
+
+
 def test_no_pages_give_no_files_and_an_empty_index(spark, tmp_path):
     assert write_warc(frame(spark, [], PAGES), str(tmp_path)).collect() == []
     captures = read_warc(spark, str(tmp_path), payloads=False)
