@@ -10,8 +10,9 @@ label. Only their counts are fetched for fitting. Scoring is one pass without a
 
 from __future__ import annotations
 
+import math
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -106,10 +107,26 @@ def _least_passage(text: Column) -> Column:
     )
 
 
-def _sample(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """Up to ``max_rows`` labelled texts. Copies are thinned, or their words would look telling."""
+def _choose(labels: DataFrame, max_rows: int) -> tuple[DataFrame, float]:
+    """Up to ``max_rows`` labels, as evenly of both kinds as can be, so that a rare kind is seen.
+
+    Also gives what must be added to log odds learned from them, for those among all labels.
+    """
     verdicts = labels.dropna().groupBy("id").agg(F.max("toxic").alias("toxic"))
-    chosen = verdicts.orderBy(F.xxhash64("id"), "id").limit(max_rows)
+    toxic, clean = verdicts.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    toxic_taken = min(toxic, max(max_rows // 2, max_rows - clean))
+    clean_taken = min(clean, max_rows - toxic_taken)
+    toxic_ones, clean_ones = (
+        verdicts.where(kind).orderBy(F.xxhash64("id"), "id").limit(taken)
+        for kind, taken in (("toxic", toxic_taken), ("NOT toxic", clean_taken))
+    )
+    has_both = toxic_taken and clean_taken
+    shift = math.log(toxic / toxic_taken * clean_taken / clean) if has_both else 0.0
+    return toxic_ones.union(clean_ones), shift
+
+
+def _sample(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts of the ``chosen`` labels. Copies are thinned, or their words would look telling."""
     labelled = texts.join(F.broadcast(chosen), "id")
     keyed = labelled.withColumn("passage", _least_passage(F.col("text")))
     return keyed.groupBy("passage", "toxic").agg(F.min("text").alias("text"))
@@ -155,9 +172,9 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit a model on the texts of ``docs`` that ``labels`` marks as toxic (1) or not (0).
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of their id, and the model has at
-    most ``max_terms`` terms with ``rank`` factors each. Nothing but the text is an input of a
-    score.
+    At most ``max_rows`` labelled rows are used, chosen by a hash of their id. The rarer label gets
+    up to half of them, and scores are corrected for that. The model has at most ``max_terms`` terms
+    with ``rank`` factors each. Nothing but the text is an input of a score.
 
     Labels with a null id or value are ignored, and of conflicting labels the toxic one counts. Null
     text is empty, and repeated texts count once. If no term tells the labels apart, every text gets
@@ -166,14 +183,16 @@ def fit_toxicity(
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     verdicts = labels.select(column(id_column), column(label_column).cast("boolean"))
     count_terms = partial(_counted_terms, WordCache(_all_terms, pa.list_(pa.int32())))
-    counted = _sample(texts, verdicts.toDF("id", "toxic"), max_rows).select(
+    chosen, shift = _choose(verdicts.toDF("id", "toxic"), max_rows)
+    counted = _sample(texts, chosen).select(
         "passage", "toxic", map_texts(count_terms, pa.list_(_COUNT), F.col("text")).alias("counts")
     )
     tally = Tally(rows=F.count("*"), toxic=F.count_if("toxic"))
     with temporary_folder(docs.sparkSession, "toxicity") as folder:
         sample = materialize(tally.watch(counted), f"{folder}/sample")
         terms = _telling_terms(sample, tally["rows"], tally["toxic"], max_terms)
-        return ToxicityModel(terms, fit_machine(*_features(sample, terms, max_rows), rank))
+        machine = fit_machine(*_features(sample, terms, max_rows), rank)
+    return ToxicityModel(terms, replace(machine, bias=machine.bias + shift))
 
 
 def drop_toxic(

@@ -49,6 +49,20 @@ def test_pairs_are_learned_that_no_additive_weights_can_express(spark):
     assert held_out_accuracy(8) > 0.99 and held_out_accuracy(0) < 0.9
 
 
+def test_rare_toxicity_is_learned_from_a_small_sample_at_its_true_rate(spark):
+    # Made up for the test: one insult is always toxic, and one word of slang one time in ten.
+    docs = spark.range(20_000, numPartitions=2).selectExpr(
+        "id AS doc_id",
+        "concat(id, CASE WHEN id % 500 = 0 THEN ' zork' WHEN id % 50 = 1 THEN ' blim' ELSE '' END)"
+        " AS text",
+        "int(id % 500 < 2) AS toxic",
+    )
+    model = fit_toxicity(docs, docs, max_rows=1000)
+    probes = table_of(spark, list(enumerate(["zork", "blim", "plain"])))
+    scores = values_by(probes.withColumn("score", model.score()), "score", "text")
+    assert scores["zork"] > 0.5 and 0.03 < scores["blim"] < 0.25 and scores["plain"] < 0.004
+
+
 def test_odd_rows_and_labels_get_defined_scores(spark):
     # Made up for the test: an invented insult, in forms that share a stem.
     texts = [f"note {n} " + ("kind words" if n % 4 else f"Zorkish{n}") for n in range(120)]
