@@ -14,7 +14,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -56,6 +56,7 @@ NOTICES = {
 # The score of a text that names a license but holds no notice.
 _NAME_SCORE = 0.5
 _CHARACTERS_PER_EDIT = 10
+_REMEMBERED_WINDOWS = 2**15
 
 _SPAN = {"label": pa.string(), "start": pa.int32(), "end": pa.int32(), "edits": pa.int32()}
 _RESULT = pa.struct(
@@ -93,17 +94,33 @@ class _Notice:
         return [(self.plain[start:end], end) for start, end in pairwise(cuts)]
 
     @cached_property
-    def _patterns(self) -> list[regex.Pattern]:
+    def patterns(self) -> list[regex.Pattern]:
+        """The notice with at most no edit, one edit, and so on."""
         literal = regex.escape(self.plain)
         return [regex.compile(f"(?:{literal}){{e<={edits}}}") for edits in range(self.edits + 1)]
 
     def verify(self, plain: str, start: int) -> _Match | None:
         """The occurrence with the fewest edits among those that would start near ``start``."""
         low, high = max(start - self.edits, 0), start + len(self.plain) + self.edits
-        for edits, pattern in enumerate(self._patterns):
-            if found := pattern.search(plain, low, high):
-                return _Match(edits, -len(self.plain), *found.span(), self.label)
-        return None
+        if not (closest := _closest(self, plain[low:high])):
+            return None
+        edits, first, end = closest
+        return _Match(edits, -len(self.plain), low + first, low + end, self.label)
+
+
+@lru_cache(_REMEMBERED_WINDOWS)
+def _closest(notice: _Notice, window: str) -> tuple[int, int, int] | None:
+    """The fewest edits with which ``notice`` occurs in ``window``, and where.
+
+    Bounded-error matching is slowest where it fails. But an edit spoils two of the notice's pairs
+    of characters at most, so the pairs that the window lacks rule out most tries. Boilerplate
+    repeats, so the answers are remembered.
+    """
+    lacking = sum(first + second not in window for first, second in pairwise(notice.plain))
+    for edits in range((lacking + 1) // 2, notice.edits + 1):
+        if found := notice.patterns[edits].search(window):
+            return edits, *found.span()
+    return None
 
 
 class _Scanner:
