@@ -60,6 +60,18 @@ def running_totals(numbers: Column) -> Column:
     return F.flatten(let(let(numbers, in_blocks), over_blocks))
 
 
+def _blocks_of(text: Column) -> Column:
+    """``text`` in blocks of equally many code points, so that any place in it is quickly found."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}+"), 0)
+
+
+def _stretch(blocks: Column, begin: Column, stop: Column) -> Column:
+    """The code points from ``begin`` up to ``stop``, read from just the blocks that hold them."""
+    first, last = ((place / _BLOCK).cast("int") for place in (begin, stop))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, begin % _BLOCK + 1, stop - begin)
+
+
 def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     """``text`` with ``replacement`` for each stretch that ``spans`` cover; null stays null.
 
@@ -72,16 +84,11 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         kept = F.filter(
             indexes(last + 1), lambda at: (at == 0) | (at == last) | (begins[at] < stops[at])
         )
-        return F.transform(
-            kept,
-            lambda at: F.array_join(
-                F.slice(parts["characters"], begins[at] + 1, stops[at] - begins[at]), ""
-            ),
-        )
+        return F.transform(kept, lambda at: _stretch(parts["blocks"], begins[at], stops[at]))
 
     def replaced(found: Column) -> Column:
         parts = F.struct(
-            F.split(text, "").alias("characters"),
+            _blocks_of(text).alias("blocks"),
             F.array_prepend(F.sort_array(found["end"]), 0).alias("begins"),
             F.array_append(F.sort_array(found["start"]), F.length(text)).alias("stops"),
         )
