@@ -9,10 +9,11 @@ shuffle, different values never merge, and the key's holder can restore the orig
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import math
 import re
 import string
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 from operator import itemgetter
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import column
 from tallyframe.llm.batches import map_texts
 from tallyframe.llm.columns import text_of, with_fields
+from tallyframe.llm.dates import WRITTEN_DATE, read_date, write_date
 
 Permute = Callable[[int, int], int]
 
@@ -43,6 +45,10 @@ _ALPHABETS = (
 _ALPHABET_OF = {
     form: alphabet for alphabet in _ALPHABETS for each in alphabet for form in (each, each.upper())
 }
+# Zeros stay in an IPv6 address, since its spellings differ in which of them they leave out.
+_HEX_ALPHABET_OF = {
+    form: alphabet for alphabet in ("123456789", "abcdef") for form in alphabet + alphabet.upper()
+}
 _DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 _OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that US social security numbers are issued from.
@@ -99,12 +105,14 @@ def _permute_fields(values: Sequence, domains: Sequence[Sequence], permute: Perm
     return fields[::-1]
 
 
-def _permute_characters(value: str, permute: Permute, keep: int = 0) -> str:
+def _permute_characters(
+    value: str, permute: Permute, keep: int = 0, alphabet_of: Mapping[str, str] = _ALPHABET_OF
+) -> str:
     """Digits for digits and letters for letters, after the first ``keep``. Case and marks stay."""
-    places = [at for at, each in enumerate(value) if each in _ALPHABET_OF][keep:]
+    places = [at for at, each in enumerate(value) if each in alphabet_of][keep:]
     old = [value[at].lower() for at in places]
     result = list(value)
-    for at, new in zip(places, _permute_fields(old, [_ALPHABET_OF[each] for each in old], permute)):
+    for at, new in zip(places, _permute_fields(old, [alphabet_of[each] for each in old], permute)):
         result[at] = new.upper() if value[at].isupper() else new
     return "".join(result)
 
@@ -142,11 +150,19 @@ def _ipv4(value: str, permute: Permute) -> str:
     return ".".join(map(str, _permute_fields([int(octet) for octet in octets], domains, permute)))
 
 
+def _ipv6(value: str, permute: Permute) -> str:
+    ipaddress.IPv6Address(value)
+    return value[:4] + _permute_characters(value[4:], permute, alphabet_of=_HEX_ALPHABET_OF)
+
+
 def _date(value: str, permute: Permute) -> str:
-    layout = "yyyy-mm-dd" if "-" in value else "mm/dd/yyyy" if "/" in value else "dd.mm.yyyy"
-    parts = (int(value[layout.index(part) :][: len(part)]) for part in ("yyyy", "mm", "dd"))
-    day = date.fromordinal(*_permute_fields([date(*parts).toordinal()], [_DAYS], permute))
-    return day.strftime(layout.replace("yyyy", "%Y").replace("mm", "%m").replace("dd", "%d"))
+    """Walks the permutation of all days on to the first that reads back in the same form."""
+    day, form = read_date(value)
+    while True:
+        day = date.fromordinal(*_permute_fields([day.toordinal()], [_DAYS], permute))
+        written = write_date(day, form.layout)
+        if read_date(written) == (day, form):
+            return written
 
 
 def _phone(value: str, permute: Permute) -> str:
@@ -175,17 +191,22 @@ _KINDS = {
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "ipv4": (r"\d{1,3}(?:\.\d{1,3}){3}", _ipv4),
-    "date": (r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),
+    "ipv6": (
+        r"(?i:(?=[a-f:]{0,38}\d)(?:[23][\da-f]{3}|f[cd][\da-f]{2}|fe80)(?:::?[\da-f]{1,4}){1,7})",
+        _ipv6,
+    ),
+    "date": (WRITTEN_DATE, _date),
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}",
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ -]?\d){7,14}"
+        r"|\+\d{1,3} ?\(\d{1,4}\)(?:[ -]?\d){5,11}",
         _phone,
     ),
 }
-# A value isn't part of a longer word or dotted number, but a time may follow it after a T.
+# A value isn't part of a longer word or dotted number, but a time or an extension may follow it.
 _CANDIDATE = re.compile(
     r"(?<![A-Za-z\d])(?!(?<=\d\.)\d)(?:"
     + "|".join(f"(?P<{kind}>{pattern})" for kind, (pattern, _) in _KINDS.items())
-    + r")(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:))",
+    + r")(?:(?![A-Za-z\d]|\.\d)|(?=T\d\d:|x\d))",
     re.ASCII,
 )
 _TELLTALE = re.compile("[0-9@]")
@@ -241,11 +262,12 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace personal data in the texts by pseudonyms, and add ``n_pii`` and ``pii_spans``.
 
-    It covers payment cards (Luhn check), IBANs (mod 97), US social security numbers, IPv4
+    It covers payment cards (Luhn check), IBANs (mod 97), US social security numbers, IPv4 and IPv6
     addresses, real dates from 1900 to 2099, phone numbers, and the digits and the Latin, Greek and
     Cyrillic letters of e-mail mailboxes. A pseudonym is valid itself and keeps the length and
     punctuation, so spans, in code points, hold before and after. Spellings of one value share a
-    pseudonym.
+    pseudonym, except for dates in a form that only some days have, such as ``3/7/1985``,
+    ``25/12/1990`` or ``7 March 1985``: those are permuted among the days of their form.
 
     ``restore`` with the same key undoes it all. Digits just before a pseudonym can by chance form
     another valid value with a part of it. So for an exact result, name the earlier ``pii_spans`` as

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -31,6 +31,7 @@ IS_VALID = {
     "iban": passes_mod_97,
     "ssn": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}").fullmatch,
     "ipv4": ipaddress.IPv4Address,
+    "ipv6": ipaddress.IPv6Address,
     "date": date.fromisoformat,
     "phone": lambda number: number.startswith(("+1 ", "+44 ", "(")),
     "email": lambda address: address.endswith("@mail.example.com"),
@@ -43,7 +44,9 @@ VALUES = [
     ("iban", "DE89370400440532013000"),
     ("ssn", "078-05-1120"),
     ("ipv4", "203.0.113.25"),
+    ("ipv6", "2001:db8:85a3::8A2E:370:7334"),
     ("date", "2020-02-29"),
+    ("phone", "+44 (0)20 7946 0958"),
     ("phone", "+1 (212) 555-0100"),
     ("phone", "+44 20 7946 0958"),
     ("email", "Renée.Doe7@mail.example.com"),
@@ -53,6 +56,7 @@ VALUES = [
 NOT_VALUES = [
     *("4111111111111112", "1111111111111117", "DE00370400440532013000", "666-05-1120"),
     *("256.1.1.1", "01.2.3.4", "1.2.3.4.5", "2021-02-29", "1850-01-01", "ab4111111111111111"),
+    *("13/13/2020", "2020-01/31", "February 30, 2001", "2020:12:30", "feed::add"),
 ]
 
 
@@ -109,6 +113,29 @@ def test_spellings_of_one_value_stay_linked_under_one_key(spark):
     assert pseudonyms(spark, texts[:1], b"another key") != [card]
 
 
+def test_addresses_and_phone_numbers_stay_linked_in_longer_spellings(spark):
+    texts = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+    texts += ["212-555-0100", "212-555-0100x12", "+44 20 7946 0958", "+44 (0)20 7946 0958"]
+    short, full, phone, extended, british, with_zero = pseudonyms(spark, texts)
+    assert ipaddress.IPv6Address(short) == ipaddress.IPv6Address(full) and short != texts[0]
+    assert extended == f"{phone}x12" and with_zero.replace("(0)", "") == british
+
+
+def test_dates_of_every_form_keep_it_and_never_merge(spark):
+    layouts = ["{0:%Y/%m/%d}", "{0:%m/%d/%Y}", "{0:%d/%m/%Y}", "{0:%d %b %Y}"]
+    layouts += ["{0.month}/{0.day}/{0.year}", "{0.day}/{0.month}/{0.year}"]
+    layouts += ["{0:%B} {0.day}, {0.year}", "{0:%b} {0.day}, {0.year}"]
+    layouts += ["{0.day} {0:%B %Y}", "{0.day} {0:%b %Y}"]
+    days = [date(2020, 1, 1) + timedelta(number) for number in range(366)]
+    texts = dict(enumerate(sorted({layout.format(day) for layout in layouts for day in days})))
+    masked = pseudonymize(table_of(spark, list(texts.items())), KEY)
+    found = values_by(masked, "text", "doc_id")
+    assert len(set(found.values())) == len(texts) and masked.where("n_pii != 1").isEmpty()
+    assert all(shape(found[number]) == shape(text) for number, text in texts.items())
+    assert sum(found[number] == text for number, text in texts.items()) < 5
+    assert values_by(pseudonymize(masked, KEY, restore=True), "text", "doc_id") == texts
+
+
 def test_odd_rows_and_long_texts_survive_the_round_trip(spark):
     long_text = "filler words " * 200_000 + "078-05-1120"
     docs = documents(spark, [long_text, " ".join(value for _, value in VALUES)], "n_pii")
