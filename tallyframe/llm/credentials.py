@@ -30,6 +30,7 @@ _PASSWORD = rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+
 _ACCOUNT = rf"(?i:user_?name|user|login|account|client_?id|key_?id){_ASSIGNED}([\w.@-]+)"
 _HOST = r"([A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::\d+)?)"
 _URL_USER, _URL_PASSWORD = r"[^\s:/@]+", r"[^\s/@]+"
+_PRIVATE_KEY = r"-----BEGIN [A-Z\x20]{0,20}PRIVATE KEY-----((?:[^-]++|-(?!----))++)(?=-----END)"
 # A blank line or the header of a configuration section starts a new scope.
 _SCOPE_BREAK = r"\n[\x20\t\r]*\n|\n(?=\[[^\[\]\n]+\]\r?\n)"
 
@@ -50,6 +51,8 @@ KINDS = (
     Kind("assign", "secret", _PASSWORD, "^.{12}", weak=False),
     Kind("access", "identifier", "(AKIA[A-Z0-9]{14,})", weak=False),
     Kind("hex", "secret", "([0-9a-f]{16,})", weak=False),
+    Kind("private_key", "secret", _PRIVATE_KEY, "[A-Za-z0-9+/]{32}", weak=False),
+    Kind("bearer", "secret", r"Bearer\x20+([\w.~+/=-]{16,})"),
     Kind("short_password", "secret", _PASSWORD, "^.{4,11}$"),
     Kind("random_key", "secret", "([A-Za-z0-9+/]{32,})", r"^(?=.*\d)(?=.*[a-z])(?=.*[A-Z])"),
     Kind("url_password", "secret", f"://{_URL_USER}:({_URL_PASSWORD})(?=@)"),
@@ -58,7 +61,6 @@ KINDS = (
     Kind("url_host", "endpoint", f"://(?:{_URL_PASSWORD}@)?{_HOST}"),
     Kind("host", "endpoint", rf"(?i:host_?name|host|server|endpoint){_ASSIGNED}(?>{_HOST})(?!://)"),
 )
-STRONG_KINDS = tuple(kind.name for kind in KINDS if not kind.weak)
 
 
 def _match_ends(text: Column, pattern: str) -> Column:
@@ -122,13 +124,15 @@ def _both_sides(text: Column) -> Column:
 
 
 def _interval(part: Column, breaks: Column, reach: int) -> Column:
-    """The closed range in which a partner must end or start: in reach, and in the same scope."""
-    return let(
-        count_leading(breaks, lambda place: place <= part["start"]),
-        lambda scope: F.struct(
-            F.greatest(part["start"] - reach, F.get(breaks, scope - 1) + 1).alias("low"),
-            F.least(part["end"] + reach, F.get(breaks, scope) - 1).alias("high"),
-        ),
+    """The closed range in which a partner must end or start: in reach, and in a shared scope.
+
+    A part that holds a break, as a key with a header does, is in the scopes on both sides of it.
+    """
+    opening = F.get(breaks, count_leading(breaks, lambda place: place <= part["start"]) - 1)
+    closing = F.get(breaks, count_leading(breaks, lambda place: place < part["end"]))
+    return F.struct(
+        F.greatest(part["start"] - reach, opening + 1).alias("low"),
+        F.least(part["end"] + reach, closing - 1).alias("high"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.capture_index import INDEX_ORDER, build_capture_index
-from tallyframe.llm.credentials import STRONG_KINDS, find_credentials
+from tallyframe.llm.credentials import find_credentials
 from tallyframe.llm.decontamination import find_benchmark_passages
 from tallyframe.llm.licenses import scan_licenses
 from tallyframe.llm.packing import pack
@@ -33,6 +33,7 @@ PSEUDONYM_KEY_SETTING = "spark.tallyframe.pseudonyms.secret"
 # For the sample tables only: anyone who knows a key can undo its pseudonyms.
 SAMPLE_KEY = "sample key, not for real data"
 
+COUNTED_SECRETS = ("assign", "access", "hex")
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT_ID = 1
 FOLDS = 5
@@ -60,7 +61,7 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the counts and a digest of the self-evident secrets, and all reported spans."""
+    """Per document, the counts and a digest of the ``COUNTED_SECRETS``, and all reported spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("credentials", lambda part: part["kind"].isin(*kinds))
@@ -71,8 +72,8 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
 
     return find_credentials(load(spark, folder, "documents")).select(
         "doc_id",
-        *(_size(of_kinds(kind), f"n_{kind}") for kind in STRONG_KINDS),
-        F.sha2(spelled(of_kinds(*STRONG_KINDS)), 256).alias("base_sha256"),
+        *(_size(of_kinds(kind), f"n_{kind}") for kind in COUNTED_SECRETS),
+        F.sha2(spelled(of_kinds(*COUNTED_SECRETS)), 256).alias("base_sha256"),
         spelled(F.col("credentials")).alias("spans"),
         _size(F.filter("credentials", lambda part: F.size(part["partners"]) > 0), "n_linked"),
     )

@@ -13,7 +13,11 @@ from tests.llm.odd_rows import documents, rows_beside, table_of
 
 ACCESS_ID = "AKIA" + "MADEUP12" * 2
 RANDOM_KEY = "MadeUp/Key+1" * 3
+KEY_BLOCK = "-----BEGIN EC PRIVATE KEY-----{}-----END EC PRIVATE KEY-----"
+PRIVATE_KEY = KEY_BLOCK.format(f"\nProc-Type: 4\n\n{'MadeUp' * 8}\nMadeUp==\n")
+BEARER = "Bearer made.up-for_the.test"
 FRAGMENTS = [
+    *(PRIVATE_KEY, BEARER),
     *(ACCESS_ID, "AKIASHORT", RANDOM_KEY, "0123456789abcdef", "deadbeef", "user = ann", "login:"),
     *("password: hunter2", "PassWd='made-up-password'", "token=secret", '= "made.up.value.123"'),
     *("host=db.example.com:5432", "https://api.example.com/v1", "pg://bob:pw@db.example.com"),
@@ -23,18 +27,22 @@ FRAGMENTS = [
 
 def brute_force(text, reach):
     breaks = [m.end() for m in re.finditer(r"\n[ \t\r]*\n|\n(?=\[\w+\]\n)", text)]
+
+    def scopes_of(start, end):
+        return {sum(place <= edge for place in breaks) for edge in (start, end - 1)}
+
     parts = [
-        (*found.span(1), kind, sum(place <= found.start(1) for place in breaks))
+        (*found.span(1), kind, scopes_of(*found.span(1)))
         for kind in KINDS
         for found in re.finditer(kind.pattern, text, re.ASCII)
         if re.search(kind.check, found[1])
     ]
     reported = []
-    for start, end, kind, scope in sorted(parts, key=lambda part: part[0]):
+    for start, end, kind, scopes in sorted(parts, key=lambda part: part[0]):
         partners = {
             other_start
-            for other_start, other_end, other, other_scope in parts
-            if (other.role == "secret") != (kind.role == "secret") and other_scope == scope
+            for other_start, other_end, other, other_scopes in parts
+            if (other.role == "secret") != (kind.role == "secret") and other_scopes & scopes
             if 0 <= max(other_start - end, start - other_end) <= reach
         }
         if partners or not kind.weak:
@@ -67,6 +75,11 @@ def test_weak_parts_count_only_beside_a_complementary_one(spark):
         f"{ACCESS_ID}{' ' * 201}{RANDOM_KEY}": f"*{' ' * 201}{RANDOM_KEY}",
         "🧭 pg://bob:pw@db.example.com/é🧭": "🧭 pg://*:*@*/é🧭",
         'token = "x0123456789abcdef0x" ': 'token = "*" ',
+        PRIVATE_KEY: KEY_BLOCK.format("*"),
+        KEY_BLOCK.format("your key here"): KEY_BLOCK.format("your key here"),
+        KEY_BLOCK.format("MadeUp" * 8 + "-x" * 100_000): KEY_BLOCK.format("*"),
+        BEARER: BEARER,
+        f"curl -H '{BEARER}' https://api.example.com/v1": "curl -H 'Bearer *' https://*/v1",
         "": "",
         None: None,
     }
