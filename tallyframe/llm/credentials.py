@@ -37,18 +37,22 @@ _SCOPE_BREAK = r"\n[\x20\t\r]*\n|\n(?=\[[^\[\]\n]+\]\r?\n)"
 
 @dataclass(frozen=True)
 class Kind:
-    """A part is group 1, which ends each match of ``pattern``, if it fits ``check``."""
+    """A part is group 1, which ends each match of ``pattern``, if it fits ``check``.
+
+    A part of a ``named`` kind can be reported along with its name, which is the rest of the match.
+    """
 
     name: str
     role: str
     pattern: str
     check: str = ""
     weak: bool = True
+    named: bool = False
 
 
 # Spans that start at the same place are listed in this order.
 KINDS = (
-    Kind("assign", "secret", _PASSWORD, "^.{12}", weak=False),
+    Kind("assign", "secret", _PASSWORD, "^.{12}", weak=False, named=True),
     Kind("access", "identifier", "(AKIA[A-Z0-9]{14,})", weak=False),
     Kind("hex", "secret", "([0-9a-f]{16,})", weak=False),
     Kind("private_key", "secret", _PRIVATE_KEY, "[A-Za-z0-9+/]{32}", weak=False),
@@ -63,34 +67,41 @@ KINDS = (
 )
 
 
-def _match_ends(text: Column, pattern: str) -> Column:
-    """Where the leftmost, non-overlapping matches end: the lengths of gaps and matches, summed."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    lengths = let(
-        F.split(text, pattern),
-        lambda gaps: F.transform(matches, lambda match, at: F.length(gaps[at]) + F.length(match)),
-    )
-    return running_totals(lengths)
+def _match_spans(text: Column, pattern: str) -> Column:
+    """Where the leftmost, non-overlapping matches lie: the lengths of gaps and matches, summed."""
+
+    def placed(matches: Column) -> Column:
+        lengths = let(
+            F.split(text, pattern),
+            lambda gaps: F.transform(matches, lambda each, at: F.length(gaps[at]) + F.length(each)),
+        )
+        return F.zip_with(
+            matches,
+            running_totals(lengths),
+            lambda each, end: F.struct((end - F.length(each)).alias("start"), end.alias("end")),
+        )
+
+    return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
 def _parts_by_kind(text: Column, pattern: str, kinds: list[Kind]) -> Column:
     """An array of parts for each of the ``kinds`` that share ``pattern``; none without matches."""
 
     def of_kind(kind: Kind, found: Column) -> Column:
-        return F.transform(
-            F.filter(found, lambda each: each["value"].rlike(kind.check)),
-            lambda each: F.struct(
-                (each["end"] - F.length(each["value"])).alias("start"),
+        def as_part(match: Column) -> Column:
+            start = match["end"] - F.length(match["value"])
+            return F.struct(
+                start.alias("start"),
                 F.lit(KINDS.index(kind)).alias("number"),
-                each["end"].alias("end"),
-            ),
-        )
+                match["end"].alias("end"),
+                (match["start"] if kind.named else start).alias("name_start"),
+            )
+
+        return F.transform(F.filter(found, lambda each: each["value"].rlike(kind.check)), as_part)
 
     def placed(values: Column) -> Column:
         found = F.zip_with(
-            values,
-            _match_ends(text, pattern),
-            lambda value, end: F.struct(value.alias("value"), end.alias("end")),
+            values, _match_spans(text, pattern), lambda value, span: span.withField("value", value)
         )
         parts = let(found, lambda each: F.array(*(of_kind(kind, each) for kind in kinds)))
         return F.when(F.size(values) > 0, parts).otherwise(F.array())
@@ -114,10 +125,11 @@ def _both_sides(text: Column) -> Column:
     def beside(secrets: Column) -> Column:
         # Most texts have no secret. Nothing can be linked in them, so weak parts needn't be sought.
         can_link = F.size(F.flatten(secrets)) > 0
+        breaks = _match_spans(text, _SCOPE_BREAK)["end"]
         return F.struct(
             secrets.alias("secrets"),
             F.when(can_link, _parts(text, others)).otherwise(strong).alias("others"),
-            F.when(can_link, _match_ends(text, _SCOPE_BREAK)).otherwise(F.array()).alias("breaks"),
+            F.when(can_link, breaks).otherwise(F.array()).alias("breaks"),
         )
 
     return let(_parts(text, (kind for kind in KINDS if kind.role == "secret")), beside)
@@ -145,8 +157,11 @@ def _meeting(parts: Column, interval: Column) -> Column:
     )
 
 
-def _interval_join(parts: Column, others: Column, breaks: Column, reach: int) -> Column:
-    """All ``parts``, each with the starts of its ``partners`` among the ``others``."""
+def _interval_join(parts: Column, others: Column, breaks: Column, reach: int, shown: str) -> Column:
+    """All ``parts``, each with the starts of its ``partners`` among the ``others``.
+
+    The starts in the result are taken from the field ``shown``.
+    """
 
     def with_partners(part: Column) -> Column:
         near = let(
@@ -155,7 +170,8 @@ def _interval_join(parts: Column, others: Column, breaks: Column, reach: int) ->
         )
         # A stretch of text that fits two roles doesn't vouch for itself.
         apart = F.filter(near, lambda x: (x["end"] <= part["start"]) | (x["start"] >= part["end"]))
-        return part.withField("partners", F.sort_array(F.array_distinct(apart["start"])))
+        partners = F.sort_array(F.array_distinct(apart[shown]))
+        return part.withField("start", part[shown]).withField("partners", partners)
 
     return F.transform(F.flatten(parts), with_partners)
 
@@ -164,14 +180,15 @@ def _of_kind(part: Column, attribute: str) -> Column:
     return F.array(*(F.lit(getattr(kind, attribute)) for kind in KINDS))[part["number"]]
 
 
-def credential_spans(text: Column, reach: int = REACH) -> Column:
+def credential_spans(text: Column, reach: int = REACH, *, with_names: bool = False) -> Column:
     """The reported parts of a text that isn't null, by start and then in the order of ``KINDS``."""
+    shown = "name_start" if with_names else "start"
 
     def joined(sides: Column) -> Column:
         secrets, others, breaks = sides["secrets"], sides["others"], sides["breaks"]
         return F.concat(
-            _interval_join(secrets, others, breaks, reach),
-            _interval_join(others, secrets, breaks, reach),
+            _interval_join(secrets, others, breaks, reach, shown),
+            _interval_join(others, secrets, breaks, reach, shown),
         )
 
     parts = let(let(text, _both_sides), joined)
@@ -186,15 +203,21 @@ def credential_spans(text: Column, reach: int = REACH) -> Column:
     )
 
 
-def find_credentials(docs: DataFrame, text_column: str = "text", reach: int = REACH) -> DataFrame:
+def find_credentials(
+    docs: DataFrame, text_column: str = "text", reach: int = REACH, *, with_names: bool = False
+) -> DataFrame:
     """Add ``credentials``: the ``kind``, ``role``, ``start``, ``end`` and ``partners`` of parts.
 
     Places are in code points, with the end exclusive. ``partners`` holds the starts of the
     complementary parts in the same scope that are at most ``reach`` code points away. Null and
     empty texts have no parts. Texts of any length are scanned whole, and each row on its own, so
     repeated rows get equal results.
+
+    An ``assign`` part is the assigned value, or ``with_names`` the whole assignment from its
+    keyword on. The same parts are linked either way.
     """
-    return docs.withColumn("credentials", credential_spans(text_of(text_column), reach))
+    spans = credential_spans(text_of(text_column), reach, with_names=with_names)
+    return docs.withColumn("credentials", spans)
 
 
 def redact_credentials(

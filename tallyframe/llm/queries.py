@@ -61,7 +61,10 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the counts and a digest of the ``COUNTED_SECRETS``, and all reported spans."""
+    """Per document, the counts and a digest of the ``COUNTED_SECRETS``, and all reported spans.
+
+    The span of a counted secret is its whole match, so that of an assignment starts at its keyword.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("credentials", lambda part: part["kind"].isin(*kinds))
@@ -70,7 +73,7 @@ def credential_findings(spark: SparkSession, folder: str) -> DataFrame:
         each = F.transform(parts, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
         return F.array_join(each, ",")
 
-    return find_credentials(load(spark, folder, "documents")).select(
+    return find_credentials(load(spark, folder, "documents"), with_names=True).select(
         "doc_id",
         *(_size(of_kinds(kind), f"n_{kind}") for kind in COUNTED_SECRETS),
         F.sha2(spelled(of_kinds(*COUNTED_SECRETS)), 256).alias("base_sha256"),

@@ -93,6 +93,34 @@ def test_a_long_text_full_of_parts_is_linked_whole(spark):
     assert redact_credentials(docs, mask="*").first().text == expected
 
 
+def test_the_report_spans_an_assignment_from_its_keyword(spark, tmp_path):
+    # Made-up secrets.
+    cases = {
+        "🧭 Token = '0123456789abcdef'": "assign:2:27,hex:11:27",
+        "0123456789abcdefapi_key:made-up-value": "hex:0:17,assign:16:37",
+        f"secret={ACCESS_ID}": "assign:0:27,access:7:27",
+        "password = elevenchars": "",
+        None: "",
+    }
+    table_of(spark, list(enumerate(cases))).write.parquet(f"{tmp_path}/documents.parquet")
+    lines = keyed(credential_findings(spark, str(tmp_path)), "doc_id")
+    for doc_id, spans in enumerate(cases.values()):
+        assert lines[doc_id].spans == spans
+        assert lines[doc_id].base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+
+
+def test_names_move_the_starts_but_not_the_links(spark):
+    # Made-up secrets. In the second text, only the keyword is in reach of the account.
+    texts = ["user=ann token=made-up-value", "user=ann  token=made-up-value"]
+    docs = table_of(spark, list(enumerate(texts)))
+    found = keyed(find_credentials(docs, reach=7, with_names=True), "doc_id")
+    assert list(map(tuple, found[0].credentials)) == [
+        ("account", "identifier", 5, 8, [9]),
+        ("assign", "secret", 9, 28, [5]),
+    ]
+    assert list(map(tuple, found[1].credentials)) == [("assign", "secret", 10, 29, [])]
+
+
 def test_the_corpus_report_has_the_self_evident_secrets(spark, corpus, corpus_texts):
     assigned = r"(?ai)(?:password|passwd|secret|token|api_?key)[\"']? *[:=] *[\"']?([\w+/.=-]+)"
     rules = [
@@ -106,7 +134,7 @@ def test_the_corpus_report_has_the_self_evident_secrets(spark, corpus, corpus_te
     assert lines.keys() == corpus_texts.keys() and any(line.n_assign for line in lines.values())
     for doc_id, line in lines.items():
         spans = sorted(
-            (found.start(1), order, f"{kind}:{found.start(1)}:{found.end(1)}")
+            (found.start(), order, f"{kind}:{found.start()}:{found.end()}")
             for order, (kind, pattern, least) in enumerate(rules)
             for found in re.finditer(pattern, corpus_texts[doc_id])
             if len(found[1]) >= least
