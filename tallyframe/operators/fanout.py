@@ -7,14 +7,63 @@ rows, are then repeated per target and merged.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.periods import Frequency, common_grain, frequency
-from tallyframe.operators.merging import coarsen_periods, coarsen_segments, merge
+from tallyframe.operators.merging import coarsen_periods, coarsen_segments, merge, rollup
 from tallyframe.operators.profiling import profile
-from tallyframe.operators.segments import Segmentation, segment_columns
+from tallyframe.operators.segments import Segmentation, segment_columns, segment_key, segment_value
+
+# Merging a profile costs roughly as much as profiling this many rows again.
+_ROWS_PER_MERGE = 100
+
+
+class Grain(NamedTuple):
+    """How finely rows are divided into profiles."""
+
+    freq: Frequency
+    segments: tuple[str, ...]
+
+    @classmethod
+    def of(cls, freqs: Sequence[str | Frequency], segments: Segmentation = None) -> Grain:
+        """The grain from which all of ``freqs`` can be merged under one segmentation."""
+        return cls(common_grain(map(frequency, freqs)), segment_columns(segments))
+
+    def refined(self, other: Grain) -> Grain:
+        """The grain from which both this one and ``other`` can be merged."""
+        segments = dict.fromkeys(self.segments + other.segments)
+        return Grain.of([self.freq, other.freq], list(segments))
+
+
+def shared_grains(rows: DataFrame, time: Column, grains: Sequence[Grain]) -> dict[Grain, Grain]:
+    """Those ``grains`` that are cheaper to merge from one finer grain, each mapped to that grain.
+
+    They are taken from the coarsest on, while the finer profiles still stand for many rows each. So
+    a segmentation with very many values stays out, and doesn't make the others dear.
+    """
+    finest = reduce(Grain.refined, grains)
+    values = segment_key([segment_value(rows, name) for name in finest.segments])
+    keys = rows.groupBy(finest.freq.key(time).alias("_period"), values.alias("_values")).count()
+
+    def profiles_of(grain: Grain) -> Column:
+        period = grain.freq.key(F.col("_period").cast("timestamp_ntz"))
+        segments = (F.col("_values")[finest.segments.index(name)] for name in grain.segments)
+        return F.approx_count_distinct(F.struct(period, *segments))
+
+    total, *own = keys.agg(F.sum("count"), *map(profiles_of, grains)).first()
+    most = (total or 0) / _ROWS_PER_MERGE
+    coarse = {grain: size for grain, size in zip(grains, own) if size < most}
+    if len(coarse) < 2:
+        return {}
+    ordered = sorted(coarse, key=coarse.get)
+    joint = list(accumulate(ordered, Grain.refined))
+    count = sum(size < most for size in keys.agg(*map(profiles_of, joint)).first())
+    return dict.fromkeys(ordered[:count], joint[count - 1]) if count > 1 else {}
 
 
 def profile_frequencies(
@@ -27,12 +76,27 @@ def profile_frequencies(
     keep_untimed: bool = False,
 ) -> DataFrame:
     """The profiles of every frequency in ``freqs``, told apart by ``freq``."""
-    targets = list(dict.fromkeys(map(frequency, freqs)))
-    grain = common_grain(targets)
-    fine = profile(rows, time, grain, segments=segments, columns=columns, keep_untimed=keep_untimed)
-    if targets == [grain]:
+    grain = Grain.of(freqs, segments)
+    fine = profile(
+        rows, time, grain.freq, segments=segments, columns=columns, keep_untimed=keep_untimed
+    )
+    return merge_frequencies(fine, grain, freqs, segments=segments)
+
+
+def merge_frequencies(
+    fine: DataFrame,
+    stored: Grain,
+    freqs: Sequence[str | Frequency],
+    *,
+    segments: Segmentation = None,
+) -> DataFrame:
+    """What ``profile_frequencies`` gives, from ``fine`` profiles of the ``stored`` grain."""
+    targets, grain = list(dict.fromkeys(map(frequency, freqs))), Grain.of(freqs, segments)
+    if grain != stored:
+        fine = rollup(fine, periods=(stored.freq, grain.freq), segments=(stored.segments, segments))
+    if targets == [grain.freq]:
         return fine
-    return merge(coarsen_periods(fine, dict.fromkeys(targets, [grain])).drop("source_freq"))
+    return merge(coarsen_periods(fine, dict.fromkeys(targets, [grain.freq])).drop("source_freq"))
 
 
 def profile_segmentations(

@@ -3,15 +3,20 @@
 Requests that read the same rows under the same segmentation are profiled together, whatever their
 frequencies, days and destinations. If such a group fails, its requests are tried one at a time, so
 that a failure is only ever recorded for the request that causes it.
+
+Where a source has many rows per profile, its groups share one pass over the rows as well: it is
+profiled once, finely enough for them all, and each group merges its profiles from those.
 """
 
 from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from contextlib import suppress
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -22,16 +27,16 @@ from pyspark.sql import functions as F
 
 from tallyframe.errors import InvalidOption, NullSegments
 from tallyframe.functions.periods import frequency
-from tallyframe.operators.fanout import profile_frequencies
+from tallyframe.operators.fanout import Grain, merge_frequencies, profile_frequencies, shared_grains
 from tallyframe.plans.job import JobOutcome, ProfileJob, checked_rows, count_untimed, report_outcome
 from tallyframe.plans.options import job_from_options
 from tallyframe.plans.requests import ACCEPTED, validate_requests
 from tallyframe.sinks.deliveries import DELIVERY
 from tallyframe.sinks.profile_files import write_profile_files
 from tallyframe.sinks.profile_table import FEED, ProfileTable
-from tallyframe.sources.selectors import DaySource
+from tallyframe.sources.selectors import DaySource, whole_table
 from tallyframe.sources.warehouse import Warehouse
-from tallyframe.storage import Tally
+from tallyframe.storage import Tally, materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -69,12 +74,18 @@ def run_requests(
         except InvalidOption as error:
             results[request.request_id] = error.reason
 
-    launcher = _Launcher(warehouse, table, files_root)
-    with ThreadPoolExecutor(concurrency) as pool:
+    spark = warehouse.spark
+    with temporary_folder(spark, "shared") as scratch, ThreadPoolExecutor(concurrency) as pool:
+
+        def submit(task: Callable, *arguments: object) -> Future:
+            # Each task needs its own copy of the thread's Spark properties.
+            return pool.submit(inheritable_thread_target(spark)(task), *arguments)
+
+        launcher = _Launcher(warehouse, table, files_root, scratch)
         for wave in _waves(jobs):
-            # Each group needs its own copy of the thread's Spark properties.
-            inheriting = (inheritable_thread_target(warehouse.spark)(launcher.run) for _ in wave)
-            for future in list(map(pool.submit, inheriting, wave)):
+            sources = [submit(launcher.share, groups) for groups in _by_source(warehouse, wave)]
+            ready = (pair for source in as_completed(sources) for pair in source.result())
+            for future in [submit(launcher.run, *pair) for pair in ready]:
                 results.update(future.result())
     return _outcomes(vetted, results)
 
@@ -84,9 +95,7 @@ def _waves(jobs: Jobs) -> list[list[Jobs]]:
     waves: dict[int, dict[tuple, dict]] = defaultdict(lambda: defaultdict(dict))
     last_of_feed: dict[tuple, tuple[int, tuple]] = {}
     for request_id, job in sorted(jobs.items()):
-        # Periods below a day get a scan of their own: merging that many profiles costs more.
-        is_daily = frequency("D").nests_in(frequency(job.frequency))
-        scan = (job.source.origin, job.date_column, job.feed["segment_name"], is_daily)
+        scan = (job.source.origin, job.date_column, _layout(job))
         feed = tuple(job.feed.values())
         wave, last_scan = last_of_feed.get(feed, (0, scan))
         wave += last_scan != scan
@@ -95,16 +104,53 @@ def _waves(jobs: Jobs) -> list[list[Jobs]]:
     return [list(waves[number].values()) for number in sorted(waves)]
 
 
+def _layout(job: ProfileJob) -> tuple[str, bool]:
+    # Periods below a day get a group of their own: merging that many profiles can cost more.
+    return job.feed["segment_name"], frequency("D").nests_in(frequency(job.frequency))
+
+
+def _by_source(warehouse: Warehouse, wave: Sequence[Jobs]) -> list[list[Jobs]]:
+    """The groups of each source and date column, united if they only name one table differently."""
+    sources: dict[tuple, dict[tuple, dict]] = defaultdict(lambda: defaultdict(dict))
+    for group in wave:
+        job, table = _first(group), None
+        # A table that can't be looked up fails its own requests when they are run.
+        with suppress(PySparkException, Py4JJavaError):
+            if name := whole_table(job.source):
+                table = warehouse.table_key(name)
+        rows = table or (type(job.source), job.source.origin)
+        sources[rows, job.date_column][_layout(job)].update(group)
+    return [list(groups.values()) for groups in sources.values()]
+
+
+class _Shared(NamedTuple):
+    """Stored profiles of a source that are fine enough for several groups."""
+
+    profiles: DataFrame
+    grain: Grain
+
+
 @dataclass(frozen=True)
 class _Launcher:
     warehouse: Warehouse
     table: ProfileTable
     files_root: str
-
-    def run(self, group: Jobs) -> Results:
+    scratch: str
+
+    def share(self, groups: Sequence[Jobs]) -> list[tuple[Jobs, _Shared | None]]:
+        """Pair each group of one source with profiles to merge its own from, where that pays."""
+        shared = {}
+        if len(groups) > 1 and not _day_sources(groups[0]):
+            try:
+                shared = self._profile_once(groups)
+            except (InvalidOption, PySparkException, Py4JJavaError) as error:
+                log.warning("requests will read their source apart: %s", error)
+        return [(group, shared.get(_grain(group))) for group in groups]
+
+    def run(self, group: Jobs, shared: _Shared | None = None) -> Results:
         """Run jobs that share a scan together if that works, and otherwise each on its own."""
         try:
-            return self._run_together(group)
+            return self._run_together(group, shared)
         except InvalidOption as error:
             return dict.fromkeys(group, error.reason)
         except NullSegments:
@@ -117,13 +163,32 @@ class _Launcher:
                 return dict.fromkeys(group, "spark_error")
         return {key: self.run({key: job})[key] for key, job in group.items()}
 
-    def _run_together(self, group: Jobs) -> Results:
-        first = next(iter(group.values()))
-        rows, time = checked_rows(self.warehouse, first, _day_sources(group))
-        freqs = [job.frequency for job in group.values()]
+    def _profile_once(self, groups: Sequence[Jobs]) -> dict[Grain, _Shared]:
+        grains = []
+        for group in groups:
+            with suppress(InvalidOption, NullSegments):
+                rows, time = checked_rows(self.warehouse, _first(group))
+                grains.append(_grain(group))
+        served = shared_grains(rows, time, grains) if len(grains) > 1 else {}
+        if not served:
+            return {}
+        fine = next(iter(served.values()))
         profiles = profile_frequencies(
-            rows, time, freqs, segments=first.segments, keep_untimed=True
+            rows, time, [fine.freq], segments=fine.segments, keep_untimed=True
         )
+        stored = materialize(profiles, f"{self.scratch}/{min(groups[0])}")
+        return dict.fromkeys(served, _Shared(stored, fine))
+
+    def _run_together(self, group: Jobs, shared: _Shared | None) -> Results:
+        first = _first(group)
+        rows, time = checked_rows(self.warehouse, first, _day_sources(group))
+        freqs = [job.frequency for job in group.values()]
+        if shared:
+            profiles = merge_frequencies(*shared, freqs, segments=first.segments)
+        else:
+            profiles = profile_frequencies(
+                rows, time, freqs, segments=first.segments, keep_untimed=True
+            )
         tally = Tally(untimed=count_untimed(first, rows))
         targets = _targets(rows.sparkSession, group)
         is_wanted = F.expr("period IS NOT NULL AND (day IS NULL OR day = date(period))")
@@ -139,6 +204,14 @@ class _Launcher:
         }
 
 
+def _first(group: Jobs) -> ProfileJob:
+    return next(iter(group.values()))
+
+
+def _grain(group: Jobs) -> Grain:
+    return Grain.of([job.frequency for job in group.values()], _first(group).segments)
+
+
 def _day_sources(group: Jobs) -> list[DaySource]:
     return [job.source for job in group.values() if isinstance(job.source, DaySource)]
 

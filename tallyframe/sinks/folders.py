@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-_UNSAFE = "[^A-Za-z0-9_.,-]+"
+# Spelled out, because Java matches a list of characters much faster than a union of ranges.
+_SAFE = f"{string.ascii_letters}{string.digits}_.,-"
+_UNSAFE = f"[^{_SAFE}]+"
 _READABLE_LENGTH = 64
 _DIGEST_LENGTH = 24
 
@@ -25,7 +28,7 @@ def folder_names(value: Column) -> Column:
     """``folder_name`` for a column."""
     readable = F.substring(F.regexp_replace(value, _UNSAFE, "_"), 1, _READABLE_LENGTH)
     digest = F.substring(F.sha2(value, 256), 1, _DIGEST_LENGTH)
-    is_plain = (value != "") & (value == readable)
+    is_plain = value.rlike(rf"\A[{_SAFE}]{{1,{_READABLE_LENGTH}}}\z")
     return F.when(is_plain, value).otherwise(F.concat(readable, F.lit("~"), digest))
 
 

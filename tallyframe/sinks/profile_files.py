@@ -49,7 +49,8 @@ def write_profile_files(profiles: DataFrame, path: str, *, within: Sequence[str]
     tasks, uri = int(spark.conf.get("spark.sql.shuffle.partitions")), full_uri(spark, path)
     expose_package(spark)
     if exists(spark, path):
-        wanted = _placed(rows, levels).select(*levels, "folder", "name").distinct()
+        keys = rows.select(*levels, "segment_values").distinct()
+        wanted = _placed(keys, levels).select(*levels, "folder", "name")
         folders = wanted.drop("name").repartition(tasks, "folder").distinct()
         present = folders.mapInArrow(partial(_list_files, uri), wanted.schema)
         outdated = present.join(wanted, ["folder", "name"], "left_anti").select(*levels).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+import re
 import zoneinfo
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -16,6 +17,8 @@ from tallyframe.errors import InvalidOption
 from tallyframe.functions.event_time import time_within, utc_literal
 from tallyframe.sources.warehouse import Warehouse, dotted
 
+_SELECT_ALL = re.compile(r"(?ai)select\s+\*\s+from\s+((?:[a-z_]\w*\.){0,2}[a-z_]\w*)\s*;*")
+
 
 @cache
 def zone_names() -> frozenset[str]:
@@ -120,6 +123,13 @@ class DaySource:
 Source = TableSource | SqlSource | DaySource
 
 
+def whole_table(source: Source) -> str | None:
+    """The name of the table that ``source`` plainly reads whole and unchanged, if there is one."""
+    if isinstance(source, SqlSource) and (found := _SELECT_ALL.fullmatch(source.origin)):
+        return found[1]
+    return source.table if isinstance(source, TableSource) else None
+
+
 def read_days(
     warehouse: Warehouse,
     days: Sequence[DaySource],

@@ -59,6 +59,10 @@ class Warehouse:
         literal = query.replace("{", "{{").replace("}", "}}")
         return self.spark.sql(f"WITH {', '.join(bindings)} {literal}", **tables)
 
+    def table_key(self, name: str) -> str | None:
+        """Text that is equal only for names of the same table; ``None`` if there is no table."""
+        return dotted(name) if self._has(name) else None
+
     def _has(self, name: str) -> bool:
         try:
             return self.spark.catalog.tableExists(_identifier(name))
@@ -96,6 +100,10 @@ class FolderWarehouse(Warehouse):
 
         return super().sql(_DOTTED_NAME.sub(shortened, text or ""))
 
+    def table_key(self, name: str) -> str | None:
+        """As for any warehouse; the key is the same under every catalog and schema."""
+        return _file_name(name) if self._has(name) else None
+
     def _is_table(self, found: re.Match) -> bool:
         return bool(found["last"]) and self._has(_plain(found["last"]))
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import patch
 
 from tallyframe import DaySource, FolderWarehouse, ProfileTable, read_profile_files
+from tallyframe.operators.profiling import profile
 from tallyframe.plans.request_runs import run_requests
 from tallyframe.plans.requests import resolve_target_days, validate_requests
+from tallyframe.queries.reporting import full_report
 from tallyframe.sources.selectors import zone_names
 from tests.helpers import assert_same_rows, at, frame, keyed, records, values_by
 
@@ -122,3 +125,43 @@ def test_a_bad_destination_fails_alone_and_an_empty_rerun_takes_back(spark, post
     assert_same_rows(records(read_profile_files(spark, str(files))), records(published))
     assert outcomes(posts.where("ts IS NULL"), "untimed")[::2] == [("done", 0)] * 2
     assert table.read().isEmpty() and not list(files.rglob("*.bin"))
+
+
+def test_requests_share_one_pass_over_a_table_with_many_rows_per_profile(spark, tmp_path):
+    rows = spark.range(6000).selectExpr(
+        "timestamp_ntz '2022-10-31 22:30:00' + nullif(id % 5, 4) * INTERVAL 1 HOUR AS ts",
+        "get(array('story', 'job'), int(id % 3)) AS kind",
+        "id % 2 = 0 AS dead",
+        "id % 71 AS author",
+    )
+    rows.write.parquet(f"{tmp_path}/lake/posts.parquet")
+    everything = {"input_mode": "SQL", "input_sql": "select *  FROM posts;"}
+    some = {"input_mode": "SQL", "input_sql": "SELECT * FROM posts WHERE dead"}
+    cases = [
+        (WHOLE_TABLE, rows, "H", None),
+        (everything, rows, "H", None),
+        (everything, rows, "W", "kind"),
+        (WHOLE_TABLE, rows, "M", "kind"),
+        (WHOLE_TABLE, rows, "Y", "dead"),
+        (WHOLE_TABLE, rows, "Y", "author"),
+        (some, rows.where("dead"), "H", None),
+    ]
+    changes = [{**how, "frequency": freq, "segment_columns": by} for how, _, freq, by in cases]
+    changes += [{**WHOLE_TABLE, "segment_columns": by} for by in ("kind,dead", "nope")]
+    warehouse = FolderWarehouse(spark, f"{tmp_path}/lake")
+    table, files = ProfileTable(spark, f"{tmp_path}/profiles"), f"{tmp_path}/files"
+    with patch("tallyframe.operators.fanout.profile", wraps=profile) as passes:
+        found = keyed(run_requests(warehouse, requests(spark, changes), table, files), "request_id")
+    # One is shared; the many authors and the filtered rows each need their own.
+    assert passes.call_count == 3
+    assert [found[7].reason, found[8].reason] == ["null_segments", "unknown_column"]
+
+    def report(profiles):
+        keys = ("freq", "period", "segment_name", "segment_values", "column_name")
+        return records(full_report(profiles, *keys).drop("median"))
+
+    for number, (_, read, freq, by) in enumerate(cases):
+        published = table.read(org_id="org", dataset_id=f"m{number}")
+        assert_same_rows(report(published), report(profile(read, "ts", freq, segments=by)))
+        assert found[number].rows_without_time == read.where("ts IS NULL").count()
+    assert_same_rows(records(read_profile_files(spark, files)), records(table.read()))
