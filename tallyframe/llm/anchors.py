Skip needless anchor visits in simhash_groups

Symptom: The shuffle of simhash_groups grew faster than its input, from 70 MB at 0.10 GB to 458 MB at 0.51 GB, a power of 1.16.
Evidence: Each fingerprint went to 172 anchors, which made 40.5 million rows and 439 MB. These copies compress worse as they spread over more partitions.
Fix: Visits that can't find a new pair are dropped before the shuffle. Only fingerprints that share their high half with another go to the farthest anchors, and of two neighbours the one with the lower home visits. The pairs found are the same.
Effect: at 0.6 GB of input CPU 353 -> 372 s, shuffle 0.87 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 1501 -> 1002 s, shuffle 8.43 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 6.34 -> 6.37 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 50 -> 67 MB; with hot keys, at 0.6 GB of input CPU 331 -> 250 s, shuffle 0.72 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 42 -> 67 MB.

@@ -1,15 +1,20 @@
 """All pairs of 64-bit fingerprints within a few bits, by anchor points (Afrati et al. 2014).
 
 The anchors are the words of a covering code. Each fingerprint resides at an anchor within the
-covering radius, and visits every anchor within that radius plus the threshold. By the triangle
-inequality it thereby visits the home of each neighbour, so comparing visitors with residents at
+covering radius, and visits anchors within that radius plus the threshold. By the triangle
+inequality the home of each neighbour is in that reach, so comparing visitors with residents at
 each anchor misses no pair.
 
 The codes are Hamming codes with one free bit, whose covering radius is 1. The short code covers the
-low 32 bits and needs 172 visits on average for a threshold of 2. Where more than 64 fingerprints
+low 32 bits and has about 172 anchors in reach for a threshold of 2. Where more than 64 fingerprints
 would share a home under it, as in a large family of near copies, they reside under the code of all
 64 bits instead, and visit under both. That code has no room for more than 64 residents per anchor.
 So a visit costs at most 64 comparisons, and the work is linear however the fingerprints cluster.
+
+Visits that can't find a new pair are skipped, which leaves most fingerprints about 9 of the 172.
+A neighbour whose home is at the very edge of the short code's reach has all its differences in the
+low bits, so only fingerprints that share their high bits with another go that far. And of two
+neighbours that reside under the same code, the one with the lower home does the visiting.
 """
 
 from __future__ import annotations
@@ -65,21 +70,24 @@ def flips_to_anchors(length: int, radius: int) -> list[np.ndarray]:
 
 
 def _visits(placed: DataFrame, max_distance: int) -> DataFrame:
-    """Each fingerprint as ``visitor`` at every anchor in reach, under each code that it uses."""
+    """Each fingerprint as ``visitor`` where it can find a new pair, under each of its codes."""
+    reach = _COVERING_RADIUS + max_distance
     rows = [
         {"code": length, "syndrome": syndrome, "flips": flips}
         for length in (_SHORT, _LONG)
-        for syndrome, flips in enumerate(flips_to_anchors(length, _COVERING_RADIUS + max_distance))
+        for syndrome, flips in enumerate(flips_to_anchors(length, reach))
     ]
     # 96 rows, of 6 MB in all at the largest distance.
     table = F.broadcast(placed.sparkSession.createDataFrame(pa.Table.from_pylist(rows)))
     code, codes = F.col("code"), F.array_distinct(F.array(F.lit(_SHORT), F.col("length")))
     keyed = placed.withColumn("code", F.explode(codes))
-    keyed = keyed.withColumn("syndrome", _syndrome(_covered(code)))
-    routes = keyed.join(table, ["code", "syndrome"])
-    return routes.withColumn("flip", F.explode("flips")).select(
-        _covered(code).bitwiseXOR(F.col("flip")).alias("anchor"),
-        F.col("fingerprint").alias("visitor"),
+    keyed = keyed.withColumns({"syndrome": _syndrome(_covered(code)), "home": _home(code)})
+    routes = keyed.join(table, ["code", "syndrome"]).withColumn("flip", F.explode("flips"))
+    anchor = _covered(code).bitwiseXOR(F.col("flip"))
+    can_match = (F.bit_count("flip") < reach) | F.col("shares_high_bits") | (code == _LONG)
+    does_visiting = (anchor >= F.col("home")) | (code != F.col("length"))
+    return routes.where(can_match & does_visiting).select(
+        F.col("fingerprint").alias("visitor"), anchor.alias("anchor")
     )
 
 
@@ -92,15 +100,20 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, folder: str) -> Data
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"the distance must be from 0 to {MAX_DISTANCE} bits")
     homed = fingerprints.select("fingerprint", _home(F.lit(_SHORT)).alias("home"))
+    homed = homed.withColumn("high_bits", F.shiftrightunsigned("fingerprint", _SHORT))
     crowded = homed.groupBy("home").count().where(F.col("count") > _MAX_RESIDENTS)
     counted = Lookup(homed, ["home"]).join_computed(crowded, f"{folder}/crowded", "left")
     length = F.when(F.col("count").isNull(), _SHORT).otherwise(_LONG)
-    # Each small row turns into many visits, so their bytes understate the tasks that they need.
-    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = counted.select("fingerprint", length.alias("length")).repartition(tasks, "fingerprint")
+    placed = counted.select("fingerprint", "high_bits", length.alias("length"))
     residents = placed.select(
         _home(F.col("length")).alias("anchor"), F.col("fingerprint").alias("resident")
     )
-    met = _visits(placed, max_distance).join(residents.hint("shuffle_hash"), "anchor")
+    shared = homed.groupBy("high_bits").count().where(F.col("count") > 1)
+    marked = Lookup(placed, ["high_bits"]).join_computed(shared, f"{folder}/shared", "left")
+    visitors = marked.selectExpr("fingerprint", "length", "count IS NOT NULL AS shares_high_bits")
+    # Each small row turns into many visits, so their bytes understate the tasks that they need.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    visits = _visits(visitors.repartition(tasks, "fingerprint"), max_distance)
+    met = visits.join(residents.hint("shuffle_hash"), "anchor")
     distance = F.bit_count(F.col("resident").bitwiseXOR(F.col("visitor")))
     return met.where(distance.between(1, max_distance)).select("resident", "visitor")

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from tallyframe.llm import anchors
 from tallyframe.llm.anchors import close_pairs
 from tallyframe.llm.components import connected_components
 from tallyframe.llm.queries import simhash_groups
@@ -64,6 +65,37 @@ def test_anchors_find_every_close_pair_in_sparse_and_crowded_places(spark, tmp_p
     assert spark.read.parquet(f"{tmp_path}/crowded").count() == 3
 
 
+@pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, 0])
+def test_a_lone_pair_is_found_whichever_bits_differ(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    flips = np.array(sorted({1 << a | 1 << b for a in range(64) for b in range(64)}), np.uint64)
+    firsts = np.random.default_rng(0).integers(2**64, size=len(flips), dtype=np.uint64)
+    expected = np.column_stack([firsts, firsts ^ flips]).view(np.int64).tolist()
+    table = frame(spark, [(value,) for pair in expected for value in pair], "fingerprint bigint")
+    pairs = records(close_pairs(table, 2, str(tmp_path)))
+    assert {frozenset(pair.values()) for pair in pairs} == set(map(frozenset, expected))
+
+
+def test_null_and_repeated_fingerprints_make_no_pairs_of_their_own(spark, tmp_path):
+    values = [None, None, 0, 0, 3, -(2**63), -1, -1]
+    table = frame(spark, [(value,) for value in values], "fingerprint bigint")
+    pairs = records(close_pairs(table, 2, str(tmp_path)))
+    assert {tuple(sorted(pair.values())) for pair in pairs} == {(0, 3), (-(2**63), 0)}
+
+
+def test_unrelated_fingerprints_visit_few_anchors(spark, tmp_path, monkeypatch):
+    visits, counts = anchors._visits, []
+
+    def counted(*arguments):
+        made = visits(*arguments)
+        counts.append(made.count())
+        return made
+
+    monkeypatch.setattr(anchors, "_visits", counted)
+    close_pairs(spark.range(2000).selectExpr("xxhash64(id) AS fingerprint"), 2, str(tmp_path))
+    assert 2000 <= sum(counts) < 2000 * 10
+
+
 def test_components_come_out_whole_from_small_shares(spark, tmp_path):
     draw = random.Random(0)
     links = [(n, n + 1) for n in range(400)] + [(-(2**63), 1000 + n) for n in range(300)]
